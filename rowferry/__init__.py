@@ -1,8 +1,8 @@
 """Copy, sync, back up, restore and snapshot tables with Spark."""
 
 from rowferry.errors import RowferryError
+from rowferry.functions.coercion import DateReading
 from rowferry.operators.copying import copy_data, copy_structure, copy_table, query_to_table
-from rowferry.operators.decoding import DateReading
 from rowferry.operators.estimate import estimate_export
 from rowferry.operators.export import backup_tables, export_query, export_rows
 from rowferry.operators.restore import restore_csv

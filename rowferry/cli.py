@@ -16,9 +16,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from rowferry.errors import ConfigurationError, ConnectionFailed, EmptyResult, RowferryError
+from rowferry.functions.coercion import DateReading
 from rowferry.functions.dates import UTC
 from rowferry.operators import copying, estimate, export, restore, snapshot, sync
-from rowferry.operators.decoding import DateReading
 from rowferry.runtime.session import session_builder
 from rowferry.sources.endpoint import Endpoint
 from rowferry.sources.settings import SOURCE, TARGET, configured_endpoint, with_env_file

@@ -1,5 +1,7 @@
 """Turning backup text into the types of a target table. Types are never guessed from values."""
 
+from dataclasses import dataclass
+
 from pyspark.sql.types import (
     BinaryType,
     DataType,
@@ -13,6 +15,7 @@ from pyspark.sql.types import (
 
 from rowferry.functions.csv_text import NESTED_TYPES
 from rowferry.functions.dates import TEMPORAL_TYPES, UTC, parsed_time
+from rowferry.functions.free_form_dates import rescued_time
 from rowferry.functions.sql_text import literal
 from rowferry.functions.text import is_blank, matches
 
@@ -33,16 +36,28 @@ _KINDS = (
 )
 
 
+@dataclass(frozen=True)
+class DateReading:
+    """How to read date text: the zone to store it in, and whether to rescue free forms."""
+
+    time_zone: str = UTC
+    free_form: bool = False
+
+
+DOCUMENTED_DATES = DateReading()
+
+
 def type_kind(data_type: DataType) -> str:
     """The family of a type, as reports name it."""
-    return next((kind for types, kind in _KINDS if isinstance(data_type, types)), data_type.typeName())
+    kinds = (kind for types, kind in _KINDS if isinstance(data_type, types))
+    return next(kinds, data_type.typeName())
 
 
-def coerced(text: str, data_type: DataType, time_zone: str = UTC) -> str:
+def coerced(text: str, data_type: DataType, dates: DateReading = DOCUMENTED_DATES) -> str:
     """The text as a value of the type; null if it is empty or does not convert."""
     cast = f"try_cast({text} AS {data_type.simpleString()})"
     if isinstance(data_type, TEMPORAL_TYPES):
-        return time_as(parsed_time(text, time_zone), data_type, time_zone)
+        return _coerced_time(text, data_type, dates)
     if isinstance(data_type, IntegralType):
         return f"IF({matches(text, INTEGER)}, {cast}, NULL)"
     if isinstance(data_type, DecimalType):
@@ -57,21 +72,22 @@ def coerced(text: str, data_type: DataType, time_zone: str = UTC) -> str:
     return f"IF({text} = '', NULL, {cast})"
 
 
-def time_as(wall_time: str, data_type: DataType, time_zone: str = UTC) -> str:
-    """A wall time in the given zone as a date, an instant or itself."""
-    if isinstance(data_type, DateType):
-        return f"CAST({wall_time} AS DATE)"
-    if isinstance(data_type, TimestampType):
-        zoned = f"concat(CAST({wall_time} AS STRING), ' ', {literal(time_zone)})"
-        return f"try_cast({zoned} AS TIMESTAMP)"
-    return wall_time
-
-
 def failed_to_coerce(text: str, value: str, data_type: DataType) -> str:
     """Whether the text holds something and yet ``value``, its coerced form, is unusable."""
     if isinstance(data_type, StringType):
         return "false"
     if isinstance(data_type, TEMPORAL_TYPES):
-        unread = f"coalesce(NOT {is_blank(text)}, false)"
-        return f"IF({value} IS NULL, {unread}, year({value}) < 1 OR year({value}) > 9999)"
+        out_of_range = f"{value} < '0001-01-01' OR {value} > '9999-12-31 23:59:59'"
+        return f"IF({value} IS NULL, coalesce(NOT {is_blank(text)}, false), {out_of_range})"
     return f"({value} IS NULL AND coalesce({text} <> '', false))"
+
+
+def _coerced_time(text: str, data_type: DataType, dates: DateReading) -> str:
+    time = parsed_time(text, dates.time_zone)
+    if dates.free_form:
+        time = f"coalesce({time}, {rescued_time(text, dates.time_zone)})"
+    if isinstance(data_type, DateType):
+        time = f"CAST({time} AS DATE)"
+    if isinstance(data_type, TimestampType):
+        time = f"try_cast(concat(string({time}), ' ', {literal(dates.time_zone)}) AS TIMESTAMP)"
+    return f"IF({text} <> '', {time}, NULL)"

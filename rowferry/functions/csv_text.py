@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 )
 
 from rowferry.functions.dates import TEMPORAL_TYPES, UTC, backup_time_text
-from rowferry.functions.sql_text import literal, quoted
+from rowferry.functions.sql_text import literal, quoted, unfused
 from rowferry.functions.text import occurrences, trimmed, without_suffix
 
 NESTED_TYPES = (ArrayType, MapType, StructType)
@@ -52,7 +52,7 @@ def encoded_record(schema: StructType, time_zone: str = UTC) -> str:
         if not isinstance(column.dataType, _TYPES_WITHOUT_QUOTES):
             text = f"replace({text}, {_QUOTE}, {_DOUBLED_QUOTE})"
         fields.append(f"coalesce(concat({_QUOTE}, {text}, {_QUOTE}), '')")
-    return f"concat_ws(',', {', '.join(fields)})"
+    return f"concat_ws({unfused(literal(','))}, {', '.join(fields)})"
 
 
 def encoded_bytes(schema: StructType) -> str:
@@ -71,10 +71,23 @@ def encoded_bytes(schema: StructType) -> str:
     return f"({' + '.join(sizes)})"
 
 
-def header_names(line: str) -> str:
-    """The lower-case names in a header line, which is cut at every comma, quoted or not."""
+def cleaned_header(line: str) -> str:
+    """A header line with each name trimmed, unquoted and in lower case.
+
+    Names end at every comma, quoted or not, so the result is a plain comma-separated list.
+    """
     name = f"lower(replace({trimmed('name')}, {_QUOTE}, ''))"
-    return f"transform(split({line}, ','), name -> {name})"
+    return f"array_join(transform(split({line}, ','), name -> {name}), ',')"
+
+
+def header_width(header: str) -> str:
+    """The number of names in a cleaned header."""
+    return f"({occurrences(header, ',')} + 1)"
+
+
+def place_in_header(header: str, column: str) -> str:
+    """Where a cleaned header names a column, from 1; 0 if it does not."""
+    return f"find_in_set({literal(column.lower())}, {header})"
 
 
 def raw_fields(record: str) -> str:

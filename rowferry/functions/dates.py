@@ -6,7 +6,7 @@ result. Text that names an offset is shifted to the ``time_zone`` argument; othe
 
 from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
-from rowferry.functions.sql_text import literal
+from rowferry.functions.sql_text import literal, unfused
 from rowferry.functions.text import is_blank, matches, whole
 
 UTC = "UTC"
@@ -78,20 +78,23 @@ def time_text(time: str) -> str:
 def parsed_time(text: str, time_zone: str = UTC) -> str:
     """The wall time meant by text in a documented form; null for other or impossible text.
 
-    Numeric dates are read month first, and day first only where month first is no date.
+    Numeric dates are read month first, and day first only if they start with more than 12.
     """
     iso = wall_time(f"substr({text}, 1, 19)")
     javascript = wall_time(
         f"concat(substr({text}, 12, 4), '-', {month_number(f'substr({text}, 5, 3)')}, '-', "
         f"substr({text}, 9, 2), substr({text}, 16, 9))"
     )
-    month_first = wall_time(f"regexp_replace({text}, {whole(NUMERIC)}, '$3-$1-$2$4')")
-    day_first = wall_time(f"regexp_replace({text}, {whole(NUMERIC)}, '$3-$2-$1$4')")
+    starts_with_month = f"{text} RLIKE '^(?:0?[0-9]|1[0-2])[/-]'"
+    numeric = wall_time(
+        f"regexp_replace({text}, {whole(NUMERIC)}, "
+        f"IF({starts_with_month}, '$3-$1-$2$4', '$3-$2-$1$4'))"
+    )
     return f"""CASE
         WHEN {matches(text, f"{BACKUP_FORMS}|{ISO_LOCAL}")} THEN {iso}
         WHEN {matches(text, JAVASCRIPT)}
             THEN {offset_to_zone(javascript, f"substr({text}, 29, 5)", time_zone)}
-        WHEN {matches(text, NUMERIC)} THEN coalesce({month_first}, {day_first})
+        WHEN {matches(text, NUMERIC)} THEN {numeric}
         WHEN {matches(text, ISO_UTC)} THEN {utc_to_zone(iso, time_zone)}
         WHEN {matches(text, ISO_OFFSET)}
             THEN {offset_to_zone(iso, f"substr({text}, -6)", time_zone)}
@@ -113,7 +116,8 @@ def recognised_date(text: str, time_zone: str = UTC) -> str:
 
 def normalized_date(text: str, time_zone: str = UTC) -> str:
     """Date text in the backup format. Blank text gives null; unknown text stays as it is."""
-    return f"coalesce({recognised_date(text, time_zone)}, IF({is_blank(text)}, NULL, {text}))"
+    otherwise = f"IF({is_blank(text)}, NULL, {unfused(text)})"
+    return f"IF({text} IS NULL, NULL, coalesce({recognised_date(text, time_zone)}, {otherwise}))"
 
 
 def date_form(text: str) -> str:

@@ -1,7 +1,7 @@
 """A second chance for date text outside the documented forms.
 
-Text is first tidied and cut into a calendar part, a clock and a zone (``date_parts``), and then
-read (``rescued_time``). Between them the two accept, in any case and with any outer padding:
+Text is tidied and cut into a calendar part, a clock and a zone, which are read separately. It may
+be in any case, have any outer padding, and hold:
 
 * an optional weekday, which is not checked;
 * ``14 Mar 2026``, ``14th March 2026``, ``14-Mar-26``, ``March 14, 2026``, ``2026/3/14``,
@@ -13,8 +13,10 @@ Nothing is guessed: text with no day (``2026``), an impossible day or an unknown
 rescued.
 """
 
+from collections.abc import Mapping, Sequence
+
 from rowferry.functions.dates import UTC, month_number, offset_to_zone, wall_time
-from rowferry.functions.sql_text import literal
+from rowferry.functions.sql_text import let, literal
 from rowferry.functions.text import PADDING, matches, whole
 
 # The zone names of Internet mail (RFC 5322), then the three Indonesian zones.
@@ -53,7 +55,7 @@ _LAYOUTS = (
     rf"{_MONTH}[ -]{_DAY}[ -]{_YEAR}",
     rf"(?<year>\d{{4}})[/.-](?<month>\d{{1,2}})[/.-]{_DAY}",
     r"(?<year>\d{4})(?<month>\d{2})(?<day>\d{2})",
-    rf"(?<month>\d{{1,2}})[/-]{_DAY}[/-]{_YEAR}",
+    rf"(?<month>0?\d|1[0-2])[/-]{_DAY}[/-]{_YEAR}",
     rf"{_DAY}[/.-](?<month>\d{{1,2}})[/.-]{_YEAR}",
 )
 
@@ -76,41 +78,44 @@ _PART_NAMES = (
 )
 
 
-def date_parts(text: str) -> str:
-    """The pieces of free-form date text as an array; null if it has no such shape."""
+def rescued_time(text: str, time_zone: str = UTC) -> str:
+    """The wall time meant by free-form date text; null if there is none."""
     tidy = f"upper(trim(regexp_replace({text}, {literal(f'[,{PADDING}]+')}, ' ')))"
-    pieces = "|".join(f"${group}" for group in range(1, len(_PART_NAMES) + 1))
-    cut = f"split(regexp_replace({tidy}, {whole(_PARTS)}, '{pieces}'), '[|]')"
-    return f"IF({matches(tidy, _PARTS)}, {cut}, NULL)"
-
+    groups = [f"${group}" for group in range(1, len(_PART_NAMES) + 1)]
+    parts = let("_tidy", tidy, _captured("_tidy", [_PARTS], groups))
+    part = {name: f"_parts[{index}]" for index, name in enumerate(_PART_NAMES)}
 
-def rescued_time(parts: str, time_zone: str = UTC) -> str:
-    """The wall time meant by a column of ``date_parts``; null if there is none."""
-    part = {name: f"{parts}[{index}]" for index, name in enumerate(_PART_NAMES)}
-    day = f"coalesce({', '.join(_day(part['calendar'], layout) for layout in _LAYOUTS)})"
     hour = _hour(part["hour"], part["half_day"])
     clock = f"IF({part['hour']} = '', '', concat(' ', {hour}, {part['minute']}, {part['second']}))"
-    zone_names = ", ".join(f"'{name}', '{offset}'" for name, offset in ZONE_OFFSETS.items())
-    offset = f"""IF({part['offset_sign']} = '',
-        try_element_at(map({zone_names}), {part['zone_name']}),
-        concat({part['offset_sign']}, lpad({part['offset_hours']}, 2, '0'),
-               lpad({part['offset_minutes']}, 2, '0')))"""
-    local_time = wall_time(f"concat({day}, {clock})")
-    return f"IF({offset} IS NULL, {local_time}, {offset_to_zone(local_time, offset, time_zone)})"
-
-
-def _day(calendar: str, layout: str) -> str:
-    """The date that the calendar part means under one layout; null if it means none."""
-    year, month, day = (
-        f"regexp_replace({calendar}, {whole(layout)}, {literal('${' + group + '}')})"
-        for group in ("year", "month", "day")
+    local_time = wall_time(f"concat({_year_first(part['calendar'])}, {clock})")
+    zoned = f"IF(_offset IS NULL, _time, {offset_to_zone('_time', '_offset', time_zone)})"
+    return let("_parts", parts, let("_time", local_time, let("_offset", _offset(part), zoned)))
+
+
+def _captured(text: str, patterns: Sequence[str], groups: Sequence[str]) -> str:
+    """Some groups of the first pattern that fits, as an array; null if none fits."""
+    joined = literal("|".join(groups))
+    cases = (
+        f"WHEN {matches(text, pattern)} THEN regexp_replace({text}, {whole(pattern)}, {joined})"
+        for pattern in patterns
     )
-    if _MONTH in layout:
-        month = month_number(f"initcap({month})")
-    if _YEAR in layout:
-        year = f"lpad({year}, 4, IF({year} < '{CENTURY_PIVOT}', '20', '19'))"
-    date = f"try_cast(concat({year}, '-', {month}, '-', {day}) AS DATE)"
-    return f"IF({matches(calendar, layout)}, {date}, NULL)"
+    return f"split(CASE {' '.join(cases)} END, '[|]')"
+
+
+def _year_first(calendar: str) -> str:
+    """The calendar part as ``yyyy-M-d``."""
+    year = f"lpad(_date[0], 4, IF(_date[0] < '{CENTURY_PIVOT}', '20', '19'))"
+    month = f"IF(length(_date[1]) = 3, string({month_number('initcap(_date[1])')}), _date[1])"
+    pieces = _captured(calendar, _LAYOUTS, ["${year}", "${month}", "${day}"])
+    return let("_date", pieces, f"concat({year}, '-', {month}, '-', _date[2])")
+
+
+def _offset(part: Mapping[str, str]) -> str:
+    """The zone as ``+hhmm``; null if the text names none."""
+    zones = ", ".join(f"'{name}', '{offset}'" for name, offset in ZONE_OFFSETS.items())
+    named = f"try_element_at(map({zones}), {part['zone_name']})"
+    digits = f"lpad({part['offset_hours']}, 2, '0'), lpad({part['offset_minutes']}, 2, '0')"
+    return f"IF({part['offset_sign']} = '', {named}, concat({part['offset_sign']}, {digits}))"
 
 
 def _hour(hour: str, half_day: str) -> str:

@@ -50,3 +50,18 @@ def any_of(conditions: Iterable[str]) -> str:
 def any_null(columns: Iterable[str]) -> str:
     """Whether any of the named columns is null."""
     return any_of(f"{quoted(column)} IS NULL" for column in columns)
+
+
+def let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for a value that is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def unfused(value: str) -> str:
+    """The value, in a form that keeps its projection out of whole-stage code generation.
+
+    That fuses a stage into one Java method, and the JVM never compiles a method of more than 8,000
+    bytes. A projection with many rules passes that size and then runs about three times slower
+    than in the small methods that Spark generates for a projection on its own.
+    """
+    return let("_same", value, "_same")

@@ -16,8 +16,8 @@ from rowferry.functions.dates import (
     recognised_date,
     time_text,
 )
-from rowferry.functions.free_form_dates import date_parts, rescued_time
-from rowferry.functions.sql_text import quoted
+from rowferry.functions.free_form_dates import rescued_time
+from rowferry.functions.sql_text import quoted, unfused
 from rowferry.functions.text import is_blank
 
 
@@ -58,13 +58,11 @@ def rescue_dates(rows: DataFrame, column: str, into: str, time_zone: str = UTC)
     ``documented``, ``rescued`` or ``unreadable``.
     """
     text = quoted(column)
+    documented = time_text(parsed_time(text, time_zone))
+    rescued = time_text(rescued_time(text, time_zone))
     return (
-        rows.selectExpr("*", f"{time_text(parsed_time(text, time_zone))} AS _documented")
-        .selectExpr("*", f"IF(_documented IS NULL, {date_parts(text)}, NULL) AS _parts")
-        .selectExpr(
-            "*",
-            f"IF(_parts IS NULL, NULL, {time_text(rescued_time('_parts', time_zone))}) AS _rescued",
-        )
+        rows.selectExpr("*", f"IF({unfused(f'{text} IS NULL')}, NULL, {documented}) AS _documented")
+        .selectExpr("*", f"IF(_documented IS NULL AND {text} <> '', {rescued}, NULL) AS _rescued")
         .selectExpr(
             *map(quoted, rows.columns),
             f"coalesce(_documented, _rescued) AS {quoted(into)}",

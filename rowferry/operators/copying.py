@@ -1,6 +1,6 @@
 """Copying structure, rows and query results from one endpoint to another.
 
-A copy is a scan and a write, with no shuffle. Every write is all or nothing.
+A copy is a scan and a write, and shuffles only to partition by day. Every write is all or nothing.
 """
 
 import logging
@@ -51,7 +51,7 @@ def copy_data(source: Table, target: Table, limit: object = None) -> CopyReport:
     """
     if existing := target.read().count():
         return _reported(CopyReport(target.name, copied_rows=0, skipped_rows=existing))
-    return append_rows(_first_rows(source, limit), target)
+    return append_rows(target.arranged(_first_rows(source, limit)), target)
 
 
 def copy_table(source: Table, target: Endpoint, name: str, limit: object = None) -> CopyReport:
@@ -64,7 +64,7 @@ def create_from_rows(
 ) -> CopyReport:
     """Store rows, even none, as a new table that has their columns and types."""
     with target.building(name, rows.schema, rules) as table:
-        copied = table.append(rows)
+        copied = table.append(table.arranged(rows))
     return _reported(CopyReport(name, copied))
 
 

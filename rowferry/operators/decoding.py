@@ -4,53 +4,56 @@ These transformations take a records frame (see ``sources.csv_records``). Each f
 decides which field goes to which column, so files with different headers decode in one pass.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from rowferry.functions.coercion import coerced, failed_to_coerce, time_as, type_kind
-from rowferry.functions.csv_text import raw_fields, unquoted
-from rowferry.functions.dates import TEMPORAL_TYPES, UTC
-from rowferry.functions.free_form_dates import date_parts, rescued_time
-from rowferry.functions.sql_text import any_of, literal, quoted
+from rowferry.functions.coercion import (
+    DOCUMENTED_DATES,
+    DateReading,
+    coerced,
+    failed_to_coerce,
+    type_kind,
+)
+from rowferry.functions.csv_text import header_width, place_in_header, raw_fields, unquoted
+from rowferry.functions.sql_text import literal, quoted, unfused
 from rowferry.runtime.frames import exprs
 from rowferry.sources.rules import NO_RULES, TableRules
 
-
-@dataclass(frozen=True)
-class DateReading:
-    """How to read date text: the zone to store it in, and whether to rescue free forms."""
-
-    time_zone: str = UTC
-    free_form: bool = False
-
-
-DOCUMENTED_DATES = DateReading()
+_NAMES = "split(header, ',')"
+_WIDTH = header_width("header")
 
 
 def parse_fields(records: DataFrame) -> DataFrame:
     """Every field of every data record, well formed or not, named by its file's header."""
     return (
-        records.where("line_no > 1")
+        records.where("line_no > 1 AND header IS NOT NULL")
+        .selectExpr("*", f"{unfused(_NAMES)} AS names")
         .selectExpr("*", f"posexplode({raw_fields('text')}) AS (place, field)")
         .selectExpr(
             "file_id",
             "line_no",
             "place + 1 AS ordinal",
-            "get(header, place) AS column_name",
+            "get(names, place) AS column_name",
             f"{unquoted('field')} AS field_text",
         )
     )
 
 
+def with_fields(records: DataFrame, *names: str) -> DataFrame:
+    """The data records with the text of some named fields added, unchecked."""
+    fields = (f"get(fields, {place_in_header('header', name)} - 1)" for name in names)
+    texts = (f"{unquoted(field)} AS {quoted(name)}" for name, field in zip(names, fields))
+    split = records.where("line_no > 1").selectExpr("*", f"{raw_fields('text')} AS fields")
+    return split.selectExpr("* EXCEPT (fields)", *texts)
+
+
 def count_fields(records: DataFrame) -> DataFrame:
     """The data records of files that have a header, with their found and expected fields."""
     return records.where("line_no > 1 AND header IS NOT NULL").selectExpr(
         "file_id",
         "line_no",
         f"size({raw_fields('text')}) AS found_fields",
-        "size(header) AS expected_fields",
+        f"{_WIDTH} AS expected_fields",
         "text AS line_text",
     )
 
@@ -61,7 +64,7 @@ def check_headers(records: DataFrame, schema: StructType) -> DataFrame:
     The verdict is ``empty``, ``unknown_column``, ``repeated_column``, ``no_data`` or ``ok``.
     """
     absent = ", ".join(
-        f"IF(array_contains(header, {literal(name.lower())}), NULL, {literal(name)})"
+        f"IF({place_in_header('header', name)} > 0, NULL, {literal(name)})"
         for name in schema.names
     )
     return (
@@ -70,12 +73,12 @@ def check_headers(records: DataFrame, schema: StructType) -> DataFrame:
         .agg(*exprs("count_if(line_no > 1) AS data_lines", "bool_and(text = '') AS is_empty"))
         .selectExpr(
             "file_id",
-            "array_join(header, ',') AS header_names",
+            "header AS header_names",
             "data_lines",
             f"concat_ws(',', {absent}) AS absent_columns",
             f"""CASE WHEN is_empty THEN 'empty'
                      WHEN {_has_unknown_name(schema)} THEN 'unknown_column'
-                     WHEN size(array_distinct(header)) < size(header) THEN 'repeated_column'
+                     WHEN size(array_distinct({_NAMES})) < {_WIDTH} THEN 'repeated_column'
                      WHEN data_lines = 0 THEN 'no_data'
                      ELSE 'ok' END AS verdict""",
         )
@@ -99,43 +102,44 @@ def decode_records(
     * ``row``: the target's columns. An empty field is null, and an absent column takes its default.
     """
     slots = [_Slot(place, column, rules) for place, column in enumerate(schema)]
-    known_names = " + ".join(f"int({slot.position} > 0)" for slot in slots)
-    decoded = (
-        records.selectExpr("*", f"{raw_fields('text')} AS fields", *(s.locate() for s in slots))
+    refusal = f"""CASE
+        WHEN header IS NULL THEN 'no_header'
+        WHEN {" + ".join(f"int({slot.position} > 0)" for slot in slots)} = width THEN NULL
+        WHEN {_has_unknown_name(schema)} THEN 'unknown_column'
+        ELSE 'repeated_column' END"""
+    verdict = """CASE
+        WHEN line_no <= 1 THEN 'header'
+        WHEN refusal IS NOT NULL THEN 'refused'
+        WHEN NOT well_formed THEN 'malformed'
+        WHEN size(bad_fields) > 0 THEN 'bad_value'
+        ELSE 'accepted' END"""
+    record = ("file_id", "line_no", "text", "header")
+    return (
+        records.selectExpr(
+            *record,
+            f"{unfused('torn')} AS torn",
+            f"{_WIDTH} AS width",
+            f"{raw_fields('text')} AS fields",
+            *(slot.locate() for slot in slots),
+        )
         .selectExpr(
-            "*",
-            "NOT torn AND size(fields) <=> array_size(header) AS well_formed",
-            f"""CASE WHEN header IS NULL THEN 'no_header'
-                     WHEN {known_names} = size(header) THEN NULL
-                     WHEN {_has_unknown_name(schema)} THEN 'unknown_column'
-                     ELSE 'repeated_column' END AS refusal""",
-            *(slot.extract() for slot in slots),
+            *record,
+            f"{refusal} AS refusal",
+            f"NOT {unfused('torn')} AND size(fields) <=> width AS well_formed",
+            f"struct({', '.join(slot.extract() for slot in slots)}) AS texts",
+        )
+        .selectExpr(
+            "* EXCEPT (well_formed)",
+            f"{unfused('well_formed')} AS well_formed",
+            f"struct({', '.join(slot.convert(dates) for slot in slots)}) AS row",
+        )
+        .selectExpr(
+            "* EXCEPT (texts)",
+            f"array_compact(array({', '.join(slot.complaint() for slot in slots)})) AS bad_fields",
         )
-        .selectExpr("*", *(slot.convert(dates.time_zone) for slot in slots))
-    )
-    if dates.free_form:
-        for slot in slots:
-            decoded = slot.rescue_date(decoded, dates.time_zone)
-
-    has_bad_value = any_of(slot.failed for slot in slots)
-    verdict = f"""CASE WHEN line_no <= 1 THEN 'header'
-                       WHEN refusal IS NOT NULL THEN 'refused'
-                       WHEN NOT well_formed THEN 'malformed'
-                       WHEN {has_bad_value} THEN 'bad_value'
-                       ELSE 'accepted' END"""
-    bad_fields = f"concat({', '.join(slot.complaint() for slot in slots)})"
-    return decoded.selectExpr("*", *(slot.check() for slot in slots)).selectExpr(
-        "file_id",
-        "line_no",
-        "text",
-        "header",
         # Spark pushes a filter below a projection by copying into it every expression that it
         # uses, which would parse a record dozens of times. It cannot push one below a generator.
-        f"explode(array({verdict})) AS verdict",
-        "refusal",
-        "well_formed",
-        f"IF({has_bad_value}, {bad_fields}, NULL) AS bad_fields",
-        f"struct({', '.join(f'{s.value} AS {quoted(s.column.name)}' for s in slots)}) AS row",
+        .selectExpr("* EXCEPT (row)", f"inline(array(struct({verdict} AS verdict, row)))")
     )
 
 
@@ -168,53 +172,39 @@ def file_accounts(decoded: DataFrame) -> DataFrame:
 
 def _has_unknown_name(schema: StructType) -> str:
     known = ", ".join(literal(name.lower()) for name in schema.names)
-    return f"size(array_except(header, array({known}))) > 0"
+    return f"size(array_except({_NAMES}, array({known}))) > 0"
 
 
 class _Slot:
-    """The working columns through which one target column passes, and the steps between them."""
+    """The steps that take one target column from a record's fields to a checked value."""
 
     def __init__(self, place: int, column: StructField, rules: TableRules):
-        self.column = column
-        self.position = f"_position_{place}"
-        self.text = f"_text_{place}"
-        self.value = f"_value_{place}"
-        self.failed = f"_failed_{place}"
+        self.position = f"position_{place}"
+        self._column = column
+        self._name = quoted(column.name)
+        self._text = f"texts.{self._name}"
         self._default = rules.defaults.get(column.name)
         self._required = column.name in rules.not_null and column.name != rules.auto_id
 
     def locate(self) -> str:
-        return f"int(array_position(header, {literal(self.column.name.lower())})) AS {self.position}"
+        return f"{place_in_header('header', self._column.name)} AS {self.position}"
 
     def extract(self) -> str:
-        return f"{unquoted(f'get(fields, {self.position} - 1)')} AS {self.text}"
+        return f"{unquoted(f'get(fields, {self.position} - 1)')} AS {self._name}"
 
-    def convert(self, time_zone: str) -> str:
-        value = coerced(self.text, self.column.dataType, time_zone)
+    def convert(self, dates: DateReading) -> str:
+        value = coerced(self._text, self._column.dataType, dates)
         if self._default is not None:
-            default = f"CAST({literal(self._default)} AS {self.column.dataType.simpleString()})"
-            value = f"IF({self.position} = 0, {default}, {value})"
-        return f"{value} AS {self.value}"
-
-    def rescue_date(self, decoded: DataFrame, time_zone: str) -> DataFrame:
-        if not isinstance(self.column.dataType, TEMPORAL_TYPES):
-            return decoded
-        parts = f"IF({self.value} IS NULL, {date_parts(self.text)}, NULL) AS _parts"
-        rescued = time_as(rescued_time("_parts", time_zone), self.column.dataType, time_zone)
-        return decoded.selectExpr("*", parts).selectExpr(
-            f"* EXCEPT (_parts, {self.value})",
-            f"IF(_parts IS NULL, {self.value}, {rescued}) AS {self.value}",
-        )
-
-    def check(self) -> str:
-        failed = failed_to_coerce(self.text, self.value, self.column.dataType)
-        if self._required:
-            failed = f"{failed} OR {self.value} IS NULL"
-        return f"{failed} AS {self.failed}"
+            default = f"CAST({literal(self._default)} AS {self._column.dataType.simpleString()})"
+            value = f"IF({self._text} IS NULL, {default}, {value})"
+        return f"{value} AS {self._name}"
 
     def complaint(self) -> str:
+        failed = failed_to_coerce(self._text, f"row.{self._name}", self._column.dataType)
+        if self._required:
+            failed = f"{failed} OR row.{self._name} IS NULL"
         entry = (
-            f"struct({literal(self.column.name)} AS column_name, {self.text} AS field_text, "
-            f"'{type_kind(self.column.dataType)}' AS target_kind)"
+            f"struct({literal(self._column.name)} AS column_name, {self._text} AS field_text, "
+            f"'{type_kind(self._column.dataType)}' AS target_kind)"
         )
-        return f"IF({self.failed}, array({entry}), array())"
+        return f"IF({failed}, {entry}, NULL)"

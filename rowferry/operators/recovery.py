@@ -12,13 +12,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.functions.csv_text import place_in_header
 from rowferry.functions.sql_text import any_null, literal, quoted
 from rowferry.operators.decoding import accepted, decode_records
 from rowferry.operators.restore import decoded_once, set_aside
 from rowferry.operators.sync import missing_rows
 from rowferry.runtime.frames import exprs
 from rowferry.runtime.scratch import Scratch
-from rowferry.sources.csv_records import records_from_contents
+from rowferry.sources.csv_records import records_from_archive
 from rowferry.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -64,12 +65,12 @@ def rebuild_as_of(
     """
     files = files.where(f"written_at <= {literal(as_of)}")
     latest_values = (
-        f"max_by({quoted(name)}, IF(array_contains(_header, {literal(name.lower())}), _age, NULL)) "
+        f"max_by({quoted(name)}, IF({place_in_header('_header', name)} > 0, _age, NULL)) "
         f"AS {quoted(name)}"
         for name in table.schema.names
         if name not in key
     )
-    with decoded_once(records_from_contents(files, trim=True), table) as decoded:
+    with decoded_once(records_from_archive(files), table) as decoded:
         set_aside(decoded, rejects)
         rebuilt = (
             accepted(decoded)
@@ -91,7 +92,7 @@ def backup_coverage(files: DataFrame, live: DataFrame, id_column: str, changed_a
     """
     row_id = quoted(id_column)
     backups = (
-        accepted(decode_records(records_from_contents(files, trim=True), live.schema))
+        accepted(decode_records(records_from_archive(files), live.schema))
         .selectExpr("file_id", f"row.{row_id}")
         .distinct()
         .join(files.select("file_id", "written_at"), "file_id")

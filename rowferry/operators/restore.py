@@ -10,15 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from rowferry.functions.coercion import DOCUMENTED_DATES, DateReading
+from rowferry.functions.csv_text import header_width
 from rowferry.functions.dates import TEMPORAL_TYPES
 from rowferry.functions.sql_text import quoted
-from rowferry.operators.decoding import (
-    DOCUMENTED_DATES,
-    DateReading,
-    accepted,
-    decode_records,
-    file_accounts,
-)
+from rowferry.operators.decoding import accepted, decode_records, file_accounts
 from rowferry.runtime.files import Location
 from rowferry.runtime.frames import Tally
 from rowferry.runtime.numbering import number_rows
@@ -191,9 +187,10 @@ def rejected_lines(decoded: DataFrame) -> DataFrame:
         "string(file_id) AS file_id",
         "line_no",
         "verdict AS reason",
-        """CASE verdict WHEN 'refused' THEN refusal
-                        WHEN 'malformed' THEN concat('expected ', size(header), ' fields')
-                        ELSE array_join(bad_fields.column_name, ',') END AS detail""",
+        f"""CASE verdict
+            WHEN 'refused' THEN refusal
+            WHEN 'malformed' THEN concat('expected ', {header_width("header")}, ' fields')
+            ELSE array_join(bad_fields.column_name, ',') END AS detail""",
         "text",
     )
 

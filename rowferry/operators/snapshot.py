@@ -2,7 +2,7 @@
 
 Text matches exactly, nulls never match, and repeated master rows multiply a line. The master
 tables are joined to each other first, so the lines, by far the largest table, are shuffled at most
-once, and adaptive execution can split a hot article in that one join.
+once, in a join that splits hot articles.
 """
 
 import logging
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from rowferry.functions.sql_text import all_of, is_in, literal
 from rowferry.runtime.frames import map_concurrently
+from rowferry.runtime.joins import join_lookup
 from rowferry.sources.endpoint import Endpoint
 from rowferry.sources.rules import Index, TableRules
 from rowferry.sources.table import Table
@@ -95,17 +96,18 @@ def in_scope(rows: DataFrame, scope: StockScope) -> DataFrame:
 
 def join_articles(rows: DataFrame, masters: MasterData) -> DataFrame:
     """Add ``active_flag``, dropping rows whose article is unknown."""
-    return rows.join(masters.sku_master.selectExpr(*ARTICLE_KEY, "active_flag"), ARTICLE_KEY)
+    articles = masters.sku_master.selectExpr(*ARTICLE_KEY, "active_flag")
+    return join_lookup(rows, articles, ARTICLE_KEY)
 
 
 def join_warehouse_packs(rows: DataFrame, masters: MasterData) -> DataFrame:
     """Add ``pack_id``, which is null where the article is not set up in the warehouse."""
-    return rows.join(masters.sku_warehouse.selectExpr(*STOCK_KEY, "pack_id"), STOCK_KEY, "left")
+    return join_lookup(rows, _warehouse_packs(masters), STOCK_KEY, "left")
 
 
 def join_pallet_sizes(rows: DataFrame, masters: MasterData) -> DataFrame:
     """Add ``pack_owner`` and ``units_per_pallet``, null where the pack has no pallet size."""
-    return rows.join(pallet_sizes(masters), PACK_KEY, "left")
+    return join_lookup(rows, pallet_sizes(masters), PACK_KEY, "left")
 
 
 def pallet_sizes(masters: MasterData) -> DataFrame:
@@ -117,14 +119,16 @@ def pallet_sizes(masters: MasterData) -> DataFrame:
 
 def lines_with_packs(lines: DataFrame, masters: MasterData) -> DataFrame:
     """Every line of a known article with its pack, keeping lines whose pack set-up is missing."""
-    return join_pallet_sizes(join_warehouse_packs(join_articles(lines, masters), masters), masters)
+    packs = join_pallet_sizes(_warehouse_packs(masters), masters)
+    return join_lookup(join_articles(lines, masters), packs, STOCK_KEY, "left", keyed_like=lines)
 
 
 def pallet_setups(masters: MasterData, scope: StockScope) -> DataFrame:
     """One row for each snapshot row that a line of an article in a warehouse gives."""
-    setups = join_articles(masters.sku_warehouse.selectExpr(*STOCK_KEY, "pack_id"), masters)
-    setups = in_scope(join_pallet_sizes(setups, masters), scope)
-    return setups.selectExpr(*STOCK_KEY, "pack_id", "units_per_pallet")
+    packs = _warehouse_packs(masters)
+    with_articles = join_articles(packs, masters)
+    setups = join_lookup(with_articles, pallet_sizes(masters), PACK_KEY, keyed_like=packs)
+    return in_scope(setups, scope).selectExpr(*STOCK_KEY, "pack_id", "units_per_pallet")
 
 
 def snapshot_rows(
@@ -192,8 +196,12 @@ def backfill(
     return added
 
 
+def _warehouse_packs(masters: MasterData) -> DataFrame:
+    return masters.sku_warehouse.selectExpr(*STOCK_KEY, "pack_id")
+
+
 def _stock(lines: DataFrame, masters: MasterData, scope: StockScope) -> DataFrame:
-    return in_scope(lines, scope).join(pallet_setups(masters, scope), STOCK_KEY)
+    return join_lookup(in_scope(lines, scope), pallet_setups(masters, scope), STOCK_KEY)
 
 
 def _history_rows(stock: DataFrame) -> DataFrame:

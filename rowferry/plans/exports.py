@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.functions.csv_text import raw_fields, unquoted
 from rowferry.operators import export
+from rowferry.operators.decoding import with_fields
 from rowferry.operators.restore import restore_csv
 from rowferry.plans.extracts import NEW_ACCOUNTS_WITH_POSTS, recent_rows
 from rowferry.plans.rehearsal import Rehearsal, stopping_at
@@ -40,7 +40,7 @@ def csv_export(spark: SparkSession, folder: str, query: str = ACTIVE_ACCOUNTS) -
     run = Rehearsal(spark, folder)
     report = export.export_query(run.source, query, run.folder)
     records = _written_records(spark, report.output)
-    return records.selectExpr("text AS record", "array_join(header, ',') AS header")
+    return records.selectExpr("text AS record", "header")
 
 
 def csv_export_chunked(
@@ -69,8 +69,8 @@ def recent_rows_export(
     """Back up the accounts that logged in during the last days; each record with its id."""
     output = Rehearsal(spark, folder).folder / "recent_logins"
     export.export_rows(recent_rows(spark, folder, run_time, days), output, allow_empty=True)
-    records = _written_records(spark, output).selectExpr("text", f"{raw_fields('text')}[0] AS id")
-    return records.selectExpr(f"bigint({unquoted('id')}) AS id", "text AS record")
+    records = with_fields(read_records(spark, [output]), "id")
+    return records.selectExpr("bigint(id) AS id", "text AS record")
 
 
 def backup_all_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ class Rehearsal:
         """A target table that starts with a source table's rows and, by default, its rules."""
         original = self.source.table(table)
         copy = self.target.create(name or table, original.schema, rules or original.rules)
-        copy.append(original.read(), load=_COPIED_ROWS)
+        copy.append(copy.arranged(original.read()), load=_COPIED_ROWS)
         return copy
 
     def replica_of(self, table: str) -> FolderTable:

@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.operators import snapshot, snapshot_audit
-from rowferry.operators.decoding import accepted, decode_records
+from rowferry.operators.decoding import with_fields
 from rowferry.operators.nightly import close_night
 from rowferry.operators.snapshot import HISTORY_RULES, MasterData, StockScope
 from rowferry.plans.rehearsal import Rehearsal, added_rows, stopping_at
@@ -142,8 +142,9 @@ def nightly_close(spark: SparkSession, folder: str) -> DataFrame:
     with stopping_at(step=2) as stop:
         close_night(*night, history, backups, scope=STOCK_SCOPE, run_time=RUN_TIME, after_stage=stop)
     close_night(*night, history, backups, scope=STOCK_SCOPE, run_time=RUN_TIME)
-    exported = accepted(decode_records(read_records(spark, [backups]), history.schema))
-    return exported.select("row.*").groupBy(*_ARTICLE).agg(*exprs(*_TOTALS))
+    exported = with_fields(read_records(spark, [backups]), *_ARTICLE, "qty_each")
+    amounts = exported.selectExpr(*_ARTICLE, "try_cast(qty_each AS DECIMAL(28, 3)) AS qty_each")
+    return amounts.groupBy(*_ARTICLE).agg(*exprs(*_TOTALS))
 
 
 def _stock(spark: SparkSession, folder: str) -> tuple[DataFrame, MasterData]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -34,6 +35,16 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return self._beside(self._path.suffix(f"/{name}"))
 
+    @property
+    def pattern(self) -> str:
+        """The location for Spark's readers, which would take brackets and stars for wildcards."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self))
+
+    @property
+    def uri(self) -> str:
+        """The location with spaces and other special characters percent-encoded."""
+        return self._path.toUri().toASCIIString()
+
     @property
     def name(self) -> str:
         return self._path.getName()

@@ -1,4 +1,8 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins of a large table to a lookup, which stay balanced when the large table has hot keys.
+
+Hot keys are salted (see ``balance.HotKeys``), and adaptive execution evens out what remains. The
+joins may be inner, left, semi or anti.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.sql_text import all_of, quoted
+from rowferry.runtime.balance import SALT, HotKeys, estimated_bytes
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
@@ -20,21 +25,63 @@ def broadcast_if_small(lookup: DataFrame, row_bytes: str) -> DataFrame:
     return F.broadcast(lookup) if size <= BROADCAST_LIMIT_BYTES else lookup
 
 
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    keyed_like: DataFrame | None = None,
+) -> DataFrame:
+    """An equi-join on columns of the same name, in which null matches nothing.
+
+    Args:
+        keyed_like: A frame with the hot keys of ``rows`` that is cheaper to measure.
+    """
+    values = {key: quoted(key) for key in keys}
+    rows, lookup, salt = _salted(rows, lookup, values, rows if keyed_like is None else keyed_like)
+    return rows.join(lookup, [*keys, *salt], how).drop(*salt)
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str] | Mapping[str, str], how: str
 ) -> DataFrame:
     """Join rows to an aggregate with one row per key. Null is a key like any other.
 
-    Aggregation has already collapsed a hot key in the summary. Adaptive execution splits it in
-    ``rows``, but only when both sides come straight from a shuffle, and a plain equi-join would
-    reuse the aggregate's partitioning instead. The null-safe comparison partitions differently,
-    so the summary is shuffled afresh and the split applies.
+    Adaptive execution splits a partition only when both sides come straight from a shuffle, and a
+    plain equi-join would reuse the aggregate's partitioning instead. The null-safe comparison
+    partitions differently, so the summary is shuffled afresh and the split applies.
 
     Args:
         keys: Columns of both sides, or a SQL expression over ``rows`` for each summary column.
     """
     values = keys if isinstance(keys, Mapping) else {key: quoted(key) for key in keys}
-    aliases = {key: f"_summary_key_{place}" for place, key in enumerate(keys)}
+    rows, summary, salt = _salted(rows, summary, values, rows)
+    values = {**values, **{name: name for name in salt}}
+    aliases = {key: f"_summary_key_{place}" for place, key in enumerate(values)}
     condition = all_of(f"{values[key]} <=> {alias}" for key, alias in aliases.items())
     joined = rows.join(summary.withColumnsRenamed(aliases), F.expr(condition), how)
-    return joined.drop(*aliases.values())
+    return joined.drop(*aliases.values(), *salt)
+
+
+def _salted(
+    rows: DataFrame, lookup: DataFrame, values: Mapping[str, str], measured: DataFrame
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with a salt column to join on as well, or as they are if no key is hot."""
+    if estimated_bytes(lookup) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return rows, lookup, []
+    # Equal values hash alike only if they have the same type and no collation.
+    hashed = {
+        quoted(key): value
+        for (key, value), column in zip(values.items(), rows.selectExpr(*values.values()).schema)
+        if column.dataType == lookup.schema[key].dataType
+        and " collate " not in column.dataType.simpleString()
+    }
+    hot = HotKeys.measure(measured, list(hashed.values()))
+    if not hot.splits:
+        return rows, lookup, []
+    return (
+        rows.selectExpr("*", f"{hot.salt(list(hashed.values()))} AS {SALT}"),
+        lookup.selectExpr("*", f"{hot.every_salt(list(hashed))} AS {SALT}"),
+        [SALT],
+    )

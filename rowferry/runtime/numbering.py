@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.sql_text import quoted
+from rowferry.runtime.balance import task_count
 from rowferry.runtime.scratch import Scratch
 
 # monotonically_increasing_id() keeps the partition above this many bits and the row below them.
@@ -33,7 +34,10 @@ def number_rows(
     broken by input partition, which spreads a hot value over many tasks.
     """
     scratch = scratch or Scratch.lasting(rows.sparkSession)
-    ordered = rows.orderBy(*order, F.spark_partition_id()) if order else rows
+    ordered = rows
+    if order:
+        ranges = rows.repartitionByRange(task_count(rows), *order, F.spark_partition_id())
+        ordered = ranges.sortWithinPartitions(*order)
     placed = scratch.pin(ordered.selectExpr("*", "monotonically_increasing_id() AS _row_id"))
 
     partition = f"CAST(shiftright(_row_id, {_ROW_BITS}) AS INT)"

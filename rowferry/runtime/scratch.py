@@ -34,9 +34,9 @@ class Scratch:
 
     def pin(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute the rows once and return them as a stored table, with no lineage behind it."""
-        path = str(self.folder / uuid.uuid4().hex)
-        rows.write.parquet(path, partitionBy=partition_by)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        path = self.folder / uuid.uuid4().hex
+        rows.write.parquet(str(path), partitionBy=partition_by)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path.pattern)
 
 
 @contextmanager

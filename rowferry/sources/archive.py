@@ -19,7 +19,7 @@ def unpack_archive(files: DataFrame, destination: Location) -> int:
     folder = SharedPath.at(files.sparkSession, destination)
     if folder.exists():
         raise OutputExists(f"{folder} already exists")
-    uri = str(folder)
+    uri = folder.uri.replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = fs.FileSystem.from_uri(uri)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowferry.errors import BackupNotFound
 from rowferry.functions.sql_text import literal
 from rowferry.functions.text import PADDING, right_trimmed
+from rowferry.runtime.balance import estimated_bytes
 from rowferry.runtime.files import Location, SharedPath, input_files
 from rowferry.runtime.frames import exprs, local_frame
 from rowferry.runtime.joins import broadcast_if_small, join_summary
@@ -16,6 +17,8 @@ from rowferry.sources.csv_records import records_from_contents, records_from_lin
 
 WHOLE_FILE_BYTES = 32 * 2**20
 
+_BYTES_PER_TASK = 8 * 2**20
+
 
 def read_records(
     spark: SparkSession,
@@ -38,11 +41,14 @@ def read_records(
     paths = [SharedPath.at(spark, location) for location in locations]
     if absent := [str(path) for path in paths if not path.exists()]:
         raise BackupNotFound(f"No backup at {', '.join(absent)}")
-    names = [str(path) for path in paths]
+    names = [path.pattern for path in paths]
 
     files = spark.read.format("binaryFile").load(names, recursiveFileLookup=True)
     is_small = f"_metadata.file_size <= {whole_file_bytes}"
     contents = files.where(is_small).selectExpr(_file_id(), "CAST(content AS STRING) AS content")
+    # Spark plans as if each file were at least 4 MiB, and so makes far too many tasks of tiny ones.
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _BYTES_PER_TASK)
+    contents = contents.coalesce(tasks)
     if with_empty_files:
         contents = contents.unionByName(_empty_files(files))
     records = records_from_contents(contents, multiline=multiline, trim=trim)

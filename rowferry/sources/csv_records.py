@@ -4,7 +4,7 @@ Both ways lead to a *records* frame, which is what the restore operators take:
 
 * ``file_id``, and ``line_no``, the line on which the record starts. Line 1 is the header itself.
 * ``text``: the record without its final LF.
-* ``header``: the cleaned names in the file's header; null if the file lacks line 1.
+* ``header``: the file's cleaned column names, separated by commas; null if the file lacks line 1.
 * ``torn``: true for a line of a multi-line record that could not be put together.
 """
 
@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.csv_text import (
-    header_names,
+    cleaned_header,
+    header_width,
     raw_fields,
     records_after_header,
     toggles_quoting,
 )
 from rowferry.functions.text import occurrences, trimmed, without_suffix
+from rowferry.runtime.balance import across_cores
 from rowferry.runtime.frames import exprs
 from rowferry.runtime.joins import broadcast_if_small, join_summary
 from rowferry.runtime.scratch import Scratch
@@ -44,13 +46,18 @@ def records_from_contents(
     texts = _record_at_each_line(first_line) if multiline else r"split(content, '\n')"
     return (
         files.selectExpr("file_id", f"{content} AS content")
-        .selectExpr("file_id", f"{header_names(first_line)} AS header", f"{texts} AS texts")
+        .selectExpr("file_id", f"{cleaned_header(first_line)} AS header", f"{texts} AS texts")
         .selectExpr("file_id", "header", "posexplode_outer(texts) AS (place, text)")
         .where("text IS NOT NULL")
         .selectExpr("file_id", "place + 1L AS line_no", "text", "header", "false AS torn")
     )
 
 
+def records_from_archive(files: DataFrame) -> DataFrame:
+    """The lines of a table of small, hand-edited files, each file trimmed and each line a record."""
+    return records_from_contents(across_cores(files, "file_id"), trim=True)
+
+
 def records_from_lines(
     lines: DataFrame, *, multiline: bool = False, scratch: Scratch | None = None
 ) -> DataFrame:
@@ -72,16 +79,15 @@ def records_from_lines(
 def headers_of(lines: DataFrame) -> DataFrame:
     """``file_id`` and ``header`` of each file whose first line is among the lines."""
     headers = lines.where("line_no = 1").selectExpr(
-        "file_id", f"{header_names('line_text')} AS header"
+        "file_id", f"{cleaned_header('line_text')} AS header"
     )
-    row_bytes = "32 + 16 * size(header) + octet_length(concat_ws('', string(file_id), header))"
-    return broadcast_if_small(headers, row_bytes)
+    return broadcast_if_small(headers, "32 + octet_length(concat(string(file_id), header))")
 
 
 def under_headers(lines: DataFrame, headers: DataFrame, how: str = "left") -> DataFrame:
     """Each line as a record of its own, joined to the result of ``headers_of``."""
     records = lines.selectExpr("file_id", "line_no", "line_text AS text", "false AS torn")
-    return records.join(headers, "file_id", how)
+    return across_cores(records, "file_id", "line_no").join(headers, "file_id", how)
 
 
 def _record_at_each_line(first_line: str) -> str:
@@ -151,7 +157,7 @@ def _joined_pieces(pieces: DataFrame, headers: DataFrame) -> DataFrame:
         .selectExpr(
             "file_id",
             "record_start",
-            f"NOT fields <=> array_size(header) OR bytes > {MAX_RECORD_BYTES} AS torn",
+            f"NOT fields <=> {header_width('header')} OR bytes > {MAX_RECORD_BYTES} AS torn",
         )
     )
     in_order = "sort_array(collect_list(struct(line_no, line_text))).line_text"

@@ -68,7 +68,7 @@ class FolderEndpoint(Endpoint):
             return FolderTable(folder, stored_name, schema, rules, not self.read_only)
         path = folder if folder.exists() else self._root / f"{stored_name}{_SUFFIX}"
         rules = self._declared.get(stored_name.lower(), NO_RULES)
-        return PlainParquetTable(self.spark.read.parquet(str(path)), stored_name, rules)
+        return PlainParquetTable(self.spark.read.parquet(path.pattern), stored_name, rules)
 
     @contextmanager
     def _building(self, name: str, schema: StructType, rules: TableRules) -> Iterator[Table]:
@@ -142,25 +142,18 @@ class FolderTable(Table):
         self._finish_swap()
         partitions = [StructField(_LOAD, StringType()), StructField(_DAY, DateType())]
         reader = self._folder.spark.read.schema(StructType([*self.schema, *partitions]))
-        return reader.parquet(str(self._folder)).where(partition_filter).drop(_LOAD, _DAY)
+        return reader.parquet(self._folder.pattern).where(partition_filter).drop(_LOAD, _DAY)
 
     def _has_taken(self, load: str) -> bool:
         name = f"{_LOAD}={load}"
         return (self._folder / name).exists() or (self._folder / _RETIRED / name).exists()
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        if self.rules.day_column is None:
-            return rows
-        # Rebalancing gathers each day into few files, and splits a day too large for one task.
-        day = f"CAST({quoted(self.rules.day_column)} AS DATE) AS {_DAY}"
-        return rows.selectExpr("*", day).hint("rebalance", _DAY)
-
     def _commit(self, rows: DataFrame, load: str | None = None, retire: Sequence[str] = ()) -> int:
         self._finish_swap()
         published = f"{_LOAD}={load or uuid.uuid4().hex}"
         with self._completed(rows) as completed, self._folder.temporary_child() as staging:
             tally = self._tally(completed)
-            tally.rows.write.parquet(str(staging), partitionBy=self.rules.day_column and _DAY)
+            self._write(tally.rows, staging)
             written = self._accepted_rows(tally)
             if retire:
                 self._swap(staging, published, retire)
@@ -168,6 +161,12 @@ class FolderTable(Table):
                 staging.move_to(self._folder / published)
         return written
 
+    def _write(self, rows: DataFrame, folder: SharedPath) -> None:
+        column = self.rules.day_column
+        if column:
+            rows = rows.selectExpr("*", f"date({quoted(column)}) AS {_DAY}")
+        rows.write.parquet(str(folder), partitionBy=_DAY if column else None)
+
     def _swap(self, staging: SharedPath, published: str, retire: Sequence[str]) -> None:
         """Exchange folders. The renames are noted first, so that a later run can finish them."""
         ready = f"_ready-{uuid.uuid4().hex}"

@@ -12,6 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from rowferry.errors import ColumnMismatch, NotNullViolation, NotWritable
 from rowferry.functions.sql_text import all_of, any_null, is_in, literal, quoted
+from rowferry.runtime.balance import gathered_by
 from rowferry.runtime.frames import Tally
 from rowferry.runtime.numbering import number_rows
 from rowferry.runtime.scratch import Scratch
@@ -57,6 +58,11 @@ class Table(ABC):
         """The rows whose ``column`` falls on one of the days."""
         return self.read().where(falls_on(column, days))
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows of many days, gathered so that a table partitioned by day gets few files."""
+        column = self.rules.day_column
+        return gathered_by(rows, f"date({quoted(column)})") if column else rows
+
     def highest(self, column: str) -> int:
         """The greatest value of an id column, or 0 in an empty table."""
         return self.read().selectExpr(f"coalesce(max({quoted(column)}), 0)").first()[0]
@@ -83,10 +89,6 @@ class Table(ABC):
             values[column.name] = value if same_type else f"CAST({value} AS {wanted})"
         return values
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """The rows, partitioned in the way that the table's storage likes them."""
-        return rows
-
     @contextmanager
     def _completed(self, rows: DataFrame) -> Iterator[DataFrame]:
         """The rows with exactly the table's columns, ready to be written with no more shuffling."""
@@ -97,7 +99,7 @@ class Table(ABC):
             default = literal(self.rules.defaults.get(column.name))
             omitted = f"CAST({default} AS {column.dataType.simpleString()})"
             values.append(f"{given.get(column.name, omitted)} AS {quoted(column.name)}")
-        rows = self._arranged(rows.selectExpr(*values))
+        rows = rows.selectExpr(*values)
 
         id_column = self.rules.auto_id
         if id_column is None or id_column in given:
@@ -124,7 +126,7 @@ class Table(ABC):
 
     def _rewrite(self, kept: DataFrame, rows: DataFrame) -> int:
         with Scratch.temporary(rows.sparkSession) as scratch, self._completed(rows) as completed:
-            added = scratch.pin(completed.selectExpr(*map(quoted, self.schema.names)))
+            added = scratch.pin(completed)
             self.replace_all(added.unionByName(kept))
             return added.count()
 

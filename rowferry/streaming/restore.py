@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowferry.operators.decoding import DOCUMENTED_DATES, DateReading, decode_records
+from rowferry.functions.coercion import DOCUMENTED_DATES, DateReading
+from rowferry.operators.decoding import decode_records
 from rowferry.operators.restore import append_accepted, decoded_once, rejected_lines
 from rowferry.runtime.files import Location, SharedPath
 from rowferry.runtime.scratch import Scratch

@@ -3,11 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from rowferry.functions.sql_text import literal, quoted
-from rowferry.operators.sync import missing_rows
 from rowferry.runtime.files import Location
 from rowferry.sources.table import Table
 from rowferry.streaming.runner import StreamReport, drain
@@ -19,17 +17,15 @@ def sync_stream(
     """Insert each complete key that the table lacks exactly once, however often or late it comes.
 
     The table itself remembers which keys were seen. So there is no growing state, and no watermark
-    behind which a late row would be lost.
+    behind which a late row would be lost. Both sides are reduced to one row per key before they
+    are shuffled, so resending a key very often overloads no task.
     """
+    key = list(key)
 
     def write(batch: DataFrame, load: str) -> int:
-        present = table.read().where(_within_range_of(batch, key[0]))
-        one_per_key = (
-            missing_rows(batch, present, key)
-            .groupBy(*map(quoted, key))
-            .agg(F.expr("any_value(struct(*)) AS _row"))
-        )
-        return table.append(one_per_key.select("_row.*"), load=load)
+        arrived = batch.dropna(subset=key).dropDuplicates(key)
+        present = table.read().where(_within_range_of(batch, key[0])).select(*map(quoted, key))
+        return table.append(arrived.join(present.distinct(), key, "left_anti"), load=load)
 
     return drain(rows, checkpoint, write)
 
