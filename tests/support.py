@@ -3,7 +3,8 @@
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -62,7 +63,7 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
     """Change session settings for a block."""
     before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
-        spark.conf.set(name, value)
+        spark.conf.set(name, str(value))
     try:
         yield
     finally:
@@ -72,6 +73,15 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan, in full, that adaptive execution settles on."""
+    limits = {"spark.sql.maxMetadataStringLength": 10_000, "spark.sql.debug.maxToStringFields": 1000}
+    with settings(rows.sparkSession, limits), redirect_stdout(StringIO()) as printed:
+        rows.collect()
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def sql_result(sql: str, folder: Path | str) -> pa.Table:
     """The result of DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect() as database:
