@@ -71,7 +71,8 @@ class _Commands:
 
     def copy_structure(self) -> int:
         """Create an empty target table like a source table."""
-        copying.copy_structure(self._source.table(self._args.source), self._target, self._args.table)
+        source = self._source.table(self._args.source)
+        copying.copy_structure(source, self._target, self._args.table)
         return 0
 
     def copy_data(self) -> int:
@@ -87,7 +88,8 @@ class _Commands:
     def custom_query(self) -> int:
         """Store the result of a SELECT on the source in a target table."""
         args = self._args
-        return copying.query_to_table(self._source, args.query, self._target, args.table).copied_rows
+        report = copying.query_to_table(self._source, args.query, self._target, args.table)
+        return report.copied_rows
 
     def sync_table(self) -> int:
         """Insert the source rows that the target's table lacks."""
@@ -160,7 +162,9 @@ class _Commands:
             target.read("inbound_lines"),
             snapshot.MasterData.read_from(target),
             target.table("stock_history"),
-            snapshot.StockScope(args.organization, args.warehouses, args.pack_owner, args.active_only),
+            snapshot.StockScope(
+                args.organization, args.warehouses, args.pack_owner, args.active_only
+            ),
             args.run_time or datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0),
             replace_day=args.replace_day,
         )

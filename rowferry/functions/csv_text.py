@@ -103,8 +103,8 @@ def records_after_header(rest: str) -> str:
 def unquoted(field: str) -> str:
     """The text of a raw field: quotes are dropped, but two inside quotes stand for one."""
     quoted_run = literal('"((?:[^"]++|"")*+)"?')
-    with_escapes = f"replace(regexp_replace({field}, {quoted_run}, '$1'), {_DOUBLED_QUOTE}, {_QUOTE})"
-    return f"IF(contains({field}, {_DOUBLED_QUOTE}), {with_escapes}, replace({field}, {_QUOTE}, ''))"
+    unescaped = f"replace(regexp_replace({field}, {quoted_run}, '$1'), {_DOUBLED_QUOTE}, {_QUOTE})"
+    return f"IF(contains({field}, {_DOUBLED_QUOTE}), {unescaped}, replace({field}, {_QUOTE}, ''))"
 
 
 def toggles_quoting(line: str) -> str:

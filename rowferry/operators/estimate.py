@@ -100,7 +100,8 @@ def fit_size_model(rows: DataFrame) -> DataFrame:
             "training_rows",
             "slope",
             "mean_y - slope * mean_x AS intercept",
-            "least(sqrt(greatest(variance - slope * covariance, 0)), fixed_factor_rmse) AS model_rmse",
+            "least(sqrt(greatest(variance - slope * covariance, 0)), fixed_factor_rmse) "
+            "AS model_rmse",
             "fixed_factor_rmse",
         )
     )

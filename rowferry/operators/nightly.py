@@ -73,6 +73,7 @@ def close_night(
         exported = export_rows(recorded_rows(), backup).rows
     after_stage("backup")
 
-    report = NightReport(progress["synced_rows"], recorded, exported, str(backup) if exported else None)
+    output = str(backup) if exported else None
+    report = NightReport(progress["synced_rows"], recorded, exported, output)
     log.info("%s", report)
     return report

@@ -10,6 +10,7 @@ from rowferry.errors import ConfigurationError
 from rowferry.functions.dates import date_form, is_day_month_ambiguous
 from rowferry.functions.rows import fingerprint
 from rowferry.functions.sql_text import literal, quoted
+from rowferry.runtime.balance import TASK_GROUP
 from rowferry.runtime.frames import exprs
 
 # The column types that many tools give a table created from a query.
@@ -18,7 +19,9 @@ INT_RANGE = (-(2**31), 2**31 - 1)
 
 # 2^14 buckets give a standard error of 0.8%.
 _SKETCH_BITS = 14
-_QUANTILE_ACCURACY = 10_000
+
+# A split point's rank is off by at most a thousandth of the rows.
+_QUANTILE_ACCURACY = 1000
 
 
 def column_fit(rows: DataFrame) -> DataFrame:
@@ -47,12 +50,24 @@ def key_candidates(rows: DataFrame) -> DataFrame:
         is_null = f"{quoted(column.name)} IS NULL"
         hashed = f"IF({is_null}, NULL, {fingerprint([column])})"
         return {
-            "row_count": "count(*)",
-            "null_count": f"count_if({is_null})",
-            "distinct_estimate": f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_SKETCH_BITS}))",
+            "size": "count(*)",
+            "nulls": f"count_if({is_null})",
+            "sketch": f"hll_sketch_agg({hashed}, {_SKETCH_BITS})",
         }
 
-    return _per_column(rows, map(measures, rows.schema))
+    # Measuring no rows at all gives each column a row even if the table is empty.
+    return (
+        _per_column(rows, map(measures, rows.schema), TASK_GROUP)
+        .union(_per_column(rows.limit(0), map(measures, rows.schema)))
+        .groupBy("column_name")
+        .agg(
+            *exprs(
+                "sum(size) AS row_count",
+                "sum(nulls) AS null_count",
+                "hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_estimate",
+            )
+        )
+    )
 
 
 def backup_losses(rows: DataFrame) -> DataFrame:
@@ -115,10 +130,11 @@ def split_points(rows: DataFrame, column: str, ranges: int) -> DataFrame:
     )
 
 
-def _per_column(rows: DataFrame, measures: Iterable[Mapping[str, str]]) -> DataFrame:
-    """Compute every column's named aggregates together, and give each column a row."""
+def _per_column(rows: DataFrame, measures: Iterable[Mapping[str, str]], *by: str) -> DataFrame:
+    """Compute every column's named aggregates together, and give each column a row per group."""
     structs = []
     for column, aggregates in zip(rows.columns, measures, strict=True):
         fields = (f"{value} AS {name}" for name, value in aggregates.items())
         structs.append(f"struct({literal(column)} AS column_name, {', '.join(fields)})")
-    return rows.selectExpr(f"array({', '.join(structs)}) AS columns").selectExpr("inline(columns)")
+    measured = rows.groupBy(*exprs(*by)).agg(F.expr(f"array({', '.join(structs)}) AS columns"))
+    return measured.selectExpr("inline(columns)")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rowferry.errors import ConfigurationError
 from rowferry.functions.rows import comparable, fingerprint
 from rowferry.functions.sql_text import all_of, any_null, literal, quoted
+from rowferry.runtime.balance import TASK_GROUP
 from rowferry.runtime.frames import Tally, exprs
 from rowferry.runtime.scratch import Scratch
 from rowferry.sources.table import Table
@@ -21,7 +22,6 @@ log = logging.getLogger(__name__)
 
 # 2^17 buckets give a standard error of 0.3%.
 _SKETCH_BITS = 17
-_SKETCH_MERGERS = 256
 
 
 @dataclass(frozen=True)
@@ -116,7 +116,7 @@ def estimate_gap(source: DataFrame, target: DataFrame, key: Sequence[str]) -> Da
     """Estimate the keys on each side and those that the target lacks, without shuffling keys.
 
     The missing keys are those of both sides together less the target's, so keys that only the
-    target has do not offset them. Sketches merge in two levels, as there is one for every task.
+    target has do not offset them.
     """
     source, target = (rows.selectExpr(*map(quoted, key)) for rows in (source, target))
     hashed = f"IF({any_null(key)}, NULL, {fingerprint(source.schema)})"
@@ -126,7 +126,7 @@ def estimate_gap(source: DataFrame, target: DataFrame, key: Sequence[str]) -> Da
 
     return (
         _both_sides(source, target)
-        .groupBy(*exprs("_in_source", f"spark_partition_id() % {_SKETCH_MERGERS} AS merger"))
+        .groupBy(*exprs("_in_source", TASK_GROUP))
         .agg(*exprs(*_ROW_COUNTS, f"hll_sketch_agg({hashed}, {_SKETCH_BITS}) AS sketch"))
         .selectExpr(
             "coalesce(sum(source_rows), 0) AS source_rows",
@@ -184,7 +184,7 @@ def upsert(source: DataFrame, table: Table) -> UpsertReport:
         table.replace_matching(incoming, key)
     elif tally["inserted"]:
         table.append(incoming)
-    log.info("Inserted %d and updated %d rows of %s", tally["inserted"], tally["updated"], table.name)
+    log.info("%s: %d rows inserted, %d updated", table.name, tally["inserted"], tally["updated"])
     outcome = "decode(_difference, 'missing', 'inserted', 'changed', 'updated', 'kept') AS outcome"
     outcomes = differences.selectExpr(*map(quoted, key), outcome)
     return UpsertReport(tally["inserted"], tally["updated"], outcomes)

@@ -18,6 +18,7 @@ from rowferry.operators.decoding import accepted, decode_records
 from rowferry.operators.restore import decoded_once, set_aside
 from rowferry.operators.sync import missing_rows
 from rowferry.runtime.frames import exprs
+from rowferry.runtime.joins import join_lookup
 from rowferry.runtime.scratch import Scratch
 from rowferry.sources.csv_records import records_from_archive
 from rowferry.sources.table import Table
@@ -34,7 +35,9 @@ class GapFillReport:
     skipped_rows: int
 
 
-def fill_gaps(records: DataFrame, table: Table, key: Sequence[str], rejects: Table) -> GapFillReport:
+def fill_gaps(
+    records: DataFrame, table: Table, key: Sequence[str], rejects: Table
+) -> GapFillReport:
     """Insert each key that the table lacks once, from its last line in the last file."""
     with decoded_once(records, table) as decoded:
         set_aside(decoded, rejects)
@@ -73,9 +76,10 @@ def rebuild_as_of(
     with decoded_once(records_from_archive(files), table) as decoded:
         set_aside(decoded, rejects)
         rebuilt = (
-            accepted(decoded)
-            .join(files.select("file_id", "written_at"), "file_id")
-            .selectExpr("row.*", "header AS _header", "struct(written_at, file_id, line_no) AS _age")
+            join_lookup(accepted(decoded), files.select("file_id", "written_at"), ["file_id"])
+            .selectExpr(
+                "row.*", "header AS _header", "struct(written_at, file_id, line_no) AS _age"
+            )
             .where(f"NOT {any_null(key)}")
             .groupBy(*map(quoted, key))
             .agg(*exprs(*latest_values))
@@ -85,7 +89,9 @@ def rebuild_as_of(
     return written
 
 
-def backup_coverage(files: DataFrame, live: DataFrame, id_column: str, changed_at: str) -> DataFrame:
+def backup_coverage(
+    files: DataFrame, live: DataFrame, id_column: str, changed_at: str
+) -> DataFrame:
     """For each live row, how many backups could restore it and whether the last is out of date.
 
     ``coverage`` is ``never``, ``stale`` if ``changed_at`` is after the last backup, or ``covered``.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from rowferry.functions.sql_text import all_of, is_in, literal
 from rowferry.runtime.frames import map_concurrently
-from rowferry.runtime.joins import join_lookup
+from rowferry.runtime.joins import broadcast_if_small, join_lookup
 from rowferry.sources.endpoint import Endpoint
 from rowferry.sources.rules import Index, TableRules
 from rowferry.sources.table import Table
@@ -201,7 +201,8 @@ def _warehouse_packs(masters: MasterData) -> DataFrame:
 
 
 def _stock(lines: DataFrame, masters: MasterData, scope: StockScope) -> DataFrame:
-    return join_lookup(in_scope(lines, scope), pallet_setups(masters, scope), STOCK_KEY)
+    setups = broadcast_if_small(pallet_setups(masters, scope))
+    return join_lookup(in_scope(lines, scope), setups, STOCK_KEY)
 
 
 def _history_rows(stock: DataFrame) -> DataFrame:

@@ -70,8 +70,11 @@ def missing_rows(
         f"value_{place}": comparable(quoted(column.name), column.dataType, collation)
         for place, column in enumerate(compared)
     }
-    present = target.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
-    return join_summary(source, present.distinct(), values, "left_anti")
+    # Copies are collapsed as plain bytes, which is far cheaper than under a collation.
+    plain = (f"{comparable(quoted(c.name), c.dataType)} AS {n}" for n, c in zip(values, compared))
+    present = target.selectExpr(*plain).distinct()
+    collated = (f"{comparable(c.name, c.dataType, collation)} AS {c.name}" for c in present.schema)
+    return join_summary(source, present.selectExpr(*collated), values, "left_anti")
 
 
 def sync_table(

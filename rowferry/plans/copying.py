@@ -108,9 +108,10 @@ def copy_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Append four columns of each account, reordered and in upper case, to a table with defaults."""
+    """Append four columns of each account, reordered and upper-cased, to a table with defaults."""
     run = Rehearsal(spark, folder)
-    table = run.copy_of("users_replica", rules=TableRules(defaults={"active": 0, "email": "unknown"}))
+    rules = TableRules(defaults={"active": 0, "email": "unknown"})
+    table = run.copy_of("users_replica", rules=rules)
     given = (f"{name} AS {name.upper()}" for name in ("email", "created_at", "id", "name"))
     copying.append_rows(run.source.read("app_users").selectExpr(*given), table)
     return table.read()

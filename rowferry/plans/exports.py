@@ -54,7 +54,9 @@ def csv_export_chunked(
     return records.selectExpr("substring_index(file_id, '/', -1) AS file_name", "text AS record")
 
 
-def ordered_export(spark: SparkSession, folder: str, query: str = NEWEST_ACCOUNTS_FIRST) -> DataFrame:
+def ordered_export(
+    spark: SparkSession, folder: str, query: str = NEWEST_ACCOUNTS_FIRST
+) -> DataFrame:
     """Back up a sorted result; each record with its place when the files are read in name order."""
     run = Rehearsal(spark, folder)
     report = export.export_query(run.source, query, run.folder, allow_empty=True)

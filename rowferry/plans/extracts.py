@@ -3,9 +3,9 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowferry.operators import extract
+from rowferry.operators.paging import Pager, SortKey
 from rowferry.plans.warehouse import ACTIVE_ACCOUNTS, RUN_TIME, read_table, warehouse
 
 PALLETS_BY_CUSTOMER = """
@@ -55,13 +55,16 @@ def recent_rows(
     spark: SparkSession, folder: str, run_time: datetime = RUN_TIME, days: int = 30
 ) -> DataFrame:
     """The accounts that logged in during the last days."""
-    recent = extract.recent_rows(read_table(spark, folder, "app_users"), "last_login", run_time, days)
+    accounts = read_table(spark, folder, "app_users")
+    recent = extract.recent_rows(accounts, "last_login", run_time, days)
     return recent.select("id", "username", "email", "last_login")
 
 
 def page_rows(spark: SparkSession, folder: str, page_size: int = 1000) -> DataFrame:
     """The middle page of the stock history, ordered by newest day, article and id."""
-    history = read_table(spark, folder, "stock_history").select("id", "stock_date", "sku", "qty_each")
-    pager = extract.Pager(history, [F.desc("stock_date"), "sku", "id"], page_size)
-    page = pager.page(pager.row_count() // page_size // 2)
+    columns = ("id", "stock_date", "sku", "qty_each")
+    history = read_table(spark, folder, "stock_history").select(*columns)
+    order = [SortKey("stock_date", descending=True), SortKey("sku"), SortKey("id")]
+    pager = Pager(history, order, page_size)
+    page = pager.page(pager.row_count // page_size // 2)
     return page.select("id", "row_no", "stock_date", "sku", "qty_each")

@@ -24,7 +24,7 @@ def unique_index_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each master table's unique index could be built on its present rows."""
     tables = read_tables(spark, folder, *MASTER_INDEXES)
     return by_table(
-        {name: keys.unique_index_verdict(rows, MASTER_INDEXES[name]) for name, rows in tables.items()}
+        {name: keys.unique_index_verdict(tables[name], key) for name, key in MASTER_INDEXES.items()}
     )
 
 

@@ -17,7 +17,7 @@ _COPIED_ROWS = "copy"
 
 
 class Rehearsal:
-    """The warehouse as ``source``, and an empty ``target`` in a new folder of shared scratch space."""
+    """The warehouse as ``source``, and an empty ``target`` in a new, shared scratch folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

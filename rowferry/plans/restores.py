@@ -57,7 +57,12 @@ def restore_type_errors(spark: SparkSession, folder: str) -> DataFrame:
 def csv_restore_report(spark: SparkSession, folder: str) -> DataFrame:
     """For each line backup, how many lines a restore would refuse, reject and store."""
     return decoding.file_accounts(_decoded_lines(spark, folder)).select(
-        "file_id", "data_lines", "refused_lines", "malformed_lines", "bad_value_lines", "restored_rows"
+        "file_id",
+        "data_lines",
+        "refused_lines",
+        "malformed_lines",
+        "bad_value_lines",
+        "restored_rows",
     )
 
 
@@ -72,7 +77,9 @@ def csv_restore(spark: SparkSession, folder: str) -> DataFrame:
     run = Rehearsal(spark, folder)
     accounts, files = run.empty_like("app_users"), run.folder / "backups"
     unpack_archive(run.source.read("backup_files"), files)
-    restore.restore_csv(files, run.target, accounts.name, multiline=False, trim=True, rejects="rejects")
+    restore.restore_csv(
+        files, run.target, accounts.name, multiline=False, trim=True, rejects="rejects"
+    )
     return accounts.read()
 
 
@@ -106,7 +113,8 @@ def restore_missing_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that the backups add to the inbound replica, and where each one came from."""
     run = Rehearsal(spark, folder)
     replica = run.replica_of("inbound_lines")
-    return recovery.fill_gaps(_line_records(spark, folder), replica, LINE_KEY, _rejects(run)).inserted
+    report = recovery.fill_gaps(_line_records(spark, folder), replica, LINE_KEY, _rejects(run))
+    return report.inserted
 
 
 def restore_point_in_time(

@@ -54,7 +54,8 @@ def _parsed(lines: str) -> str:
 def _value(name: str) -> str:
     """A field's ``cleaned`` text in the type of the named column; null if it does not convert."""
     if name in TIME_COLUMNS:
-        shaped = r"regexp_full_match(cleaned, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') AND cleaned > '0001'"
+        shaped = r"regexp_full_match(cleaned, '\d{4}(-\d\d){2} \d\d(:\d\d){2}')"
+        shaped += " AND cleaned > '0001'"
         return f"if({shaped}, try_strptime(cleaned, {BACKUP_TIME}), NULL)"
     if name not in NUMBER_TYPES:
         return "cleaned"
@@ -67,7 +68,9 @@ def _decoded(lines: str, table: str) -> str:
     """Adds the common tables ``checked`` (fields), ``judged`` (lines) and ``accepted`` (rows)."""
     columns = COLUMNS[table]
     unconverted = " ".join(f"WHEN '{name}' THEN {_value(name)} IS NULL" for name in columns)
-    values = (f"max(if(column_name = '{name}', {_value(name)}, NULL)) AS {name}" for name in columns)
+    values = (
+        f"max(if(column_name = '{name}', {_value(name)}, NULL)) AS {name}" for name in columns
+    )
     return f"""{_parsed(lines)},
         checked AS (
             SELECT *, cleaned IS NOT NULL AND CASE column_name {unconverted} END AS failed
@@ -95,7 +98,8 @@ _INBOUND = _decoded(_LINES, "inbound_lines")
 CSV_HEADER_CHECK = f"""{_parsed(_FILE_LINES)}
     SELECT file_id, array_to_string(names, ',') AS header_names, data_lines,
            coalesce(array_to_string(
-               [name FOR name IN {COLUMNS["app_users"]} IF NOT list_contains(names, name)], ','), '')
+               [name FOR name IN {COLUMNS["app_users"]} IF NOT list_contains(names, name)], ','),
+               '')
                AS absent_columns,
            CASE WHEN header_text = '' THEN 'empty'
                 WHEN NOT list_has_all({COLUMNS["app_users"]}, names) THEN 'unknown_column'
@@ -137,7 +141,8 @@ CSV_RESTORE_REPORT = f"""{_INBOUND}
 
 BACKUP_COVERAGE = f"""{_ACCOUNTS}
     SELECT live.id, count(DISTINCT file_id) AS backup_count, max(written_at) AS last_backup_at,
-           CASE WHEN backup_count = 0 THEN 'never' WHEN live.last_login > last_backup_at THEN 'stale'
+           CASE WHEN backup_count = 0 THEN 'never'
+                WHEN live.last_login > last_backup_at THEN 'stale'
                 ELSE 'covered' END AS coverage
     FROM app_users live LEFT JOIN accepted USING (id) LEFT JOIN backup_files USING (file_id)
     GROUP BY live.id, live.last_login

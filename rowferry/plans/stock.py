@@ -11,7 +11,7 @@ from rowferry.operators.nightly import close_night
 from rowferry.operators.snapshot import HISTORY_RULES, MasterData, StockScope
 from rowferry.plans.rehearsal import Rehearsal, added_rows, stopping_at
 from rowferry.plans.warehouse import LINE_KEY, RUN_TIME, STOCK_SCOPE, read_tables
-from rowferry.runtime.frames import exprs
+from rowferry.runtime.frames import exprs, run_concurrently
 from rowferry.sources.csv_reader import read_records
 from rowferry.streaming.stock import keep_live_balance
 
@@ -19,7 +19,8 @@ _LINE = (*LINE_KEY, "organization_id", "warehouse_id", "customer_id", "sku", "qt
 _PALLET = ("pack_id", "pack_owner", "units_per_pallet")
 _ARTICLE = ("warehouse_id", "customer_id", "sku")
 _RECORDED = (*LINE_KEY, *_ARTICLE, "packey", "qty_pallet", "qty_each", "stock_date")
-_TOTALS = ("count(*) AS row_count", "sum(qty_each) AS qty_each")
+_ROW_COUNT = "count(*) AS row_count"
+_UNITS = "sum(qty_each) AS qty_each"
 
 
 def stock_join_sku(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +78,7 @@ def stock_snapshot_all_owners(spark: SparkSession, folder: str) -> DataFrame:
     return (
         stock_snapshot(spark, folder, StockScope())
         .groupBy("organization_id", "warehouse_id", "customer_id")
-        .agg(*exprs("count(*) AS row_count", *(f"sum({q}) AS {q}" for q in ("qty_pallet", "qty_each"))))
+        .agg(*exprs(_ROW_COUNT, "sum(qty_pallet) AS qty_pallet", _UNITS))
     )
 
 
@@ -90,7 +91,7 @@ def stock_snapshot_replace_day(
     lines, masters = _stock(spark, folder)
     for _ in range(2):
         snapshot.take_snapshot(lines, masters, history, STOCK_SCOPE, run_time, replace_day=True)
-    return history.read().groupBy("stock_date").agg(*exprs(*_TOTALS))
+    return history.read().groupBy("stock_date").agg(*exprs(_ROW_COUNT, _UNITS))
 
 
 def stock_snapshot_backfill(
@@ -136,17 +137,23 @@ def stock_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
 def nightly_close(spark: SparkSession, folder: str) -> DataFrame:
     """Run a night that stops before its backup and is restarted; the totals in that backup."""
     run = Rehearsal(spark, folder)
-    run.replica_of("inbound_lines")
-    history, backups = run.copy_of("stock_history"), run.folder / "nights"
-    night = (run.source.table("inbound_lines"), run.target, MasterData.read_from(run.source))
+    _, history, masters = run_concurrently(
+        spark,
+        lambda: run.replica_of("inbound_lines"),
+        lambda: run.copy_of("stock_history"),
+        lambda: MasterData.read_from(run.source),
+    )
+    backups = run.folder / "nights"
+    night = (run.source.table("inbound_lines"), run.target, masters, history, backups)
     with stopping_at(step=2) as stop:
-        close_night(*night, history, backups, scope=STOCK_SCOPE, run_time=RUN_TIME, after_stage=stop)
-    close_night(*night, history, backups, scope=STOCK_SCOPE, run_time=RUN_TIME)
+        close_night(*night, scope=STOCK_SCOPE, run_time=RUN_TIME, after_stage=stop)
+    close_night(*night, scope=STOCK_SCOPE, run_time=RUN_TIME)
     exported = with_fields(read_records(spark, [backups]), *_ARTICLE, "qty_each")
     amounts = exported.selectExpr(*_ARTICLE, "try_cast(qty_each AS DECIMAL(28, 3)) AS qty_each")
-    return amounts.groupBy(*_ARTICLE).agg(*exprs(*_TOTALS))
+    return amounts.groupBy(*_ARTICLE).agg(*exprs(_ROW_COUNT, _UNITS))
 
 
 def _stock(spark: SparkSession, folder: str) -> tuple[DataFrame, MasterData]:
-    tables = read_tables(spark, folder, "inbound_lines", "sku_master", "sku_warehouse", "pack_details")
+    names = ("inbound_lines", "sku_master", "sku_warehouse", "pack_details")
+    tables = read_tables(spark, folder, *names)
     return tables.pop("inbound_lines"), MasterData(**tables)

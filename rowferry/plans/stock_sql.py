@@ -25,14 +25,17 @@ STOCK_JOIN_SKU = f"SELECT {_LINE}, active_flag FROM inbound_lines l {_ARTICLES}"
 STOCK_JOIN_WAREHOUSE = f"SELECT {_LINE}, pack_id FROM inbound_lines l {_WAREHOUSES}"
 
 STOCK_JOIN_PACK = f"""
-    SELECT w.organization_id, w.customer_id, sku, warehouse_id, {_PALLET} FROM sku_warehouse w {_PACKS}
+    SELECT w.organization_id, w.customer_id, sku, warehouse_id, {_PALLET}
+    FROM sku_warehouse w {_PACKS}
 """
 
 STOCK_LINES_WITH_PACKS = f"""
     SELECT {_LINE}, active_flag, {_PALLET} FROM inbound_lines l {_ARTICLES} {_WAREHOUSES} {_PACKS}
 """
 
-STOCK_SCOPE_FILTER = f"SELECT * FROM ({STOCK_LINES_WITH_PACKS}) WHERE {_SITES} AND pack_owner = 'C1'"
+STOCK_SCOPE_FILTER = f"""
+    SELECT * FROM ({STOCK_LINES_WITH_PACKS}) WHERE {_SITES} AND pack_owner = 'C1'
+"""
 
 STOCK_PROJECTION = f"""
     SELECT organization_id, warehouse_id, sortir_id, sortir_line_id, customer_id, pallet_id, ean,
@@ -80,7 +83,8 @@ _LINES_BY_ARTICLE = f"""(
 STOCK_SNAPSHOT_EXCLUSIONS = f"""
     SELECT l.warehouse_id, l.customer_id, l.sku,
            CASE WHEN count(m.sku) = 0 THEN 'no_sku' WHEN count(w.sku) = 0 THEN 'no_warehouse_row'
-                WHEN count(p.pack_id) = 0 THEN 'no_pallet_pack' ELSE 'other_pack_owner' END AS reason,
+                WHEN count(p.pack_id) = 0 THEN 'no_pallet_pack'
+                ELSE 'other_pack_owner' END AS reason,
            line_count, qty_pallet
     FROM {_LINES_BY_ARTICLE} l LEFT {_ARTICLES} {_WAREHOUSES} {_PACKS}
     GROUP BY 1, 2, 3, line_count, qty_pallet HAVING count(m.sku) FILTER (p.customer_id = 'C1') = 0

@@ -61,7 +61,7 @@ def sync_by_row_collated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sync_first_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The articles after two syncs: one creates and loads the table, the other finds nothing new."""
+    """The articles after two syncs: one creates and loads the table, the next finds nothing new."""
     run = Rehearsal(spark, folder)
     articles = run.source.table("Sku_Master")
     sync.sync_table(articles, run.target)

@@ -12,17 +12,22 @@ from pyspark.sql import functions as F
 from rowferry.functions.sql_text import all_of, quoted
 from rowferry.runtime.balance import SALT, HotKeys, estimated_bytes
 
-BROADCAST_LIMIT_BYTES = 64 * 2**20
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Measure a lookup of flat columns, and broadcast it if it is within the session's threshold.
 
-def broadcast_if_small(lookup: DataFrame, row_bytes: str) -> DataFrame:
-    """Measure a lookup table, and mark it for broadcast only if it is within the limit.
-
-    This is for small summaries of a large table, whose size Spark cannot see until it has
-    shuffled the other side too. Beyond the limit the join shuffles as usual.
+    This is for a small result of large tables, whose size Spark cannot see until it has shuffled
+    the other side too. Beyond the threshold the joins below shuffle and salt as usual.
     """
-    size = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(lookup) if size <= BROADCAST_LIMIT_BYTES else lookup
+    limit = _broadcast_threshold(lookup)
+    if limit < 0:
+        return lookup
+    if estimated_bytes(lookup) <= limit:
+        return F.broadcast(lookup)
+    texts = (quoted(name) for name, type_name in lookup.dtypes if type_name in ("string", "binary"))
+    sizes = [str(16 * len(lookup.columns)), *(f"coalesce(octet_length({t}), 0)" for t in texts)]
+    size = lookup.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    return F.broadcast(lookup) if size <= limit else lookup
 
 
 def join_lookup(
@@ -68,7 +73,7 @@ def _salted(
     rows: DataFrame, lookup: DataFrame, values: Mapping[str, str], measured: DataFrame
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides with a salt column to join on as well, or as they are if no key is hot."""
-    if estimated_bytes(lookup) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+    if _will_be_broadcast(lookup):
         return rows, lookup, []
     # Equal values hash alike only if they have the same type and no collation.
     hashed = {
@@ -85,3 +90,12 @@ def _salted(
         lookup.selectExpr("*", f"{hot.every_salt(list(hashed))} AS {SALT}"),
         [SALT],
     )
+
+
+def _will_be_broadcast(lookup: DataFrame) -> bool:
+    is_marked = lookup._jdf.queryExecution().analyzed().nodeName() == "ResolvedHint"
+    return is_marked or estimated_bytes(lookup) <= _broadcast_threshold(lookup)
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -54,7 +54,7 @@ def _shared_root(spark: SparkSession) -> SharedPath:
     location = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not location:
         if not runs_in_one_process(spark):
-            raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share")
+            raise ConfigurationError("Set spark.checkpoint.dir to a folder shared by all executors")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="rowferry-"))
         location = context.getCheckpointDir()
     return SharedPath.at(spark, location)

@@ -11,7 +11,7 @@ from rowferry.functions.text import PADDING, right_trimmed
 from rowferry.runtime.balance import estimated_bytes
 from rowferry.runtime.files import Location, SharedPath, input_files
 from rowferry.runtime.frames import exprs, local_frame
-from rowferry.runtime.joins import broadcast_if_small, join_summary
+from rowferry.runtime.joins import broadcast_if_small, join_lookup
 from rowferry.runtime.scratch import Scratch
 from rowferry.sources.csv_records import records_from_contents, records_from_lines
 
@@ -50,7 +50,7 @@ def read_records(
     tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _BYTES_PER_TASK)
     contents = contents.coalesce(tasks)
     if with_empty_files:
-        contents = contents.unionByName(_empty_files(files))
+        contents = contents.unionByName(_empty_files(files, tasks))
     records = records_from_contents(contents, multiline=multiline, trim=trim)
     if files.where(f"NOT {is_small}").isEmpty():
         return records
@@ -67,9 +67,10 @@ def _file_id(path: str = "_metadata.file_path") -> str:
     return f"replace({path}, ':///', ':/') AS file_id"
 
 
-def _empty_files(files: DataFrame) -> DataFrame:
+def _empty_files(files: DataFrame, tasks: int) -> DataFrame:
     listed = local_frame(files.sparkSession, zip(input_files(files)), "path string")
-    empty = listed.selectExpr(_file_id("path")).join(files.selectExpr(_file_id()), "file_id", "anti")
+    scanned = files.selectExpr(_file_id()).coalesce(tasks)
+    empty = listed.selectExpr(_file_id("path")).join(scanned, "file_id", "left_anti")
     return empty.selectExpr("file_id", "'' AS content")
 
 
@@ -89,8 +90,7 @@ def _numbered_lines(splits: DataFrame, scratch: Scratch) -> DataFrame:
         .agg(*exprs("count(*) AS lines", "min(row_id) AS first_row_id"))
         .selectExpr("file_id", "split_start", f"{earlier_lines} + 1 - first_row_id AS shift")
     )
-    shifts = broadcast_if_small(scratch.pin(shifts), "48 + octet_length(file_id)")
-    return lines.join(shifts, ["file_id", "split_start"]).selectExpr(
+    return lines.join(scratch.pin(shifts), ["file_id", "split_start"]).selectExpr(
         "file_id", "row_id + shift AS line_no", "line_text"
     )
 
@@ -101,9 +101,8 @@ def _without_outer_padding(lines: DataFrame) -> DataFrame:
     ends = filled.groupBy("file_id").agg(
         F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")
     )
-    ends = broadcast_if_small(ends, "48 + octet_length(file_id)")
     return (
-        join_summary(lines, ends, ["file_id"], "inner")
+        join_lookup(lines, broadcast_if_small(ends), ["file_id"], "inner")
         .where("line_no >= first_line AND line_no <= last_line")
         .selectExpr(
             "file_id",

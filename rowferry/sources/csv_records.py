@@ -21,7 +21,7 @@ from rowferry.functions.csv_text import (
 from rowferry.functions.text import occurrences, trimmed, without_suffix
 from rowferry.runtime.balance import across_cores
 from rowferry.runtime.frames import exprs
-from rowferry.runtime.joins import broadcast_if_small, join_summary
+from rowferry.runtime.joins import broadcast_if_small, join_lookup, join_summary
 from rowferry.runtime.scratch import Scratch
 
 LINES_PER_BLOCK = 2**14
@@ -54,7 +54,7 @@ def records_from_contents(
 
 
 def records_from_archive(files: DataFrame) -> DataFrame:
-    """The lines of a table of small, hand-edited files, each file trimmed and each line a record."""
+    """The lines of a table of small, hand-edited files: each file trimmed, each line a record."""
     return records_from_contents(across_cores(files, "file_id"), trim=True)
 
 
@@ -69,11 +69,11 @@ def records_from_lines(
     if not multiline:
         return under_headers(lines, headers)
     placed = (scratch or Scratch.lasting(lines.sparkSession)).pin(_with_record_starts(lines))
-    whole = placed.where("NOT is_piece").selectExpr(
-        "file_id", "line_no", "line_text AS text", "false AS torn"
+    pieces = placed.where("is_piece")
+    joined = _joined_pieces(pieces, headers)
+    return under_headers(placed.where("NOT is_piece"), headers).unionByName(
+        join_lookup(joined, headers, ["file_id"], "left", keyed_like=pieces)
     )
-    joined = _joined_pieces(placed.where("is_piece"), headers)
-    return whole.unionByName(joined).join(headers, "file_id", "left")
 
 
 def headers_of(lines: DataFrame) -> DataFrame:
@@ -81,13 +81,14 @@ def headers_of(lines: DataFrame) -> DataFrame:
     headers = lines.where("line_no = 1").selectExpr(
         "file_id", f"{cleaned_header('line_text')} AS header"
     )
-    return broadcast_if_small(headers, "32 + octet_length(concat(string(file_id), header))")
+    return broadcast_if_small(headers)
 
 
 def under_headers(lines: DataFrame, headers: DataFrame, how: str = "left") -> DataFrame:
     """Each line as a record of its own, joined to the result of ``headers_of``."""
     records = lines.selectExpr("file_id", "line_no", "line_text AS text", "false AS torn")
-    return across_cores(records, "file_id", "line_no").join(headers, "file_id", how)
+    spread = across_cores(records, "file_id", "line_no")
+    return join_lookup(spread, headers, ["file_id"], how, keyed_like=lines)
 
 
 def _record_at_each_line(first_line: str) -> str:
@@ -152,7 +153,10 @@ def _joined_pieces(pieces: DataFrame, headers: DataFrame) -> DataFrame:
     fields = raw_fields("""IF(starts_quoted, concat('"', line_text), line_text)""")
     verdicts = (
         pieces.groupBy("file_id", "record_start")
-        .agg(*exprs(f"sum(size({fields}) - 1) + 1 AS fields", "sum(octet_length(line_text)) AS bytes"))
+        .agg(
+            F.expr(f"sum(size({fields}) - 1) + 1 AS fields"),
+            F.expr("sum(octet_length(line_text) + 1) AS bytes"),
+        )
         .join(headers, "file_id", "left")
         .selectExpr(
             "file_id",

@@ -32,7 +32,8 @@ class WrittenFiles:
 
 def write_parts(rows: DataFrame, folder: SharedPath, rows_per_file: int, time_zone: str) -> int:
     """Write the rows in their present order, with no shuffle, and return their number."""
-    tally = Tally(rows.selectExpr(f"{encoded_record(rows.schema, time_zone)} AS record"), all="true")
+    records = rows.selectExpr(f"{encoded_record(rows.schema, time_zone)} AS record")
+    tally = Tally(records, all="true")
     starts_file = f"{place_in_partition()} % {rows_per_file} = 0"
     lines = tally.rows.selectExpr(_with_header(rows, starts_file))
     lines.write.option("maxRecordsPerFile", rows_per_file).text(str(folder), "none", "\n")

@@ -14,7 +14,8 @@ import json
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -123,6 +124,16 @@ class FolderTable(Table):
             return super().read_days(column, days)
         return self._scan(is_in(_DAY, days))
 
+    def highest(self, column: str) -> int:
+        """The last load nearly always holds it, and file statistics then rule out the others."""
+        earlier, value = self.loads()[:-1], quoted(column)
+        (candidate,) = self.read_except(earlier).selectExpr(f"max({value})").first()
+        if not earlier:
+            return candidate or 0
+        if candidate is None:
+            return super().highest(column)
+        return self.read().where(f"{value} >= {candidate}").selectExpr(f"max({value})").first()[0]
+
     def append(self, rows: DataFrame, *, load: str | None = None) -> int:
         if load is not None and self._has_taken(load):
             return 0
@@ -136,7 +147,20 @@ class FolderTable(Table):
         if column != self.rules.day_column:
             return super().replace_days(rows, column, days)
         folders = (f"{_LOAD}={load}/{_DAY}={day}" for load in self.loads() for day in days)
-        return self._commit(rows, retire=[name for name in folders if (self._folder / name).exists()])
+        present = [name for name in folders if (self._folder / name).exists()]
+        return self._commit(rows, retire=present)
+
+    def replace_matching(self, rows: DataFrame, key: Sequence[str]) -> int:
+        """Only the files that hold one of the keys are written again."""
+        keys = rows.selectExpr(*map(quoted, key))
+        file = rf"regexp_extract(_metadata.file_path, '.*/({_LOAD}=.*)') AS _file"
+        stored = self.read().selectExpr("*", file)
+        touched = stored.join(keys, list(key), "left_semi").select("_file").distinct().collect()
+        names = [name for (name,) in touched]
+        kept = stored.where(is_in("_file", names)).drop("_file").join(keys, list(key), "left_anti")
+        with self._fixed(rows) as added:
+            self._commit(added.unionByName(kept), retire=[unquote(name) for name in names])
+            return added.count()
 
     def _scan(self, partition_filter: str) -> DataFrame:
         self._finish_swap()
@@ -150,7 +174,7 @@ class FolderTable(Table):
 
     def _commit(self, rows: DataFrame, load: str | None = None, retire: Sequence[str] = ()) -> int:
         self._finish_swap()
-        published = f"{_LOAD}={load or uuid.uuid4().hex}"
+        published = f"{_LOAD}={load or _new_load_name()}"
         with self._completed(rows) as completed, self._folder.temporary_child() as staging:
             tally = self._tally(completed)
             self._write(tally.rows, staging)
@@ -187,3 +211,8 @@ class FolderTable(Table):
                 # Some days of a load may have been retired before the rest of it.
                 origin.move_to(destination / "rest" if destination.exists() else destination)
         note.move_to(self._folder / _RETIRED / f"swap-{uuid.uuid4().hex}.json")
+
+
+def _new_load_name() -> str:
+    """A unique name that sorts after those made earlier."""
+    return f"load-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"

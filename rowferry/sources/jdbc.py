@@ -39,7 +39,8 @@ class JdbcEndpoint(Endpoint):
 
     def table_names(self) -> list[str]:
         with transaction(self.spark, self.settings) as database:
-            return sorted(name for name in database.table_names() if not name.startswith(_OWN_TABLES))
+            names = database.table_names()
+        return sorted(name for name in names if not name.startswith(_OWN_TABLES))
 
     def query_in_ranges(self, text: str, split_column: str) -> DataFrame:
         """Like ``query``, but fetched side by side in ranges of an integer result column."""
@@ -105,7 +106,7 @@ class JdbcTable(Table):
     def read(self) -> DataFrame:
         indexed = [*self.rules.primary_key[:1], *(index.columns[0] for index in self.rules.indexes)]
         candidates = (self.schema[name] for name in [*indexed, *self.schema.names])
-        integers = (column.name for column in candidates if isinstance(column.dataType, IntegralType))
+        integers = (each.name for each in candidates if isinstance(each.dataType, IntegralType))
         return self._endpoint.read_relation(self._sql_name, next(integers, None))
 
     def append(self, rows: DataFrame, *, load: str | None = None) -> int:
@@ -154,11 +155,13 @@ class JdbcTable(Table):
         inserted = database.execute(
             f"INSERT INTO {self._sql_name} ({columns}) SELECT {columns} FROM {staging}"
         )
-        if inserted and self.rules.auto_id in given and not self._dialect.identity_follows_given_ids:
+        gave_ids = inserted and self.rules.auto_id in given
+        if gave_ids and not self._dialect.identity_follows_given_ids:
             column = self._dialect.name(self.rules.auto_id)
             (highest,) = database.first_row(f"SELECT MAX({column}) FROM {self._sql_name}")
             database.execute(
-                f"ALTER TABLE {self._sql_name} ALTER COLUMN {column} RESTART WITH {int(highest) + 1}"
+                f"ALTER TABLE {self._sql_name} "
+                f"ALTER COLUMN {column} RESTART WITH {int(highest) + 1}"
             )
         return inserted
 
@@ -201,10 +204,12 @@ class JdbcTable(Table):
         with transaction(self._spark, self._settings) as database:
             if _LOADS_TABLE not in database.table_names():
                 rules = TableRules(primary_key=tuple(_LOADS_SCHEMA.names))
-                database.execute(*self._dialect.create_statements(_LOADS_TABLE, _LOADS_SCHEMA, rules))
+                (create,) = self._dialect.create_statements(_LOADS_TABLE, _LOADS_SCHEMA, rules)
+                database.execute(create)
             (found,) = database.first_row(
                 f"SELECT COUNT(*) FROM {name(_LOADS_TABLE)} WHERE "
-                f"{name('table_name')} = {constant(self.name)} AND {name('load')} = {constant(load)}"
+                f"{name('table_name')} = {constant(self.name)} "
+                f"AND {name('load')} = {constant(load)}"
             )
         return int(found) > 0
 

@@ -124,9 +124,14 @@ class Table(ABC):
             raise NotNullViolation(self.name, tally["offered"], tally["violating"])
         return tally["offered"]
 
-    def _rewrite(self, kept: DataFrame, rows: DataFrame) -> int:
+    @contextmanager
+    def _fixed(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The completed rows, stored for the block so that they can be used more than once."""
         with Scratch.temporary(rows.sparkSession) as scratch, self._completed(rows) as completed:
-            added = scratch.pin(completed)
+            yield scratch.pin(completed)
+
+    def _rewrite(self, kept: DataFrame, rows: DataFrame) -> int:
+        with self._fixed(rows) as added:
             self.replace_all(added.unionByName(kept))
             return added.count()
 

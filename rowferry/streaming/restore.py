@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.functions.coercion import DOCUMENTED_DATES, DateReading
-from rowferry.operators.decoding import decode_records
 from rowferry.operators.restore import append_accepted, decoded_once, rejected_lines
 from rowferry.runtime.files import Location, SharedPath
+from rowferry.runtime.frames import run_concurrently
+from rowferry.runtime.joins import join_lookup
 from rowferry.runtime.scratch import Scratch
 from rowferry.sources.csv_reader import read_records
 from rowferry.sources.csv_records import headers_of, under_headers
@@ -67,15 +68,21 @@ def restore_line_stream(
         earlier = held.read_except([load])
         headers = headers_of(batch.unionByName(earlier))
         new_headers = batch.where("line_no = 1")
-        held.append(new_headers.unionByName(batch.join(headers, "file_id", "left_anti")), load=load)
-        released = earlier.join(new_headers, "file_id", "left_semi")
+        early = join_lookup(batch, headers, ["file_id"], "left_anti")
+        released = join_lookup(earlier, new_headers.select("file_id"), ["file_id"], "left_semi")
         records = under_headers(batch.unionByName(released), headers, "inner")
-        return _restore_batch(records, table, rejects, dates, load)
+        _, inserted = run_concurrently(
+            spark,
+            lambda: held.append(new_headers.unionByName(early), load=load),
+            lambda: _restore_batch(records, table, rejects, dates, load),
+        )
+        return inserted
 
     report = drain(lines, checkpoint, write)
     if final and (loads := held.loads()):
-        waiting = under_headers(held.read(), headers_of(held.read())).where("header IS NULL")
-        refused = rejected_lines(decode_records(waiting, table.schema))
+        waiting = join_lookup(held.read(), headers_of(held.read()), ["file_id"], "left_anti")
+        reason = ("'refused' AS reason", "'no_header' AS detail")
+        refused = waiting.selectExpr("file_id", "line_no", *reason, "line_text AS text")
         rejects.append(refused, load=f"{loads[-1]}-headerless")
     return report
 

@@ -11,7 +11,8 @@ from rowferry.sources.endpoint import Endpoint
 from rowferry.streaming.runner import StreamReport, drain
 
 BALANCE_COLUMNS = """organization_id string, warehouse_id string, customer_id string, sku string,
-    row_count bigint, qty_pallet decimal(28,3), qty_each decimal(38,3), last_add_time timestamp_ntz"""
+    row_count bigint, qty_pallet decimal(28,3), qty_each decimal(38,3),
+    last_add_time timestamp_ntz"""
 
 
 def keep_live_balance(

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rowferry import CatalogEndpoint, FolderEndpoint, JdbcEndpoint
-from rowferry.runtime import balance, joins
+from rowferry.runtime import balance
 from rowferry.runtime.session import session_builder
-from rowferry.sources.embedded import embedded_database
+from rowferry.sources.embedded import embedded_databases
 from rowferry.sources.endpoint import Endpoint
 from tests.support import settings
 
@@ -44,7 +44,6 @@ def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator
     """Take the ways meant for large tables: broadcast and merge nothing, and look for hot keys."""
     monkeypatch.setattr(balance, "SMALL_INPUT_BYTES", 1)
     monkeypatch.setattr(balance, "FULL_TASK_BYTES", 0)
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     large_tables = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
@@ -65,8 +64,8 @@ def target(spark: SparkSession, tmp_path: Path) -> FolderEndpoint:
 
 @pytest.fixture
 def database(spark: SparkSession) -> Iterator[JdbcEndpoint]:
-    with embedded_database(spark) as settings:
-        yield JdbcEndpoint(spark, settings)
+    with embedded_databases(spark, 1) as (connection,):
+        yield JdbcEndpoint(spark, connection)
 
 
 @pytest.fixture

@@ -75,7 +75,7 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan, in full, that adaptive execution settles on."""
-    limits = {"spark.sql.maxMetadataStringLength": 10_000, "spark.sql.debug.maxToStringFields": 1000}
+    limits = {"spark.sql.maxMetadataStringLength": 9000, "spark.sql.debug.maxToStringFields": 900}
     with settings(rows.sparkSession, limits), redirect_stdout(StringIO()) as printed:
         rows.collect()
         rows.explain()

@@ -26,7 +26,9 @@ def command(spark, source, target):
     return run
 
 
-@pytest.mark.parametrize(("limit", "rows"), [("2", 2), ("2rows", 2), ("all", 3), ("0", 3), ("-1", 3)])
+@pytest.mark.parametrize(
+    ("limit", "rows"), [("2", 2), ("2rows", 2), ("all", 3), ("0", 3), ("-1", 3)]
+)
 def test_only_a_positive_number_is_a_limit(command, limit, rows):
     assert command("copy-table", "PAIRS", "copy", limit) == CommandResult(0, rows)
 
@@ -80,7 +82,8 @@ def test_the_snapshot_runs_on_the_target(spark, command, target):
     lines = stored(target, "inbound_lines", LINES, [line("A"), line("A", warehouse="W9")])
     new_history(target, lines.read(), masters)
     assert command("snapshot", "--warehouses", "W0") == CommandResult(0, 1)
-    assert command("snapshot", "--run-time", "2025-11-25 02:00", "--replace-day") == CommandResult(0, 2)
+    rerun = command("snapshot", "--run-time", "2025-11-25 02:00", "--replace-day")
+    assert rerun == CommandResult(0, 2)
 
 
 def test_endpoints_of_each_kind_come_from_the_environment(spark, command, database):

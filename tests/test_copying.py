@@ -39,7 +39,8 @@ def test_data_goes_only_into_an_empty_table(pairs, target):
 
 
 @pytest.mark.parametrize(
-    ("limit", "keys"), [(2, [1, 2]), (9, [1, 2, 3]), (0, [1, 2, 3]), (-1, [1, 2, 3]), ("2", [1, 2, 3])]
+    ("limit", "keys"),
+    [(2, [1, 2]), (9, [1, 2, 3]), (0, [1, 2, 3]), (-1, [1, 2, 3]), ("2", [1, 2, 3])],
 )
 def test_a_limit_takes_the_lowest_keys(pairs, target, limit, keys):
     assert copying.copy_table(pairs, target, "trial", limit).copied_rows == len(keys)
@@ -81,6 +82,12 @@ def test_related_rows_follow_their_parents(spark, target):
     parents = frame(spark, "id int", [(1,), (1,), (2,), (None,)])
     children = frame(spark, "parent int, n int", [(1, 0), (1, 0), (3, 1), (None, 2)])
     copying.copy_related_rows(
-        parents, children, target, parent_name="p", child_name="c", parent_key="id", child_key="parent"
+        parents,
+        children,
+        target,
+        parent_name="p",
+        child_name="c",
+        parent_key="id",
+        child_key="parent",
     )
     assert bag(target.read("c")) == bag([(1, 0), (1, 0)])

@@ -75,7 +75,7 @@ def test_multiline_records_are_joined_across_blocks_in_any_order(spark, monkeypa
     rng.shuffle(rows)
     records = csv_records.records_from_lines(frame(spark, LINES, rows), multiline=True)
     found = bag(records.where("NOT torn").select("file_id", "line_no", "text"))
-    expected = [(i, *record) for i, lines in files.items() for record in expected_records(lines, True)]
+    expected = [(i, *record) for i in files for record in expected_records(files[i], True)]
     assert any("\n" in text for *_, text in well_formed(expected))
     assert bag(well_formed(found.elements())) == bag(well_formed(expected))
 
@@ -94,9 +94,9 @@ def test_files_read_the_same_whole_or_split(spark, tmp_path, whole_file_bytes, m
     rng, expected = random.Random(3), []
     for number in range(12):
         lines = ["a,b", *random_lines(rng, 20 * number)]
-        content = "﻿ \n\r\n" * trim + "\n".join(lines) + rng.choice(["", "\n", " \n\n"])
+        content = "\ufeff \n\r\n" * trim + "\n".join(lines) + rng.choice(["", "\n", " \n\n"])
         (tmp_path / f"file {number}.csv").write_bytes(content.encode())
-        kept = content.strip("﻿ \r\n") if trim else content.removesuffix("\n")
+        kept = content.strip("\ufeff \r\n") if trim else content.removesuffix("\n")
         expected += [(number, *record) for record in expected_records(kept.split("\n"), multiline)]
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
@@ -104,7 +104,8 @@ def test_files_read_the_same_whole_or_split(spark, tmp_path, whole_file_bytes, m
             spark, [tmp_path], multiline=multiline, trim=trim, whole_file_bytes=whole_file_bytes
         )
         number = r"int(regexp_extract(file_id, r'%20(\d+)\.csv'))"
-        found = bag(records.where("NOT torn AND header = 'a,b'").selectExpr(number, "line_no", "text"))
+        intact = records.where("NOT torn AND header = 'a,b'")
+        found = bag(intact.selectExpr(number, "line_no", "text"))
     assert bag(well_formed(found.elements())) == bag(well_formed(expected))
 
 
@@ -115,8 +116,8 @@ def test_a_missing_path_is_an_error(spark, tmp_path):
 
 def test_headers_are_cleaned_and_judged(spark):
     files = {
-        " ﻿\n": ("", 0, "id,name", "empty"),
-        '﻿ "NAME" ,Id\r\n1,2\r\n\r\n3\r\n': ("name,id", 3, "", "ok"),
+        " \ufeff\n": ("", 0, "id,name", "empty"),
+        '\ufeff "NAME" ,Id\r\n1,2\r\n\r\n3\r\n': ("name,id", 3, "", "ok"),
         "id\n1": ("id", 1, "name", "ok"),
         "id,name\n": ("id,name", 0, "", "no_data"),
         "id,ID\n1": ("id,id", 1, "name", "repeated_column"),
@@ -132,11 +133,11 @@ def test_headers_are_cleaned_and_judged(spark):
 
 
 def test_an_archive_unpacks_to_exact_bytes_inside_its_folder(spark, tmp_path):
-    rows = [(1, "a.csv", "﻿x\r\n"), (2, "a.csv", ""), (3, "../../b.csv", "é")]
+    rows = [(1, "a.csv", "\ufeffx\r\n"), (2, "a.csv", ""), (3, "../../b.csv", "é")]
     archive = frame(spark, "file_id bigint, file_name string, content string", rows)
     assert unpack_archive(archive, tmp_path / "the files") == 3
     assert files_below(tmp_path) == {
-        "the files/1-a.csv": "﻿x\r\n".encode(),
+        "the files/1-a.csv": "\ufeffx\r\n".encode(),
         "the files/2-a.csv": b"",
         "the files/3-.._.._b.csv": "é".encode(),
     }

@@ -15,7 +15,7 @@ SCRIPT_DATE = "Sat Mar 14 2026 15:05:00 GMT+0700"
 CLEANED = [
     (None, None),
     ("", None),
-    (" \t 　", None),
+    (" \t\u00a0\u3000", None),
     ("2026-03-14 08:05:00", "2026-03-14 08:05:00"),
     ("2026-03-14", "2026-03-14 00:00:00"),
     ("0000-00-00", "0000-00-00 00:00:00"),
@@ -146,4 +146,6 @@ def test_times_are_written_cut_and_unaffected_by_daylight_saving(spark):
 def test_the_census_tells_forms_and_ambiguity(spark):
     values = ["3/4/2026", "3/4/2026", "4/4/2026", "13/4/2026", "0/4/2026", "3/4/2026T", " ", None]
     census = profile.date_format_census(texts(spark, values).selectExpr("*", "1 AS s"), "raw", "s")
-    assert bag(census) == bag([(1, "numeric", 5, 4, 2), (1, "t_or_z", 1, 1, 0), (1, "blank", 1, 1, 0)])
+    assert bag(census) == bag(
+        [(1, "numeric", 5, 4, 2), (1, "t_or_z", 1, 1, 0), (1, "blank", 1, 1, 0)]
+    )

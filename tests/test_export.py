@@ -24,13 +24,16 @@ def records_in(folder):
 
 
 def test_the_exact_bytes_of_a_backup(spark, tmp_path):
-    columns = "n int, t string, q decimal(9,3), at timestamp_ntz, on date, b binary, a array<string>"
+    columns = """n int, t string, q decimal(9,3), at timestamp_ntz, on date, b binary,
+        a array<string>"""
     time, day = datetime(2026, 3, 4, 5, 6, 7, 999999), date(2026, 3, 4)
-    rows = [(-1, ' a"b,\\\r\né ', Decimal(2), time, day, b"\x01\xff", ["x"]), (None, "", *[None] * 5)]
+    rows = [(-1, ' a"b,\\\r\né ', Decimal(2), time, day, b"\x01\xff", ["x"])]
+    rows += [(None, "", None, None, None, None, None)]
     table = frame(spark, columns, rows).coalesce(1)
     report = export.export_rows(table, tmp_path / "out")
     data = (
-        '"-1"," a""b,\\\r\né ","2.000","2026-03-04 05:06:07","2026-03-04 00:00:00","01FF","[""x""]"\n'
+        '"-1"," a""b,\\\r\né ","2.000","2026-03-04 05:06:07","2026-03-04 00:00:00",'
+        '"01FF","[""x""]"\n'
         ',"",,,,,\n'
     ).encode()
     assert files_below(tmp_path) == {"out/part-0000000-0000000.csv": b"n,t,q,at,on,b,a\n" + data}
@@ -39,7 +42,8 @@ def test_the_exact_bytes_of_a_backup(spark, tmp_path):
 
 
 def test_every_chunk_has_a_header_and_name_order_is_row_order(spark, tmp_path):
-    rows = spark.range(500).repartitionByRange(4, "id").sortWithinPartitions("id").where("id >= 130")
+    ordered = spark.range(500).repartitionByRange(4, "id").sortWithinPartitions("id")
+    rows = ordered.where("id >= 130")
     export.export_rows(rows, tmp_path / "out", rows_per_file=37)
     files = records_in(tmp_path / "out").values()
     assert all(records[0] == ["id"] and 1 < len(records) <= 38 for records in files)
@@ -88,7 +92,8 @@ def test_no_table_is_backed_up_if_one_backup_is_in_the_way(source, tmp_path):
         export.backup_tables(source, ["filled", "empty"], tmp_path / "out")
     assert not files_below(tmp_path / "out")
     reports = export.backup_tables(source, ["filled", "empty"], tmp_path / "out", overwrite=True)
-    assert [(r.header, r.rows, r.data_bytes) for r in reports.values()] == [("k,v", 1, 9), ("k,v", 0, 0)]
+    sizes = [(report.header, report.rows, report.data_bytes) for report in reports.values()]
+    assert sizes == [("k,v", 1, 9), ("k,v", 0, 0)]
 
 
 def test_a_stopped_daily_export_redoes_only_unfinished_days(spark, tmp_path):
@@ -118,6 +123,7 @@ def test_a_stopped_daily_export_redoes_only_unfinished_days(spark, tmp_path):
 
 def test_a_day_with_most_rows_is_shared_between_files(spark, tmp_path):
     day = "date_add(DATE '2026-03-01', int(IF(id % 100 = 0, id / 1000, 0))) AS day"
-    export.export_by_day(spark.range(8000, numPartitions=32).selectExpr(day), "day", tmp_path, waves=1)
+    rows = spark.range(8000, numPartitions=32).selectExpr(day)
+    export.export_by_day(rows, "day", tmp_path, waves=1)
     sizes = [len(records) - 1 for records in records_in(tmp_path / "2026-03-01").values()]
     assert sum(sizes) == 7930 and max(sizes) < 3000

@@ -34,7 +34,8 @@ def rows(spark):
 
 
 def test_the_balance_counts_a_rerun_day_once(rows):
-    balance = history.daily_balance(rows).select("stock_day", "line_count", "pallet_labels", "qty_each")
+    columns = ("stock_day", "line_count", "pallet_labels", "qty_each")
+    balance = history.daily_balance(rows).select(*columns)
     assert bag(balance) == bag([(DAY[1], 2, 2, 5), (DAY[2], 2, 1, 4), (DAY[4], 3, 2, 5)])
 
 
@@ -72,7 +73,8 @@ def test_the_audit_covers_every_date(rows):
 
 
 def test_dropping_reruns_touches_only_their_days(rewritable, tmp_path):
-    table = stored(rewritable, "history", COLUMNS, SUPERSEDED + KEPT, TableRules(day_column="stock_date"))
+    by_day = TableRules(day_column="stock_date")
+    table = stored(rewritable, "history", COLUMNS, SUPERSEDED + KEPT, by_day)
     single_runs = {name for name in files_below(tmp_path) if str(DAY[2]) not in name}
     assert [history.drop_reruns(table) for _ in range(2)] == [2, 0]
     assert bag(table) == bag(KEPT)

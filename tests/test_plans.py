@@ -121,7 +121,8 @@ def test_distinct_estimates_are_close(spark, folder):
     estimates = profiles.key_candidates_approx(spark, folder).collect()
     assert len(estimates) == len(COLUMNS["inbound_lines"] + COLUMNS["posts"])
     for table, name, rows, nulls, distinct in estimates:
-        statement = f"SELECT count(*), count(*) - count({name}), count(DISTINCT {name}) FROM {table}"
+        counts = f"count(*), count(*) - count({name}), count(DISTINCT {name})"
+        statement = f"SELECT {counts} FROM {table}"
         (exact,) = rows_of(sql_result(statement, folder))
         assert (rows, nulls, distinct) == (*exact[:2], pytest.approx(exact[2], rel=0.03))
 

@@ -57,7 +57,9 @@ def test_the_content_check_is_not_fooled_by_equal_counts_and_totals(spark):
 def test_an_upsert_overwrites_inserts_and_keeps(spark, rewritable):
     table, source = stored(rewritable, "t", ROWS, TARGET, KEYED), frame(spark, ROWS, SOURCE)
     first, second = (reconcile.upsert(source, table) for _ in range(2))
-    assert bag(first.outcomes) == bag([(-1, "inserted"), (2, "updated"), (17, "updated"), (300, "kept")])
+    assert bag(first.outcomes) == bag(
+        [(-1, "inserted"), (2, "updated"), (17, "updated"), (300, "kept")]
+    )
     assert [(run.inserted_rows, run.updated_rows) for run in (first, second)] == [(1, 2), (0, 0)]
     assert bag(table) == bag([*SOURCE, TARGET[-1]])
 
@@ -79,7 +81,7 @@ def test_extra_target_keys_do_not_hide_missing_ones(spark):
 
 
 def test_key_violations_tell_copies_from_conflicts(spark):
-    rows = [(1, "a", None), (2, "a", None), (2, "a", None), (3, "a", None), (3, "a", ""), (None, "", "")]
+    rows = [(1, "a", None), *[(2, "a", None)] * 2, (3, "a", None), (3, "a", ""), (None, "", "")]
     assert bag(keys.key_violations(frame(spark, ROWS, rows), ["id"])) == bag(
         [(2, 2, 1, "repeated_row"), (3, 2, 2, "conflict"), (None, 1, 1, "null_key")]
     )
@@ -103,7 +105,8 @@ def test_only_conflicts_that_a_sync_would_cause_are_listed(spark):
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_ids_are_consecutive_however_the_input_is_split(spark, target, partitions):
     table = stored(target, "t", "id bigint", [(2**40,), (5,)])
-    rows = spark.range(900, numPartitions=partitions).selectExpr("IF(id % 3 = 0, NULL, id % 7) AS v")
+    numbers = spark.range(900, numPartitions=partitions)
+    rows = numbers.selectExpr("IF(id % 3 = 0, NULL, id % 7) AS v")
     numbered = keys.assign_ids(rows, table, "id", [F.asc_nulls_last("v")])
     values = sorted(n % 7 for n in range(900) if n % 3) + [None] * 300
     assert bag(numbered) == bag(enumerate(values, 2**40 + 1))

@@ -49,7 +49,8 @@ def rejects(target):
         (
             "timestamp_ntz",
             {"3/14/2026 8:05": datetime(2026, 3, 14, 8, 5), "0001-01-01": datetime.min, " ": None}
-            | dict.fromkeys(["0000-00-00 00:00:00", "0000-01-01", "2026-02-30", "14 Mar 2026"], BAD),
+            | dict.fromkeys(["0000-00-00 00:00:00", "0000-01-01"], BAD)
+            | dict.fromkeys(["2026-02-30", "14 Mar 2026"], BAD),
         ),
     ],
 )
@@ -59,15 +60,16 @@ def test_fields_convert_strictly(spark, type_name, outcomes):
     records = records_from_lines(lines.selectExpr("1 AS file_id", "*"))
     decoded = decoding.decode_records(records, frame(spark, f"v {type_name}").schema)
     rows = decoded.orderBy("line_no").select("verdict", "row.v").offset(1)
-    values = rows.selectExpr("verdict", "IF(verdict = 'accepted', v, NULL) AS v").toArrow().to_pylist()
-    assert [BAD if row["verdict"] == "bad_value" else row["v"] for row in values] == [*outcomes.values()]
+    values = rows.selectExpr("verdict", "IF(verdict = 'accepted', v, NULL) AS v").toArrow()
+    found = [BAD if row["verdict"] == "bad_value" else row["v"] for row in values.to_pylist()]
+    assert found == list(outcomes.values())
 
 
 @examples(max_examples=4, deadline=None, database=None, derandomize=True)
 @given(
     rows=strategies.lists(
         strategies.tuples(
-            strategies.none() | strategies.text('",\\\r\n\t\0 ﻿NULé📦') | strategies.text(),
+            strategies.none() | strategies.text('",\\\r\n\t\0 \ufeffNULé📦') | strategies.text(),
             strategies.none() | strategies.integers(-(2**63), 2**63 - 1),
             strategies.none() | strategies.floats(allow_nan=False),
             strategies.none() | strategies.decimals(-(10**9), 10**9, places=9),
@@ -86,7 +88,8 @@ def test_a_restored_backup_loses_only_empty_values_and_fractions(spark, tmp_path
     report = restore.restore_csv(folder / "backup", target, "restored")
     assert (report.inserted_rows, report.rejected) == (len(rows), {})
     assert bag(tuple(row.values()) for row in table.read().toArrow().to_pylist()) == bag(
-        (t or None, n, w, q, b or None, at and at.replace(microsecond=0)) for t, n, w, q, b, at in rows
+        (t or None, n, w, q, b or None, at and at.replace(microsecond=0))
+        for t, n, w, q, b, at in rows
     )
 
 
@@ -144,7 +147,9 @@ def test_the_targets_rules_apply_and_dates_can_be_rescued(spark, endpoint):
     records = records_from_archive(archive(spark, "id,name\n7,a\n8,", "seen\n14 Mar 2026"))
     report = restore.restore_records(records, table, dates=DateReading(free_form=True))
     assert report.rejected == {"bad_value": 1}
-    assert bag(table) == bag([(5, "old", None), (7, "a", None), (8, "unknown", datetime(2026, 3, 14))])
+    assert bag(table) == bag(
+        [(5, "old", None), (7, "a", None), (8, "unknown", datetime(2026, 3, 14))]
+    )
 
 
 def test_whole_files_pass_or_fail_on_their_own(spark, target):
@@ -163,12 +168,14 @@ def test_whole_files_pass_or_fail_on_their_own(spark, target):
 
 
 def test_gaps_are_filled_once_from_the_last_line(spark, target, rejects):
-    files = archive(spark, "id,name\n1,x\n2,first\n3,first\n,keyless", "id,name\n2,b\n2,last", "id\n3")
+    contents = ("id,name\n1,x\n2,first\n3,first\n,keyless", "id,name\n2,b\n2,last", "id\n3")
+    files = archive(spark, *contents)
     table = stored(target, "accounts", ACCOUNTS, [(1, "stored", None)])
     report = recovery.fill_gaps(records_from_archive(files), table, ["id"], rejects)
     assert bag(report.inserted) == bag([(2, "last", None, 2, 3), (3, None, None, 3, 2)])
     assert (report.inserted_rows, report.skipped_rows) == (2, 5)
-    assert recovery.fill_gaps(records_from_archive(files), table, ["id"], rejects).inserted_rows == 0
+    again = recovery.fill_gaps(records_from_archive(files), table, ["id"], rejects)
+    assert again.inserted_rows == 0
     assert bag(table) == bag([(1, "stored", None), (2, "last", None), (3, None, None)])
 
 

@@ -66,19 +66,22 @@ def test_numbering_and_gathering_spread_a_hot_value(as_if_huge, skewed):
     assert largest_share(balance.gathered_by(skewed, "k")) < 0.25
 
 
-def test_a_lookup_is_broadcast_only_within_the_limit(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 800)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        plans = [
-            executed_plan(spark.range(5).join(joins.broadcast_if_small(spark.range(size), "8"), "id"))
-            for size in (100, 101)
-        ]
-    assert ["Broadcast" in plan for plan in plans] == [True, False]
+@pytest.mark.parametrize(("rows", "is_broadcast"), [(100, True), (101, False)])
+def test_a_lookup_is_broadcast_only_within_the_threshold(spark, rows, is_broadcast):
+    thresholds = {
+        "spark.sql.autoBroadcastJoinThreshold": 1600,
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": -1,
+    }
+    with settings(spark, thresholds):
+        lookup = joins.broadcast_if_small(spark.range(SIZE).where(f"id < {rows}"))
+        plan = executed_plan(joins.join_lookup(spark.range(SIZE), lookup, ["id"]))
+    assert ("Broadcast" in plan) == is_broadcast
 
 
 def test_large_backups_are_parsed_once_and_not_shuffled(spark, data_root, monkeypatch):
     monkeypatch.setattr(balance, "FULL_TASK_BYTES", 0)
-    plan = executed_plan(restores.coerce_to_target(spark, str(data_root / "sf0.001")).where("qty > 1"))
+    restored = restores.coerce_to_target(spark, str(data_root / "sf0.001"))
+    plan = executed_plan(restored.where("qty > 1"))
     assert plan.count("regexp_extract_all") == 1
     assert "ShuffleQueryStage" not in plan
 
@@ -89,7 +92,8 @@ def test_filters_and_columns_reach_the_scans(spark, data_root):
     assert "EqualTo(active,1)" in accounts and "last_login" not in accounts
     scans = re.findall(r"FileScan .*", executed_plan(stock.stock_projection(spark, folder)))
     assert len(scans) == 4
-    assert all("EqualTo(organization_id,ORG1)" in scan and "note_text" not in scan for scan in scans)
+    for scan in scans:
+        assert "EqualTo(organization_id,ORG1)" in scan and "note_text" not in scan
 
 
 def test_temporary_scratch_removes_only_itself(spark):

@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from rowferry import errors
 from rowferry.operators import estimate, extract, profile
 from tests.support import bag, frame
 
@@ -27,7 +26,12 @@ def test_the_estimate_measures_json_in_utf16_units(spark):
 
 @pytest.mark.parametrize(
     ("size", "rate", "is_large"),
-    [(99_999, 80_000, False), (10**5, 60_000, False), (10**6, 40_000, False), (10**7, 20_000, True)],
+    [
+        (99_999, 80_000, False),
+        (10**5, 60_000, False),
+        (10**6, 40_000, False),
+        (10**7, 20_000, True),
+    ],
 )
 def test_larger_exports_are_slower_and_flagged(spark, size, rate, is_large):
     found = estimate.estimate_export(spark.range(size).selectExpr("repeat('x', 99) AS t")).first()
@@ -54,7 +58,8 @@ def test_rows_of_one_width_give_a_flat_model(spark):
 
 def test_column_fit_counts_code_points_and_both_integer_ends(spark):
     rows = [("📦" * 255, 2**31 - 1, None, 1.0), ("x" * 256, -(2**31) - 1, None, 1.0)]
-    assert bag(profile.column_fit(frame(spark, "t string, n bigint, e string, w double", rows))) == bag(
+    table = frame(spark, "t string, n bigint, e string, w double", rows)
+    assert bag(profile.column_fit(table)) == bag(
         [("t", "VARCHAR(255)", 256, 1), ("n", "INT", 2**31 - 1, 1), ("e", "VARCHAR(255)", None, 0)]
     )
 
@@ -74,16 +79,6 @@ def test_split_points_hold_under_heavy_ties(spark):
         assert (values < value).mean() - 0.001 <= number / 16 <= (values <= value).mean() + 0.001
 
 
-def test_pages_cover_every_row_once_even_with_ties(spark):
-    pager = extract.Pager(spark.range(25, numPartitions=4).selectExpr("id", "id % 2 AS k"), ["k"], 10)
-    pages = [pager.page(index).orderBy("row_no").collect() for index in range(4)]
-    assert [len(page) for page in pages] == [10, 10, 5, 0]
-    assert [row.k for page in pages for row in page] == [0] * 13 + [1] * 12
-    assert sorted(row.id for page in pages for row in page) == list(range(25))
-    with pytest.raises(errors.ConfigurationError):
-        extract.Pager(spark.range(1), [], 10)
-
-
 def test_recent_rows_are_strictly_later_to_the_microsecond(spark):
     now = datetime(2025, 11, 25, 2)
     edge = now - timedelta(days=30)

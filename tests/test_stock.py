@@ -132,5 +132,7 @@ def test_no_backup_follows_a_failed_snapshot(source, target, masters, tmp_path):
     rules = TableRules(not_null=("qty_each",), auto_id="id")
     history = new_history(target, lines.read(), masters, rules)
     with pytest.raises(errors.NotNullViolation):
-        close_night(lines, target, masters, history, tmp_path / "out", scope=SCOPE, run_time=RUN_TIME)
+        close_night(
+            lines, target, masters, history, tmp_path / "out", scope=SCOPE, run_time=RUN_TIME
+        )
     assert not bag(history) and not files_below(tmp_path / "out")

@@ -56,7 +56,8 @@ def test_each_new_key_is_inserted_once(deliver, rewritable, tmp_path, monkeypatc
     rows = deliver(PAIRS, first, second, [(None, "y")])
     with crash_after(monkeypatch, table, "append", call=2):
         sync_stream(rows, table, ["k"], tmp_path / "checkpoint")
-    report = sync_stream(deliver(PAIRS, [(0, "z"), (3, "c")]), table, ["k"], tmp_path / "checkpoint")
+    rows = deliver(PAIRS, [(0, "z"), (3, "c")])
+    report = sync_stream(rows, table, ["k"], tmp_path / "checkpoint")
     assert (report.batches, report.rows) == (3, 1)
     assert bag(table) == bag([(1, "old"), (None, "old"), (2, "b"), (3, None), (0, "z")])
 
@@ -108,7 +109,8 @@ def test_each_row_is_exported_once_to_its_month(deliver, tmp_path, monkeypatch,
     with crash_after(monkeypatch, export, step, call=1):
         export.export_stream(rows, "at", tmp_path / "out", tmp_path / "checkpoint")
     export.export_stream(rows, "at", tmp_path / "out", tmp_path / "checkpoint")
-    files = {name: text.decode().splitlines() for name, text in files_below(tmp_path / "out").items()}
+    written = files_below(tmp_path / "out")
+    files = {name: text.decode().splitlines() for name, text in written.items()}
     assert {lines[0] for lines in files.values()} == {"at"}
     assert [(name.split("/")[0], text) for name, lines in files.items() for text in lines[1:]] == [
         *[("2026-01", '"2026-01-31 23:00:00"')] * 3,
@@ -117,7 +119,7 @@ def test_each_row_is_exported_once_to_its_month(deliver, tmp_path, monkeypatch,
     ]
 
 
-def test_the_live_balance_is_current_after_each_batch(spark, deliver, target, tmp_path, monkeypatch):
+def test_the_balance_is_current_after_each_batch(spark, deliver, target, tmp_path, monkeypatch):
     early, late = datetime(2025, 1, 1), datetime(2025, 11, 1)
     lines = deliver(LINES, [line("A", 2, at=late)], [line("A", 1, at=early), line("TWICE", None)])
     masters, scope = master_data(spark), StockScope(pack_owner="C1")
@@ -129,4 +131,6 @@ def test_the_live_balance_is_current_after_each_batch(spark, deliver, target, tm
         keep_live_balance(lines, masters, scope, target, "live", tmp_path / "checkpoint")
     assert balance() == bag([("A", 1, Decimal(2), Decimal(20), late)])
     keep_live_balance(lines, masters, scope, target, "live", tmp_path / "checkpoint")
-    assert balance() == bag([("A", 2, Decimal(3), Decimal(30), late), ("TWICE", 2, None, None, None)])
+    assert balance() == bag(
+        [("A", 2, Decimal(3), Decimal(30), late), ("TWICE", 2, None, None, None)]
+    )

@@ -25,7 +25,7 @@ KEYED = TableRules(primary_key=("k",))
         ({"null_safe": False}, [(2, None), (1, "a")], [(2, None), (1, "a")], [(2, None)]),
         (
             {"collation": sync.IGNORE_CASE_AND_ACCENTS},
-            [(1, "CAFÉ"), (1, "café"), (1, "cafe "), (1, "caf-e"), (1, None)],
+            [(1, "CAFÉ"), (1, "cafe\u0301"), (1, "cafe "), (1, "caf-e"), (1, None)],
             [(1, "cafe")],
             [(1, "cafe "), (1, "caf-e"), (1, None)],
         ),
@@ -40,7 +40,8 @@ def test_rows_of_awkward_types_match_themselves(spark):
     columns = "w double, b binary, d date, m map<string,int>, a array<int>"
     row = (float("nan"), b"\x00", date(2024, 2, 29), [("x", 1), ("y", 2)], [1, None])
     reordered_map = (*row[:3], row[3][::-1], row[4])
-    missing = sync.missing_rows(frame(spark, columns, [row]), frame(spark, columns, [reordered_map]))
+    source, target = frame(spark, columns, [row]), frame(spark, columns, [reordered_map])
+    missing = sync.missing_rows(source, target)
     assert missing.count() == 0
 
 

@@ -134,6 +134,25 @@ def test_replacing_by_key(spark, rewritable, key):
     assert bag(table) == bag([(1, "a", 0), (2, "b", None), (3, "c", 1)])
 
 
+def test_replacing_by_key_rewrites_only_the_files_that_hold_it(spark, target, tmp_path):
+    table = stored(target, "pairs", PAIRS)
+    table.append(spark.range(40, numPartitions=4).selectExpr("id AS k", "'old' AS v"))
+    before = files_below(tmp_path)
+    table.replace_matching(frame(spark, PAIRS, [(11, "new")]), ["k"])
+    assert len(before.keys() & files_below(tmp_path).keys()) == 3
+    assert bag(table) == bag((k, "new" if k == 11 else "old") for k in range(40))
+    table.replace_all(frame(spark, PAIRS))
+    assert not bag(table)
+
+
+def test_the_highest_id_is_found_in_any_load(spark, target):
+    table, highest = stored(target, "pairs", PAIRS), []
+    for k in (None, -3, 9, 4, None):
+        table.append(frame(spark, PAIRS, [(k, "a")]))
+        highest.append(table.highest("k"))
+    assert highest == [0, -3, 9, 9, 9]
+
+
 @pytest.mark.parametrize("survived_moves", range(6))
 def test_a_crash_during_a_replacement_leaves_old_or_new_rows(
     spark, target, monkeypatch, survived_moves
@@ -186,7 +205,7 @@ def test_catalog_tables_refuse_what_they_cannot_do_safely(spark, catalog):
 
 @pytest.mark.parametrize(
     "text",
-    ["DELETE FROM pairs", "", "selection", "WITH x AS (SELECT 1) INSERT INTO pairs SELECT * FROM x"],
+    ["DELETE FROM pairs", "", "selection", "WITH x AS (SELECT 1) INSERT INTO pairs TABLE x"],
 )
 def test_only_a_select_is_run(target, text):
     with pytest.raises(errors.InvalidQuery):
@@ -267,7 +286,8 @@ def test_mysql_tables_keep_microseconds_and_long_text(spark):
         defaults={"code": "a\\'b"},
         auto_id="id",
     )
-    assert JdbcSettings("jdbc:mysql://db.example/x").dialect.create_statements("t", schema, rules) == [
+    dialect = JdbcSettings("jdbc:mysql://db.example/x").dialect
+    assert dialect.create_statements("t", schema, rules) == [
         "CREATE TABLE `t` (`id` BIGINT NOT NULL AUTO_INCREMENT, "
         r"`code` VARCHAR(255) DEFAULT 'a\\''b', `note` LONGTEXT, `at` DATETIME(6), "
         "PRIMARY KEY (`id`))",
