@@ -88,7 +88,9 @@ class _Commands:
     def custom_query(self) -> int:
         """Store the result of a SELECT on the source in a target table."""
         args = self._args
-        report = copying.query_to_table(self._source, args.query, self._target, args.table)
+        report = copying.query_to_table(
+            self._source, args.query, self._target, args.table, args.split_column
+        )
         return report.copied_rows
 
     def sync_table(self) -> int:
@@ -114,6 +116,7 @@ class _Commands:
             args.folder,
             args.name,
             chunk_rows=args.chunk_rows,
+            split_column=args.split_column,
             overwrite=args.overwrite,
             time_zone=args.time_zone,
         )
@@ -223,7 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_Commands.copy_structure, "source", "table")
     for run in (_Commands.copy_data, _Commands.copy_table):
         add(run, "source", "table").add_argument("limit", nargs="?", type=_limit)
-    add(_Commands.custom_query, "query", "table")
+    _add_split_option(add(_Commands.custom_query, "query", "table"))
     _add_sync_options(add(_Commands.sync_table, "table"))
     _add_backup_options(add(_Commands.backup, "query"))
     _add_restore_options(add(_Commands.restore, "path", "table"), streaming=False)
@@ -238,6 +241,10 @@ def _add_endpoint_option(command: argparse.ArgumentParser) -> None:
     command.add_argument("--endpoint", choices=("source", "target"), default="source")
 
 
+def _add_split_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--split-column", help="read a database in parallel, by this integer")
+
+
 def _add_sync_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--key", nargs="*", help="columns to compare instead of the primary key")
     command.add_argument("--strict-nulls", action="store_true", help="a null matches nothing")
@@ -248,6 +255,7 @@ def _add_sync_options(command: argparse.ArgumentParser) -> None:
 
 def _add_backup_options(command: argparse.ArgumentParser) -> None:
     _add_endpoint_option(command)
+    _add_split_option(command)
     command.add_argument("--folder", default=".", help="where to put the backup")
     command.add_argument("--name", help="by default backup_<UTC time>.csv")
     command.add_argument(

@@ -22,6 +22,11 @@ from rowferry.functions.text import occurrences, trimmed, without_suffix
 
 NESTED_TYPES = (ArrayType, MapType, StructType)
 
+# Every repetition is possessive, so that a match takes linear time and no stack on any text.
+_FIELD = r',((?:"[^"]*+"?|[^",]++)*+)'
+_RECORD = r'(\A[^\n]*+|(?!\z)(?:"[^"]*+"|[^"\n]++|"(?:[^\n]++|\n(?!\z))*+)*+)(?:\n|\z)'
+_QUOTED_RUN = r'"((?:[^"]++|"")*+)"?'
+
 _QUOTE = literal('"')
 _DOUBLED_QUOTE = literal('""')
 _TYPES_WITHOUT_QUOTES = (NumericType, BooleanType, BinaryType, *TEMPORAL_TYPES)
@@ -90,29 +95,24 @@ def place_in_header(header: str, column: str) -> str:
     return f"find_in_set({literal(column.lower())}, {header})"
 
 
-def raw_fields(record: str) -> str:
-    """The fields of a record, still quoted. One trailing CR counts as its line ending."""
-    return _pieces_after(",", "concat(',', " + without_suffix(record, "\r") + ")")
+def raw_records(content: str) -> str:
+    """A file's header line and then its records, in which quoted values may span lines."""
+    return f"regexp_extract_all({content}, {literal(_RECORD)}, 1)"
 
 
-def records_after_header(rest: str) -> str:
-    """The records in the rest of a file, which starts with the LF that ends its header."""
-    return _pieces_after("\n", rest)
+def raw_fields(record: str) -> str:
+    """The fields of a record, still quoted. One trailing CR counts as its line ending."""
+    without_ending = without_suffix(record, "\r")
+    return f"regexp_extract_all(concat(',', {without_ending}), {literal(_FIELD)}, 1)"
 
 
 def unquoted(field: str) -> str:
     """The text of a raw field: quotes are dropped, but two inside quotes stand for one."""
-    quoted_run = literal('"((?:[^"]++|"")*+)"?')
-    unescaped = f"replace(regexp_replace({field}, {quoted_run}, '$1'), {_DOUBLED_QUOTE}, {_QUOTE})"
+    opened = f"regexp_replace({field}, {literal(_QUOTED_RUN)}, '$1')"
+    unescaped = f"replace({opened}, {_DOUBLED_QUOTE}, {_QUOTE})"
     return f"IF(contains({field}, {_DOUBLED_QUOTE}), {unescaped}, replace({field}, {_QUOTE}, ''))"
 
 
 def toggles_quoting(line: str) -> str:
     """Whether a line has an odd number of quotes, and so opens or closes a multi-line value."""
     return "(" + occurrences(line, '"') + " % 2 = 1)"
-
-
-def _pieces_after(separator: str, text: str) -> str:
-    """What follows each separator that stands outside quotes."""
-    pattern = f'{separator}((?:"[^"]*+"?|[^"{separator}]++)*+)'
-    return f"regexp_extract_all({text}, {literal(pattern)}, 1)"

@@ -49,7 +49,7 @@ def copy_data(source: Table, target: Table, limit: object = None) -> CopyReport:
 
     A limited copy takes the rows with the lowest primary key, so that it can be repeated.
     """
-    if existing := target.read().count():
+    if existing := target.count():
         return _reported(CopyReport(target.name, copied_rows=0, skipped_rows=existing))
     return append_rows(target.arranged(_first_rows(source, limit)), target)
 
@@ -68,9 +68,11 @@ def create_from_rows(
     return _reported(CopyReport(name, copied))
 
 
-def query_to_table(source: Endpoint, query: str, target: Endpoint, name: str) -> CopyReport:
-    """Store the result of a user's SELECT; see ``store_result``."""
-    return store_result(source.query(query), target, name)
+def query_to_table(
+    source: Endpoint, query: str, target: Endpoint, name: str, split_column: str | None = None
+) -> CopyReport:
+    """Store the result of a user's SELECT; see ``Endpoint.query`` and ``store_result``."""
+    return store_result(source.query(query, split_column), target, name)
 
 
 def store_result(result: DataFrame, target: Endpoint, name: str) -> CopyReport:

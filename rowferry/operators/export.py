@@ -101,6 +101,7 @@ def export_query(
     name: str | None = None,
     *,
     chunk_rows: int | None = None,
+    split_column: str | None = None,
     overwrite: bool = False,
     allow_empty: bool = False,
     time_zone: str = UTC,
@@ -110,13 +111,14 @@ def export_query(
     Args:
         name: By default ``backup_<UTC time>.csv``, or ``large_backup_<UTC time>.csv`` in chunks.
         chunk_rows: The most records in one file, from 1 to 100,000.
+        split_column: Lets a database be read in parallel; see ``Endpoint.query``.
     """
     if chunk_rows is not None and not 1 <= chunk_rows <= LARGEST_CHUNK_ROWS:
         raise ConfigurationError(f"A chunk holds from 1 to {LARGEST_CHUNK_ROWS} rows")
     kind = "backup" if chunk_rows is None else "large_backup"
     name = name or f"{kind}_{datetime.now(timezone.utc):%Y-%m-%dT%H-%M-%S}.csv"
     return export_rows(
-        endpoint.query(query),
+        endpoint.query(query, split_column),
         SharedPath.at(endpoint.spark, folder) / name,
         rows_per_file=chunk_rows or LARGEST_CHUNK_ROWS,
         overwrite=overwrite,
@@ -152,6 +154,7 @@ def export_by_day(
 
     Days go out in waves, each of them one Spark job, and count as finished once their whole wave
     is in place. A folder left by a stopped wave may be incomplete, so it is set aside and redone.
+    A finished day is never looked at again, so leave out any day that still receives rows.
 
     Args:
         after_day: Told each day whose files have been moved. It may raise to stop the export.

@@ -55,7 +55,7 @@ def copy_structure(spark: SparkSession, folder: str) -> DataFrame:
         columns,
         "column_name string, ordinal int, data_type string, in_primary_key boolean, "
         "index_ordinal int",
-    ).selectExpr("*", f"{clone.read().count()}L AS target_rows")
+    ).selectExpr("*", f"{clone.count()}L AS target_rows")
 
 
 def copy_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +97,7 @@ def copy_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
             offered, violating, committed = table.append(loads[name]), 0, True
         except NotNullViolation as failure:
             offered, violating, committed = failure.offered_rows, failure.violating_rows, False
-        return name, offered, violating, committed, table.read().count()
+        return name, offered, violating, committed, table.count()
 
     return local_frame(
         spark,

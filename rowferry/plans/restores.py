@@ -14,7 +14,11 @@ from rowferry.plans.rehearsal import Rehearsal
 from rowferry.plans.warehouse import LINE_KEY, read_table, read_tables
 from rowferry.runtime.scratch import Scratch
 from rowferry.sources.archive import unpack_archive
-from rowferry.sources.csv_records import records_from_archive, records_from_lines
+from rowferry.sources.csv_records import (
+    records_from_archive,
+    records_from_contents,
+    records_from_lines,
+)
 from rowferry.sources.table import Table
 from rowferry.streaming.restore import restore_line_stream
 
@@ -22,7 +26,7 @@ from rowferry.streaming.restore import restore_line_stream
 def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the header of each account backup fits the accounts table."""
     files, accounts = read_tables(spark, folder, "backup_files", "app_users").values()
-    return decoding.check_headers(records_from_archive(files), accounts.schema)
+    return decoding.check_headers(records_from_contents(files, trim=True), accounts.schema)
 
 
 def csv_parse_lines(spark: SparkSession, folder: str) -> DataFrame:

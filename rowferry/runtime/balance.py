@@ -14,9 +14,9 @@ SALT = "_salt"
 # Every task yields a sketch. Merging them by this group first spares one task from merging all.
 TASK_GROUP = "spark_partition_id() % 256"
 
-# Sizes of compressed input: a moment's work for one task, and enough to be a task of its own.
+# Sizes of compressed input: a moment's work for one task, and the least that Spark splits off.
 SMALL_INPUT_BYTES = 2 * 2**20
-FULL_TASK_BYTES = 32 * 2**20
+FULL_TASK_BYTES = 4 * 2**20
 
 _UNKNOWN_BYTES = 2**60
 _MOST_SHARES = 4096

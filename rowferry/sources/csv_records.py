@@ -15,7 +15,7 @@ from rowferry.functions.csv_text import (
     cleaned_header,
     header_width,
     raw_fields,
-    records_after_header,
+    raw_records,
     toggles_quoting,
 )
 from rowferry.functions.text import occurrences, trimmed, without_suffix
@@ -41,11 +41,11 @@ def records_from_contents(
         multiline: Let a quoted value span lines. Otherwise every line is a record.
         trim: Ignore white space and byte order marks at both ends of a file.
     """
-    content = trimmed("content") if trim else without_suffix("content", _LF)
     first_line = r"substring_index(content, '\n', 1)"
-    texts = _record_at_each_line(first_line) if multiline else r"split(content, '\n')"
+    lines = rf"split({without_suffix('content', _LF)}, '\n')"
+    texts = _record_at_each_line() if multiline else lines
     return (
-        files.selectExpr("file_id", f"{content} AS content")
+        files.selectExpr("file_id", f"{trimmed('content') if trim else 'content'} AS content")
         .selectExpr("file_id", f"{cleaned_header(first_line)} AS header", f"{texts} AS texts")
         .selectExpr("file_id", "header", "posexplode_outer(texts) AS (place, text)")
         .where("text IS NOT NULL")
@@ -55,7 +55,7 @@ def records_from_contents(
 
 def records_from_archive(files: DataFrame) -> DataFrame:
     """The lines of a table of small, hand-edited files: each file trimmed, each line a record."""
-    return records_from_contents(across_cores(files, "file_id"), trim=True)
+    return across_cores(records_from_contents(files, trim=True), "file_id", "line_no")
 
 
 def records_from_lines(
@@ -91,12 +91,11 @@ def under_headers(lines: DataFrame, headers: DataFrame, how: str = "left") -> Da
     return join_lookup(spread, headers, ["file_id"], how, keyed_like=lines)
 
 
-def _record_at_each_line(first_line: str) -> str:
+def _record_at_each_line() -> str:
     """For each line of ``content``, the record that starts there or else null."""
-    records = records_after_header(f"substr(content, length({first_line}) + 1)")
     inner_lines = f"array_repeat(CAST(NULL AS STRING), {occurrences('record', _LF)})"
     by_line = rf"IF(contains(record, '\n'), concat(array(record), {inner_lines}), array(record))"
-    return f"concat(array({first_line}), flatten(transform({records}, record -> {by_line})))"
+    return f"flatten(transform({raw_records('content')}, record -> {by_line}))"
 
 
 def _with_record_starts(lines: DataFrame) -> DataFrame:

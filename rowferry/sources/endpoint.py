@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NullType, StringType, StructField, StructType
 
 from rowferry.errors import (
     ConfigurationError,
@@ -48,9 +48,14 @@ class Endpoint(ABC):
         """All rows of a table."""
         return self.table(name).read()
 
-    def query(self, text: str) -> DataFrame:
-        """The result of a user's SELECT. Any other statement is refused before it can run."""
-        result = self._select(select_statement(text))
+    def query(self, text: str, split_column: str | None = None) -> DataFrame:
+        """The result of a user's SELECT. Any other statement is refused before it can run.
+
+        Args:
+            split_column: An integer result column. A database sends its ranges to several tasks
+                at once, which gives up the query's order. Other endpoints are always parallel.
+        """
+        result = self._select(_select_statement(text), split_column)
         if repeated := repeated_names(result.columns):
             raise InvalidQuery(f"Give distinct names to the result columns {', '.join(repeated)}")
         return result
@@ -77,7 +82,7 @@ class Endpoint(ABC):
         if stored := self.find(name):
             raise TableExists(f"Table {stored} already exists in {self}")
         rules.check_against(schema)
-        with self._building(name, schema, rules) as table:
+        with self._building(name, storable(schema), rules) as table:
             yield table
 
     @abstractmethod
@@ -88,7 +93,7 @@ class Endpoint(ABC):
         self, name: str, schema: StructType, rules: TableRules
     ) -> AbstractContextManager[Table]: ...
 
-    def _select(self, statement: str) -> DataFrame:
+    def _select(self, statement: str, split_column: str | None) -> DataFrame:
         """Run Spark SQL in which this endpoint's tables go by their own names.
 
         They are bound for this statement only, so two endpoints may use the same names and the
@@ -110,7 +115,16 @@ class Endpoint(ABC):
         return self.spark.sql(f"WITH {bindings}\n{escaped}", **frames)
 
 
-def select_statement(text: str) -> str:
+def storable(schema: StructType) -> StructType:
+    """Just the names and types of columns. One of bare nulls, as in ``SELECT NULL``, holds text."""
+    columns = []
+    for column in schema.toNullable():
+        is_untyped = isinstance(column.dataType, NullType)
+        columns.append(StructField(column.name, StringType() if is_untyped else column.dataType))
+    return StructType(columns)
+
+
+def _select_statement(text: str) -> str:
     """The text without outer white space or a final semicolon, provided that it is a SELECT."""
     statement = text.strip().removesuffix(";").rstrip()
     if not re.match(r"select\b", statement, re.IGNORECASE):

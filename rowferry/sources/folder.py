@@ -57,8 +57,8 @@ class FolderEndpoint(Endpoint):
         return str(self._root)
 
     def table_names(self) -> list[str]:
-        entries = self._root.listing()
-        return sorted({entry.removesuffix(_SUFFIX) for entry in entries if not is_hidden(entry)})
+        names = {entry.removesuffix(_SUFFIX) for entry in self._root.listing()}
+        return sorted(name for name in names if not is_hidden(name) and "." not in name)
 
     def _open(self, stored_name: str) -> Table:
         folder = self._root / stored_name
@@ -73,7 +73,6 @@ class FolderEndpoint(Endpoint):
 
     @contextmanager
     def _building(self, name: str, schema: StructType, rules: TableRules) -> Iterator[Table]:
-        schema = schema.toNullable()
         definition = {"schema": schema.jsonValue(), "rules": rules.to_dict()}
         with self._root.temporary_child() as staging:
             (staging / _DEFINITION).write_text(json.dumps(definition, indent=1))

@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 from rowferry.errors import RowferryError
 from rowferry.functions.sql_text import quoted
 from rowferry.sources.database import INDEXED_TEXT_WIDTH, Connection, JdbcSettings, transaction
-from rowferry.sources.endpoint import Endpoint, select_statement
+from rowferry.sources.endpoint import Endpoint, storable
 from rowferry.sources.rules import NO_RULES, TableRules
 from rowferry.sources.table import Table
 
@@ -42,10 +42,6 @@ class JdbcEndpoint(Endpoint):
             names = database.table_names()
         return sorted(name for name in names if not name.startswith(_OWN_TABLES))
 
-    def query_in_ranges(self, text: str, split_column: str) -> DataFrame:
-        """Like ``query``, but fetched side by side in ranges of an integer result column."""
-        return self.read_relation(_subquery(select_statement(text)), split_column)
-
     def read_relation(self, relation: str, split_column: str | None = None) -> DataFrame:
         """The rows of anything that may follow FROM, in one task for each range of a column."""
         reader = self._reader(relation)
@@ -63,15 +59,14 @@ class JdbcEndpoint(Endpoint):
             numPartitions=min(self.settings.connections, int(high) - int(low)),
         )
 
-    def _select(self, statement: str) -> DataFrame:
-        return self.read_relation(_subquery(statement))
+    def _select(self, statement: str, split_column: str | None) -> DataFrame:
+        return self.read_relation(f"({statement}\n) query_result", split_column)
 
     def _open(self, stored_name: str) -> Table:
         with transaction(self.spark, self.settings) as database:
             rules = database.rules(stored_name)
-        columns = self.read_relation(self.settings.dialect.name(stored_name)).schema
-        schema = StructType([StructField(column.name, column.dataType) for column in columns])
-        return JdbcTable(self, stored_name, schema, rules)
+        schema = self.read_relation(self.settings.dialect.name(stored_name)).schema
+        return JdbcTable(self, stored_name, storable(schema), rules)
 
     @contextmanager
     def _building(self, name: str, schema: StructType, rules: TableRules) -> Iterator[Table]:
@@ -109,6 +104,12 @@ class JdbcTable(Table):
         integers = (each.name for each in candidates if isinstance(each.dataType, IntegralType))
         return self._endpoint.read_relation(self._sql_name, next(integers, None))
 
+    def count(self) -> int:
+        return self._ask_server("COUNT(*)", self._sql_name)
+
+    def highest(self, column: str) -> int:
+        return self._ask_server(f"MAX({self._dialect.name(column)})", self._sql_name)
+
     def append(self, rows: DataFrame, *, load: str | None = None) -> int:
         self._require_writable()
         if load is not None and self._has_taken(load):
@@ -135,6 +136,11 @@ class JdbcTable(Table):
             matched = f"EXISTS (SELECT 1 FROM {staging} staged WHERE {same_key})"
             return self._delete_and_insert(matched, staging, rows)
 
+    def _ask_server(self, aggregate: str, relation: str) -> int:
+        with transaction(self._spark, self._settings) as database:
+            (value,) = database.first_row(f"SELECT {aggregate} FROM {relation}")
+        return int(value or 0)
+
     def _equals_staged(self, column: StructField) -> str:
         name = self._dialect.name(column.name)
         staged = f"staged.{name}"
@@ -180,12 +186,11 @@ class JdbcTable(Table):
             with _created(self._spark, self._settings, name, rows.schema, NO_RULES, keep=False):
                 staging = self._dialect.name(name)
                 offered = self._send(rows, staging)
-                with transaction(self._spark, self._settings) as database:
-                    (stored,) = database.first_row(f"SELECT COUNT(*) FROM {staging}")
-                if int(stored) == offered:
+                stored = self._ask_server("COUNT(*)", staging)
+                if stored == offered:
                     yield staging
                     return
-            log.warning("Staged %s rows instead of %d for %s", stored, offered, self.name)
+            log.warning("Staged %d rows instead of %d for %s", stored, offered, self.name)
         raise RowferryError(f"Could not stage each row for {self.name} exactly once")
 
     def _send(self, rows: DataFrame, staging: str) -> int:
@@ -239,7 +244,3 @@ def _created(
         if not kept:
             with transaction(spark, settings) as database:
                 database.execute(f"DROP TABLE {settings.dialect.name(name)}")
-
-
-def _subquery(statement: str) -> str:
-    return f"({statement}\n) query_result"

@@ -63,6 +63,9 @@ class Table(ABC):
         column = self.rules.day_column
         return gathered_by(rows, f"date({quoted(column)})") if column else rows
 
+    def count(self) -> int:
+        return self.read().count()
+
     def highest(self, column: str) -> int:
         """The greatest value of an id column, or 0 in an empty table."""
         return self.read().selectExpr(f"coalesce(max({quoted(column)}), 0)").first()[0]

@@ -1 +1,4 @@
-"""The jobs as Structured Streaming queries that can stop anywhere and restart exactly once."""
+"""The jobs as Structured Streaming queries that can stop anywhere and restart exactly once.
+
+A job processes what has arrived and returns, or keeps running if given ``every``; see ``runner``.
+"""

@@ -14,7 +14,13 @@ _BATCHES = "_batches"
 
 
 def export_stream(
-    rows: DataFrame, time_column: str, output: Location, checkpoint: Location, time_zone: str = UTC
+    rows: DataFrame,
+    time_column: str,
+    output: Location,
+    checkpoint: Location,
+    *,
+    time_zone: str = UTC,
+    every: str | None = None,
 ) -> StreamReport:
     """Write each row exactly once to ``<output>/<yyyy-MM>``, or to ``unknown`` if it has no time.
 
@@ -38,4 +44,4 @@ def export_stream(
             move_parts(parts, folder / name, prefix=load)
         return sum(sizes.values())
 
-    return drain(rows, checkpoint, write)
+    return drain(rows, checkpoint, write, every=every)

@@ -27,6 +27,7 @@ def restore_file_stream(
     files_per_batch: int = 1000,
     multiline: bool = True,
     dates: DateReading = DOCUMENTED_DATES,
+    every: str | None = None,
 ) -> StreamReport:
     """Restore each CSV file that appears below a folder exactly once."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
@@ -40,7 +41,7 @@ def restore_file_stream(
             records = read_records(spark, paths, multiline=multiline, scratch=scratch)
             return _restore_batch(records, table, rejects, dates, load)
 
-    return drain(files.select("path"), checkpoint, write)
+    return drain(files.select("path"), checkpoint, write, every=every)
 
 
 def restore_line_stream(
@@ -50,6 +51,7 @@ def restore_line_stream(
     checkpoint: Location,
     *,
     dates: DateReading = DOCUMENTED_DATES,
+    every: str | None = None,
     final: bool = False,
 ) -> StreamReport:
     """Restore a stream of ``file_id``, ``line_no`` and ``line_text``, each line as a record.
@@ -78,7 +80,7 @@ def restore_line_stream(
         )
         return inserted
 
-    report = drain(lines, checkpoint, write)
+    report = drain(lines, checkpoint, write, every=every)
     if final and (loads := held.loads()):
         waiting = join_lookup(held.read(), headers_of(held.read()), ["file_id"], "left_anti")
         reason = ("'refused' AS reason", "'no_header' AS detail")

@@ -39,6 +39,8 @@ def drain(
     stream: DataFrame,
     checkpoint: Location,
     write: Callable[[DataFrame, str], int],
+    *,
+    every: str | None = None,
     output_mode: str = "append",
 ) -> StreamReport:
     """Process all that has arrived since the last run with this checkpoint, and then stop.
@@ -46,6 +48,8 @@ def drain(
     Args:
         write: Stores a batch under a load name and returns the rows written. After a crash Spark
             offers the same batch under the same name again, and it must not be stored twice.
+        every: An interval such as ``1 minute``. The stream then looks for new input that often,
+            and this call returns only when someone stops the query.
     """
     folder = SharedPath.at(stream.sparkSession, checkpoint)
     stream_name = _stream_name(folder)
@@ -55,12 +59,16 @@ def drain(
         written.append(write(batch, f"{stream_name}-{batch_id:09}"))
 
     started = time.monotonic()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(write_batch)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start(outputMode=output_mode, checkpointLocation=str(folder / "progress"))
     )
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     report = StreamReport(len(written), sum(written), time.monotonic() - started)
     log.info("%s at %d rows/s", report, report.rows_per_second)
     return report

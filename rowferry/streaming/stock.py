@@ -22,6 +22,8 @@ def keep_live_balance(
     target: Endpoint,
     name: str,
     checkpoint: Location,
+    *,
+    every: str | None = None,
 ) -> StreamReport:
     """After each batch, make the table ``name`` the totals of a snapshot of all lines so far.
 
@@ -53,4 +55,4 @@ def keep_live_balance(
                 )
             )
 
-        return drain(totals, checkpoint, write, output_mode="complete")
+        return drain(totals, checkpoint, write, every=every, output_mode="complete")

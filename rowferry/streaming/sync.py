@@ -12,7 +12,12 @@ from rowferry.streaming.runner import StreamReport, drain
 
 
 def sync_stream(
-    rows: DataFrame, table: Table, key: Sequence[str], checkpoint: Location
+    rows: DataFrame,
+    table: Table,
+    key: Sequence[str],
+    checkpoint: Location,
+    *,
+    every: str | None = None,
 ) -> StreamReport:
     """Insert each complete key that the table lacks exactly once, however often or late it comes.
 
@@ -25,9 +30,11 @@ def sync_stream(
     def write(batch: DataFrame, load: str) -> int:
         arrived = batch.dropna(subset=key).dropDuplicates(key)
         present = table.read().where(_within_range_of(batch, key[0])).select(*map(quoted, key))
-        return table.append(arrived.join(present.distinct(), key, "left_anti"), load=load)
+        # Both sides are partitioned by key already. Unhinted, Spark may join before it reduces.
+        missing = arrived.join(present.distinct().hint("merge"), key, "left_anti")
+        return table.append(missing, load=load)
 
-    return drain(rows, checkpoint, write)
+    return drain(rows, checkpoint, write, every=every)
 
 
 def _within_range_of(batch: DataFrame, column: str) -> str:

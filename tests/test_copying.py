@@ -73,6 +73,14 @@ def test_a_query_creates_its_table_and_then_appends(pairs, source, endpoint):
     assert bag(endpoint.read("result")) == bag([(3 * 10**10,), (2 * 10**10,)] * 2)
 
 
+def test_unnamed_and_untyped_result_columns_are_stored(pairs, source, rewritable):
+    query = "SELECT count(*), NULL AS `a.note` FROM pairs"
+    copying.query_to_table(source, query, rewritable, "result")
+    result = rewritable.read("result")
+    assert result.dtypes == [("count(1)", "bigint"), ("a.note", "string")]
+    assert bag(result) == bag([(3, None)])
+
+
 def test_an_empty_result_creates_nothing(pairs, source, endpoint):
     report = copying.query_to_table(source, "SELECT * FROM pairs WHERE k > 9", endpoint, "result")
     assert (report.copied_rows, endpoint.table_names()) == (0, [])

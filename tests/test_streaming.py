@@ -1,5 +1,7 @@
 """Streams store everything exactly once, wherever they crash."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -62,6 +64,25 @@ def test_each_new_key_is_inserted_once(deliver, rewritable, tmp_path, monkeypatc
     assert bag(table) == bag([(1, "old"), (None, "old"), (2, "b"), (3, None), (0, "z")])
 
 
+def test_a_running_stream_follows_appends_to_a_table(spark, source, target, tmp_path):
+    pairs, replica = stored(source, "pairs", PAIRS, [(1, "a")]), stored(target, "pairs", PAIRS)
+    rows = parquet_arrivals(spark, tmp_path / "source" / "pairs", pairs.schema, 100)
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(sync_stream, rows, replica, ["k"], tmp_path / "state", every="1 second")
+        while not spark.streams.active and not run.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            pairs.append(frame(spark, PAIRS, [(1, "again"), (2, "b")]))
+            # The first call may return on a look for input that began before the append.
+            for _ in range(2):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert (run.result().rows, bag(replica)) == (2, bag([(1, "a"), (2, "b")]))
+
+
 @pytest.mark.parametrize("crashing", ["pairs", "rejects"])
 def test_lines_wait_for_a_late_header(deliver, target, tmp_path, monkeypatch, crashing):
     tables = {

@@ -254,7 +254,7 @@ def test_rows_sent_twice_by_a_retried_task_reach_the_database_once(spark, databa
 def test_a_database_is_read_in_parallel_ranges(database):
     rows = [(k, "x") for k in (None, *range(-20, 80))]
     table = stored(database, "pairs", PAIRS, rows)
-    in_ranges = database.query_in_ranges('SELECT * FROM "pairs"', "k")
+    in_ranges = database.query('SELECT * FROM "pairs"', "k")
     for result in (table.read(), in_ranges):
         assert result.selectExpr("spark_partition_id()").distinct().count() == 10
         assert bag(result) == bag(rows)
