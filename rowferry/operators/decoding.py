@@ -91,7 +91,7 @@ def decode_records(
     rules: TableRules = NO_RULES,
     dates: DateReading = DOCUMENTED_DATES,
 ) -> DataFrame:
-    """Judge every record against a target table, with no shuffle. The result has:
+    """Check every record against a target table, with no shuffle. The result has:
 
     * ``file_id``, ``line_no``, ``text`` and ``header``, as in the records.
     * ``verdict``: the first that applies of ``header``, ``refused`` (the file's header is absent or

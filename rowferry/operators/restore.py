@@ -17,6 +17,7 @@ from rowferry.functions.sql_text import quoted
 from rowferry.operators.decoding import accepted, decode_records, file_accounts
 from rowferry.runtime.files import Location
 from rowferry.runtime.frames import Tally
+from rowferry.runtime.joins import join_lookup
 from rowferry.runtime.numbering import number_rows
 from rowferry.runtime.scratch import Scratch, cached
 from rowferry.sources.csv_reader import read_records
@@ -147,8 +148,8 @@ def restore_whole_files(
                 "file_id", "outcome", "IF(outcome = 'restored', restored_rows, 0) AS inserted_rows"
             )
         )
-        passed = outcomes.where("outcome = 'restored'")
-        inserted = append_accepted(decoded.join(passed, "file_id", "left_semi"), table)
+        passed = outcomes.where("outcome = 'restored'").select("file_id")
+        inserted = append_accepted(join_lookup(decoded, passed, ["file_id"], "left_semi"), table)
     log.info("Restored %d rows of whole files into %s", inserted, table.name)
     return outcomes
 

@@ -1,6 +1,6 @@
 """Inserting the source rows that a target lacks. A sync never updates or deletes.
 
-The work is one anti join against the target's distinct keys, or distinct rows if there is no key.
+The work is an anti join against the target's distinct keys, or distinct rows if there is no key.
 """
 
 import logging
@@ -16,7 +16,7 @@ from rowferry.functions.rows import comparable, fingerprint
 from rowferry.functions.sql_text import any_null, quoted
 from rowferry.operators.copying import copy_table
 from rowferry.runtime.frames import map_concurrently, union_all
-from rowferry.runtime.joins import join_summary
+from rowferry.runtime.joins import join_lookup, join_summary, near_ids_of, will_be_broadcast
 from rowferry.runtime.scratch import Scratch
 from rowferry.sources.endpoint import Endpoint
 from rowferry.sources.jdbc import ROWS_PER_INSERT
@@ -107,9 +107,14 @@ def sync_table(
         return _reported(SyncReport(source.name, strategy, created=True, synced_rows=copied))
 
     table, rows = target.table(source.name), source.read()
-    missing = missing_rows(rows, table.read(), key, null_safe=null_safe, collation=collation)
     synced = 0
     with Scratch.temporary(target.spark) as scratch:
+        if key and not collation:
+            missing = _missing_keys_first(rows, table.read(), key, scratch)
+        else:
+            missing = missing_rows(
+                rows, table.read(), key, null_safe=null_safe, collation=collation
+            )
         for part in _in_parts(missing, key, collation, commits, scratch):
             synced += table.append(part)
             if after_commit:
@@ -147,6 +152,23 @@ def sync_preview(source: DataFrame, target: DataFrame, key: Sequence[str] = ())
     )
 
 
+def _missing_keys_first(
+    source: DataFrame, target: DataFrame, key: list[str], scratch: Scratch
+) -> DataFrame:
+    """``missing_rows`` for a large target, shuffling hardly any of the rows that it has already.
+
+    The keys are compared on their own, and whole rows are then fetched only near the absent ones.
+    """
+    source_keys, target_keys = (
+        rows.selectExpr(*map(quoted, key)).where(f"NOT {any_null(key)}").distinct()
+        for rows in (source, target)
+    )
+    if will_be_broadcast(target_keys):
+        return missing_rows(source, target, key)
+    absent = scratch.pin(source_keys.join(target_keys, key, "left_anti"))
+    return join_lookup(near_ids_of(source, absent, key[0]), absent, key, "left_semi")
+
+
 def _in_parts(
     missing: DataFrame, key: Sequence[str], collation: str | None, parts: int, scratch: Scratch
 ) -> list[DataFrame]:

@@ -1,14 +1,11 @@
 """Reports on the stock history, and its repair."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.operators import history
 from rowferry.operators.copying import create_from_rows
-from rowferry.operators.snapshot import HISTORY_RULES
 from rowferry.plans.rehearsal import Rehearsal
-from rowferry.plans.warehouse import LINE_KEY, read_table
+from rowferry.plans.warehouse import HISTORY_BY_DAY, LINE_KEY, read_table
 
 
 def stock_daily_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +32,6 @@ def stock_history_run_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_history_drop_reruns(spark: SparkSession, folder: str) -> DataFrame:
     """The stored history after all but the last run of each day have been removed."""
-    by_day = replace(HISTORY_RULES, day_column="stock_date")
-    table = Rehearsal(spark, folder).copy_of("stock_history", rules=by_day)
+    table = Rehearsal(spark, folder).copy_of("stock_history", rules=HISTORY_BY_DAY)
     history.drop_reruns(table)
     return table.read().select("id", "stock_date", *LINE_KEY, "sku", "qty_each")

@@ -10,9 +10,11 @@ from rowferry.operators.decoding import with_fields
 from rowferry.operators.nightly import close_night
 from rowferry.operators.snapshot import HISTORY_RULES, MasterData, StockScope
 from rowferry.plans.rehearsal import Rehearsal, added_rows, stopping_at
-from rowferry.plans.warehouse import LINE_KEY, RUN_TIME, STOCK_SCOPE, read_tables
+from rowferry.plans.warehouse import HISTORY_BY_DAY, LINE_KEY, RUN_TIME, STOCK_SCOPE, read_tables
 from rowferry.runtime.frames import exprs, run_concurrently
 from rowferry.sources.csv_reader import read_records
+from rowferry.sources.folder import FolderTable
+from rowferry.sources.rules import TableRules
 from rowferry.streaming.stock import keep_live_balance
 
 _LINE = (*LINE_KEY, "organization_id", "warehouse_id", "customer_id", "sku", "qty")
@@ -63,8 +65,8 @@ def stock_snapshot(
     spark: SparkSession, folder: str, scope: StockScope = STOCK_SCOPE, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The rows that the daily snapshot adds to the stock history."""
-    history = Rehearsal(spark, folder).copy_of("stock_history")
-    snapshot.take_snapshot(*_stock(spark, folder), history, scope, run_time)
+    lines, masters, history = _stock_and_history(spark, folder)
+    snapshot.take_snapshot(lines, masters, history, scope, run_time)
     return added_rows(history)
 
 
@@ -86,9 +88,7 @@ def stock_snapshot_replace_day(
     spark: SparkSession, folder: str, run_time: datetime = datetime(2025, 11, 24, 9)
 ) -> DataFrame:
     """The history's totals per run, after one day's snapshot has been taken twice more."""
-    by_day = replace(HISTORY_RULES, day_column="stock_date")
-    history = Rehearsal(spark, folder).copy_of("stock_history", rules=by_day)
-    lines, masters = _stock(spark, folder)
+    lines, masters, history = _stock_and_history(spark, folder, HISTORY_BY_DAY)
     for _ in range(2):
         snapshot.take_snapshot(lines, masters, history, STOCK_SCOPE, run_time, replace_day=True)
     return history.read().groupBy("stock_date").agg(*exprs(_ROW_COUNT, _UNITS))
@@ -101,9 +101,10 @@ def stock_snapshot_backfill(
     last_day: date = date(2025, 11, 23),
 ) -> DataFrame:
     """The rows that catching up the period's missed days adds to the history."""
-    history = Rehearsal(spark, folder).copy_of("stock_history")
+    lines, masters, history = _stock_and_history(spark, folder)
     snapshot.backfill(
-        *_stock(spark, folder),
+        lines,
+        masters,
         history,
         STOCK_SCOPE,
         first_day=first_day,
@@ -157,3 +158,15 @@ def _stock(spark: SparkSession, folder: str) -> tuple[DataFrame, MasterData]:
     names = ("inbound_lines", "sku_master", "sku_warehouse", "pack_details")
     tables = read_tables(spark, folder, *names)
     return tables.pop("inbound_lines"), MasterData(**tables)
+
+
+def _stock_and_history(
+    spark: SparkSession, folder: str, rules: TableRules = HISTORY_RULES
+) -> tuple[DataFrame, MasterData, FolderTable]:
+    """The lines, the master data and a scratch copy of the history."""
+    (lines, masters), history = run_concurrently(
+        spark,
+        lambda: _stock(spark, folder),
+        lambda: Rehearsal(spark, folder).copy_of("stock_history", rules=rules),
+    )
+    return lines, masters, history

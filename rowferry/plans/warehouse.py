@@ -1,5 +1,6 @@
 """The warehouse database: its keys, its replicas and the settings of its nightly jobs."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ STOCK_SCOPE = StockScope(organization="ORG1", warehouses=("W0", "W1"), pack_owne
 
 LINE_KEY = ("sortir_id", "sortir_line_id")
 ACCOUNT_RULES = TableRules(primary_key=("id",), not_null=("id",))
+HISTORY_BY_DAY = replace(HISTORY_RULES, day_column="stock_date")
 
 # Parquet holds no keys, so they are declared here. Tables that are not listed have none.
 RULES = {

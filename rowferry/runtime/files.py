@@ -93,6 +93,11 @@ class SharedPath:
         if not self._fs.rename(self._path, destination._path):
             raise OSError(f"Could not move {self} to {destination}")
 
+    def without_checksum(self) -> SharedPath:
+        """This file apart from the hidden checksum that Hadoop keeps beside it on a local disk."""
+        inner = self._fs.getChildFileSystems() if str(self).startswith("file:") else None
+        return SharedPath(self.spark, inner[0], self._path) if inner else self
+
     @contextmanager
     def temporary_child(self, prefix: str = "_staging") -> Iterator[SharedPath]:
         """A new, uniquely named folder in this one, removed at the end unless it was moved away.

@@ -8,10 +8,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from rowferry.functions.sql_text import all_of, quoted
 from rowferry.runtime.balance import SALT, HotKeys, estimated_bytes
 
+ID_RANGES = 2**18
+
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Measure a lookup of flat columns, and broadcast it if it is within the session's threshold.
@@ -30,6 +33,34 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if size <= limit else lookup
 
 
+def will_be_broadcast(lookup: DataFrame) -> bool:
+    """Whether the lookup is marked for broadcast, or small enough for Spark to choose that."""
+    is_marked = lookup._jdf.queryExecution().analyzed().nodeName() == "ResolvedHint"
+    return is_marked or estimated_bytes(lookup) <= _broadcast_threshold(lookup)
+
+
+def near_ids_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Ahead of a join, drop the rows whose id lies in a range where ``wanted`` has none.
+
+    New ids come in runs, so this leaves little of a large table to read and shuffle. The overall
+    span reaches the scan, and at most ``ID_RANGES`` ranges within it are broadcast. Rows are left
+    as they are unless the column is an integer.
+    """
+    value = quoted(column)
+    types = (side.selectExpr(value).schema[0].dataType for side in (rows, wanted))
+    if not all(isinstance(data_type, IntegralType) for data_type in types):
+        return rows
+    low, high = wanted.selectExpr(f"min({value})", f"max({value})").first()
+    if low is None:
+        return rows.limit(0)
+    in_span = rows.where(f"{value} >= {low} AND {value} <= {high}")
+    if will_be_broadcast(wanted):
+        return in_span
+    id_range = f"{value} DIV {(high - low) // ID_RANGES + 1}"
+    occupied = wanted.selectExpr(f"{id_range} AS _id_range").distinct()
+    return in_span.join(F.broadcast(occupied), F.expr(f"{id_range} = _id_range"), "left_semi")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -73,7 +104,7 @@ def _salted(
     rows: DataFrame, lookup: DataFrame, values: Mapping[str, str], measured: DataFrame
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides with a salt column to join on as well, or as they are if no key is hot."""
-    if _will_be_broadcast(lookup):
+    if will_be_broadcast(lookup):
         return rows, lookup, []
     # Equal values hash alike only if they have the same type and no collation.
     hashed = {
@@ -92,10 +123,5 @@ def _salted(
     )
 
 
-def _will_be_broadcast(lookup: DataFrame) -> bool:
-    is_marked = lookup._jdf.queryExecution().analyzed().nodeName() == "ResolvedHint"
-    return is_marked or estimated_bytes(lookup) <= _broadcast_threshold(lookup)
-
-
 def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

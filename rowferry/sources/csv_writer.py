@@ -92,13 +92,16 @@ def period_folders(folder: SharedPath) -> dict[str, SharedPath]:
 
 
 def move_parts(folder: SharedPath, destination: SharedPath, prefix: str = "part") -> WrittenFiles:
-    """Move written parts to ``.csv`` names whose order is the order of their rows."""
+    """Move written parts to ``.csv`` names whose order is the order of their rows.
+
+    Checksum files stay behind, or a backup that someone has corrected by hand could not be read.
+    """
     destination.make_folder()
     files = total_bytes = 0
     for name, size in folder.listing().items():
         if size and (part := _SPARK_PART_NAME.fullmatch(name)):
             new_name = f"{prefix}-{int(part['task']):07}-{int(part['chunk']):07}.csv"
-            (folder / name).move_to(destination / new_name)
+            (folder / name).without_checksum().move_to(destination / new_name)
             files += 1
             total_bytes += size
     return WrittenFiles(files, total_bytes)

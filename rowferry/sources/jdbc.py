@@ -6,11 +6,13 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType, TimestampNTZType
 
 from rowferry.errors import RowferryError
-from rowferry.functions.sql_text import quoted
+from rowferry.functions.dates import UTC
+from rowferry.functions.sql_text import literal, quoted
 from rowferry.sources.database import INDEXED_TEXT_WIDTH, Connection, JdbcSettings, transaction
 from rowferry.sources.endpoint import Endpoint, storable
 from rowferry.sources.rules import NO_RULES, TableRules
@@ -44,20 +46,28 @@ class JdbcEndpoint(Endpoint):
 
     def read_relation(self, relation: str, split_column: str | None = None) -> DataFrame:
         """The rows of anything that may follow FROM, in one task for each range of a column."""
-        reader = self._reader(relation)
-        if split_column is None:
-            return reader.load()
+        rows = self.spark.read.format("jdbc").load(
+            **self.settings.options,
+            **self.settings.dialect.read_options,
+            **(self._ranges(relation, split_column) if split_column else {}),
+            dbtable=relation,
+            fetchsize=ROWS_PER_FETCH,
+            preferTimestampNTZ=True,
+        )
+        return _with_times_moved(rows, UTC, _jvm_time_zone(self.spark))
+
+    def _ranges(self, relation: str, split_column: str) -> dict[str, object]:
         column = self.settings.dialect.name(split_column)
         with transaction(self.spark, self.settings) as database:
             low, high = database.first_row(f"SELECT MIN({column}), MAX({column}) FROM {relation}")
         if low == high:
-            return reader.load()
-        return reader.load(
-            partitionColumn=column,
-            lowerBound=low,
-            upperBound=high,
-            numPartitions=min(self.settings.connections, int(high) - int(low)),
-        )
+            return {}
+        return {
+            "partitionColumn": column,
+            "lowerBound": low,
+            "upperBound": high,
+            "numPartitions": min(self.settings.connections, int(high) - int(low)),
+        }
 
     def _select(self, statement: str, split_column: str | None) -> DataFrame:
         return self.read_relation(f"({statement}\n) query_result", split_column)
@@ -73,15 +83,6 @@ class JdbcEndpoint(Endpoint):
         with _created(self.spark, self.settings, name, schema, rules, keep=True):
             yield JdbcTable(self, name, schema, rules)
 
-    def _reader(self, relation: str) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(
-            **self.settings.options,
-            **self.settings.dialect.read_options,
-            dbtable=relation,
-            fetchsize=ROWS_PER_FETCH,
-            preferTimestampNTZ=True,
-        )
-
 
 class JdbcTable(Table):
     """A database table.
@@ -194,6 +195,7 @@ class JdbcTable(Table):
         raise RowferryError(f"Could not stage each row for {self.name} exactly once")
 
     def _send(self, rows: DataFrame, staging: str) -> int:
+        rows = _with_times_moved(rows, _jvm_time_zone(self._spark), UTC)
         tally = self._tally(rows.coalesce(self._settings.connections))
         tally.rows.write.format("jdbc").mode("append").save(
             **self._settings.options,
@@ -244,3 +246,17 @@ def _created(
         if not kept:
             with transaction(spark, settings) as database:
                 database.execute(f"DROP TABLE {settings.dialect.name(name)}")
+
+
+def _jvm_time_zone(spark: SparkSession) -> str:
+    zone = getattr(spark._jvm, "java.time.ZoneId").systemDefault().normalized().getId()
+    return UTC if zone == "Z" else zone
+
+
+def _with_times_moved(rows: DataFrame, from_zone: str, to_zone: str) -> DataFrame:
+    """Undo a shift: JDBC takes a wall time to be in the JVM's zone, but Spark takes it for UTC."""
+    if from_zone == to_zone:
+        return rows
+    zones = f"{literal(from_zone)}, {literal(to_zone)}"
+    times = (column.name for column in rows.schema if column.dataType == TimestampNTZType())
+    return rows.withColumns({t: F.expr(f"convert_timezone({zones}, {quoted(t)})") for t in times})

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegralType
 
-from rowferry.functions.sql_text import literal, quoted
+from rowferry.functions.sql_text import quoted
 from rowferry.runtime.files import Location
+from rowferry.runtime.joins import near_ids_of
 from rowferry.sources.table import Table
 from rowferry.streaming.runner import StreamReport, drain
 
@@ -29,18 +29,9 @@ def sync_stream(
 
     def write(batch: DataFrame, load: str) -> int:
         arrived = batch.dropna(subset=key).dropDuplicates(key)
-        present = table.read().where(_within_range_of(batch, key[0])).select(*map(quoted, key))
+        present = near_ids_of(table.read(), batch, key[0]).select(*map(quoted, key))
         # Both sides are partitioned by key already. Unhinted, Spark may join before it reduces.
         missing = arrived.join(present.distinct().hint("merge"), key, "left_anti")
         return table.append(missing, load=load)
 
     return drain(rows, checkpoint, write, every=every)
-
-
-def _within_range_of(batch: DataFrame, column: str) -> str:
-    """A filter for the batch's span of ids, with which a scan skips most of a large table."""
-    if not isinstance(batch.schema[column].dataType, IntegralType):
-        return "true"
-    value = quoted(column)
-    low, high = batch.selectExpr(f"min({value})", f"max({value})").first()
-    return f"{value} >= {literal(low)} AND {value} <= {literal(high)}"

@@ -108,6 +108,15 @@ def test_instants_nested_values_and_lone_nulls_come_back(spark, target, tmp_path
             assert table.read().collect() == rows.collect()
 
 
+def test_a_backup_can_be_corrected_by_hand(spark, target, tmp_path):
+    table = stored(target, "accounts", ACCOUNTS)
+    export_rows(frame(spark, ACCOUNTS, [(1, "tpyo", None)]), tmp_path / "backup")
+    (file,) = (tmp_path / "backup").glob("*.csv")
+    file.write_text(file.read_text().replace("tpyo", "typo"))
+    restore.restore_csv(file, target, "accounts")
+    assert bag(table) == bag([(1, "typo", None)])
+
+
 def test_every_line_and_file_is_accounted_for(target, tmp_path):
     files = {
         "good": 'NAME,id\r\n"",1\r\nshort\r\nx,#2\r\n b ,3\r\n',

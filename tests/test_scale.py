@@ -5,12 +5,12 @@ import re
 import pytest
 
 from rowferry import errors
-from rowferry.operators.sync import IGNORE_CASE_AND_ACCENTS, missing_rows
+from rowferry.operators.sync import IGNORE_CASE_AND_ACCENTS, missing_rows, sync_table
 from rowferry.plans import extracts, restores, stock
 from rowferry.runtime import balance, joins, scratch
 from rowferry.runtime.numbering import number_rows
 from rowferry.runtime.scratch import Scratch
-from tests.support import bag, executed_plan, settings
+from tests.support import bag, executed_plan, settings, stored
 
 SIZE = 48_000
 
@@ -42,6 +42,23 @@ def test_a_sync_spreads_a_hot_missing_row(as_if_huge, skewed, key):
     assert largest_share(missing) < 0.25
 
 
+def test_only_rows_near_the_wanted_ids_go_on_to_a_join(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(joins, "ID_RANGES", 100)
+    wanted = spark.range(-250, -50).union(spark.range(30_000, 30_500))
+    near = joins.near_ids_of(spark.range(-SIZE, SIZE), wanted, "id")
+    assert wanted.subtract(near).isEmpty() and near.count() < 1500
+    assert joins.near_ids_of(wanted, wanted.limit(0), "id").isEmpty()
+
+
+@pytest.mark.parametrize("key", [["k", "v"], ["v", "k"]])
+def test_a_large_keyed_sync_inserts_the_same_rows(as_if_huge, source, target, key):
+    missing = [(-(2**63), "a"), (2**63 - 1, "a"), (1, "b"), (1, "b")]
+    pairs = stored(source, "pairs", "k bigint, v string", [*missing, (1, "a"), (None, "a")])
+    replica = stored(target, "pairs", "K bigint, V string", [(1, "a"), (2, None)])
+    assert [sync_table(pairs, target, key=key).synced_rows for _ in range(2)] == [4, 0]
+    assert bag(replica) == bag([*missing, (1, "a"), (2, None)])
+
+
 def test_salting_does_not_separate_values_that_hash_differently(as_if_huge, skewed):
     narrower_keys = skewed.selectExpr("int(k) AS k", "v")
     other_spelling = skewed.selectExpr("k", "'E' AS v")

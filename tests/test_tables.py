@@ -251,6 +251,19 @@ def test_rows_sent_twice_by_a_retried_task_reach_the_database_once(spark, databa
     assert bag(table) == bag([(1, "a"), (1, "a")])
 
 
+def test_the_jvms_time_zone_does_not_shift_database_times(spark, database):
+    time_zones = spark._jvm.java.util.TimeZone
+    original = time_zones.getDefault()
+    time_zones.setDefault(time_zones.getTimeZone("Asia/Jakarta"))
+    try:
+        table = stored(database, "events", EVENTS, [(1, TUESDAY)])
+        with transaction(spark, database.settings) as connection:
+            assert connection.first_row('SELECT "at" FROM "events"') == [str(TUESDAY)]
+        assert bag(table) == bag([(1, TUESDAY)])
+    finally:
+        time_zones.setDefault(original)
+
+
 def test_a_database_is_read_in_parallel_ranges(database):
     rows = [(k, "x") for k in (None, *range(-20, 80))]
     table = stored(database, "pairs", PAIRS, rows)
