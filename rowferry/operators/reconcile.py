@@ -204,8 +204,8 @@ def _same_rows(source: DataFrame) -> str:
     """An aggregate over ``_both_sides``: whether they hold the same rows equally often.
 
     Row hashes are added for the source and subtracted for the target. Unlike XOR, a sum notices a
-    row that is there twice too often. Two 64-bit hashes must both cancel, which by chance happens
-    about once in 10^38 comparisons.
+    row that is there twice too often. Two 64-bit hashes must both cancel. That is safe against
+    accidents, though not against someone who crafts rows to collide.
     """
     hashes = (f"CAST({fingerprint(source.schema, seed)} AS DECIMAL(28, 0))" for seed in (1, 2))
     return all_of(f"sum(IF(_in_source, {row_hash}, -{row_hash})) = 0" for row_hash in hashes)

@@ -10,5 +10,5 @@ DATABASE_SYNC_TABLE = """
 SOURCE_DIALECT_QUERY = """
     SELECT id, username, title, posts.created_at AS posted_at
     FROM posts JOIN app_users ON id = user_id
-    WHERE posts.created_at < app_users.created_at + INTERVAL 365 DAY
+    WHERE year(posts.created_at) = year(app_users.created_at)
 """

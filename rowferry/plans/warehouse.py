@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowferry.operators.snapshot import HISTORY_RULES, StockScope
 from rowferry.runtime.frames import map_concurrently
 from rowferry.sources.folder import FolderEndpoint
-from rowferry.sources.rules import TableRules
+from rowferry.sources.rules import Index, TableRules
 
 RUN_TIME = datetime(2025, 11, 25, 2)
 STOCK_SCOPE = StockScope(organization="ORG1", warehouses=("W0", "W1"), pack_owner="C1")
@@ -17,11 +17,12 @@ LINE_KEY = ("sortir_id", "sortir_line_id")
 ACCOUNT_RULES = TableRules(primary_key=("id",), not_null=("id",))
 HISTORY_BY_DAY = replace(HISTORY_RULES, day_column="stock_date")
 
-# Parquet holds no keys, so they are declared here. Tables that are not listed have none.
+# Parquet holds no keys or indexes, so they are declared here.
 RULES = {
     "app_users": ACCOUNT_RULES,
     "users_replica": ACCOUNT_RULES,
     "inbound_lines": TableRules(primary_key=LINE_KEY),
+    "posts": TableRules(indexes=(Index("by_author", ("user_id",)),)),
     "stock_history": HISTORY_RULES,
 }
 

@@ -44,18 +44,16 @@ def near_ids_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
 
     New ids come in runs, so this leaves little of a large table to read and shuffle. The overall
     span reaches the scan, and at most ``ID_RANGES`` ranges within it are broadcast. Rows are left
-    as they are unless the column is an integer.
+    as they are if they are few, or if the column is no integer.
     """
     value = quoted(column)
     types = (side.selectExpr(value).schema[0].dataType for side in (rows, wanted))
-    if not all(isinstance(data_type, IntegralType) for data_type in types):
+    if will_be_broadcast(rows) or not all(isinstance(each, IntegralType) for each in types):
         return rows
     low, high = wanted.selectExpr(f"min({value})", f"max({value})").first()
     if low is None:
         return rows.limit(0)
     in_span = rows.where(f"{value} >= {low} AND {value} <= {high}")
-    if will_be_broadcast(wanted):
-        return in_span
     id_range = f"{value} DIV {(high - low) // ID_RANGES + 1}"
     occupied = wanted.selectExpr(f"{id_range} AS _id_range").distinct()
     return in_span.join(F.broadcast(occupied), F.expr(f"{id_range} = _id_range"), "left_semi")

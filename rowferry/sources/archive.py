@@ -30,6 +30,8 @@ def unpack_archive(files: DataFrame, destination: Location) -> int:
             yield pa.record_batch({"files": [batch.num_rows]})
 
     folder.make_folder()
-    safe_name = r"left(regexp_replace(concat(file_id, '-', file_name), r'[^\w.-]', '_'), 200)"
-    written = files.selectExpr(f"{safe_name} AS name", "content").mapInArrow(write, "files bigint")
+    # The fixed ending keeps Spark from taking a file for a compressed or half-copied one.
+    stem = r"left(regexp_replace(concat(file_id, '-', file_name), r'[^\w.-]', '_'), 200)"
+    name = f"IF(endswith({stem}, '.csv'), {stem}, concat({stem}, '.csv')) AS name"
+    written = files.selectExpr(name, "content").mapInArrow(write, "files bigint")
     return written.selectExpr("coalesce(sum(files), 0)").first()[0]

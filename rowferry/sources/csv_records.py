@@ -19,7 +19,7 @@ from rowferry.functions.csv_text import (
     toggles_quoting,
 )
 from rowferry.functions.text import occurrences, trimmed, without_suffix
-from rowferry.runtime.balance import across_cores
+from rowferry.runtime.balance import across_cores, task_count
 from rowferry.runtime.frames import exprs
 from rowferry.runtime.joins import broadcast_if_small, join_lookup, join_summary
 from rowferry.runtime.scratch import Scratch
@@ -70,7 +70,7 @@ def records_from_lines(
         return under_headers(lines, headers)
     placed = (scratch or Scratch.lasting(lines.sparkSession)).pin(_with_record_starts(lines))
     pieces = placed.where("is_piece")
-    joined = _joined_pieces(pieces, headers)
+    joined = _joined_pieces(pieces, headers).coalesce(task_count(pieces))
     return under_headers(placed.where("NOT is_piece"), headers).unionByName(
         join_lookup(joined, headers, ["file_id"], "left", keyed_like=pieces)
     )

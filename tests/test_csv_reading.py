@@ -133,11 +133,11 @@ def test_headers_are_cleaned_and_judged(spark):
 
 
 def test_an_archive_unpacks_to_exact_bytes_inside_its_folder(spark, tmp_path):
-    rows = [(1, "a.csv", "\ufeffx\r\n"), (2, "a.csv", ""), (3, "../../b.csv", "é")]
+    rows = [(1, "a.csv", "\ufeffx\r\n"), (2, "a._COPYING_", ""), (3, "../../b.csv", "é")]
     archive = frame(spark, "file_id bigint, file_name string, content string", rows)
     assert unpack_archive(archive, tmp_path / "the files") == 3
     assert files_below(tmp_path) == {
         "the files/1-a.csv": "\ufeffx\r\n".encode(),
-        "the files/2-a.csv": b"",
+        "the files/2-a._COPYING_.csv": b"",
         "the files/3-.._.._b.csv": "é".encode(),
     }
