@@ -51,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def run_command(
     argv: Sequence[str], environ: Mapping[str, str], spark: SparkSession | None = None
 ) -> CommandResult:
-    """Run one command. A failure is logged, changes nothing and gives exit code 1."""
+    """Run one command. A failure is logged, leaves its table as it was and gives exit code 1."""
     try:
         args = _parser().parse_args(argv)
         commands = _Commands(spark or session_builder().getOrCreate(), environ, args)

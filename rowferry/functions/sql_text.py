@@ -62,6 +62,7 @@ def unfused(value: str) -> str:
 
     That fuses a stage into one Java method, and the JVM never compiles a method of more than 8,000
     bytes. A projection with many rules passes that size and then runs about three times slower
-    than in the small methods that Spark generates for a projection on its own.
+    than in the small methods that Spark generates for a projection on its own. The value need
+    never be evaluated, so a rarely taken branch is the cheapest place for this.
     """
     return let("_same", value, "_same")

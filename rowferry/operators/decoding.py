@@ -14,8 +14,14 @@ from rowferry.functions.coercion import (
     failed_to_coerce,
     type_kind,
 )
-from rowferry.functions.csv_text import header_width, place_in_header, raw_fields, unquoted
-from rowferry.functions.sql_text import literal, quoted, unfused
+from rowferry.functions.csv_text import (
+    header_line,
+    header_width,
+    place_in_header,
+    raw_fields,
+    unquoted,
+)
+from rowferry.functions.sql_text import any_of, literal, quoted, unfused
 from rowferry.runtime.frames import exprs
 from rowferry.sources.rules import NO_RULES, TableRules
 
@@ -98,12 +104,13 @@ def decode_records(
       unusable), ``malformed`` (the wrong number of fields), ``bad_value`` and ``accepted``.
     * ``refusal``: ``no_header``, ``unknown_column``, ``repeated_column`` or null.
     * ``well_formed``: whether the record has as many fields as the header.
-    * ``bad_fields``: the ``column_name``, ``field_text`` and ``target_kind`` of each bad value.
+    * ``bad_fields``: the ``column_name``, ``field_text`` and ``target_kind`` of each bad value,
+      or null if there is none.
     * ``row``: the target's columns. An empty field is null, and an absent column takes its default.
     """
     slots = [_Slot(place, column, rules) for place, column in enumerate(schema)]
     refusal = f"""CASE
-        WHEN header IS NULL THEN 'no_header'
+        WHEN header IS NULL THEN {unfused(literal("no_header"))}
         WHEN {" + ".join(f"int({slot.position} > 0)" for slot in slots)} = width THEN NULL
         WHEN {_has_unknown_name(schema)} THEN 'unknown_column'
         ELSE 'repeated_column' END"""
@@ -111,31 +118,34 @@ def decode_records(
         WHEN line_no <= 1 THEN 'header'
         WHEN refusal IS NOT NULL THEN 'refused'
         WHEN NOT well_formed THEN 'malformed'
-        WHEN size(bad_fields) > 0 THEN 'bad_value'
+        WHEN bad_fields IS NOT NULL THEN 'bad_value'
         ELSE 'accepted' END"""
+    # Exported files have the table's own header, in which nothing needs looking up.
+    is_usual = f"header = {literal(header_line(schema).lower())}"
+    complaints = f"array_compact(array({', '.join(slot.complaint() for slot in slots)}))"
     record = ("file_id", "line_no", "text", "header")
     return (
         records.selectExpr(
             *record,
-            f"{unfused('torn')} AS torn",
-            f"{_WIDTH} AS width",
+            "torn",
+            f"IF({is_usual}, {len(slots)}, {unfused(_WIDTH)}) AS width",
             f"{raw_fields('text')} AS fields",
-            *(slot.locate() for slot in slots),
+            *(slot.locate(is_usual) for slot in slots),
         )
         .selectExpr(
             *record,
             f"{refusal} AS refusal",
-            f"NOT {unfused('torn')} AND size(fields) <=> width AS well_formed",
+            "NOT torn AND size(fields) <=> width AS well_formed",
             f"struct({', '.join(slot.extract() for slot in slots)}) AS texts",
         )
         .selectExpr(
-            "* EXCEPT (well_formed)",
-            f"{unfused('well_formed')} AS well_formed",
+            "* EXCEPT (refusal)",
+            f"IF(refusal IS NULL, NULL, {unfused('refusal')}) AS refusal",
             f"struct({', '.join(slot.convert(dates) for slot in slots)}) AS row",
         )
         .selectExpr(
             "* EXCEPT (texts)",
-            f"array_compact(array({', '.join(slot.complaint() for slot in slots)})) AS bad_fields",
+            f"IF({any_of(slot.failed() for slot in slots)}, {complaints}, NULL) AS bad_fields",
         )
         # Spark pushes a filter below a projection by copying into it every expression that it
         # uses, which would parse a record dozens of times. It cannot push one below a generator.
@@ -180,14 +190,16 @@ class _Slot:
 
     def __init__(self, place: int, column: StructField, rules: TableRules):
         self.position = f"position_{place}"
+        self._usual_position = place + 1
         self._column = column
         self._name = quoted(column.name)
         self._text = f"texts.{self._name}"
         self._default = rules.defaults.get(column.name)
         self._required = column.name in rules.not_null and column.name != rules.auto_id
 
-    def locate(self) -> str:
-        return f"{place_in_header('header', self._column.name)} AS {self.position}"
+    def locate(self, is_usual: str) -> str:
+        found = place_in_header("header", self._column.name)
+        return f"IF({is_usual}, {self._usual_position}, {found}) AS {self.position}"
 
     def extract(self) -> str:
         return f"{unquoted(f'get(fields, {self.position} - 1)')} AS {self._name}"
@@ -199,12 +211,13 @@ class _Slot:
             value = f"IF({self._text} IS NULL, {default}, {value})"
         return f"{value} AS {self._name}"
 
-    def complaint(self) -> str:
+    def failed(self) -> str:
         failed = failed_to_coerce(self._text, f"row.{self._name}", self._column.dataType)
-        if self._required:
-            failed = f"{failed} OR row.{self._name} IS NULL"
+        return f"{failed} OR row.{self._name} IS NULL" if self._required else failed
+
+    def complaint(self) -> str:
         entry = (
             f"struct({literal(self._column.name)} AS column_name, {self._text} AS field_text, "
             f"'{type_kind(self._column.dataType)}' AS target_kind)"
         )
-        return f"IF({failed}, {entry}, NULL)"
+        return f"IF({self.failed()}, {entry}, NULL)"

@@ -73,6 +73,7 @@ def restore_csv(
         trim: Ignore white space and byte order marks at both ends of each file.
         rejects: A table of the target in which to set aside what is not restored.
     """
+    started = time.monotonic()
     table = target.table(name)
     with Scratch.temporary(target.spark) as scratch:
         records = read_records(
@@ -84,7 +85,7 @@ def restore_csv(
             scratch=scratch,
         )
         rejects_table = target.table_or_create(rejects, REJECTS_SCHEMA) if rejects else None
-        return restore_records(records, table, dates=dates, rejects=rejects_table)
+        return restore_records(records, table, dates=dates, rejects=rejects_table, started=started)
 
 
 def restore_records(
@@ -93,9 +94,14 @@ def restore_records(
     *,
     dates: DateReading = DOCUMENTED_DATES,
     rejects: Table | None = None,
+    started: float | None = None,
 ) -> RestoreReport:
-    """Append the accepted records, all in one commit, and account for the others."""
-    started = time.monotonic()
+    """Append the accepted records, all in one commit, and account for the others.
+
+    Args:
+        started: The ``time.monotonic()`` from which the report counts, if not from now.
+    """
+    started = started or time.monotonic()
     if rejects is None and table.rules.auto_id is None:
         decoded = decode_records(records, table.schema, table.rules, dates)
         conditions = {reason: f"verdict = '{reason}'" for reason in LINE_REASONS}

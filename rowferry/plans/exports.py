@@ -17,6 +17,7 @@ from rowferry.runtime.frames import exprs, local_frame
 from rowferry.runtime.numbering import number_rows
 from rowferry.sources.csv_reader import read_records
 from rowferry.streaming.export import export_stream
+from rowferry.streaming.restore import restore_file_stream
 
 BACKED_UP_TABLES = (
     "inbound_lines",
@@ -122,6 +123,20 @@ def csv_round_trip_types(spark: SparkSession, folder: str) -> DataFrame:
     return _backed_up_and_restored(spark, folder, "sku_master")
 
 
+def csv_restore_file_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """A table restored from a folder of backups that grows between two runs of the stream.
+
+    The posts replica is backed up before the first run, and the posts themselves before the second.
+    """
+    run = Rehearsal(spark, folder)
+    table, rejects = run.empty_like("posts"), run.rejects()
+    backups, checkpoint = run.folder / "backups", run.folder / "checkpoint"
+    for name in ("posts_replica", "posts"):
+        export.export_rows(run.source.read(name), backups / name, allow_empty=True)
+        restore_file_stream(spark, backups, table, rejects, checkpoint)
+    return table.read()
+
+
 def _backed_up_and_restored(spark: SparkSession, folder: str, name: str) -> DataFrame:
     run = Rehearsal(spark, folder)
     rows = run.source.read(name)

@@ -57,3 +57,8 @@ CSV_ROUND_TRIP_TYPES = """
            nullif(label_image, ''::BLOB) AS label_image, unit_weight, listed_on
     FROM sku_master
 """
+
+CSV_RESTORE_FILE_STREAM = """
+    SELECT user_id, nullif(title, '') AS title, date_trunc('second', created_at) AS created_at
+    FROM (FROM posts_replica UNION ALL FROM posts)
+"""

@@ -6,11 +6,12 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowferry.operators.restore import REJECTS_SCHEMA
 from rowferry.plans.warehouse import REPLICAS, warehouse
 from rowferry.runtime.files import is_hidden
 from rowferry.runtime.scratch import Scratch
 from rowferry.sources.folder import FolderEndpoint, FolderTable
-from rowferry.sources.rules import NO_RULES, TableRules
+from rowferry.sources.rules import TableRules
 from rowferry.streaming.runner import parquet_arrivals
 
 _COPIED_ROWS = "copy"
@@ -38,11 +39,13 @@ class Rehearsal:
         """A source table as the second server has it."""
         return self.copy_of(REPLICAS[table], name=table)
 
-    def empty_like(
-        self, table: str, name: str | None = None, rules: TableRules = NO_RULES
-    ) -> FolderTable:
-        """An empty target table with a source table's columns."""
-        return self.target.create(name or table, self.source.table(table).schema, rules)
+    def empty_like(self, table: str) -> FolderTable:
+        """An empty target table with a source table's columns and none of its rules."""
+        return self.target.create(table, self.source.table(table).schema)
+
+    def rejects(self) -> FolderTable:
+        """An empty target table for what a restore sets aside."""
+        return self.target.create("rejects", REJECTS_SCHEMA)
 
     def arrivals(self, table: str) -> Iterator[DataFrame]:
         """A whole table as a stream, once for each of two runs, to rehearse a stop and a restart.

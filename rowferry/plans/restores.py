@@ -19,7 +19,6 @@ from rowferry.sources.csv_records import (
     records_from_contents,
     records_from_lines,
 )
-from rowferry.sources.table import Table
 from rowferry.streaming.restore import restore_line_stream
 
 
@@ -100,13 +99,13 @@ def csv_restore_multiline(spark: SparkSession, folder: str) -> DataFrame:
     table, lines = run.empty_like("inbound_lines"), run.source.read("backup_lines")
     with Scratch.temporary(spark) as scratch:
         records = records_from_lines(lines, multiline=True, scratch=scratch)
-        return restore.restore_with_origins(records, table, _rejects(run))
+        return restore.restore_with_origins(records, table, run.rejects())
 
 
 def csv_restore_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The inbound replica after the line backups have streamed into it, across a restart."""
     run = Rehearsal(spark, folder)
-    replica, rejects = run.replica_of("inbound_lines"), _rejects(run)
+    replica, rejects = run.replica_of("inbound_lines"), run.rejects()
     arrivals, checkpoint = run.arrivals("backup_lines"), run.folder / "checkpoint"
     restore_line_stream(next(arrivals), replica, rejects, checkpoint)
     restore_line_stream(next(arrivals), replica, rejects, checkpoint, final=True)
@@ -117,7 +116,7 @@ def restore_missing_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that the backups add to the inbound replica, and where each one came from."""
     run = Rehearsal(spark, folder)
     replica = run.replica_of("inbound_lines")
-    report = recovery.fill_gaps(_line_records(spark, folder), replica, LINE_KEY, _rejects(run))
+    report = recovery.fill_gaps(_line_records(spark, folder), replica, LINE_KEY, run.rejects())
     return report.inserted
 
 
@@ -127,7 +126,7 @@ def restore_point_in_time(
     """The accounts table, rebuilt from the backups written up to a point in time."""
     run = Rehearsal(spark, folder)
     accounts = run.empty_like("app_users")
-    recovery.rebuild_as_of(run.source.read("backup_files"), as_of, accounts, ["id"], _rejects(run))
+    recovery.rebuild_as_of(run.source.read("backup_files"), as_of, accounts, ["id"], run.rejects())
     return accounts.read()
 
 
@@ -138,7 +137,3 @@ def _line_records(spark: SparkSession, folder: str) -> DataFrame:
 def _decoded_lines(spark: SparkSession, folder: str) -> DataFrame:
     backups, lines = read_tables(spark, folder, "backup_lines", "inbound_lines").values()
     return decoding.decode_records(records_from_lines(backups), lines.schema)
-
-
-def _rejects(run: Rehearsal) -> Table:
-    return run.target.create("rejects", restore.REJECTS_SCHEMA)
