@@ -1,8 +1,9 @@
 """The daily stock snapshot: inbound lines, converted from pallets to units, added to a history.
 
 Text matches exactly, nulls never match, and repeated master rows multiply a line. The master
-tables are joined to each other first, so the lines, by far the largest table, are shuffled at most
-once, in a join that splits hot articles.
+tables are counted by key and joined to each other first. So the lines, by far the largest table,
+are shuffled at most once, in a join that splits hot articles, and repeats are multiplied out only
+for lines that exist.
 """
 
 import logging
@@ -13,8 +14,9 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame
 
 from rowferry.functions.sql_text import all_of, is_in, literal
-from rowferry.runtime.frames import map_concurrently
-from rowferry.runtime.joins import broadcast_if_small, join_lookup
+from rowferry.runtime.frames import exprs, map_concurrently
+from rowferry.runtime.joins import join_lookup
+from rowferry.runtime.scratch import Scratch
 from rowferry.sources.endpoint import Endpoint
 from rowferry.sources.rules import Index, TableRules
 from rowferry.sources.table import Table
@@ -36,6 +38,9 @@ RECORDED_BY = "UDFTIMER"
 # A snapshot runs early in the morning and describes the day before.
 STOCK_DATE_LAG = timedelta(days=1)
 
+# A line is repeated in two steps, so that even billions of copies need only short arrays.
+_COPIES_AT_ONCE = 2**16
+
 HISTORY_RULES = TableRules(
     primary_key=("id",),
     indexes=(Index("by_stock_day", ("stock_date", "warehouse_id")),),
@@ -96,18 +101,18 @@ def in_scope(rows: DataFrame, scope: StockScope) -> DataFrame:
 
 def join_articles(rows: DataFrame, masters: MasterData) -> DataFrame:
     """Add ``active_flag``, dropping rows whose article is unknown."""
-    articles = masters.sku_master.selectExpr(*ARTICLE_KEY, "active_flag")
-    return join_lookup(rows, articles, ARTICLE_KEY)
+    articles = _counted(masters.sku_master, "articles", *ARTICLE_KEY, "active_flag")
+    return _repeated(join_lookup(rows, articles, ARTICLE_KEY), "articles")
 
 
 def join_warehouse_packs(rows: DataFrame, masters: MasterData) -> DataFrame:
     """Add ``pack_id``, which is null where the article is not set up in the warehouse."""
-    return join_lookup(rows, _warehouse_packs(masters), STOCK_KEY, "left")
+    return _repeated(join_lookup(rows, _counted_packs(masters), STOCK_KEY, "left"), "packs")
 
 
 def join_pallet_sizes(rows: DataFrame, masters: MasterData) -> DataFrame:
     """Add ``pack_owner`` and ``units_per_pallet``, null where the pack has no pallet size."""
-    return join_lookup(rows, pallet_sizes(masters), PACK_KEY, "left")
+    return _repeated(join_lookup(rows, _counted_sizes(masters), PACK_KEY, "left"), "sizes")
 
 
 def pallet_sizes(masters: MasterData) -> DataFrame:
@@ -119,23 +124,29 @@ def pallet_sizes(masters: MasterData) -> DataFrame:
 
 def lines_with_packs(lines: DataFrame, masters: MasterData) -> DataFrame:
     """Every line of a known article with its pack, keeping lines whose pack set-up is missing."""
-    packs = join_pallet_sizes(_warehouse_packs(masters), masters)
-    return join_lookup(join_articles(lines, masters), packs, STOCK_KEY, "left", keyed_like=lines)
+    packs = _with_sizes(_counted_packs(masters), masters, "left")
+    joined = join_lookup(join_articles(lines, masters), packs, STOCK_KEY, "left", keyed_like=lines)
+    return _repeated(joined, "packs", "sizes")
 
 
 def pallet_setups(masters: MasterData, scope: StockScope) -> DataFrame:
-    """One row for each snapshot row that a line of an article in a warehouse gives."""
-    packs = _warehouse_packs(masters)
-    with_articles = join_articles(packs, masters)
-    setups = join_lookup(with_articles, pallet_sizes(masters), PACK_KEY, keyed_like=packs)
-    return in_scope(setups, scope).selectExpr(*STOCK_KEY, "pack_id", "units_per_pallet")
+    """Each pack and pallet size of an article in a warehouse, and how many ``copies`` it gives."""
+    articles = _counted(in_scope(masters.sku_master, scope), "articles", *ARTICLE_KEY)
+    packs = in_scope(_counted_packs(masters), scope).join(articles, ARTICLE_KEY)
+    return in_scope(_with_sizes(packs, masters, "inner"), scope).selectExpr(
+        *STOCK_KEY, "pack_id", "units_per_pallet", "articles * packs * sizes AS copies"
+    )
 
 
 def snapshot_rows(
-    lines: DataFrame, masters: MasterData, scope: StockScope, run_time: datetime
+    lines: DataFrame,
+    masters: MasterData,
+    scope: StockScope,
+    run_time: datetime,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """The history rows of a snapshot taken at ``run_time``, still without ids."""
-    stock = _stock(lines, masters, scope)
+    stock = _stock(lines, masters, scope, scratch or Scratch.lasting(lines.sparkSession))
     return _history_rows(stock.selectExpr("*", f"{literal(run_time)} AS run_time"))
 
 
@@ -154,9 +165,13 @@ def take_snapshot(
         replace_day: Take the place of the day's earlier rows, even with an empty snapshot, so that
             a rerun does not double them. Partition the history by ``stock_date`` to make it cheap.
     """
-    rows = snapshot_rows(lines, masters, scope, run_time)
     day = (run_time - STOCK_DATE_LAG).date()
-    added = history.replace_days(rows, "stock_date", [day]) if replace_day else history.append(rows)
+    with Scratch.temporary(lines.sparkSession) as scratch:
+        rows = snapshot_rows(lines, masters, scope, run_time, scratch)
+        if replace_day:
+            added = history.replace_days(rows, "stock_date", [day])
+        else:
+            added = history.append(rows)
     log.info("Recorded %d rows of stock for %s in %s", added, day, history.name)
     return added
 
@@ -186,23 +201,50 @@ def backfill(
     if not days:
         return 0
     run_times = [literal(datetime.combine(day, run_at) + STOCK_DATE_LAG) for day in days]
-    stock = (
-        _stock(lines.where(f"add_time <= {run_times[-1]}"), masters, scope)
-        .selectExpr("*", f"explode(array({', '.join(run_times)})) AS run_time")
-        .where("add_time <= run_time")
-    )
-    added = history.append(_history_rows(stock))
+    with Scratch.temporary(lines.sparkSession) as scratch:
+        stock = (
+            _stock(lines.where(f"add_time <= {run_times[-1]}"), masters, scope, scratch)
+            .selectExpr("*", f"explode(array({', '.join(run_times)})) AS run_time")
+            .where("add_time <= run_time")
+        )
+        added = history.append(_history_rows(stock))
     log.info("Recorded %d rows of stock for %d missed days in %s", added, len(days), history.name)
     return added
 
 
-def _warehouse_packs(masters: MasterData) -> DataFrame:
-    return masters.sku_warehouse.selectExpr(*STOCK_KEY, "pack_id")
+def _stock(lines: DataFrame, masters: MasterData, scope: StockScope, scratch: Scratch) -> DataFrame:
+    """Each line in scope with its pack, as often as the master rows multiply it."""
+    # Once the set-ups are stored, Spark knows their size before it plans to shuffle the lines.
+    setups = scratch.pin(pallet_setups(masters, scope))
+    return _repeated(join_lookup(in_scope(lines, scope), setups, STOCK_KEY), "copies")
+
 
+def _with_sizes(packs: DataFrame, masters: MasterData, how: str) -> DataFrame:
+    sizes = _counted_sizes(masters)
+    return join_lookup(packs, sizes, PACK_KEY, how, keyed_like=masters.sku_warehouse)
 
-def _stock(lines: DataFrame, masters: MasterData, scope: StockScope) -> DataFrame:
-    setups = broadcast_if_small(pallet_setups(masters, scope))
-    return join_lookup(in_scope(lines, scope), setups, STOCK_KEY)
+
+def _counted_packs(masters: MasterData) -> DataFrame:
+    return _counted(masters.sku_warehouse, "packs", *STOCK_KEY, "pack_id")
+
+
+def _counted_sizes(masters: MasterData) -> DataFrame:
+    return _counted(pallet_sizes(masters), "sizes", *PACK_KEY, "pack_owner", "units_per_pallet")
+
+
+def _counted(rows: DataFrame, count: str, *columns: str) -> DataFrame:
+    """The distinct values of the columns, each with the ``count`` of its rows."""
+    return rows.groupBy(*exprs(*columns)).agg(*exprs(f"count(*) AS {count}"))
+
+
+def _repeated(rows: DataFrame, *counts: str) -> DataFrame:
+    """Undo ``_counted`` after a join. A row that found no partner has no count and stays single."""
+    times = " * ".join(f"coalesce({count}, 1)" for count in counts)
+    return (
+        rows.selectExpr("*", f"explode(sequence({times}, 1, -{_COPIES_AT_ONCE})) AS _remaining")
+        .selectExpr("*", f"explode(sequence(1, least(_remaining, {_COPIES_AT_ONCE}))) AS _copy")
+        .drop(*counts, "_remaining", "_copy")
+    )
 
 
 def _history_rows(stock: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def stock_scope_filter(
 def stock_projection(
     spark: SparkSession, folder: str, scope: StockScope = STOCK_SCOPE, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """A preview of the snapshot: its history rows without ids, and with nothing written."""
+    """A preview of the snapshot: its rows without ids, added to no history."""
     return snapshot.snapshot_rows(*_stock(spark, folder), scope, run_time)
 
 

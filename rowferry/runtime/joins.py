@@ -23,10 +23,8 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     the other side too. Beyond the threshold the joins below shuffle and salt as usual.
     """
     limit = _broadcast_threshold(lookup)
-    if limit < 0:
+    if limit < 0 or will_be_broadcast(lookup):
         return lookup
-    if estimated_bytes(lookup) <= limit:
-        return F.broadcast(lookup)
     texts = (quoted(name) for name, type_name in lookup.dtypes if type_name in ("string", "binary"))
     sizes = [str(16 * len(lookup.columns)), *(f"coalesce(octet_length({t}), 0)" for t in texts)]
     size = lookup.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]

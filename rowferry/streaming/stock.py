@@ -41,7 +41,7 @@ def keep_live_balance(
         setups = scratch.pin(
             pallet_setups(masters, scope)
             .groupBy(*STOCK_KEY)
-            .agg(*exprs("count(*) AS copies", "sum(units_per_pallet) AS units"))
+            .agg(*exprs("sum(copies) AS copies", "sum(copies * units_per_pallet) AS units"))
         )
 
         def write(all_totals: DataFrame, load: str) -> int:

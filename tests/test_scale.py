@@ -5,8 +5,10 @@ import re
 import pytest
 
 from rowferry import errors
+from rowferry.operators.snapshot import MasterData, pallet_setups
 from rowferry.operators.sync import IGNORE_CASE_AND_ACCENTS, missing_rows, sync_table
 from rowferry.plans import extracts, restores, stock
+from rowferry.plans.warehouse import STOCK_SCOPE, warehouse
 from rowferry.runtime import balance, joins, scratch
 from rowferry.runtime.numbering import number_rows
 from rowferry.runtime.scratch import Scratch
@@ -107,7 +109,9 @@ def test_filters_and_columns_reach_the_scans(spark, data_root):
     folder = str(data_root / "sf0.001")
     accounts = executed_plan(extracts.filter_project(spark, folder))
     assert "EqualTo(active,1)" in accounts and "last_login" not in accounts
-    scans = re.findall(r"FileScan .*", executed_plan(stock.stock_projection(spark, folder)))
+    setups = pallet_setups(MasterData.read_from(warehouse(spark, folder)), STOCK_SCOPE)
+    plans = executed_plan(setups) + executed_plan(stock.stock_projection(spark, folder))
+    scans = re.findall(r"FileScan .*sf0\.001.*", plans)
     assert len(scans) == 4
     for scan in scans:
         assert "EqualTo(organization_id,ORG1)" in scan and "note_text" not in scan

@@ -101,6 +101,20 @@ def test_overcounts_find_repeats_and_other_customers(lines, masters):
     )
 
 
+def test_a_key_that_is_hot_in_both_masters_is_multiplied_only_for_its_lines(spark, masters):
+    def repeated(rows, times):
+        extra = f"decode(sku, 'A', {times}, 'TWICE', 200000, 1)"
+        return rows.selectExpr("*", f"explode(sequence(1, {extra})) AS copy").drop("copy")
+
+    hot = replace(
+        masters,
+        sku_master=repeated(masters.sku_master, 300),
+        sku_warehouse=repeated(masters.sku_warehouse, 500),
+    )
+    rows = snapshot.snapshot_rows(frame(spark, LINES, [line("A")]), hot, SCOPE, RUN_TIME)
+    assert rows.count() == 300 * 500
+
+
 def test_the_largest_quantities_do_not_overflow(spark, masters):
     largest = Decimal("999999999999999.999")
     packs = masters.pack_details.selectExpr("* EXCEPT (qty)", f"{2**31 - 1} AS qty")
