@@ -1,5 +1,9 @@
 """Copy, sync, back up, restore and snapshot tables with Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from rowferry.errors import RowferryError
 from rowferry.functions.coercion import DateReading
 from rowferry.operators.copying import copy_data, copy_structure, copy_table, query_to_table
@@ -8,12 +12,16 @@ from rowferry.operators.export import backup_tables, export_query, export_rows
 from rowferry.operators.restore import restore_csv
 from rowferry.operators.snapshot import MasterData, StockScope, take_snapshot
 from rowferry.operators.sync import sync_table, sync_tables
+from rowferry.runtime.scratch import scratch_space
 from rowferry.sources.catalog import CatalogEndpoint
 from rowferry.sources.database import JdbcSettings
 from rowferry.sources.folder import FolderEndpoint
 from rowferry.sources.jdbc import JdbcEndpoint
 from rowferry.sources.rules import Index, TableRules
 
+# Code that runs in tasks travels with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "CatalogEndpoint",
     "DateReading",
@@ -34,6 +42,7 @@ __all__ = [
     "export_rows",
     "query_to_table",
     "restore_csv",
+    "scratch_space",
     "sync_table",
     "sync_tables",
     "take_snapshot",

@@ -27,11 +27,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def task_count(rows: DataFrame) -> int:
+def task_count(rows: DataFrame, bytes_per_task: int | None = None) -> int:
     """The session's shuffle partitions, or fewer for rows that would not keep them busy."""
-    wanted = math.ceil(estimated_bytes(rows) / SMALL_INPUT_BYTES)
+    wanted = math.ceil(estimated_bytes(rows) / (bytes_per_task or SMALL_INPUT_BYTES))
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(wanted, cores), _shuffle_partitions(rows))
+    return min(max(wanted, cores), shuffle_partitions(rows))
 
 
 def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
@@ -70,7 +70,7 @@ class HotKeys:
         Small inputs need no splitting, and a source of unknown size, such as a database, is not
         worth reading twice.
         """
-        shares = min(_shuffle_partitions(rows), _MOST_SHARES)
+        shares = min(shuffle_partitions(rows), _MOST_SHARES)
         unsplit = cls(max(1024, 16 * shares), {})
         if not key or not SMALL_INPUT_BYTES < estimated_bytes(rows) < _UNKNOWN_BYTES:
             return unsplit
@@ -80,9 +80,18 @@ class HotKeys:
         # Parts of a quarter share keep tasks even when a few of them hash to the same one.
         return cls(unsplit.buckets, {b: math.ceil(4 * size / share) for b, size in hot.items()})
 
-    def salt(self, key: Sequence[str]) -> str:
-        """A row's part of its key. It follows the input partition, so a retried task repeats it."""
-        return f"pmod(spark_partition_id(), {self._parts(key)})" if self.splits else "0"
+    def salt(self, key: Sequence[str], spread_by: Sequence[str] = ()) -> str:
+        """A row's part of its key, which a retried task repeats.
+
+        By default it follows the input partition. That spreads even identical rows, but Spark
+        pushes no filter below it. A hash of the values in ``spread_by`` lets filters through.
+        """
+        spread = f"xxhash64({', '.join(spread_by)})" if spread_by else "spark_partition_id()"
+        return f"pmod({spread}, {self._parts(key)})" if self.splits else "0"
+
+    def is_split(self, key: Sequence[str]) -> str:
+        """Whether a row's key has more than one part."""
+        return f"{self._parts(key)} > 1" if self.splits else "false"
 
     def every_salt(self, key: Sequence[str]) -> str:
         """A generator that repeats a lookup row for each part of its key."""
@@ -96,5 +105,5 @@ class HotKeys:
         return f"coalesce(try_element_at(map({entries}), {self._bucket(key)}), 1)"
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

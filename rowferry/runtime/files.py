@@ -11,6 +11,8 @@ from os import PathLike
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from rowferry.errors import OutputExists
+
 
 class SharedPath:
     """A file or folder at any location that Spark can read, such as ``hdfs://`` or ``file:``."""
@@ -102,22 +104,41 @@ class SharedPath:
     def temporary_child(self, prefix: str = "_staging") -> Iterator[SharedPath]:
         """A new, uniquely named folder in this one, removed at the end unless it was moved away.
 
-        This is the only place where the library deletes anything. With the default prefix, Spark
-        skips the folder when it reads the parent.
+        With the default prefix, Spark skips the folder when it reads the parent.
         """
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
+        child = OwnFolder(self, prefix)
         try:
             yield child
         finally:
-            self._fs.delete(child._path, True)
+            child.remove()
 
     def _beside(self, path: JavaObject) -> SharedPath:
         return SharedPath(self.spark, self._fs, path)
 
 
+class OwnFolder(SharedPath):
+    """A folder under a name that this run made up. No other kind of folder can be removed."""
+
+    def __init__(self, parent: SharedPath, prefix: str):
+        path = parent._path.suffix(f"/{prefix}-{uuid.uuid4().hex}")
+        super().__init__(parent.spark, parent._fs, path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+
 Location = str | PathLike | SharedPath
 
 
+def new_folder(spark: SparkSession, location: Location) -> SharedPath:
+    """Make a folder for a job's output, which never mixes with what an earlier job left."""
+    folder = SharedPath.at(spark, location)
+    if folder.exists():
+        raise OutputExists(f"{folder} already exists")
+    folder.make_folder()
+    return folder
+
+
 def is_hidden(name: str) -> bool:
     """Whether a name marks bookkeeping rather than data, by Spark's convention."""
     return name.startswith(("_", "."))

@@ -3,40 +3,71 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.errors import ConfigurationError
-from rowferry.runtime.files import SharedPath
+from rowferry.runtime.files import OwnFolder, SharedPath
 from rowferry.runtime.session import runs_in_one_process
 
+_OWNER: ContextVar[SharedPath | None] = ContextVar("scratch_owner", default=None)
+
 
 class Scratch:
     """A private folder under ``spark.checkpoint.dir``."""
 
-    def __init__(self, folder: SharedPath):
-        self.folder = folder
+    def __init__(self, parent: SharedPath):
+        self.folder = OwnFolder(parent, "rowferry")
+        self._tables: dict[DataFrame, OwnFolder] = {}
 
     @classmethod
     def lasting(cls, spark: SparkSession) -> Scratch:
-        """A folder that stays, for results that the caller will read later."""
-        return cls(_shared_root(spark) / f"rowferry-{uuid.uuid4().hex}")
+        """A folder for results that the caller will read later; see ``scratch_space``."""
+        return cls(_OWNER.get() or _shared_root(spark))
 
     @classmethod
     @contextmanager
     def temporary(cls, spark: SparkSession) -> Iterator[Scratch]:
         """A folder that is removed when the job that made it ends."""
-        with _shared_root(spark).temporary_child("rowferry") as folder:
-            yield cls(folder)
+        scratch = cls(_shared_root(spark))
+        try:
+            yield scratch
+        finally:
+            scratch.folder.remove()
 
-    def pin(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def pin(
+        self, rows: DataFrame, partition_by: str | None = None, *, compression: str | None = None
+    ) -> DataFrame:
         """Compute the rows once and return them as a stored table, with no lineage behind it."""
-        path = self.folder / uuid.uuid4().hex
-        rows.write.parquet(str(path), partitionBy=partition_by)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path.pattern)
+        path = OwnFolder(self.folder, "table")
+        rows.write.parquet(str(path), partitionBy=partition_by, compression=compression)
+        table = rows.sparkSession.read.schema(rows.schema).parquet(path.pattern)
+        self._tables[table] = path
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Free the space of results of ``pin`` that nothing will read again."""
+        for table in tables:
+            self._tables.pop(table).remove()
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Own the stored tables behind the DataFrames that jobs return within this block.
+
+    They are removed when the block ends, so write or collect the results before that. Outside any
+    such block they stay in ``spark.checkpoint.dir``.
+    """
+    with Scratch.temporary(spark) as scratch:
+        token = _OWNER.set(scratch.folder)
+        try:
+            yield
+        finally:
+            _OWNER.reset(token)
 
 
 @contextmanager
@@ -50,11 +81,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _shared_root(spark: SparkSession) -> SharedPath:
-    context = spark.sparkContext
-    location = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not location:
-        if not runs_in_one_process(spark):
-            raise ConfigurationError("Set spark.checkpoint.dir to a folder shared by all executors")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rowferry-"))
-        location = context.getCheckpointDir()
-    return SharedPath.at(spark, location)
+    location = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not location and not runs_in_one_process(spark):
+        raise ConfigurationError("Set spark.checkpoint.dir to a folder shared by all executors")
+    return SharedPath.at(spark, location or _local_mode_root())
+
+
+@cache
+def _local_mode_root() -> str:
+    return tempfile.mkdtemp(prefix="rowferry-")
