@@ -14,7 +14,14 @@ from pyspark.sql import SparkSession
 from rowferry.llm.support.arrays import binary_array, run_starts
 from rowferry.runtime.scratch import Scratch
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORKSPACE_SETTINGS = {
+    # Drop a step's shuffle files when it ends, instead of at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches are sized for short rows. Of whole documents they would take hundreds of megabytes
+    # outside the heap, in the JVM and in every Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 
 def parcel_schema(*fields: str) -> str:
@@ -37,13 +44,14 @@ def parcels(addresses: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
     """Temporary space for a job of many steps, each of which stores its result.
 
-    Meanwhile Spark drops a step's shuffle files as soon as the step ends, instead of at some
-    later garbage collection, so that the executors' disks hold one step at a time.
+    Meanwhile the session is set so that executors hold one step on disk and little in memory.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: spark.conf.get(name) for name in _WORKSPACE_SETTINGS}
     try:
+        for name, value in _WORKSPACE_SETTINGS.items():
+            spark.conf.set(name, value)
         with Scratch.temporary(spark) as scratch:
             yield scratch
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
