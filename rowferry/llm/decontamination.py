@@ -22,6 +22,7 @@ from rowferry.llm.support.arrays import in_pieces, mix, ranges
 from rowferry.llm.support.bloom import join_sparse
 from rowferry.llm.support.columns import Carried, named, text_of, texts_by_id
 from rowferry.llm.support.groups import with_running_total
+from rowferry.llm.support.shuffles import workspace
 from rowferry.llm.support.words import WHITE_SPACE_AND_PUNCTUATION, Words, ngram_hashes
 from rowferry.runtime.frames import union_all
 from rowferry.runtime.joins import join_summary
@@ -84,7 +85,7 @@ def find_leaks(
     """
     spark, texts = docs.sparkSession, texts_by_id(docs, id_column, text_column)
     results = Scratch.lasting(spark)
-    with Scratch.temporary(spark) as scratch:
+    with workspace(spark) as scratch:
         weighted = scratch.pin(_weighted_items(items, matching.shingle_words))
         found = []
         for block in _in_blocks(weighted, words_per_block, scratch):

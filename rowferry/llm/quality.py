@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.llm.support.columns import Carried, named, text_of
+from rowferry.llm.support.shuffles import workspace
 from rowferry.llm.text_features import FEATURES, text_features
 from rowferry.runtime.scratch import Scratch
 
@@ -69,7 +70,8 @@ def measure_texts(
     """
     features = text_features(text_of(text_column)).alias("features")
     measured = docs.select(named(id_column).alias("doc_id"), features)
-    return Scratch.lasting(docs.sparkSession).pin(measured)
+    with workspace(docs.sparkSession):
+        return Scratch.lasting(docs.sparkSession).pin(measured)
 
 
 def train_filter(
