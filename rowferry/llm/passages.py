@@ -157,10 +157,10 @@ def _landmark(text: bytes, length: int) -> tuple[int, int]:
 def _lay_out(
     period: int, block_bytes: int, length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Join passages to blocks, in corpus order, with every landmark at a multiple of the period."""
+    """Join passages to blocks, with every landmark at a multiple of the period."""
     for number, batch in enumerate(in_pieces(batches, "text", block_bytes)):
         text, placed, ends = bytearray(), [], []
-        for passage in batch.sort_by([("doc_id", "ascending"), ("start", "ascending")]).to_pylist():
+        for passage in batch.to_pylist():
             origin = (passage["doc_id"], passage["start"])
             if not placed or placed[-1][1:] != origin:
                 text += bytes(period - (len(text) + passage["landmark_at"]) % period)

@@ -69,15 +69,18 @@ def cut_spans(
 
     @F.arrow_udf("binary")
     def without(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
-        pairs = zip(texts, span_lists, strict=True)
-        return pa.array((b"".join(_gaps(t.as_py(), s.as_py())) for t, s in pairs), pa.binary())
+        pairs = ((text.as_py(), own.as_py()) for text, own in zip(texts, span_lists, strict=True))
+        return pa.array((text and b"".join(_gaps(text, own)) for text, own in pairs), pa.binary())
 
     carried = Carried(
         docs, doc_id=named(id_column).cast("long"), text=text_of(text_column).cast("binary")
     )
     joined = join_sparse(carried.rows, spans, "doc_id", "left", Scratch.lasting(docs.sparkSession))
-    filled = joined.withColumn("spans", F.coalesce("spans", F.array()))
-    cut = filled.withColumn("kept_bytes", without("text", "spans"))
+    # Only the texts that lose something go to Python.
+    remainder = without(F.when(F.isnotnull("spans"), F.col("text")), "spans")
+    cut = joined.withColumns(
+        {"kept_bytes": F.coalesce(remainder, "text"), "spans": F.coalesce("spans", F.array())}
+    )
     return carried.restored(cut, "spans", "kept_bytes")
 
 

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.llm.suffix_keys import Block, CoverTuples, Prefixes, SortKeys, ranks_of
-from rowferry.llm.support.arrays import joined_values, merged_spans, run_starts
+from rowferry.llm.support.arrays import binary_array, bounds_of, joined_values, ranges, run_starts
 from rowferry.llm.support.shuffles import parcel_schema, parcels
 from rowferry.runtime.scratch import Scratch
 
-# ``passages`` says where each passage lies in the block and in its document. They are in order.
+# ``passages`` says where each passage lies in the block and in its document.
 BLOCKS = "block long, passages binary, text binary, room binary, names array<binary>, ranks binary"
 PASSAGE = np.dtype([("at", np.int32), ("doc_id", np.int64), ("start", np.int32)])
 SPANS = "doc_id bigint, start int, stop int"
@@ -36,10 +36,13 @@ DIRECT_DEPTH = 10
 # at the very most. Beyond 2**37 bytes of text it is the ranges that grow.
 _MAX_RANGES = 2**18
 _SAMPLES_PER_RANGE = 32
+_SAMPLED_BLOCK_STEP = 5
 
 # A rank is its range's number followed by its place there, with room for so many expected ranges.
 _RANGE_HEADROOM = 32
 
+_RUN = np.dtype([("doc_id", np.int64), ("start", np.int32), ("count", np.int32)])
+
 
 def period_of(depth: int) -> int:
     """Copies of a passage have equal keys at every level if they lie a multiple of this apart."""
@@ -70,26 +73,34 @@ class _Sorter:
         name_bytes = 3
         if level:
             triples = Prefixes(level, 3, symbol_bytes, sampled_only=True)
-            name_bytes = self._rank(triples, names="array_append(names, ranks)", ranks="X''")
+            name_bytes = self._rank(triples, level, as_names=True)
         sampled_suffixes = self.suffix_keys(level + 1, CoverTuples.depth_below(depth), name_bytes)
-        rank_bytes = self._rank(sampled_suffixes, names=f"slice(names, 1, {max(level - 1, 0)})")
+        rank_bytes = self._rank(sampled_suffixes, level)
         return CoverTuples(level, depth, symbol_bytes, rank_bytes)
 
     def compare_neighbours(self, kind: SortKeys) -> DataFrame:
         """Merge all suffixes, and report each one whose predecessor has the same prefix.
 
-        Only a block's earliest suffix with each key goes to the merge. Its others follow that one
-        in the suffix array, and the block reports them itself.
+        Only a block's earliest suffix with each key goes to the merge. Its others would follow
+        that one in the suffix array, so their spans are known at once and just ride along.
         """
         splitters = self._splitters(kind).keys
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _rows(batches):
-                keyed = kind.of(_block(row))
+                keyed, corpus = kind.of(_block(row)), _CorpusOrder(row)
                 keys, numbers = _distinct(keyed.keys)
-                doc_ids, starts = _origins(row, keyed.positions[_is_first(numbers)])
-                ranges = kind.count_smaller(keys, splitters.value)
-                yield parcels(ranges, keys=keys, doc_ids=doc_ids, starts=starts)
+                places = corpus.places[keyed.positions]
+                earliest = np.full(len(keys), len(corpus.places))
+                np.minimum.at(earliest, numbers, places)
+
+                later = places[places != earliest[numbers]]
+                firsts, counts = _consecutive_runs(later)
+                spans = np.rec.fromarrays([*corpus.origins(firsts), counts], _RUN)
+                doc_ids, starts = corpus.origins(earliest)
+                addresses = kind.count_smaller(keys, splitters.value)
+                sent = parcels(addresses, keys=keys, doc_ids=doc_ids, starts=starts)
+                yield _with_notes(sent, row["block"], own_runs=spans)
 
         def merge(received: pa.Table) -> pa.Table:
             ranks = ranks_of(joined_values(received["keys"], kind.dtype), kind)
@@ -102,38 +113,41 @@ class _Sorter:
             suffix_array = suffix_array[once]
             prefixes = ranks[suffix_array]
             later = suffix_array[1:][prefixes[1:] == prefixes[:-1]]
-            stops = starts[later] + kind.depth
-            return pa.table({"doc_id": doc_ids[later], "start": starts[later], "stop": stops})
 
-        def report_own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in _rows(batches):
-                keyed = kind.of(_block(row))
-                later = keyed.positions[~_is_first(_distinct(keyed.keys)[1])]
-                firsts, ends = merged_spans(later, later + 1)
-                doc_ids, starts = _origins(row, firsts)
-                stops = starts + (ends - firsts + kind.depth - 1).astype(np.int32)
-                yield pa.record_batch({"doc_id": doc_ids, "start": starts, "stop": stops})
+            own = joined_values(received["own_runs"], _RUN)
+            firsts = np.append(starts[later], own["start"])
+            lasts = np.append(starts[later], own["start"] + own["count"] - 1)
+            doc_ids = np.append(doc_ids[later], own["doc_id"])
+            return pa.table({"doc_id": doc_ids, "start": firsts, "stop": lasts + kind.depth})
 
-        sent = self._blocks.mapInArrow(send, parcel_schema("keys", "doc_ids", "starts"))
-        across_blocks = sent.groupBy("address").applyInArrow(merge, SPANS)
-        return across_blocks.unionByName(self._blocks.mapInArrow(report_own, SPANS))
+        sent = self._blocks.mapInArrow(send, parcel_schema("keys", "doc_ids", "starts", "own_runs"))
+        return sent.groupBy("address").applyInArrow(merge, SPANS)
 
-    def _rank(self, kind: SortKeys, **updates: str) -> int:
+    def _rank(self, kind: SortKeys, level: int, as_names: bool = False) -> int:
         """Sort by the keys, put each position's rank in its block, and return the ranks' width.
 
+        A block notes which key each position has and where each key went. The note makes the round
+        trip with the keys, which spares the block from making them a second time.
+
         Args:
-            updates: SQL for columns of the blocks, applied before they are stored.
+            level: The level that asks. The strings of deeper ones have served their purpose.
+            as_names: Keep the ranks as the next level's string.
         """
         splitters = self._splitters(kind)
         place_bits = (_RANGE_HEADROOM * splitters.keys_per_range - 1).bit_length()
         rank_bytes = math.ceil((splitters.count.bit_length() + place_bits) / 8)
-        rank_type = np.dtype(f"S{rank_bytes}")
+        rank_type, address_type = np.dtype(f"S{rank_bytes}"), np.min_scalar_type(splitters.count)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _rows(batches):
-                keys, _ = _distinct(kind.of(_block(row)).keys)
-                ranges = kind.count_smaller(keys, splitters.keys.value)
-                sent = parcels(ranges, keys=keys, numbers=np.arange(len(keys), dtype=np.int32))
+                keyed = kind.of(_block(row))
+                # Positions without a key get numbers that keep the runs few; nothing reads them.
+                numbers = np.arange(keyed.count)
+                keys, numbers[keyed.positions] = _distinct(keyed.keys)
+                addresses = kind.count_smaller(keys, splitters.keys.value).astype(address_type)
+                runs = np.column_stack(_consecutive_runs(numbers)).astype(np.int32)
+                sent = parcels(addresses, keys=keys)
+                sent = _with_notes(sent, row["block"], addresses=addresses, runs=runs)
                 yield sent.append_column("sender", pa.repeat(row["block"], sent.num_rows))
 
         def sort_range(received: pa.Table) -> pa.Table:
@@ -141,47 +155,46 @@ class _Sorter:
             if len(keys) > 2**place_bits:
                 raise OverflowError(f"{len(keys)} keys fell between two neighbouring splitters")
             ranks = (received["address"][0].as_py() << place_bits) + ranks_of(keys, kind)
+            packed = (ranks << 64 - 8 * rank_bytes).astype(">i8").view("S8").astype(rank_type)
             sizes = pc.binary_length(received["keys"]).to_numpy() // keys.itemsize
-            replies = parcels(
-                np.repeat(received["sender"].to_numpy(), sizes),
-                numbers=joined_values(received["numbers"], np.int32),
-                ranks=(ranks << 64 - 8 * rank_bytes).astype(">i8").view("S8").astype(rank_type),
-            )
-            return pa.table(replies)
-
-        def receive(blocks: pa.Table, replies: pa.Table) -> pa.Table:
-            keyed = kind.of(_block(blocks.to_pylist()[0]))
-            keys, numbers = _distinct(keyed.keys)
-            by_key, by_position = np.zeros(len(keys), rank_type), np.zeros(keyed.count, rank_type)
-            by_key[joined_values(replies["numbers"], np.int32)] = joined_values(
-                replies["ranks"], rank_type
-            )
-            by_position[keyed.positions] = by_key[numbers]
-            return blocks.drop_columns("ranks").append_column("ranks", [[by_position.tobytes()]])
-
-        sent = self._blocks.mapInArrow(send, f"{parcel_schema('keys', 'numbers')}, sender bigint")
+            replies = received.drop_columns("keys")
+            return replies.append_column("ranks", binary_array(packed, bounds_of(sizes)))
+
+        def receive(block: pa.Table, replies: pa.Table) -> pa.Table:
+            as_sent = joined_values(replies.sort_by("address")["ranks"], rank_type)
+            addresses = joined_values(replies["addresses"], address_type)
+            by_key = np.empty_like(as_sent)
+            by_key[np.argsort(addresses, kind="stable")] = as_sent
+            numbers = ranges(*joined_values(replies["runs"], np.int32).reshape(-1, 2).T)
+            by_position = by_key.take(numbers, mode="clip")
+            return block.append_column("ranks", [[by_position.tobytes()]])
+
+        envelope = "addresses binary, runs binary, sender bigint"
+        sent = self._blocks.mapInArrow(send, f"{parcel_schema('keys')}, {envelope}")
         by_range = sent.groupBy("address")
-        replies = by_range.applyInArrow(sort_range, parcel_schema("numbers", "ranks"))
-        met = self._blocks.groupBy("block").cogroup(replies.groupBy("address"))
+        replies = by_range.applyInArrow(sort_range, f"{parcel_schema('ranks')}, {envelope}")
+        waiting = self._blocks.withColumn("names", F.slice("names", 1, max(level - 1, 0)))
+        met = waiting.drop("ranks").groupBy("block").cogroup(replies.groupBy("sender"))
         ranked = met.applyInArrow(receive, BLOCKS)
-        updated = ranked.withColumns({name: F.expr(sql) for name, sql in updates.items()})
-        previous, self._blocks = self._blocks, self._scratch.pin(updated)
+        if as_names:
+            names = F.array_append("names", F.col("ranks"))
+            ranked = ranked.withColumns({"names": names, "ranks": F.lit(b"")})
+        previous, self._blocks = self._blocks, self._scratch.pin(ranked)
         self._scratch.release(previous)
         return rank_bytes
 
     def _splitters(self, kind: SortKeys) -> "_Splitters":
         total = math.ceil(self._text_bytes * kind.share)
         keys_per_range = max(KEYS_PER_RANGE, math.ceil(total / _MAX_RANGES))
+        every_block = _SAMPLED_BLOCK_STEP * (keys_per_range // KEYS_PER_RANGE) | 1
         # The step shares no factor with 3, so that the sample sees every remainder.
-        step = 3 * (keys_per_range // _SAMPLES_PER_RANGE // 3) + 1
+        step = 3 * (keys_per_range // _SAMPLES_PER_RANGE // every_block // 3) + 1
 
         def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _rows(batches):
                 yield pa.record_batch({"keys": [kind.of(_block(row), step).keys.tobytes()]})
 
-        # Where a range holds many blocks' worth of keys, a share of the blocks gives enough.
-        block_share = min(1.0, total / step / max(self._blocks.count(), 1))
-        sampled = self._blocks.sample(block_share, seed=0).mapInArrow(sample, "keys binary")
+        sampled = self._blocks.where(f"block % {every_block} = 0").mapInArrow(sample, "keys binary")
         keys = joined_values(sampled.toArrow()["keys"], kind.dtype)
         picked = keys[np.argsort(ranks_of(keys, kind))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]]
         shared = sampled.sparkSession.sparkContext.broadcast(picked[kind.in_order(picked)])
@@ -203,12 +216,37 @@ def _block(row: dict) -> Block:
     return Block(row["text"], row["room"], row["names"], row["ranks"])
 
 
-def _origins(row: dict, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The document and the offset there of some positions of a block."""
-    passages = np.frombuffer(row["passages"], PASSAGE)
-    owners = np.searchsorted(passages["at"].astype(np.int64), positions, "right") - 1
-    shifts = passages["start"] - passages["at"]
-    return passages["doc_id"][owners], (positions + shifts[owners]).astype(np.int32)
+class _CorpusOrder:
+    """``places`` numbers the positions of a block as if its passages stood in corpus order."""
+
+    def __init__(self, row: dict):
+        passages = np.frombuffer(row["passages"], PASSAGE)
+        order = np.lexsort((passages["start"], passages["doc_id"]))
+        sizes = np.diff(passages["at"], append=len(row["text"]))[order]
+        self._passages, self._firsts = passages[order], bounds_of(sizes)[:-1]
+        self._owners = np.repeat(np.arange(len(order)), sizes)
+        self.places = np.zeros(len(row["text"]), np.int64)
+        self.places[ranges(self._passages["at"], sizes)] = np.arange(len(self._owners))
+
+    def origins(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The document of each place, and the offset there."""
+        owners, shifts = self._owners[places], self._passages["start"] - self._firsts
+        return self._passages["doc_id"][owners], (places + shifts[owners]).astype(np.int32)
+
+
+def _consecutive_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first value and the length of each stretch that counts up by one."""
+    firsts = run_starts(values - np.arange(len(values)))
+    return values[firsts], np.diff(firsts, append=len(values))
+
+
+def _with_notes(sent: pa.RecordBatch, block: int, **notes: np.ndarray) -> pa.RecordBatch:
+    """Add columns that are empty but in one parcel, a different one from block to block."""
+    for name, note in notes.items():
+        values = [b""] * sent.num_rows
+        values[block % sent.num_rows] = note.tobytes()
+        sent = sent.append_column(name, pa.array(values))
+    return sent
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -217,8 +255,3 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     coded = pa.Array.from_buffers(pa.binary(keys.itemsize), len(keys), buffers).dictionary_encode()
     data = coded.dictionary.buffers()[1] or b""
     return np.frombuffer(data, keys.dtype, len(coded.dictionary)), coded.indices.to_numpy()
-
-
-def _is_first(numbers: np.ndarray) -> np.ndarray:
-    """Where each of ``_distinct``'s numbers is used for the first time."""
-    return np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
