@@ -54,3 +54,15 @@ class OutputExists(RowferryError):
 
 class BackupNotFound(RowferryError):
     """The file or folder to restore from does not exist."""
+
+
+class BackupMismatch(RowferryError):
+    """A backup does not hold what it should, or has changed while it was being restored."""
+
+
+class RecordTooLarge(RowferryError):
+    """A CSV record is longer than any value that Spark can hold, most likely by a stray quote."""
+
+
+class ForeignKeyViolation(RowferryError):
+    """A load offered a row whose parent row is missing."""

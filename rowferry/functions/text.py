@@ -6,6 +6,11 @@ from rowferry.functions.sql_text import literal
 
 # Unicode white space and the byte order mark, as the inside of a character class.
 PADDING = r"\p{IsWhite_Space}\x{FEFF}"
+PADDING_CHARACTERS = (
+    "\t\n\v\f\r \x85\xa0\u1680"
+    + "".join(map(chr, range(0x2000, 0x200B)))
+    + "\u2028\u2029\u202f\u205f\u3000\ufeff"
+)
 
 
 def whole(pattern: str) -> str:
@@ -29,12 +34,6 @@ def trimmed(text: str) -> str:
     return f"regexp_extract({text}, {literal(pattern)}, 1)"
 
 
-def right_trimmed(text: str) -> str:
-    """The text without trailing white space and byte order marks."""
-    pattern = rf"(?s)\A(.*[^{PADDING}])?"
-    return f"regexp_extract({text}, {literal(pattern)}, 1)"
-
-
 def without_suffix(text: str, suffix: str) -> str:
     """The text less one trailing copy of a constant suffix."""
     shortened = f"substr({text}, 1, length({text}) - {len(suffix)})"

@@ -47,8 +47,14 @@ def normalize_dates(rows: DataFrame, column: str, into: str, time_zone: str = UT
 
 def count_unrecognised_dates(rows: DataFrame, column: str) -> int:
     """How many values ``normalize_dates`` would pass through because it cannot read them."""
+    return rows.where(is_unrecognised_date(column)).count()
+
+
+def is_unrecognised_date(column: str, cleaned: str | None = None) -> str:
+    """The condition behind that count. The ``cleaned`` column spares it most of the parsing."""
     text = quoted(column)
-    return rows.where(f"NOT {is_blank(text)} AND ({recognised_date(text)}) IS NULL").count()
+    is_unread = f"NOT {is_blank(text)} AND ({recognised_date(text)}) IS NULL"
+    return f"{quoted(cleaned)} = {text} AND {is_unread}" if cleaned else is_unread
 
 
 def rescue_dates(rows: DataFrame, column: str, into: str, time_zone: str = UTC) -> DataFrame:

@@ -5,7 +5,7 @@ A copy is a scan and a write, and shuffles only to partition by day. Every write
 
 import logging
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -35,11 +35,12 @@ def append_rows(rows: DataFrame, table: Table) -> CopyReport:
 
 
 def copy_structure(source: Table, target: Endpoint, name: str) -> Table:
-    """Create an empty table with the source's columns, key and indexes.
+    """Create an empty table with the source's columns, keys, indexes and defaults.
 
     Automatic ids start afresh, because they follow from the rows that a table holds.
     """
-    created = target.create(name, source.schema, source.rules)
+    rules = target.fitted(_copied_rules(source, name), source.read())
+    created = target.create(name, source.schema, rules)
     log.info("Created %s with the structure of %s", created.name, source.name)
     return created
 
@@ -56,14 +57,14 @@ def copy_data(source: Table, target: Table, limit: object = None) -> CopyReport:
 
 def copy_table(source: Table, target: Endpoint, name: str, limit: object = None) -> CopyReport:
     """Copy structure and rows to a new table. A failed copy leaves no table behind."""
-    return create_from_rows(_first_rows(source, limit), target, name, source.rules)
+    return create_from_rows(_first_rows(source, limit), target, name, _copied_rules(source, name))
 
 
 def create_from_rows(
     rows: DataFrame, target: Endpoint, name: str, rules: TableRules = NO_RULES
 ) -> CopyReport:
     """Store rows, even none, as a new table that has their columns and types."""
-    with target.building(name, rows.schema, rules) as table:
+    with target.building(name, rows.schema, target.fitted(rules, rows)) as table:
         copied = table.append(table.arranged(rows))
     return _reported(CopyReport(name, copied))
 
@@ -110,6 +111,13 @@ def copy_related_rows(
     return parent_report, _reported(CopyReport(child_name, copied))
 
 
+def _copied_rules(source: Table, name: str) -> TableRules:
+    """A table that refers to itself has a copy that refers to the copy."""
+    keys = source.rules.foreign_keys
+    moved = (replace(key, parent=name) if key.parent == source.name else key for key in keys)
+    return replace(source.rules, foreign_keys=tuple(moved))
+
+
 def _first_rows(source: Table, limit: object) -> DataFrame:
     return limit_rows(source.read(), limit, [quoted(name) for name in source.rules.primary_key])
 

@@ -23,6 +23,7 @@ from rowferry.functions.csv_text import (
 )
 from rowferry.functions.sql_text import any_of, literal, quoted, unfused
 from rowferry.runtime.frames import exprs
+from rowferry.sources.csv_records import SKIPPED_FILE
 from rowferry.sources.rules import NO_RULES, TableRules
 
 _NAMES = "split(header, ',')"
@@ -99,11 +100,12 @@ def decode_records(
 ) -> DataFrame:
     """Check every record against a target table, with no shuffle. The result has:
 
-    * ``file_id``, ``line_no``, ``text`` and ``header``, as in the records.
-    * ``verdict``: the first that applies of ``header``, ``refused`` (the file's header is absent or
-      unusable), ``malformed`` (the wrong number of fields), ``bad_value`` and ``accepted``.
+    * ``file_id``, ``line_no``, ``text``, ``header`` and ``piece``, as in the records.
+    * ``verdict``: the first that applies of ``header``, ``continued`` (a further piece of a
+      rejected record), ``refused`` (the file's header is absent or unusable), ``malformed`` (the
+      wrong number of fields), ``bad_value`` and ``accepted``.
     * ``refusal``: ``no_header``, ``unknown_column``, ``repeated_column`` or null.
-    * ``well_formed``: whether the record has as many fields as the header.
+    * ``found_fields``, and ``well_formed``: whether the header has as many.
     * ``bad_fields``: the ``column_name``, ``field_text`` and ``target_kind`` of each bad value,
       or null if there is none.
     * ``row``: the target's columns. An empty field is null, and an absent column takes its default.
@@ -116,6 +118,7 @@ def decode_records(
         ELSE 'repeated_column' END"""
     verdict = """CASE
         WHEN line_no <= 1 THEN 'header'
+        WHEN piece > 0 THEN 'continued'
         WHEN refusal IS NOT NULL THEN 'refused'
         WHEN NOT well_formed THEN 'malformed'
         WHEN bad_fields IS NOT NULL THEN 'bad_value'
@@ -123,11 +126,11 @@ def decode_records(
     # Exported files have the table's own header, in which nothing needs looking up.
     is_usual = f"header = {literal(header_line(schema).lower())}"
     complaints = f"array_compact(array({', '.join(slot.complaint() for slot in slots)}))"
-    record = ("file_id", "line_no", "text", "header")
+    record = ("file_id", "line_no", "text", "header", "piece")
     return (
         records.selectExpr(
             *record,
-            "torn",
+            "counted_fields",
             f"IF({is_usual}, {len(slots)}, {unfused(_WIDTH)}) AS width",
             f"{raw_fields('text')} AS fields",
             *(slot.locate(is_usual) for slot in slots),
@@ -135,7 +138,8 @@ def decode_records(
         .selectExpr(
             *record,
             f"{refusal} AS refusal",
-            "NOT torn AND size(fields) <=> width AS well_formed",
+            "coalesce(counted_fields, size(fields)) AS found_fields",
+            "coalesce(counted_fields, size(fields)) <=> width AS well_formed",
             f"struct({', '.join(slot.extract() for slot in slots)}) AS texts",
         )
         .selectExpr(
@@ -169,13 +173,14 @@ def file_accounts(decoded: DataFrame) -> DataFrame:
     """For each file, what becomes of its data lines, and whether it has no content at all."""
     return decoded.groupBy("file_id", "refusal").agg(
         *exprs(
-            "count_if(verdict <> 'header') AS data_lines",
+            "count_if(verdict NOT IN ('header', 'continued')) AS data_lines",
             "count_if(verdict = 'refused') AS refused_lines",
             "count_if(verdict = 'malformed') AS malformed_lines",
             "count_if(verdict = 'bad_value') AS bad_value_lines",
             "count_if(verdict = 'accepted') AS restored_rows",
             "count_if(verdict <> 'header' AND well_formed) AS well_formed_lines",
             "bool_and(text <=> '') AS is_empty",
+            f"bool_and(line_no = {SKIPPED_FILE}) AS is_skipped",
         )
     )
 

@@ -10,8 +10,8 @@ import math
 import time
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from dataclasses import astuple, dataclass
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +19,10 @@ from pyspark.sql import functions as F
 from rowferry.errors import ConfigurationError, EmptyResult, OutputExists
 from rowferry.functions.csv_text import header_line
 from rowferry.functions.dates import UTC
-from rowferry.functions.sql_text import quoted
+from rowferry.functions.sql_text import all_of, literal, quoted
 from rowferry.runtime.files import Location, SharedPath, is_hidden
 from rowferry.runtime.frames import map_concurrently
-from rowferry.sources.csv_writer import (
-    move_parts,
-    period_folders,
-    write_parts,
-    write_parts_by_period,
-)
+from rowferry.sources.csv_writer import period_folders, write_parts, write_parts_by_period
 from rowferry.sources.endpoint import Endpoint
 from rowferry.sources.table import falls_on
 
@@ -82,14 +77,12 @@ def export_rows(
     _require_free(folder, overwrite)
     started = time.monotonic()
     with folder.parent.temporary_child() as staging:
-        count = write_parts(rows, staging / "parts", rows_per_file, time_zone)
-        if not count and not allow_empty:
+        written = write_parts(rows, staging, rows_per_file, time_zone)
+        if not written.rows and not allow_empty:
             raise EmptyResult("There are no rows to export")
-        written = move_parts(staging / "parts", staging / "named")
-        _publish(staging / "named", folder)
+        _publish(staging, folder)
     seconds = time.monotonic() - started
-    header = header_line(rows.schema)
-    report = ExportReport(str(folder), header, count, written.files, written.total_bytes, seconds)
+    report = ExportReport(str(folder), header_line(rows.schema), *astuple(written), seconds)
     log.info("%s at %d rows/s", report, report.rows_per_second)
     return report
 
@@ -164,16 +157,17 @@ def export_by_day(
     folder = SharedPath.at(rows.sparkSession, output)
     folder.make_folder()
     day = f"coalesce(string(date({quoted(time_column)})), '{UNKNOWN_PERIOD}')"
-    sizes = dict(rows.groupBy(F.expr(day)).count().collect())
-    open_days = sorted(sizes.keys() - finished_days(folder))
-    days_per_wave = max(1, math.ceil(len(sizes) / waves))
+    finished = finished_days(folder)
+    unfinished = rows.where(_off_days(time_column, finished))
+    sizes = dict(unfinished.groupBy(F.expr(day)).count().collect())
+    open_days = sorted(sizes.keys() - finished)
+    days_per_wave = max(1, math.ceil(len(sizes.keys() | finished) / waves))
     for start in range(0, len(open_days), days_per_wave):
         wave = {name: sizes[name] for name in open_days[start : start + days_per_wave]}
         in_wave = rows.where(_on_days(time_column, list(wave)))
         with folder.temporary_child() as staging:
             write_parts_by_period(in_wave, day, wave, staging, LARGEST_CHUNK_ROWS, time_zone)
             for name, day_folder in period_folders(staging).items():
-                move_parts(day_folder, day_folder)
                 _publish(day_folder, folder / name)
                 if after_day:
                     after_day(name)
@@ -194,6 +188,16 @@ def _on_days(time_column: str, names: Sequence[str]) -> str:
     return f"{dated} OR {quoted(time_column)} IS NULL" if UNKNOWN_PERIOD in names else dated
 
 
+def _off_days(time_column: str, names: set[str]) -> str:
+    """Whether a time is on none of the days, in ranges that a scan can prune on."""
+    days, step = {date.fromisoformat(name) for name in names - {UNKNOWN_PERIOD}}, timedelta(days=1)
+    starts = sorted(day for day in days if day - step not in days)
+    ends = sorted(day + step for day in days if day + step not in days)
+    value = quoted(time_column)
+    outside = (f"{value} < {literal(a)} OR {value} >= {literal(z)}" for a, z in zip(starts, ends))
+    return f"{all_of(outside)} OR {value} IS NULL"
+
+
 def _require_free(output: SharedPath, overwrite: bool) -> None:
     if not overwrite and output.exists():
         raise OutputExists(f"{output} already exists")

@@ -40,7 +40,7 @@ def fill_gaps(
 ) -> GapFillReport:
     """Insert each key that the table lacks once, from its last line in the last file."""
     with decoded_once(records, table) as decoded:
-        set_aside(decoded, rejects)
+        set_aside(decoded, table, rejects)
         lines = accepted(decoded).select("row.*", "file_id", "line_no")
         newest = (
             missing_rows(lines, table.read(), key)
@@ -74,7 +74,7 @@ def rebuild_as_of(
         if name not in key
     )
     with decoded_once(records_from_archive(files), table) as decoded:
-        set_aside(decoded, rejects)
+        set_aside(decoded, table, rejects)
         rebuilt = (
             join_lookup(accepted(decoded), files.select("file_id", "written_at"), ["file_id"])
             .selectExpr(

@@ -1,32 +1,40 @@
 """Restoring CSV backups into an existing table, which supplies the column types."""
 
+import json
 import logging
 import time
+import uuid
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from rowferry.errors import BackupMismatch, BackupNotFound, ConfigurationError
 from rowferry.functions.coercion import DOCUMENTED_DATES, DateReading
 from rowferry.functions.csv_text import header_width
 from rowferry.functions.dates import TEMPORAL_TYPES
+from rowferry.functions.rows import fingerprint
 from rowferry.functions.sql_text import quoted
 from rowferry.operators.decoding import accepted, decode_records, file_accounts
-from rowferry.runtime.files import Location
-from rowferry.runtime.frames import Tally
+from rowferry.runtime.files import Location, SharedPath
+from rowferry.runtime.frames import Tally, exprs
 from rowferry.runtime.joins import join_lookup
 from rowferry.runtime.numbering import number_rows
-from rowferry.runtime.scratch import Scratch, cached
-from rowferry.sources.csv_reader import read_records
+from rowferry.runtime.scratch import Scratch
+from rowferry.sources.csv_reader import WHOLE_FILE_BYTES, CsvFiles, read_records
+from rowferry.sources.csv_records import SKIPPED_FILE
 from rowferry.sources.endpoint import Endpoint
 from rowferry.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-# A row with no line_no is about a whole file.
+BATCH_BYTES = 16 * 2**30
+
+# One row per rejected record, at its first line. A row with no line_no is about a whole file. The
+# text of a huge record goes on in rows with the reason "continued", numbered in their detail.
 REJECTS_SCHEMA = StructType(
     [
         StructField("file_id", StringType()),
@@ -34,15 +42,19 @@ REJECTS_SCHEMA = StructType(
         StructField("reason", StringType()),
         StructField("detail", StringType()),
         StructField("text", StringType()),
+        StructField("found_fields", IntegerType()),
+        StructField("expected_fields", IntegerType()),
     ]
 )
 LINE_REASONS = ("refused", "malformed", "bad_value")
-FILE_REASONS = ("refused_file", "no_valid_row")
 
 
 @dataclass(frozen=True)
 class RestoreReport:
-    """``rejected`` counts lines by ``LINE_REASONS`` and, with a rejects table, files too."""
+    """``rejected`` counts records by ``LINE_REASONS``, and each ``skipped_file``.
+
+    With a rejects table it also counts each ``refused_file`` and each with ``no_valid_row``.
+    """
 
     table: str
     inserted_rows: int
@@ -81,13 +93,70 @@ def restore_csv(
             [location],
             multiline=multiline,
             trim=trim,
-            with_empty_files=rejects is not None,
+            with_unread_files=True,
             scratch=scratch,
         )
         rejects_table = target.table_or_create(rejects, REJECTS_SCHEMA) if rejects else None
         return restore_records(records, table, dates=dates, rejects=rejects_table, started=started)
 
 
+def restore_in_batches(
+    location: Location,
+    table: Table,
+    rejects: Table,
+    checkpoint: Location,
+    *,
+    batch_bytes: int = BATCH_BYTES,
+    multiline: bool = True,
+    dates: DateReading = DOCUMENTED_DATES,
+    after_commit: Callable[[int], None] | None = None,
+) -> RestoreReport:
+    """Append one huge CSV file in several commits, each of them read and parsed by many tasks.
+
+    A run with the same checkpoint goes on after the last commit, and doubles no row or reject.
+
+    Args:
+        checkpoint: A shared folder that remembers this restore, and its ``batch_bytes`` too.
+        after_commit: Told the rows that this run has inserted so far. It may raise to stop.
+    """
+    started, spark = time.monotonic(), table.endpoint.spark
+    file = SharedPath.at(spark, location)
+    name, batch_bytes = _remembered_restore(file, SharedPath.at(spark, checkpoint), batch_bytes)
+    inserted, rejected = 0, Counter()
+    with Scratch.temporary(spark) as scratch:
+        task_bytes = min(batch_bytes, WHOLE_FILE_BYTES)
+        files = CsvFiles(
+            spark, [file], multiline=multiline, scratch=scratch, whole_file_bytes=task_bytes
+        )
+        for rows, reasons in restore_batches(files, batch_bytes, table, rejects, dates, name):
+            inserted, rejected = inserted + rows, rejected + reasons
+            if after_commit:
+                after_commit(inserted)
+    return _reported(table, inserted, rejected, started)
+
+
+def restore_batches(
+    files: CsvFiles, batch_bytes: int, table: Table, rejects: Table, dates: DateReading, name: str
+) -> Iterator[tuple[int, Counter]]:
+    """``restore_load`` for each stretch of the files' bytes not yet committed under the name."""
+    for start in range(0, files.last_start() + 1, batch_bytes):
+        load = f"{name}-{start:016}"
+        if not table.has_taken(load):
+            records = files.records(start, start + batch_bytes)
+            yield restore_load(records, table, rejects, dates, load)
+
+
+def restore_load(
+    records: DataFrame, table: Table, rejects: Table, dates: DateReading, load: str
+) -> tuple[int, Counter]:
+    """Store records once under a load name; return the rows inserted and the rejects by reason."""
+    with decoded_once(records, table, dates) as decoded:
+        entries = rejected_lines(decoded)
+        _store(entries, rejects, load)
+        reasons = Counter(dict(entries.groupBy("reason").count().collect()))
+        return append_accepted(decoded, table, load), reasons
+
+
 def restore_records(
     records: DataFrame,
     table: Table,
@@ -105,18 +174,15 @@ def restore_records(
     if rejects is None and table.rules.auto_id is None:
         decoded = decode_records(records, table.schema, table.rules, dates)
         conditions = {reason: f"verdict = '{reason}'" for reason in LINE_REASONS}
-        tally = Tally(decoded.select("verdict", "row"), **conditions)
+        conditions["skipped_file"] = f"line_no = {SKIPPED_FILE}"
+        tally = Tally(decoded.select("verdict", "line_no", "row"), **conditions)
         inserted = append_accepted(tally.rows, table)
-        rejected = Counter({reason: tally[reason] for reason in LINE_REASONS})
+        rejected = Counter({reason: tally[reason] for reason in conditions})
     else:
         with decoded_once(records, table, dates) as decoded:
-            rejected = set_aside(decoded, rejects)
+            rejected = set_aside(decoded, table, rejects)
             inserted = append_accepted(decoded, table)
-    date_columns = tuple(c.name for c in table.schema if isinstance(c.dataType, TEMPORAL_TYPES))
-    seconds = time.monotonic() - started
-    report = RestoreReport(table.name, inserted, dict(+rejected), date_columns, seconds)
-    log.info("%s", report)
-    return report
+    return _reported(table, inserted, rejected, started)
 
 
 def restore_with_origins(
@@ -124,7 +190,7 @@ def restore_with_origins(
 ) -> DataFrame:
     """Restore records, and return an audit trail: each stored row with its file and line."""
     with decoded_once(records, table, dates) as decoded:
-        rejected = set_aside(decoded, rejects)
+        rejected = set_aside(decoded, table, rejects)
         trail = accepted(decoded).select("file_id", "line_no", "verdict", "row")
         trail = Scratch.lasting(records.sparkSession).pin(trail)
     inserted = append_accepted(trail, table)
@@ -164,12 +230,12 @@ def restore_whole_files(
 def decoded_once(
     records: DataFrame, table: Table, dates: DateReading = DOCUMENTED_DATES
 ) -> Iterator[DataFrame]:
-    """The records decoded for a table and kept for the block, less the text of accepted ones."""
+    """The records decoded for a table and stored for the block, less the text of accepted ones."""
     decoded = decode_records(records, table.schema, table.rules, dates).selectExpr(
         "* EXCEPT (text)", "IF(verdict = 'accepted', NULL, text) AS text"
     )
-    with cached(decoded):
-        yield decoded
+    with Scratch.temporary(records.sparkSession) as scratch:
+        yield scratch.pin(decoded)
 
 
 def append_accepted(decoded: DataFrame, table: Table, load: str | None = None) -> int:
@@ -195,30 +261,68 @@ def rejected_lines(decoded: DataFrame) -> DataFrame:
         "line_no",
         "verdict AS reason",
         f"""CASE verdict
+            WHEN 'continued' THEN string(piece)
             WHEN 'refused' THEN refusal
             WHEN 'malformed' THEN concat('expected ', {header_width("header")}, ' fields')
             ELSE array_join(bad_fields.column_name, ',') END AS detail""",
         "text",
+        "found_fields",
+        f"{header_width('header')} AS expected_fields",
     )
 
 
-def set_aside(decoded: DataFrame, rejects: Table | None) -> Counter:
-    """Store rejected lines, and files that give no row at all; return their counts by reason."""
+def set_aside(decoded: DataFrame, table: Table, rejects: Table | None) -> Counter:
+    """Store rejected records, and files that give no row at all; return their counts by reason.
+
+    The load is named after the rejects and the state of the table that refused them. So a restore
+    that failed after this step does not store them again when it is rerun.
+    """
     files = (
         file_accounts(decoded)
         .where("restored_rows = 0")
         .selectExpr(
             "string(file_id) AS file_id",
-            "bigint(NULL) AS line_no",
-            "IF(refusal IS NULL, 'no_valid_row', 'refused_file') AS reason",
-            "IF(is_empty, 'empty', refusal) AS detail",
-            "string(NULL) AS text",
+            """CASE WHEN is_skipped THEN 'skipped_file' WHEN refusal IS NULL THEN 'no_valid_row'
+                    ELSE 'refused_file' END AS reason""",
+            "IF(is_skipped, 'hidden_name', IF(is_empty, 'empty', refusal)) AS detail",
         )
     )
-    entries = rejected_lines(decoded).union(files)
-    if rejects is None:
-        return Counter(dict(entries.groupBy("reason").count().collect()))
-    reasons = (*LINE_REASONS, *FILE_REASONS)
-    tally = Tally(entries, **{reason: f"reason = '{reason}'" for reason in reasons})
-    rejects.append(tally.rows)
-    return Counter({reason: tally[reason] for reason in reasons})
+    entries = rejected_lines(decoded).unionByName(files, allowMissingColumns=True)
+    digest = f"bit_xor({fingerprint(REJECTS_SCHEMA)})"
+    summary = sorted(entries.groupBy("reason").agg(*exprs("count(*)", digest)).collect())
+    if rejects is not None and summary:
+        state = json.dumps([table.name, table.count(), summary])
+        load = f"rejects-{uuid.uuid5(uuid.NAMESPACE_OID, state).hex}"
+        _store(entries, rejects, load if rejects.remembers_loads else None)
+    return Counter({reason: count for reason, count, _ in summary})
+
+
+def _store(entries: DataFrame, rejects: Table, load: str | None) -> None:
+    """A rejects table may leave out columns of ``REJECTS_SCHEMA``."""
+    wanted = {name.lower() for name in rejects.schema.names}
+    rejects.append(entries.select(*wanted.intersection(entries.columns)), load=load)
+
+
+def _remembered_restore(
+    file: SharedPath, checkpoint: SharedPath, batch_bytes: int
+) -> tuple[str, int]:
+    """The name and batch size that the first run with this checkpoint settled on."""
+    if batch_bytes < 1:
+        raise ConfigurationError("A batch holds at least one byte")
+    if not file.exists():
+        raise BackupNotFound(f"No backup at {file}")
+    note, backup = checkpoint / "restore.json", [str(file), file.size()]
+    if not note.exists():
+        note.write_text(json.dumps([f"restore-{uuid.uuid4().hex}", batch_bytes, backup]))
+    name, batch_bytes, first_backup = json.loads(note.read_text())
+    if backup != first_backup:
+        raise BackupMismatch(f"{checkpoint} belongs to another backup than {file} is now")
+    return name, batch_bytes
+
+
+def _reported(table: Table, inserted: int, rejected: Counter, started: float) -> RestoreReport:
+    counts = {reason: n for reason, n in rejected.items() if n and reason != "continued"}
+    date_columns = tuple(c.name for c in table.schema if isinstance(c.dataType, TEMPORAL_TYPES))
+    report = RestoreReport(table.name, inserted, counts, date_columns, time.monotonic() - started)
+    log.info("%s at %d rows/s", report, report.rows_per_second)
+    return report

@@ -14,8 +14,9 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame
 
 from rowferry.functions.sql_text import all_of, is_in, literal
-from rowferry.runtime.frames import exprs, map_concurrently
-from rowferry.runtime.joins import join_lookup
+from rowferry.runtime.balance import shuffle_partitions
+from rowferry.runtime.frames import Tally, exprs, map_concurrently
+from rowferry.runtime.joins import join_lookup, salted_alike
 from rowferry.runtime.scratch import Scratch
 from rowferry.sources.endpoint import Endpoint
 from rowferry.sources.rules import Index, TableRules
@@ -123,10 +124,20 @@ def pallet_sizes(masters: MasterData) -> DataFrame:
 
 
 def lines_with_packs(lines: DataFrame, masters: MasterData) -> DataFrame:
-    """Every line of a known article with its pack, keeping lines whose pack set-up is missing."""
+    """Every line of a known article with its pack, keeping lines whose pack set-up is missing.
+
+    Both joins go by article and one salt, so the lines are shuffled at most once.
+    """
+    articles = _counted(masters.sku_master, "articles", *ARTICLE_KEY, "active_flag")
     packs = _with_sizes(_counted_packs(masters), masters, "left")
-    joined = join_lookup(join_articles(lines, masters), packs, STOCK_KEY, "left", keyed_like=lines)
-    return _repeated(joined, "packs", "sizes")
+    lines, (articles, packs), salt = salted_alike(lines, [articles, packs], ARTICLE_KEY)
+    key = [*ARTICLE_KEY, *salt]
+    aliases = {name: f"_pack_{name}" for name in (*key, "warehouse_id")}
+    # Spelled as an equality, the warehouse would join the key and so cause another shuffle.
+    same_warehouse = "warehouse_id <= _pack_warehouse_id AND warehouse_id >= _pack_warehouse_id"
+    fits = all_of([*(f"{name} = {aliases[name]}" for name in key), same_warehouse])
+    joined = lines.join(articles, key).join(packs.withColumnsRenamed(aliases), *exprs(fits), "left")
+    return _repeated(joined.drop(*salt, *aliases.values()), "articles", "packs", "sizes")
 
 
 def pallet_setups(masters: MasterData, scope: StockScope) -> DataFrame:
@@ -215,8 +226,9 @@ def backfill(
 def _stock(lines: DataFrame, masters: MasterData, scope: StockScope, scratch: Scratch) -> DataFrame:
     """Each line in scope with its pack, as often as the master rows multiply it."""
     # Once the set-ups are stored, Spark knows their size before it plans to shuffle the lines.
-    setups = scratch.pin(pallet_setups(masters, scope))
-    return _repeated(join_lookup(in_scope(lines, scope), setups, STOCK_KEY), "copies")
+    tally = Tally(pallet_setups(masters, scope), huge=f"copies > {_COPIES_AT_ONCE}")
+    joined = join_lookup(in_scope(lines, scope), scratch.pin(tally.rows), STOCK_KEY)
+    return _repeated(joined, "copies", spread=tally["huge"] > 0)
 
 
 def _with_sizes(packs: DataFrame, masters: MasterData, how: str) -> DataFrame:
@@ -237,14 +249,18 @@ def _counted(rows: DataFrame, count: str, *columns: str) -> DataFrame:
     return rows.groupBy(*exprs(*columns)).agg(*exprs(f"count(*) AS {count}"))
 
 
-def _repeated(rows: DataFrame, *counts: str) -> DataFrame:
-    """Undo ``_counted`` after a join. A row that found no partner has no count and stays single."""
+def _repeated(rows: DataFrame, *counts: str, spread: bool = False) -> DataFrame:
+    """Undo ``_counted`` after a join. A row that found no partner has no count and stays single.
+
+    Args:
+        spread: Share the copies of one row between tasks, at the price of a shuffle.
+    """
     times = " * ".join(f"coalesce({count}, 1)" for count in counts)
-    return (
-        rows.selectExpr("*", f"explode(sequence({times}, 1, -{_COPIES_AT_ONCE})) AS _remaining")
-        .selectExpr("*", f"explode(sequence(1, least(_remaining, {_COPIES_AT_ONCE}))) AS _copy")
-        .drop(*counts, "_remaining", "_copy")
-    )
+    lots = rows.selectExpr("*", f"explode(sequence({times}, 1, -{_COPIES_AT_ONCE})) AS _remaining")
+    if spread:
+        lots = lots.repartition(shuffle_partitions(rows))
+    copies = f"explode(sequence(1, least(_remaining, {_COPIES_AT_ONCE}))) AS _copy"
+    return lots.selectExpr("*", copies).drop(*counts, "_remaining", "_copy")
 
 
 def _history_rows(stock: DataFrame) -> DataFrame:

@@ -14,13 +14,13 @@ from pyspark.sql.types import StringType
 from rowferry.errors import ConfigurationError
 from rowferry.functions.rows import comparable, fingerprint
 from rowferry.functions.sql_text import any_null, quoted
-from rowferry.operators.copying import copy_table
-from rowferry.runtime.frames import map_concurrently, union_all
+from rowferry.operators.copying import create_from_rows
+from rowferry.runtime.frames import exprs, map_concurrently
 from rowferry.runtime.joins import join_lookup, join_summary, near_ids_of, will_be_broadcast
 from rowferry.runtime.scratch import Scratch
 from rowferry.sources.endpoint import Endpoint
 from rowferry.sources.jdbc import ROWS_PER_INSERT
-from rowferry.sources.table import Table
+from rowferry.sources.table import Table, parents_first
 
 log = logging.getLogger(__name__)
 
@@ -90,6 +90,9 @@ def sync_table(
 ) -> SyncReport:
     """Bring the target's table of the same name up to date, creating it if it is absent.
 
+    A table that is created gets every source row, also those with a null in their key, and also
+    if the sync is stopped and run again.
+
     Args:
         key: The columns to compare. By default the source's primary key, or else whole rows.
         rejects: A target table in which to set aside the source rows with a null in their key.
@@ -102,53 +105,68 @@ def sync_table(
     declared = source.rules.primary_key if key is None else key
     key = [column.name for column in source.columns_named(declared)]
     strategy = "key" if key else "row"
-    if target.find(source.name) is None:
-        copied = copy_table(source, target, source.name).copied_rows
-        return _reported(SyncReport(source.name, strategy, created=True, synced_rows=copied))
-
-    table, rows = target.table(source.name), source.read()
-    synced = 0
+    stored_name, rows = target.find(source.name), source.read()
+    name, created, synced = stored_name or source.name, stored_name is None, 0
     with Scratch.temporary(target.spark) as scratch:
-        if key and not collation:
-            missing = _missing_keys_first(rows, table.read(), key, scratch)
+        if created:
+            missing = rows
+        elif key and not collation:
+            missing = _missing_keys_first(rows, target.read(name), key, scratch)
         else:
             missing = missing_rows(
-                rows, table.read(), key, null_safe=null_safe, collation=collation
+                rows, target.read(name), key, null_safe=null_safe, collation=collation
             )
-        for part in _in_parts(missing, key, collation, commits, scratch):
-            synced += table.append(part)
+        for number, part in enumerate(_in_parts(missing, key, collation, commits, scratch), 1):
+            if created and number == 1:
+                rules = target.fitted(source.rules, rows)
+                synced += create_from_rows(part, target, name, rules).copied_rows
+            else:
+                synced += target.table(name).append(part)
+            log.info("Commit %d of %d: %d rows synced to %s", number, commits, synced, name)
             if after_commit:
                 after_commit(synced)
 
     rejected = 0
-    if nullable_key := [name for name in key if name not in source.rules.not_null]:
+    nullable_key = [column for column in key if column not in source.rules.not_null]
+    if nullable_key and not created:
         rejected = _set_aside(rows.where(any_null(nullable_key)), target, rejects)
-    return _reported(SyncReport(table.name, strategy, False, synced, rejected))
+    return _reported(SyncReport(name, strategy, created, synced, rejected))
 
 
 def sync_tables(
     source: Endpoint, target: Endpoint, names: Sequence[str] | None = None
 ) -> list[SyncReport]:
-    """Sync the named tables, or all of them, side by side. Each commits on its own."""
-    return map_concurrently(
-        source.spark,
-        lambda name: sync_table(source.table(name), target),
-        source.table_names() if names is None else names,
-    )
+    """Sync the named tables, or all, side by side but parents first. Each commits on its own."""
+    spark = source.spark
+    tables = map_concurrently(spark, source.table, source.table_names() if names is None else names)
+    reports = {}
+    for wave in parents_first(tables):
+        done = map_concurrently(spark, lambda table: sync_table(table, target), wave)
+        reports.update(zip((table.name for table in wave), done, strict=True))
+    return [reports[table.name] for table in tables]
 
 
 def sync_preview(source: DataFrame, target: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-    """One row that says what a sync would do. Nothing is written."""
-    sides = {"source": source, "target": target, "missing": missing_rows(source, target, key)}
-    counts = union_all(
-        rows.selectExpr(f"'{side}' AS side", "count(*) AS size") for side, rows in sides.items()
-    )
-    return counts.selectExpr(
-        *(f"sum(size) FILTER (WHERE side = '{side}') AS {side}_rows" for side in sides)
-    ).selectExpr(
-        "*",
-        f"(missing_rows + {ROWS_PER_INSERT - 1}) DIV {ROWS_PER_INSERT} AS batches",
-        "missing_rows = 0 AS up_to_date",
+    """One row that says what a sync would do. Each table is read once, and nothing is written."""
+    compared = source.selectExpr(*map(quoted, key)).schema if key else source.schema
+    names = [f"value_{place}" for place in range(len(compared))]
+    values = [f"{comparable(quoted(c.name), c.dataType)} AS {n}" for n, c in zip(names, compared)]
+    offered = source.selectExpr(*values, "true AS is_source")
+    is_missing = f"in_target = 0 AND NOT {any_null(names if key else [])}"
+    return (
+        offered.union(target.selectExpr(*values, "false"))
+        .groupBy(*names)
+        .agg(*exprs("count_if(is_source) AS in_source", "count_if(NOT is_source) AS in_target"))
+        .selectExpr(
+            "coalesce(sum(in_source), 0) AS source_rows",
+            "coalesce(sum(in_target), 0) AS target_rows",
+            f"coalesce(sum(in_source) FILTER (WHERE {is_missing}), 0) AS missing_rows",
+        )
+        .selectExpr(
+            "*",
+            f"(missing_rows + {ROWS_PER_INSERT - 1}) DIV {ROWS_PER_INSERT} AS batches",
+            "missing_rows = 0 AS up_to_date",
+        )
     )
 
 
@@ -176,12 +194,14 @@ def _in_parts(
 
     Rows that match each other stay in one part. Otherwise a restart would take the uncommitted
     ones for present. Collated text is left out of the hash, as its spellings hash differently.
+    Rows with a null in their key go in the first part, since no later sync would insert them.
     """
     if parts == 1:
         return [missing]
     compared = (missing.schema[name] for name in key or missing.columns)
     hashed = [c for c in compared if not (collation and isinstance(c.dataType, StringType))]
-    labelled = missing.selectExpr("*", f"pmod({fingerprint(hashed)}, {parts}) AS _part")
+    label = f"IF({any_null(key)}, 0, pmod({fingerprint(hashed)}, {parts}))"
+    labelled = missing.selectExpr("*", f"{label} AS _part")
     pinned = scratch.pin(labelled, partition_by="_part")
     return [pinned.where(f"_part = {part}").drop("_part") for part in range(parts)]
 

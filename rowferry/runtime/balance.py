@@ -18,7 +18,6 @@ TASK_GROUP = "spark_partition_id() % 256"
 SMALL_INPUT_BYTES = 2 * 2**20
 FULL_TASK_BYTES = 4 * 2**20
 
-_UNKNOWN_BYTES = 2**60
 _MOST_SHARES = 4096
 
 
@@ -65,14 +64,10 @@ class HotKeys:
 
     @classmethod
     def measure(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
-        """Count the key's buckets in one narrow scan.
-
-        Small inputs need no splitting, and a source of unknown size, such as a database, is not
-        worth reading twice.
-        """
+        """Count the key's buckets in one narrow scan, unless the input is known to be small."""
         shares = min(shuffle_partitions(rows), _MOST_SHARES)
         unsplit = cls(max(1024, 16 * shares), {})
-        if not key or not SMALL_INPUT_BYTES < estimated_bytes(rows) < _UNKNOWN_BYTES:
+        if not key or estimated_bytes(rows) <= SMALL_INPUT_BYTES:
             return unsplit
         sizes = dict(rows.groupBy(F.expr(unsplit._bucket(key))).count().collect())
         share = sum(sizes.values()) / shares

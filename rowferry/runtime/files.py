@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from os import PathLike
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from rowferry.errors import OutputExists
 
@@ -58,6 +58,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         if not self.exists():
             self._fs.mkdirs(self._path)
@@ -95,11 +99,6 @@ class SharedPath:
         if not self._fs.rename(self._path, destination._path):
             raise OSError(f"Could not move {self} to {destination}")
 
-    def without_checksum(self) -> SharedPath:
-        """This file apart from the hidden checksum that Hadoop keeps beside it on a local disk."""
-        inner = self._fs.getChildFileSystems() if str(self).startswith("file:") else None
-        return SharedPath(self.spark, inner[0], self._path) if inner else self
-
     @contextmanager
     def temporary_child(self, prefix: str = "_staging") -> Iterator[SharedPath]:
         """A new, uniquely named folder in this one, removed at the end unless it was moved away.
@@ -142,10 +141,3 @@ def new_folder(spark: SparkSession, location: Location) -> SharedPath:
 def is_hidden(name: str) -> bool:
     """Whether a name marks bookkeeping rather than data, by Spark's convention."""
     return name.startswith(("_", "."))
-
-
-def input_files(scan: DataFrame) -> list[str]:
-    """``scan.inputFiles()``, fetched from the JVM in one piece instead of name by name."""
-    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    joined = strings.join("\n", scan._jdf.inputFiles())
-    return joined.split("\n") if joined else []

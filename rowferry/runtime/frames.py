@@ -3,10 +3,13 @@
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
 from functools import reduce
+from threading import Thread
 from typing import Any, TypeVar
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +64,16 @@ class Tally:
         """One count. This waits until the rows have been written."""
         return self._observation.get[name]
 
+    def when_counted(self, report: Callable[[], None]) -> None:
+        """For rows that are handed to a caller: report if and when the caller has read them."""
+
+        def wait() -> None:
+            with suppress(Py4JError):
+                if self._observation.get:
+                    report()
+
+        Thread(target=wait, daemon=True).start()
+
 
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]

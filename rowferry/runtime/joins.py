@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from rowferry.functions.sql_text import all_of, quoted
+from rowferry.functions.sql_text import all_of, any_of, quoted
 from rowferry.runtime.balance import SALT, HotKeys, estimated_bytes
 
 ID_RANGES = 2**18
+ID_SPANS = 16
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -40,9 +41,9 @@ def will_be_broadcast(lookup: DataFrame) -> bool:
 def near_ids_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """Ahead of a join, drop the rows whose id lies in a range where ``wanted`` has none.
 
-    New ids come in runs, so this leaves little of a large table to read and shuffle. The overall
-    span reaches the scan, and at most ``ID_RANGES`` ranges within it are broadcast. Rows are left
-    as they are if they are few, or if the column is no integer.
+    New ids come in runs, so this leaves little of a large table to read and shuffle. Up to
+    ``ID_SPANS`` spans reach the scan, so a stray old id widens it little, and at most ``ID_RANGES``
+    finer ranges are broadcast. Rows are left as they are if they are few, or the id is no integer.
     """
     value = quoted(column)
     types = (side.selectExpr(value).schema[0].dataType for side in (rows, wanted))
@@ -51,7 +52,11 @@ def near_ids_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     low, high = wanted.selectExpr(f"min({value})", f"max({value})").first()
     if low is None:
         return rows.limit(0)
-    in_span = rows.where(f"{value} >= {low} AND {value} <= {high}")
+    by_span = wanted.groupBy(F.expr(f"{value} DIV {(high - low) // ID_SPANS + 1}"))
+    spans = by_span.agg(F.min(value).alias("low"), F.max(value).alias("high")).collect()
+    in_span = rows.where(
+        any_of(f"{value} >= {a} AND {value} <= {z}" for _, a, z in spans if a is not None)
+    )
     id_range = f"{value} DIV {(high - low) // ID_RANGES + 1}"
     occupied = wanted.selectExpr(f"{id_range} AS _id_range").distinct()
     return in_span.join(F.broadcast(occupied), F.expr(f"{id_range} = _id_range"), "left_semi")
@@ -64,17 +69,68 @@ def join_lookup(
     how: str = "inner",
     *,
     keyed_like: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """An equi-join on columns of the same name, in which null matches nothing.
 
     Args:
         keyed_like: A frame with the hot keys of ``rows`` that is cheaper to measure.
+        spread_by: Columns that vary within a hot key. Name some if the result may be filtered,
+            for only then does Spark push a filter below the salt; see ``HotKeys.salt``.
     """
-    values = {key: quoted(key) for key in keys}
-    rows, lookup, salt = _salted(rows, lookup, values, rows if keyed_like is None else keyed_like)
+    rows, (lookup,), salt = salted_alike(rows, [lookup], keys, keyed_like, spread_by)
     return rows.join(lookup, [*keys, *salt], how).drop(*salt)
 
 
+def salted_alike(
+    rows: DataFrame,
+    lookups: Sequence[DataFrame],
+    keys: Sequence[str] | Mapping[str, str],
+    keyed_like: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
+) -> tuple[DataFrame, Sequence[DataFrame], list[str]]:
+    """All sides with a salt column to join on as well, or as they are if no key is hot."""
+    if all(map(will_be_broadcast, lookups)):
+        return rows, lookups, []
+    values = keys if isinstance(keys, Mapping) else {key: quoted(key) for key in keys}
+    # Equal values hash alike only if they have the same type and no collation.
+    hashed = {
+        quoted(key): value
+        for (key, value), column in zip(values.items(), rows.selectExpr(*values.values()).schema)
+        if all(column.dataType == lookup.schema[key].dataType for lookup in lookups)
+        and " collate " not in column.dataType.simpleString()
+    }
+    hot = HotKeys.measure(rows if keyed_like is None else keyed_like, list(hashed.values()))
+    if not hot.splits:
+        return rows, lookups, []
+    salt = hot.salt(list(hashed.values()), list(map(quoted, spread_by)))
+    return (
+        rows.selectExpr("*", f"{salt} AS {SALT}"),
+        [each.selectExpr("*", f"{hot.every_salt(list(hashed))} AS {SALT}") for each in lookups],
+        [SALT],
+    )
+
+
+def salted_join_clause(
+    rows: DataFrame, many: tuple[str, str, str], lookup: tuple[str, str, str]
+) -> str:
+    """An inner join for the FROM clause of a SQL query, split wherever the first table is hot.
+
+    Args:
+        rows: The first table, for measuring it.
+        many, lookup: Each side's table or subquery, alias and key column. The keys have the same
+            type. Filter the first side in a subquery, since no filter is pushed below the salt.
+    """
+    (table, alias, key), (lookup_table, lookup_alias, lookup_key) = many, lookup
+    condition = f"{lookup_alias}.{lookup_key} = {alias}.{key}"
+    hot = HotKeys.measure(rows, [key])
+    if hot.splits:
+        table = f"(SELECT *, {hot.salt([key])} AS {SALT} FROM {table})"
+        lookup_table = f"(SELECT *, {hot.every_salt([lookup_key])} AS {SALT} FROM {lookup_table})"
+        condition += f" AND {lookup_alias}.{SALT} = {alias}.{SALT}"
+    return f"{table} {alias} JOIN {lookup_table} {lookup_alias} ON {condition}"
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str] | Mapping[str, str], how: str
 ) -> DataFrame:
@@ -88,7 +144,7 @@ def join_summary(
         keys: Columns of both sides, or a SQL expression over ``rows`` for each summary column.
     """
     values = keys if isinstance(keys, Mapping) else {key: quoted(key) for key in keys}
-    rows, summary, salt = _salted(rows, summary, values, rows)
+    rows, (summary,), salt = salted_alike(rows, [summary], values)
     values = {**values, **{name: name for name in salt}}
     aliases = {key: f"_summary_key_{place}" for place, key in enumerate(values)}
     condition = all_of(f"{values[key]} <=> {alias}" for key, alias in aliases.items())
@@ -96,28 +152,5 @@ def join_summary(
     return joined.drop(*aliases.values(), *salt)
 
 
-def _salted(
-    rows: DataFrame, lookup: DataFrame, values: Mapping[str, str], measured: DataFrame
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides with a salt column to join on as well, or as they are if no key is hot."""
-    if will_be_broadcast(lookup):
-        return rows, lookup, []
-    # Equal values hash alike only if they have the same type and no collation.
-    hashed = {
-        quoted(key): value
-        for (key, value), column in zip(values.items(), rows.selectExpr(*values.values()).schema)
-        if column.dataType == lookup.schema[key].dataType
-        and " collate " not in column.dataType.simpleString()
-    }
-    hot = HotKeys.measure(measured, list(hashed.values()))
-    if not hot.splits:
-        return rows, lookup, []
-    return (
-        rows.selectExpr("*", f"{hot.salt(list(hashed.values()))} AS {SALT}"),
-        lookup.selectExpr("*", f"{hot.every_salt(list(hashed))} AS {SALT}"),
-        [SALT],
-    )
-
-
 def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -46,3 +46,21 @@ def number_rows(
     starts = f"from_json('{list(accumulate(earlier_sizes, initial=first))}', 'array<bigint>')"
     number = f"{starts}[{partition}] + {place_in_partition('_row_id')}"
     return placed.selectExpr(f"{number} AS {quoted(name)}", *map(quoted, rows.columns))
+
+
+def leading_rows(rows: DataFrame, count: int) -> DataFrame:
+    """So many rows, or all, from the first partitions. Only those rows are stored."""
+    partition_start = f"shiftleft(bigint(spark_partition_id()), {_ROW_BITS}) AS start"
+    sizes = rows.selectExpr(partition_start).groupBy("start").count()
+    totals = sizes.selectExpr("*", "sum(count) OVER (ORDER BY start) AS total")
+    overfull = totals.where(f"total > {count}")
+    (end,) = overfull.selectExpr(f"min_by(start + count - total + {count}, start)").first()
+    if end is None:
+        return rows
+    scratch = Scratch.lasting(rows.sparkSession)
+    taken = scratch.pin(rows.where(f"monotonically_increasing_id() < {end}"))
+    if taken.count() == count:
+        return taken
+    # After a shuffle, whole rows may be dealt to other partitions than those that were counted.
+    numbered = number_rows(rows, "_row_no", scratch=scratch)
+    return numbered.where(f"_row_no <= {count}").drop("_row_no")

@@ -68,16 +68,6 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             _OWNER.reset(token)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share rows between several writes. Blocks of a lost executor are simply computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _shared_root(spark: SparkSession) -> SharedPath:
     location = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not location and not runs_in_one_process(spark):

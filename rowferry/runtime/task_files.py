@@ -6,11 +6,19 @@ as ``SharedPath.uri`` and Spark's ``_metadata.file_path`` give them.
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
+from itertools import batched
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from rowferry.runtime.files import SharedPath, is_hidden
+from rowferry.runtime.frames import local_frame
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -40,3 +48,55 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
             storage.delete_file(draft)
         raise
     storage.move(draft, path)
+
+
+def for_each_row(rows: DataFrame, work: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
+    """The rows that ``work`` gives in the tasks, where each input row stands for a file or part."""
+    columns = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                for results in batched(work(row), 4096):
+                    yield pa.RecordBatch.from_pylist(list(results), arrow_schema)
+
+    return rows.mapInArrow(run, columns)
+
+
+def list_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """The ``uri``, relative ``name`` and ``size`` of each file below the locations, from tasks.
+
+    Hidden folders are not entered.
+    """
+
+    def walk(location: dict) -> Iterator[dict]:
+        storage, root = locate(location["uri"])
+        waiting = [storage.get_file_info(root)]
+        while waiting:
+            entry = waiting.pop()
+            below = entry.path.removeprefix(root)
+            if entry.is_file:
+                name = below.removeprefix("/") or entry.base_name
+                yield {"uri": location["uri"] + quote(below), "name": name, "size": entry.size}
+            elif not (below and is_hidden(entry.base_name)):
+                waiting += storage.get_file_info(fs.FileSelector(entry.path, allow_not_found=True))
+
+    locations = local_frame(spark, zip(uris), "uri string")
+    return for_each_row(locations, walk, "uri string, name string, size bigint")
+
+
+def move_files(names: DataFrame, origin: SharedPath, destination: SharedPath) -> None:
+    """Have tasks move files by their relative ``name``. One that has gone is passed over."""
+    old_uri, new_uri = origin.uri, destination.uri
+
+    def move(file: dict) -> Iterable[dict]:
+        storage, old = locate(f"{old_uri}/{quote(file['name'])}")
+        _, new = locate(f"{new_uri}/{quote(file['name'])}")
+        if storage.get_file_info(old).is_file:
+            storage.create_dir(posixpath.dirname(new))
+            storage.move(old, new)
+        return ()
+
+    spread = names.select("name").repartition(origin.spark.sparkContext.defaultParallelism, "name")
+    for_each_row(spread, move, "name string").collect()

@@ -1,37 +1,88 @@
-"""Unpacking a table that archives small files, one to a row."""
+"""Laying out as files the backups that tables hold: a file to a row, or one file in blocks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
+from pathlib import Path
+from shutil import copyfileobj
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
-from rowferry.errors import OutputExists
-from rowferry.runtime.files import Location, SharedPath
+from rowferry.runtime.balance import task_count
+from rowferry.runtime.files import Location, SharedPath, new_folder
+from rowferry.runtime.frames import local_frame
+from rowferry.runtime.task_files import create_file, for_each_row, locate, open_file
+
+_COPY_BYTES = 2**22
 
 
 def unpack_archive(files: DataFrame, destination: Location) -> int:
     """Write each row's ``content`` to ``<file_id>-<file_name>`` in a new folder; count the files.
 
-    Spark's writers cannot name files, so tasks write through Arrow's file systems. A retried task
-    writes the same bytes to the same names.
+    A retried task writes the same bytes to the same names.
     """
-    folder = SharedPath.at(files.sparkSession, destination)
-    if folder.exists():
-        raise OutputExists(f"{folder} already exists")
-    uri = folder.uri.replace("s3a://", "s3://", 1)
+    uri = new_folder(files.sparkSession, destination).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = fs.FileSystem.from_uri(uri)
+        storage, root = locate(uri)
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"], strict=True):
                 with storage.open_output_stream(f"{root}/{name}", compression=None) as stream:
                     stream.write(content.as_buffer())
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    folder.make_folder()
     # The fixed ending keeps Spark from taking a file for a compressed or half-copied one.
     stem = r"left(regexp_replace(concat(file_id, '-', file_name), r'[^\w.-]', '_'), 200)"
     name = f"IF(endswith({stem}, '.csv'), {stem}, concat({stem}, '.csv')) AS name"
     written = files.selectExpr(name, "content").mapInArrow(write, "files bigint")
     return written.selectExpr("coalesce(sum(files), 0)").first()[0]
+
+
+def assemble_file(blocks: DataFrame, destination: Location) -> int:
+    """Join every ``block_text`` in the order of ``block_no`` to a new file, and return its size.
+
+    Tasks write sorted parts. On a mounted file system they then copy them to their offsets side by
+    side. Other storage takes one writer per file, so there one task streams the parts in.
+    """
+    file = SharedPath.at(blocks.sparkSession, destination)
+    with file.parent.temporary_child() as staging:
+        staging.make_folder()
+        folder, whole = staging.uri, (staging / "whole").uri
+
+        def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            part = f"{folder}/{TaskContext.get().partitionId():09}"
+            with create_file(part) as stream:
+                texts = (text for batch in batches for text in batch["block_text"])
+                size = sum(stream.write(text.as_buffer()) for text in texts)
+            yield pa.record_batch({"part": [part], "size": [size]})
+
+        tasks = task_count(blocks)
+        ordered = blocks.repartitionByRange(tasks, "block_no").sortWithinPartitions("block_no")
+        sizes = dict(sorted(ordered.mapInArrow(write_part, "part string, size bigint").collect()))
+        _join_parts(blocks.sparkSession, sizes, whole)
+        (staging / "whole").move_to(file)
+    return sum(sizes.values())
+
+
+def _join_parts(spark: SparkSession, sizes: dict[str, int], whole: str) -> None:
+    def copy_in_place(row: dict) -> Iterable[dict]:
+        with open(locate(whole)[1], "r+b") as stream, open_file(row["part"]) as part:
+            stream.seek(row["offset"])
+            copyfileobj(part, stream, _COPY_BYTES)
+        return ()
+
+    def copy_in_turn(_: dict) -> Iterable[dict]:
+        with create_file(whole) as stream:
+            for name in sizes:
+                with open_file(name) as part:
+                    copyfileobj(part, stream, _COPY_BYTES)
+        return ()
+
+    if whole.startswith("file:"):
+        Path(locate(whole)[1]).touch()
+        offsets = accumulate(sizes.values(), initial=0)
+        parts = local_frame(spark, zip(sizes, offsets), "part string, offset bigint")
+        for_each_row(parts.repartition(max(len(sizes), 1)), copy_in_place, "part string").collect()
+    else:
+        for_each_row(spark.range(1), copy_in_turn, "part string").collect()

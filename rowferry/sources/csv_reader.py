@@ -1,112 +1,103 @@
 """Reading CSV backups from storage as a records frame (see ``csv_records``)."""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowferry.errors import BackupNotFound
-from rowferry.functions.sql_text import literal
-from rowferry.functions.text import PADDING, right_trimmed
+from rowferry.functions.sql_text import is_in
 from rowferry.runtime.balance import estimated_bytes
-from rowferry.runtime.files import Location, SharedPath, input_files
-from rowferry.runtime.frames import exprs, local_frame
-from rowferry.runtime.joins import broadcast_if_small, join_lookup
+from rowferry.runtime.files import Location, SharedPath
 from rowferry.runtime.scratch import Scratch
-from rowferry.sources.csv_records import records_from_contents, records_from_lines
+from rowferry.runtime.task_files import list_files
+from rowferry.sources.csv_chunks import CODECS, plan_chunks, read_chunks
+from rowferry.sources.csv_records import SKIPPED_FILE, records_from_contents
 
 WHOLE_FILE_BYTES = 32 * 2**20
 
 _BYTES_PER_TASK = 8 * 2**20
+_FILE_ID = "replace(_metadata.file_path, ':///', ':/') AS file_id"
 
 
-def read_records(
-    spark: SparkSession,
-    locations: Sequence[Location],
-    *,
-    multiline: bool = True,
-    trim: bool = False,
-    with_empty_files: bool = False,
-    scratch: Scratch | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """The records of every file at or below the locations, with the file's path as ``file_id``.
+class CsvFiles:
+    """Every file at or below some locations, with the file's path as ``file_id``.
 
-    A file of up to ``whole_file_bytes`` is cut into records by the task that reads it, with no
-    shuffle. A larger one is split between tasks, and its lines are numbered afterwards.
+    A plain file of up to ``whole_file_bytes`` is read by one task. A larger or compressed one is
+    read in chunks (see ``csv_chunks``). The records are the same either way, and are not shuffled.
 
-    Spark's scans pass over files of zero bytes. ``with_empty_files`` brings each in as one empty
-    line, so that a restore can report it.
+    Args:
+        multiline: Let a quoted value span lines. Otherwise every line is a record.
+        trim: Ignore white space and byte order marks at both ends of a file.
+        with_unread_files: Also bring in what Spark's scans pass over, so that a restore can report
+            it: a file of no bytes as one empty line, and a CSV file with a hidden name as skipped.
     """
-    paths = [SharedPath.at(spark, location) for location in locations]
-    if absent := [str(path) for path in paths if not path.exists()]:
-        raise BackupNotFound(f"No backup at {', '.join(absent)}")
-    names = [path.pattern for path in paths]
-
-    files = spark.read.format("binaryFile").load(names, recursiveFileLookup=True)
-    is_small = f"_metadata.file_size <= {whole_file_bytes}"
-    contents = files.where(is_small).selectExpr(_file_id(), "CAST(content AS STRING) AS content")
-    # Spark plans as if each file were at least 4 MiB, and so makes far too many tasks of tiny ones.
-    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _BYTES_PER_TASK)
-    contents = contents.coalesce(tasks)
-    if with_empty_files:
-        contents = contents.unionByName(_empty_files(files, tasks))
-    records = records_from_contents(contents, multiline=multiline, trim=trim)
-    if files.where(f"NOT {is_small}").isEmpty():
-        return records
-
-    scratch = scratch or Scratch.lasting(spark)
-    splits = spark.read.text(names, lineSep="\n", recursiveFileLookup=True).where(f"NOT {is_small}")
-    lines = _numbered_lines(splits, scratch)
-    if trim:
-        lines = _without_outer_padding(lines)
-    return records.unionByName(records_from_lines(lines, multiline=multiline, scratch=scratch))
-
-
-def _file_id(path: str = "_metadata.file_path") -> str:
-    return f"replace({path}, ':///', ':/') AS file_id"
-
-
-def _empty_files(files: DataFrame, tasks: int) -> DataFrame:
-    listed = local_frame(files.sparkSession, zip(input_files(files)), "path string")
-    scanned = files.selectExpr(_file_id()).coalesce(tasks)
-    empty = listed.selectExpr(_file_id("path")).join(scanned, "file_id", "left_anti")
-    return empty.selectExpr("file_id", "'' AS content")
-
-
-def _numbered_lines(splits: DataFrame, scratch: Scratch) -> DataFrame:
-    """Number the lines of each split, and add the lengths of the file's earlier splits."""
-    lines = scratch.pin(
-        splits.selectExpr(
-            _file_id(),
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS row_id",
-            "value AS line_text",
-        )
-    )
-    earlier_lines = "sum(lines) OVER (PARTITION BY file_id ORDER BY split_start) - lines"
-    shifts = (
-        lines.groupBy("file_id", "split_start")
-        .agg(*exprs("count(*) AS lines", "min(row_id) AS first_row_id"))
-        .selectExpr("file_id", "split_start", f"{earlier_lines} + 1 - first_row_id AS shift")
-    )
-    return lines.join(scratch.pin(shifts), ["file_id", "split_start"]).selectExpr(
-        "file_id", "row_id + shift AS line_no", "line_text"
-    )
-
 
-def _without_outer_padding(lines: DataFrame) -> DataFrame:
-    """The lines that are left of each file when its content is trimmed, numbered from 1."""
-    filled = lines.where(f"line_text RLIKE {literal(f'[^{PADDING}]')}")
-    ends = filled.groupBy("file_id").agg(
-        F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")
-    )
+    def __init__(
+        self,
+        spark: SparkSession,
+        locations: Sequence[Location],
+        *,
+        multiline: bool = True,
+        trim: bool = False,
+        with_unread_files: bool = False,
+        scratch: Scratch | None = None,
+        whole_file_bytes: int = WHOLE_FILE_BYTES,
+    ):
+        paths = [SharedPath.at(spark, location) for location in locations]
+        if absent := [str(path) for path in paths if not path.exists()]:
+            raise BackupNotFound(f"No backup at {', '.join(absent)}")
+        names = [path.pattern for path in paths]
+        files = spark.read.format("binaryFile").load(names, recursiveFileLookup=True)
+        is_packed = is_in("lower(substring_index(_metadata.file_name, '.', -1))", CODECS)
+        is_chunked = f"(_metadata.file_size > {whole_file_bytes} OR {is_packed})"
+
+        # Spark plans as if each file were at least 4 MiB, and so makes too many tasks of tiny ones.
+        cores = spark.sparkContext.defaultParallelism
+        tasks = max(cores, estimated_bytes(files) // _BYTES_PER_TASK)
+        whole = files.where(f"NOT {is_chunked}").selectExpr(_FILE_ID, "string(content) AS content")
+        self._whole = records_from_contents(whole.coalesce(tasks), multiline=multiline, trim=trim)
+        if with_unread_files:
+            self._whole = self._whole.unionByName(_unread_files(paths), allowMissingColumns=True)
+
+        self._multiline, self._chunks = multiline, None
+        chunked = files.where(is_chunked).selectExpr(_FILE_ID)
+        if not chunked.isEmpty():
+            scratch, size = scratch or Scratch.lasting(spark), max(whole_file_bytes // 4, 64)
+            self._chunks = plan_chunks(chunked, size, scratch, multiline=multiline, trim=trim)
+
+    def records(self, start: int = 0, stop: int | None = None) -> DataFrame:
+        """All records, or those of the chunks that begin in a range of their files' bytes.
+
+        Ranges that do not overlap give each record once. A file read whole begins at 0.
+        """
+        whole = self._whole.limit(0) if start else self._whole
+        if self._chunks is None:
+            return whole
+        in_range = f"start >= {start}" + ("" if stop is None else f" AND start < {stop}")
+        contents = read_chunks(self._chunks.where(in_range))
+        return whole.unionByName(records_from_contents(contents, multiline=self._multiline))
+
+    def last_start(self) -> int:
+        """The greatest offset at which a chunk begins."""
+        return 0 if self._chunks is None else self._chunks.selectExpr("max(start)").first()[0]
+
+
+def read_records(spark: SparkSession, locations: Sequence[Location], **options: Any) -> DataFrame:
+    """The records of every file at or below the locations; see ``CsvFiles`` for the options."""
+    return CsvFiles(spark, locations, **options).records()
+
+
+def _unread_files(paths: Sequence[SharedPath]) -> DataFrame:
+    is_hidden = r"name RLIKE '(^|/)[_.][^/]*$'"
     return (
-        join_lookup(lines, broadcast_if_small(ends), ["file_id"], "inner")
-        .where("line_no >= first_line AND line_no <= last_line")
+        list_files(paths[0].spark, [path.uri for path in paths])
+        .where(f"IF({is_hidden}, name RLIKE '(?i)[.]csv([.]({'|'.join(CODECS)}))?$', size = 0)")
         .selectExpr(
-            "file_id",
-            "line_no - first_line + 1 AS line_no",
-            f"IF(line_no = last_line, {right_trimmed('line_text')}, line_text) AS line_text",
+            "uri AS file_id",
+            f"IF({is_hidden}, {SKIPPED_FILE}L, 1L) AS line_no",
+            "'' AS text",
+            "'' AS header",
+            "0 AS piece",
         )
     )

@@ -5,12 +5,16 @@ Both ways lead to a *records* frame, which is what the restore operators take:
 * ``file_id``, and ``line_no``, the line on which the record starts. Line 1 is the header itself.
 * ``text``: the record without its final LF.
 * ``header``: the file's cleaned column names, separated by commas; null if the file lacks line 1.
-* ``torn``: true for a line of a multi-line record that could not be put together.
+* ``piece``: 0, except in the further rows of a malformed record too long to gather in one.
+* ``counted_fields``: the fields of such a record in all its pieces; otherwise null.
+
+Records of whole files also have ``header_line``, their file's first line as it was written.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.errors import RecordTooLarge
 from rowferry.functions.csv_text import (
     cleaned_header,
     header_width,
@@ -25,10 +29,15 @@ from rowferry.runtime.joins import broadcast_if_small, join_lookup, join_summary
 from rowferry.runtime.scratch import Scratch
 
 LINES_PER_BLOCK = 2**14
+LINES_PER_PIECE = 2**14
+
+# The ``line_no`` of the row that stands for a file which was not read.
+SKIPPED_FILE = 0
 
-# Spark cannot hold a value of 2 GiB, and splitting a record makes further copies of it.
-MAX_RECORD_BYTES = 2**29
+# A JVM array ends at 2 GiB, and a Java string takes up to two bytes for each byte of a record.
+_LARGEST_VALUE_BYTES = 2**30
 
+_WHOLE = ("0 AS piece", "int(NULL) AS counted_fields")
 _LF = "\n"
 
 
@@ -37,19 +46,27 @@ def records_from_contents(
 ) -> DataFrame:
     """The records of files given as ``file_id`` and ``content``. Nothing is shuffled.
 
+    A row may also be a chunk of a file: its header followed by the lines from ``first_line`` on.
+
     Args:
         multiline: Let a quoted value span lines. Otherwise every line is a record.
         trim: Ignore white space and byte order marks at both ends of a file.
     """
-    first_line = r"substring_index(content, '\n', 1)"
     lines = rf"split({without_suffix('content', _LF)}, '\n')"
     texts = _record_at_each_line() if multiline else lines
     return (
-        files.selectExpr("file_id", f"{trimmed('content') if trim else 'content'} AS content")
-        .selectExpr("file_id", f"{cleaned_header(first_line)} AS header", f"{texts} AS texts")
-        .selectExpr("file_id", "header", "posexplode_outer(texts) AS (place, text)")
-        .where("text IS NOT NULL")
-        .selectExpr("file_id", "place + 1L AS line_no", "text", "header", "false AS torn")
+        files.selectExpr(
+            "file_id",
+            f"{'first_line - 2' if 'first_line' in files.columns else '0L'} AS skipped",
+            f"{trimmed('content') if trim else 'content'} AS content",
+        )
+        .selectExpr("*", r"substring_index(content, '\n', 1) AS header_line")
+        .selectExpr("*", f"{cleaned_header('header_line')} AS header", f"{texts} AS texts")
+        .selectExpr("* EXCEPT (content, texts)", "posexplode_outer(texts) AS (place, text)")
+        .where("text IS NOT NULL AND (place > 0 OR skipped = 0)")
+        .selectExpr(
+            "file_id", "place + 1 + skipped AS line_no", "text", "header", "header_line", *_WHOLE
+        )
     )
 
 
@@ -68,9 +85,10 @@ def records_from_lines(
     headers = headers_of(lines)
     if not multiline:
         return under_headers(lines, headers)
-    placed = (scratch or Scratch.lasting(lines.sparkSession)).pin(_with_record_starts(lines))
+    scratch = scratch or Scratch.lasting(lines.sparkSession)
+    placed = scratch.pin(_with_record_starts(lines))
     pieces = placed.where("is_piece")
-    joined = _joined_pieces(pieces, headers).coalesce(task_count(pieces))
+    joined = _joined_pieces(pieces, headers, scratch).coalesce(task_count(pieces))
     return under_headers(placed.where("NOT is_piece"), headers).unionByName(
         join_lookup(joined, headers, ["file_id"], "left", keyed_like=pieces)
     )
@@ -86,11 +104,20 @@ def headers_of(lines: DataFrame) -> DataFrame:
 
 def under_headers(lines: DataFrame, headers: DataFrame, how: str = "left") -> DataFrame:
     """Each line as a record of its own, joined to the result of ``headers_of``."""
-    records = lines.selectExpr("file_id", "line_no", "line_text AS text", "false AS torn")
+    records = lines.selectExpr("file_id", "line_no", "line_text AS text", *_WHOLE)
     spread = across_cores(records, "file_id", "line_no")
     return join_lookup(spread, headers, ["file_id"], how, keyed_like=lines)
 
 
+def require_holdable(stretches: DataFrame) -> None:
+    """Fail, saying where, if the ``bytes`` from some ``file_id``'s ``first_line`` fit no value."""
+    if huge := stretches.where(f"bytes > {_LARGEST_VALUE_BYTES}").first():
+        raise RecordTooLarge(
+            f"{huge.file_id} has a record of about {huge.bytes} bytes, "
+            f"at or soon after line {huge.first_line}"
+        )
+
+
 def _record_at_each_line() -> str:
     """For each line of ``content``, the record that starts there or else null."""
     inner_lines = f"array_repeat(CAST(NULL AS STRING), {occurrences('record', _LF)})"
@@ -143,30 +170,35 @@ def _with_record_starts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _joined_pieces(pieces: DataFrame, headers: DataFrame) -> DataFrame:
+def _joined_pieces(pieces: DataFrame, headers: DataFrame, scratch: Scratch) -> DataFrame:
     """Put the lines of multi-line records together.
 
-    One stray quote can make the rest of a huge file a single record. So fields and bytes are
-    counted first, and a record that is bound to be rejected stays in pieces, marked as torn.
+    One stray quote can make the rest of a huge file a single record. So fields are counted first,
+    and a record that is bound to be rejected is gathered only in pieces of ``LINES_PER_PIECE``.
     """
     fields = raw_fields("""IF(starts_quoted, concat('"', line_text), line_text)""")
-    verdicts = (
+    verdicts = scratch.pin(
         pieces.groupBy("file_id", "record_start")
         .agg(
-            F.expr(f"sum(size({fields}) - 1) + 1 AS fields"),
+            F.expr(f"int(least(sum(size({fields}) - 1) + 1, {2**31 - 1})) AS fields"),
             F.expr("sum(octet_length(line_text) + 1) AS bytes"),
         )
         .join(headers, "file_id", "left")
         .selectExpr(
             "file_id",
             "record_start",
-            f"NOT fields <=> {header_width('header')} OR bytes > {MAX_RECORD_BYTES} AS torn",
+            "bytes",
+            f"nullif(fields, {header_width('header')}) AS counted_fields",
         )
     )
+    gathered_whole = verdicts.where("counted_fields IS NULL")
+    require_holdable(gathered_whole.withColumnRenamed("record_start", "first_line"))
+
+    piece = f"IF(counted_fields IS NULL, 0, int((line_no - record_start) DIV {LINES_PER_PIECE}))"
     in_order = "sort_array(collect_list(struct(line_no, line_text))).line_text"
     return (
         join_summary(pieces, verdicts, ["file_id", "record_start"], "inner")
-        .groupBy("file_id", "torn", F.expr("IF(torn, line_no, record_start) AS first_line"))
+        .groupBy("file_id", "record_start", "counted_fields", F.expr(f"{piece} AS piece"))
         .agg(F.expr(rf"array_join({in_order}, '\n') AS text"))
-        .selectExpr("file_id", "first_line AS line_no", "text", "torn")
+        .withColumnRenamed("record_start", "line_no")
     )

@@ -1,43 +1,46 @@
 """Writing rows as backup CSV files, each of which starts with the header.
 
-Spark's text writer knows no header, so the header is put in front of the first record of each
-file. Both functions write to a new folder of the caller's, who then moves it into place.
+Spark's writers can neither head nor name their files, so tasks write the encoded records
+themselves. Names follow the task and its rows, so they sort in the rows' order and a retried task
+writes the same ones. Both functions fill a new folder, which the caller moves into place whole.
 """
 
 import math
-import re
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import itemgetter
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.csv_text import encoded_record, header_line
-from rowferry.functions.sql_text import literal
-from rowferry.runtime.files import SharedPath
-from rowferry.runtime.frames import Tally, local_frame
-from rowferry.runtime.numbering import place_in_partition
-
-_SPARK_PART_NAME = re.compile(r"part-(?P<task>\d+)-.*[.-]c(?P<chunk>\d+)\.txt")
+from rowferry.runtime.files import SharedPath, is_hidden
+from rowferry.runtime.frames import local_frame
+from rowferry.runtime.task_files import create_file, list_files, move_files
 
 
 @dataclass(frozen=True)
 class WrittenFiles:
-    """The number and total size of some CSV files."""
+    """The records, number and total size of some CSV files."""
 
+    rows: int
     files: int
     total_bytes: int
 
 
-def write_parts(rows: DataFrame, folder: SharedPath, rows_per_file: int, time_zone: str) -> int:
-    """Write the rows in their present order, with no shuffle, and return their number."""
-    records = rows.selectExpr(f"{encoded_record(rows.schema, time_zone)} AS record")
-    tally = Tally(records, all="true")
-    starts_file = f"{place_in_partition()} % {rows_per_file} = 0"
-    lines = tally.rows.selectExpr(_with_header(rows, starts_file))
-    lines.write.option("maxRecordsPerFile", rows_per_file).text(str(folder), "none", "\n")
-    return tally["all"]
+def write_parts(
+    rows: DataFrame, folder: SharedPath, rows_per_file: int, time_zone: str
+) -> WrittenFiles:
+    """Write the rows in their present order, with no shuffle."""
+    folder.make_folder()
+    record = encoded_record(rows.schema, time_zone)
+    records = rows.selectExpr("'part' AS stem", f"{record} AS record")
+    return _write(records, header_line(rows.schema), folder.uri, rows_per_file)
 
 
 def write_parts_by_period(
@@ -47,6 +50,7 @@ def write_parts_by_period(
     folder: SharedPath,
     rows_per_file: int,
     time_zone: str,
+    prefix: str = "part",
 ) -> None:
     """Write a folder of parts for each period, such as a day; see ``period_folders``.
 
@@ -68,8 +72,7 @@ def write_parts_by_period(
     )
     # The input partition is hashed too, so that copies of one record spread out.
     place = "start + pmod(xxhash64(record, input_partition), size)"
-    starts_file = "row_number() OVER (PARTITION BY period, task ORDER BY task) = 1"
-    (
+    records = (
         rows.selectExpr(
             f"{period} AS period",
             f"{encoded_record(rows.schema, time_zone)} AS record",
@@ -78,35 +81,55 @@ def write_parts_by_period(
         .join(F.broadcast(layout), "period")
         .selectExpr("period", "record", f"int(({place}) DIV {math.ceil(total / tasks)}) AS task")
         .repartitionById(tasks, "task")
-        .selectExpr("period", _with_header(rows, starts_file))
-        .write.partitionBy("period")
-        .option("maxRecordsPerFile", 0)
-        .text(str(folder), "none", "\n")
+        .sortWithinPartitions("period")
+        .select(F.concat("period", F.lit(f"/{prefix}")).alias("stem"), "record")
     )
+    for name in sizes:
+        (folder / name).make_folder()
+    _write(records, header_line(rows.schema), folder.uri, rows_per_file)
 
 
 def period_folders(folder: SharedPath) -> dict[str, SharedPath]:
     """The folders that ``write_parts_by_period`` made, by period and in order."""
-    names = sorted(name for name in folder.listing() if name.startswith("period="))
-    return {name.removeprefix("period="): folder / name for name in names}
-
-
-def move_parts(folder: SharedPath, destination: SharedPath, prefix: str = "part") -> WrittenFiles:
-    """Move written parts to ``.csv`` names whose order is the order of their rows.
-
-    Checksum files stay behind, or a backup that someone has corrected by hand could not be read.
-    """
-    destination.make_folder()
-    files = total_bytes = 0
-    for name, size in folder.listing().items():
-        if size and (part := _SPARK_PART_NAME.fullmatch(name)):
-            new_name = f"{prefix}-{int(part['task']):07}-{int(part['chunk']):07}.csv"
-            (folder / name).without_checksum().move_to(destination / new_name)
-            files += 1
-            total_bytes += size
-    return WrittenFiles(files, total_bytes)
-
-
-def _with_header(rows: DataFrame, starts_file: str) -> str:
-    header = literal(header_line(rows.schema) + "\n")
-    return f"IF({starts_file}, concat({header}, record), record) AS value"
+    return {name: folder / name for name in sorted(folder.listing()) if not is_hidden(name)}
+
+
+def move_parts(folder: SharedPath, destination: SharedPath) -> None:
+    """Have tasks merge a written folder into another one. A repeat moves only what is left."""
+    parts = list_files(folder.spark, [folder.uri]).where("endswith(name, '.csv')")
+    move_files(parts, folder, destination)
+
+
+def _write(records: DataFrame, header: str, folder: str, rows_per_file: int) -> WrittenFiles:
+    """Write each ``record`` to files named by its ``stem``, whose rows follow each other."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, rows, files, size = TaskContext.get().partitionId(), 0, 0, 0
+        for (stem, number), pieces in groupby(_by_file(batches, rows_per_file), itemgetter(0)):
+            with create_file(f"{folder}/{stem}-{task:07}-{number:07}.csv") as file:
+                files, size = files + 1, size + file.write(f"{header}\n".encode())
+                for _, piece in pieces:
+                    (text,) = pc.binary_join(pa.ListArray.from_arrays([0, len(piece)], piece), "\n")
+                    size += file.write(text.as_buffer()) + file.write(b"\n")
+                    rows += len(piece)
+        yield pa.record_batch({"rows": [rows], "files": [files], "bytes": [size]})
+
+    by_task = records.mapInArrow(write, "rows bigint, files bigint, bytes bigint")
+    (totals,) = by_task.groupBy().sum().collect()
+    return WrittenFiles(*(total or 0 for total in totals))
+
+
+def _by_file(
+    batches: Iterator[pa.RecordBatch], rows_per_file: int
+) -> Iterator[tuple[tuple[str, int], pa.Array]]:
+    """Runs of records, each with the stem and the number of the file that it belongs in."""
+    written = Counter()
+    for batch in batches:
+        stems, start = pc.run_end_encode(batch["stem"]), 0
+        for stem, stop in zip(stems.values.to_pylist(), stems.run_ends.to_pylist(), strict=True):
+            while start < stop:
+                number, filled = divmod(written[stem], rows_per_file)
+                count = min(stop - start, rows_per_file - filled)
+                yield (stem, number), batch["record"].slice(start, count)
+                written[stem] += count
+                start += count

@@ -2,8 +2,9 @@
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NullType, StringType, StructField, StructType
@@ -16,16 +17,22 @@ from rowferry.errors import (
     TableNotFound,
 )
 from rowferry.functions.sql_text import quoted
+from rowferry.sources.query_guard import guarded_sql, select_statement
 from rowferry.sources.rules import NO_RULES, TableRules
 from rowferry.sources.table import Table, repeated_names
 
 
 class Endpoint(ABC):
-    """Tables that are looked up by name, whatever the case of that name."""
+    """Tables that are looked up by name, whatever the case of that name.
+
+    Attributes:
+        clock: Gives the wall time in UTC that columns with a computed default take.
+    """
 
     def __init__(self, spark: SparkSession, read_only: bool):
         self.spark = spark
         self.read_only = read_only
+        self.clock: Callable[[], datetime] = lambda: datetime.now(UTC).replace(tzinfo=None)
 
     @abstractmethod
     def table_names(self) -> list[str]:
@@ -51,11 +58,13 @@ class Endpoint(ABC):
     def query(self, text: str, split_column: str | None = None) -> DataFrame:
         """The result of a user's SELECT. Any other statement is refused before it can run.
 
+        So is Spark SQL that would run a script or Java code, by which it could change the source.
+
         Args:
             split_column: An integer result column. A database sends its ranges to several tasks
                 at once, which gives up the query's order. Other endpoints are always parallel.
         """
-        result = self._select(_select_statement(text), split_column)
+        result = self._select(select_statement(text), split_column)
         if repeated := repeated_names(result.columns):
             raise InvalidQuery(f"Give distinct names to the result columns {', '.join(repeated)}")
         return result
@@ -66,6 +75,10 @@ class Endpoint(ABC):
             pass
         return self.table(name)
 
+    def fitted(self, rules: TableRules, rows: DataFrame) -> TableRules:
+        """The rules, with whatever else this endpoint must know to make a table for the rows."""
+        return rules
+
     def table_or_create(self, name: str, schema: StructType) -> Table:
         """The named table, which is first created with no rules if it is absent."""
         return self.table(name) if self.find(name) else self.create(name, schema)
@@ -82,6 +95,9 @@ class Endpoint(ABC):
         if stored := self.find(name):
             raise TableExists(f"Table {stored} already exists in {self}")
         rules.check_against(schema)
+        for key in rules.foreign_keys:
+            if key.parent.lower() != name.lower():
+                self.table(key.parent).columns_named(key.parent_columns)
         with self._building(name, storable(schema), rules) as table:
             yield table
 
@@ -105,14 +121,14 @@ class Endpoint(ABC):
             if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", statement, re.IGNORECASE)
         ]
         if not tables:
-            return self.spark.sql(statement)
+            return guarded_sql(self.spark, statement)
         frames = {f"table{place}": self._open(name).read() for place, name in enumerate(tables)}
         bindings = ", ".join(
             f"{quoted(name)} AS (SELECT * FROM {{{frame}}})"
             for name, frame in zip(tables, frames, strict=True)
         )
         escaped = statement.replace("{", "{{").replace("}", "}}")
-        return self.spark.sql(f"WITH {bindings}\n{escaped}", **frames)
+        return guarded_sql(self.spark, f"WITH {bindings}\n{escaped}", **frames)
 
 
 def storable(schema: StructType) -> StructType:
@@ -122,11 +138,3 @@ def storable(schema: StructType) -> StructType:
         is_untyped = isinstance(column.dataType, NullType)
         columns.append(StructField(column.name, StringType() if is_untyped else column.dataType))
     return StructType(columns)
-
-
-def _select_statement(text: str) -> str:
-    """The text without outer white space or a final semicolon, provided that it is a SELECT."""
-    statement = text.strip().removesuffix(";").rstrip()
-    if not re.match(r"select\b", statement, re.IGNORECASE):
-        raise InvalidQuery("Only a SELECT statement can be run")
-    return statement

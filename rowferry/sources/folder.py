@@ -15,7 +15,6 @@ import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -23,6 +22,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from rowferry.errors import NotWritable
 from rowferry.functions.sql_text import is_in, quoted
 from rowferry.runtime.files import Location, SharedPath, is_hidden
+from rowferry.runtime.task_files import move_files
 from rowferry.sources.endpoint import Endpoint
 from rowferry.sources.rules import NO_RULES, TableRules
 from rowferry.sources.table import Table
@@ -66,26 +66,27 @@ class FolderEndpoint(Endpoint):
             definition = json.loads((folder / _DEFINITION).read_text())
             schema = StructType.fromJson(definition["schema"])
             rules = TableRules.from_dict(definition["rules"])
-            return FolderTable(folder, stored_name, schema, rules, not self.read_only)
+            return FolderTable(self, folder, stored_name, schema, rules)
         path = folder if folder.exists() else self._root / f"{stored_name}{_SUFFIX}"
         rules = self._declared.get(stored_name.lower(), NO_RULES)
-        return PlainParquetTable(self.spark.read.parquet(path.pattern), stored_name, rules)
+        return PlainParquetTable(self, self.spark.read.parquet(path.pattern), stored_name, rules)
 
     @contextmanager
     def _building(self, name: str, schema: StructType, rules: TableRules) -> Iterator[Table]:
         definition = {"schema": schema.jsonValue(), "rules": rules.to_dict()}
         with self._root.temporary_child() as staging:
             (staging / _DEFINITION).write_text(json.dumps(definition, indent=1))
-            yield FolderTable(staging, name, schema, rules, writable=True)
+            yield FolderTable(self, staging, name, schema, rules)
             staging.move_to(self._root / name)
 
 
 class PlainParquetTable(Table):
     """Parquet that something else wrote."""
 
-    def __init__(self, rows: DataFrame, name: str, rules: TableRules):
+    def __init__(self, endpoint: Endpoint, rows: DataFrame, name: str, rules: TableRules):
         rules.check_against(rows.schema)
-        super().__init__(name, rows.schema, rules, writable=False)
+        super().__init__(endpoint, name, rows.schema, rules)
+        self.writable = False
         self._rows = rows
 
     def read(self) -> DataFrame:
@@ -99,9 +100,14 @@ class FolderTable(Table):
     """A table made of named loads."""
 
     def __init__(
-        self, folder: SharedPath, name: str, schema: StructType, rules: TableRules, writable: bool
+        self,
+        endpoint: Endpoint,
+        folder: SharedPath,
+        name: str,
+        schema: StructType,
+        rules: TableRules,
     ):
-        super().__init__(name, schema, rules, writable)
+        super().__init__(endpoint, name, schema, rules)
         self._folder = folder
 
     def loads(self) -> list[str]:
@@ -134,7 +140,7 @@ class FolderTable(Table):
         return self.read().where(f"{value} >= {candidate}").selectExpr(f"max({value})").first()[0]
 
     def append(self, rows: DataFrame, *, load: str | None = None) -> int:
-        if load is not None and self._has_taken(load):
+        if load is not None and self.has_taken(load):
             return 0
         return self._commit(rows, load=load)
 
@@ -151,35 +157,58 @@ class FolderTable(Table):
 
     def replace_matching(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Only the files that hold one of the keys are written again."""
-        keys = rows.selectExpr(*map(quoted, key))
-        file = rf"regexp_extract(_metadata.file_path, '.*/({_LOAD}=.*)') AS _file"
-        stored = self.read().selectExpr("*", file)
-        touched = stored.join(keys, list(key), "left_semi").select("_file").distinct().collect()
-        names = [name for (name,) in touched]
-        kept = stored.where(is_in("_file", names)).drop("_file").join(keys, list(key), "left_anti")
         with self._fixed(rows) as added:
-            self._commit(added.unionByName(kept), retire=[unquote(name) for name in names])
+            self._exchange(added.select(*map(quoted, key)), added)
             return added.count()
 
+    def delete_matching(self, keys: DataFrame) -> None:
+        """Remove the rows that have the values of one of these rows, in the columns of those."""
+        self._exchange(keys, self.read().limit(0))
+
+    def has_taken(self, load: str) -> bool:
+        name = f"{_LOAD}={load}"
+        return (self._folder / name).exists() or (self._folder / _RETIRED / name).exists()
+
+    def _exchange(self, keys: DataFrame, added: DataFrame) -> None:
+        """The names of the files to retire are a stored table, which only tasks read."""
+        self._require_writable()
+        path = rf"regexp_extract(_metadata.file_path, '.*/({_LOAD}=.*)')"
+        stored = self.read().selectExpr("*", f"url_decode(replace({path}, '+', '%2B')) AS _file")
+        journal = f"{_RETIRED}/files-{uuid.uuid4().hex}"
+        matching = stored.join(keys, keys.columns, "left_semi")
+        matching.selectExpr("_file AS name").distinct().write.parquet(str(self._folder / journal))
+        touched = self._listed_files(journal).toDF("_file")
+        kept = stored.join(touched, "_file", "left_semi").join(keys, keys.columns, "left_anti")
+        if touched.isEmpty():
+            self._commit(added)
+        else:
+            self._commit(added.unionByName(kept.drop("_file")), retire_listed=journal)
+
+    def _listed_files(self, journal: str) -> DataFrame:
+        reader = self._folder.spark.read.schema("name string")
+        return reader.parquet((self._folder / journal).pattern)
+
     def _scan(self, partition_filter: str) -> DataFrame:
         self._finish_swap()
         partitions = [StructField(_LOAD, StringType()), StructField(_DAY, DateType())]
         reader = self._folder.spark.read.schema(StructType([*self.schema, *partitions]))
         return reader.parquet(self._folder.pattern).where(partition_filter).drop(_LOAD, _DAY)
 
-    def _has_taken(self, load: str) -> bool:
-        name = f"{_LOAD}={load}"
-        return (self._folder / name).exists() or (self._folder / _RETIRED / name).exists()
-
-    def _commit(self, rows: DataFrame, load: str | None = None, retire: Sequence[str] = ()) -> int:
+    def _commit(
+        self,
+        rows: DataFrame,
+        load: str | None = None,
+        retire: Sequence[str] = (),
+        retire_listed: str | None = None,
+    ) -> int:
         self._finish_swap()
         published = f"{_LOAD}={load or _new_load_name()}"
         with self._completed(rows) as completed, self._folder.temporary_child() as staging:
             tally = self._tally(completed)
             self._write(tally.rows, staging)
             written = self._accepted_rows(tally)
-            if retire:
-                self._swap(staging, published, retire)
+            if retire or retire_listed:
+                self._swap(staging, published, retire, retire_listed)
             elif written:
                 staging.move_to(self._folder / published)
         return written
@@ -190,12 +219,14 @@ class FolderTable(Table):
             rows = rows.selectExpr("*", f"date({quoted(column)}) AS {_DAY}")
         rows.write.parquet(str(folder), partitionBy=_DAY if column else None)
 
-    def _swap(self, staging: SharedPath, published: str, retire: Sequence[str]) -> None:
+    def _swap(
+        self, staging: SharedPath, published: str, retire: Sequence[str], listed: str | None
+    ) -> None:
         """Exchange folders. The renames are noted first, so that a later run can finish them."""
         ready = f"_ready-{uuid.uuid4().hex}"
         staging.move_to(self._folder / ready)
         moves = [*((name, f"{_RETIRED}/{name}") for name in retire), (ready, published)]
-        (self._folder / _UNFINISHED_SWAP).write_text(json.dumps(moves))
+        (self._folder / _UNFINISHED_SWAP).write_text(json.dumps({"files": listed, "moves": moves}))
         self._finish_swap()
 
     def _finish_swap(self) -> None:
@@ -204,7 +235,10 @@ class FolderTable(Table):
             return
         if not self.writable:
             raise NotWritable(f"{self.name} has an unfinished change; open it as a target first")
-        for old, new in json.loads(note.read_text()):
+        swap = json.loads(note.read_text())
+        if swap["files"]:
+            move_files(self._listed_files(swap["files"]), self._folder, self._folder / _RETIRED)
+        for old, new in swap["moves"]:
             origin, destination = self._folder / old, self._folder / new
             if origin.exists():
                 # Some days of a load may have been retired before the rest of it.

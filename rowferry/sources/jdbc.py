@@ -4,6 +4,7 @@ import logging
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType,
 from rowferry.errors import RowferryError
 from rowferry.functions.dates import UTC
 from rowferry.functions.sql_text import literal, quoted
-from rowferry.sources.database import INDEXED_TEXT_WIDTH, Connection, JdbcSettings, transaction
+from rowferry.sources.database import Connection, JdbcSettings, transaction
 from rowferry.sources.endpoint import Endpoint, storable
 from rowferry.sources.rules import NO_RULES, TableRules
 from rowferry.sources.table import Table
@@ -24,6 +25,10 @@ ROWS_PER_INSERT = 1_000
 ROWS_PER_FETCH = 10_000
 STAGING_ATTEMPTS = 3
 
+# Indexed text is as wide as its longest value, but leaves at least this room for later ones.
+_LEAST_INDEXED_WIDTH = 255
+_WIDEST_STANDARD_TEXT = 32_672
+
 _OWN_TABLES = "rowferry_"
 _LOADS_TABLE = f"{_OWN_TABLES}loads"
 _LOADS_SCHEMA = StructType([StructField(name, StringType()) for name in ("table_name", "load")])
@@ -44,6 +49,17 @@ class JdbcEndpoint(Endpoint):
             names = database.table_names()
         return sorted(name for name in names if not name.startswith(_OWN_TABLES))
 
+    def fitted(self, rules: TableRules, rows: DataFrame) -> TableRules:
+        """Measure the text columns that are to be indexed, as that needs a declared width."""
+        texts = (column.name for column in rows.schema if isinstance(column.dataType, StringType))
+        names = sorted(rules.indexed_columns().intersection(texts) - rules.text_widths.keys())
+        if not names:
+            return rules
+        # Some databases count UTF-16 units, of which a character may take two.
+        units = (f"max(octet_length(encode({quoted(name)}, 'UTF-16BE'))) DIV 2" for name in names)
+        widths = (max(size or 0, _LEAST_INDEXED_WIDTH) for size in rows.selectExpr(*units).first())
+        return replace(rules, text_widths={**rules.text_widths, **dict(zip(names, widths))})
+
     def read_relation(self, relation: str, split_column: str | None = None) -> DataFrame:
         """The rows of anything that may follow FROM, in one task for each range of a column."""
         rows = self.spark.read.format("jdbc").load(
@@ -92,8 +108,7 @@ class JdbcTable(Table):
     """
 
     def __init__(self, endpoint: JdbcEndpoint, name: str, schema: StructType, rules: TableRules):
-        super().__init__(name, schema, rules, writable=not endpoint.read_only)
-        self._endpoint = endpoint
+        super().__init__(endpoint, name, schema, rules)
         self._spark = endpoint.spark
         self._settings = endpoint.settings
         self._dialect = endpoint.settings.dialect
@@ -103,7 +118,7 @@ class JdbcTable(Table):
         indexed = [*self.rules.primary_key[:1], *(index.columns[0] for index in self.rules.indexes)]
         candidates = (self.schema[name] for name in [*indexed, *self.schema.names])
         integers = (each.name for each in candidates if isinstance(each.dataType, IntegralType))
-        return self._endpoint.read_relation(self._sql_name, next(integers, None))
+        return self.endpoint.read_relation(self._sql_name, next(integers, None))
 
     def count(self) -> int:
         return self._ask_server("COUNT(*)", self._sql_name)
@@ -113,7 +128,7 @@ class JdbcTable(Table):
 
     def append(self, rows: DataFrame, *, load: str | None = None) -> int:
         self._require_writable()
-        if load is not None and self._has_taken(load):
+        if load is not None and self.has_taken(load):
             return 0
         with self._staged(rows) as staging, transaction(self._spark, self._settings) as database:
             if load is not None:
@@ -147,8 +162,7 @@ class JdbcTable(Table):
         staged = f"staged.{name}"
         if isinstance(column.dataType, StringType) and "string" not in self._dialect.types:
             # Standard SQL cannot compare the CLOB in which text is staged.
-            width = self.rules.text_widths.get(column.name, INDEXED_TEXT_WIDTH)
-            staged = f"CAST({staged} AS VARCHAR({width}))"
+            staged = f"CAST({staged} AS VARCHAR({_WIDEST_STANDARD_TEXT}))"
         return f"{self._sql_name}.{name} = {staged}"
 
     def _delete_and_insert(self, condition: str, staging: str, rows: DataFrame) -> int:
@@ -196,7 +210,8 @@ class JdbcTable(Table):
 
     def _send(self, rows: DataFrame, staging: str) -> int:
         rows = _with_times_moved(rows, _jvm_time_zone(self._spark), UTC)
-        tally = self._tally(rows.coalesce(self._settings.connections))
+        # A shuffle, because coalescing would squeeze the work before it into as few tasks.
+        tally = self._tally(rows.repartition(self._settings.connections))
         tally.rows.write.format("jdbc").mode("append").save(
             **self._settings.options,
             **self._dialect.write_options,
@@ -205,12 +220,13 @@ class JdbcTable(Table):
         )
         return self._accepted_rows(tally)
 
-    def _has_taken(self, load: str) -> bool:
+    def has_taken(self, load: str) -> bool:
         """Look a load up in the list of committed loads, which is created on first use."""
         name, constant = self._dialect.name, self._dialect.constant
         with transaction(self._spark, self._settings) as database:
             if _LOADS_TABLE not in database.table_names():
-                rules = TableRules(primary_key=tuple(_LOADS_SCHEMA.names))
+                widths = dict.fromkeys(_LOADS_SCHEMA.names, _LEAST_INDEXED_WIDTH)
+                rules = TableRules(primary_key=tuple(widths), text_widths=widths)
                 (create,) = self._dialect.create_statements(_LOADS_TABLE, _LOADS_SCHEMA, rules)
                 database.execute(create)
             (found,) = database.first_row(

@@ -20,15 +20,30 @@ class Index:
     unique: bool = False
 
 
+@dataclass(frozen=True)
+class ForeignKey:
+    """Columns whose values, unless one is null, a row of the parent table must have."""
+
+    columns: tuple[str, ...]
+    parent: str
+    parent_columns: tuple[str, ...]
+
+    def __str__(self) -> str:
+        own, theirs = ", ".join(self.columns), ", ".join(self.parent_columns)
+        return f"FOREIGN KEY ({own}) REFERENCES {self.parent} ({theirs})"
+
+
 @dataclass(frozen=True)
 class TableRules:
     """Keys, constraints and layout. They travel with a table's structure between endpoints.
 
-    Every endpoint enforces ``not_null``. Only SQL databases enforce uniqueness; elsewhere keys
-    choose how a sync compares rows, and ``operators.keys`` checks them on request.
+    Every endpoint enforces ``not_null`` and ``foreign_keys`` on the rows that are loaded. Only SQL
+    databases enforce uniqueness; elsewhere keys choose how a sync compares rows, and
+    ``operators.keys`` checks them on request.
 
     Attributes:
         defaults: The constant that a column takes when a load leaves it out.
+        time_defaults: Columns that take the time of the load when it leaves them out.
         auto_id: A column that takes new, increasing ids when a load leaves it out.
         day_column: A time column by whose date a folder table is partitioned.
         text_widths: The declared greatest length of text columns in a SQL database.
@@ -41,22 +56,34 @@ class TableRules:
     auto_id: str | None = None
     day_column: str | None = None
     text_widths: Mapping[str, int] = field(default_factory=dict)
+    foreign_keys: tuple[ForeignKey, ...] = ()
+    time_defaults: tuple[str, ...] = ()
 
     def check_against(self, schema: StructType) -> None:
         """Fail if a rule names a column that the schema lacks."""
         named = {*self.primary_key, *self.not_null, *self.defaults, *self.text_widths}
-        named.update(column for index in self.indexes for column in index.columns)
-        named.update(filter(None, (self.auto_id, self.day_column)))
+        named.update(*(rule.columns for rule in (*self.indexes, *self.foreign_keys)))
+        named.update(self.time_defaults, filter(None, (self.auto_id, self.day_column)))
         if unknown := sorted(named - set(schema.names)):
             raise ColumnMismatch(f"Table rules name unknown columns: {', '.join(unknown)}")
 
+    def indexed_columns(self) -> set[str]:
+        """The columns of the primary key, the indexes and the foreign keys."""
+        others = (rule.columns for rule in (*self.indexes, *self.foreign_keys))
+        return set(self.primary_key).union(*others)
+
     def to_dict(self) -> dict[str, Any]:
         return asdict(self)
 
     @classmethod
     def from_dict(cls, stored: Mapping[str, Any]) -> TableRules:
         """The rules in a JSON object, which may leave any of them out."""
-        lists = {name: tuple(stored.get(name, ())) for name in ("primary_key", "not_null")}
+        listed = ("primary_key", "not_null", "time_defaults")
+        lists = {name: tuple(stored.get(name, ())) for name in listed}
+        lists["foreign_keys"] = tuple(
+            ForeignKey(tuple(key["columns"]), key["parent"], tuple(key["parent_columns"]))
+            for key in stored.get("foreign_keys", ())
+        )
         indexes = tuple(
             Index(index["name"], tuple(index["columns"]), index.get("unique", False))
             for index in stored.get("indexes", ())

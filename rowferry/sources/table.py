@@ -1,22 +1,38 @@
 """A named table that can be read, and changed all or nothing."""
 
+from __future__ import annotations
+
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, timedelta
+from graphlib import CycleError, TopologicalSorter
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-from rowferry.errors import ColumnMismatch, NotNullViolation, NotWritable
+from pyspark.sql.types import StructField, StructType
+
+from rowferry.errors import (
+    ColumnMismatch,
+    ConfigurationError,
+    ForeignKeyViolation,
+    NotNullViolation,
+    NotWritable,
+)
 from rowferry.functions.sql_text import all_of, any_null, is_in, literal, quoted
 from rowferry.runtime.balance import gathered_by
 from rowferry.runtime.frames import Tally
+from rowferry.runtime.joins import join_summary
 from rowferry.runtime.numbering import number_rows
 from rowferry.runtime.scratch import Scratch
-from rowferry.sources.rules import TableRules
+from rowferry.sources.rules import ForeignKey, TableRules
+
+if TYPE_CHECKING:
+    from rowferry.sources.endpoint import Endpoint
+
+BROKEN_RULE = "broken_rule"
 
 
 class Table(ABC):
@@ -27,11 +43,14 @@ class Table(ABC):
     number of rows that it wrote, and leaves the table as it was if it fails.
     """
 
-    def __init__(self, name: str, schema: StructType, rules: TableRules, writable: bool):
+    remembers_loads = True
+
+    def __init__(self, endpoint: Endpoint, name: str, schema: StructType, rules: TableRules):
+        self.endpoint = endpoint
         self.name = name
         self.schema = schema
         self.rules = rules
-        self.writable = writable
+        self.writable = not endpoint.read_only
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -41,6 +60,10 @@ class Table(ABC):
     def append(self, rows: DataFrame, *, load: str | None = None) -> int:
         """Add rows. A ``load`` name makes this idempotent: a repeat writes nothing."""
 
+    def has_taken(self, load: str) -> bool:
+        """Whether a load of this name has been committed."""
+        return False
+
     def replace_all(self, rows: DataFrame) -> int:
         """Put rows in the place of everything that the table holds."""
         raise NotWritable(f"{self.name} can only be appended to")
@@ -79,6 +102,31 @@ class Table(ABC):
             raise ColumnMismatch(f"Column given more than once: {', '.join(repeated)}")
         return [columns[name.lower()] for name in names]
 
+    def default_of(self, column: StructField) -> str:
+        """The SQL value that a column takes if a load leaves it out just now."""
+        value = self.rules.defaults.get(column.name)
+        if column.name in self.rules.time_defaults:
+            value = f"{self.endpoint.clock().isoformat()}Z"
+        return f"CAST({literal(value)} AS {column.dataType.simpleString()})"
+
+    def with_broken_rule(self, rows: DataFrame) -> DataFrame:
+        """The rows with ``broken_rule``: a foreign key whose parent row is missing, or null."""
+        judged = rows.withColumn(BROKEN_RULE, F.lit(None).cast("string"))
+        for key in self.rules.foreign_keys:
+            values = dict(zip(key.parent_columns, map(quoted, key.columns), strict=True))
+            parents = self._parent_keys(key, rows).withColumn("_has_parent", F.lit(True))
+            is_orphan = f"_has_parent IS NULL AND NOT {any_null(key.columns)}"
+            broken = F.expr(f"IF({is_orphan}, {literal(str(key))}, {BROKEN_RULE})")
+            joined = join_summary(judged, parents, values, "left")
+            judged = joined.withColumn(BROKEN_RULE, broken).drop("_has_parent")
+        return judged
+
+    def _parent_keys(self, key: ForeignKey, rows: DataFrame) -> DataFrame:
+        columns = list(map(quoted, key.parent_columns))
+        if key.parent.lower() == self.name.lower():
+            return self.read().select(*columns).union(rows.select(*columns)).distinct()
+        return self.endpoint.read(key.parent).select(*columns).distinct()
+
     def _require_writable(self) -> None:
         if not self.writable:
             raise NotWritable(f"{self.name} is read-only")
@@ -97,22 +145,18 @@ class Table(ABC):
         """The rows with exactly the table's columns, ready to be written with no more shuffling."""
         self._require_writable()
         given = self._given_values(rows)
-        values = []
-        for column in self.schema:
-            default = literal(self.rules.defaults.get(column.name))
-            omitted = f"CAST({default} AS {column.dataType.simpleString()})"
-            values.append(f"{given.get(column.name, omitted)} AS {quoted(column.name)}")
-        rows = rows.selectExpr(*values)
+        values = {column.name: self.default_of(column) for column in self.schema} | given
+        rows = rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))
+        if self.rules.foreign_keys:
+            orphan = self.with_broken_rule(rows).select(BROKEN_RULE).dropna().first()
+            if orphan:
+                raise ForeignKeyViolation(f"A row for {self.name} breaks {orphan[0]}")
 
         id_column = self.rules.auto_id
         if id_column is None or id_column in given:
             yield rows
             return
         first, id_type = self.highest(id_column) + 1, self.schema[id_column].dataType
-        if isinstance(id_type, LongType):
-            # 64 bits leave room for gaps, so each task counts in a range of its own.
-            yield rows.withColumn(id_column, F.expr(f"{first} + monotonically_increasing_id()"))
-            return
         with Scratch.temporary(rows.sparkSession) as scratch:
             numbered = number_rows(rows, "_id", first=first, scratch=scratch)
             yield numbered.withColumn(id_column, F.col("_id").cast(id_type)).drop("_id")
@@ -139,6 +183,22 @@ class Table(ABC):
             return added.count()
 
 
+def parents_first(tables: Sequence[Table]) -> Iterator[list[Table]]:
+    """The tables in waves, each of which refers to no table of its own or a later wave."""
+    by_name = {table.name.lower(): table for table in tables}
+    order = TopologicalSorter()
+    for name, table in by_name.items():
+        parents = {key.parent.lower() for key in table.rules.foreign_keys}
+        order.add(name, *(parents & by_name.keys()) - {name})
+    try:
+        order.prepare()
+    except CycleError as error:
+        raise ConfigurationError(f"Foreign keys form a cycle: {error.args[1]}") from None
+    while wave := order.get_ready():
+        yield [by_name[name] for name in wave]
+        order.done(*wave)
+
+
 def repeated_names(names: Sequence[str]) -> list[str]:
     """The names that occur more than once when case is ignored."""
     return [name for name, count in Counter(name.lower() for name in names).items() if count > 1]

@@ -7,7 +7,7 @@ from rowferry.functions.dates import UTC, backup_time_text
 from rowferry.functions.sql_text import quoted
 from rowferry.operators.export import LARGEST_CHUNK_ROWS, UNKNOWN_PERIOD
 from rowferry.runtime.files import Location, SharedPath
-from rowferry.sources.csv_writer import move_parts, period_folders, write_parts_by_period
+from rowferry.sources.csv_writer import move_parts, write_parts_by_period
 from rowferry.streaming.runner import StreamReport, drain
 
 _BATCHES = "_batches"
@@ -38,10 +38,11 @@ def export_stream(
             sizes = dict(batch.groupBy(F.expr(month)).count().collect())
         if sizes:
             with folder.temporary_child() as staging:
-                write_parts_by_period(batch, month, sizes, staging, LARGEST_CHUNK_ROWS, time_zone)
+                write_parts_by_period(
+                    batch, month, sizes, staging, LARGEST_CHUNK_ROWS, time_zone, prefix=load
+                )
                 staging.move_to(committed)
-        for name, parts in period_folders(committed).items():
-            move_parts(parts, folder / name, prefix=load)
+        move_parts(committed, folder)
         return sum(sizes.values())
 
     return drain(rows, checkpoint, write, every=every)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.functions.coercion import DOCUMENTED_DATES, DateReading
-from rowferry.operators.restore import append_accepted, decoded_once, rejected_lines
+from rowferry.operators.restore import BATCH_BYTES, restore_batches, restore_load
 from rowferry.runtime.files import Location, SharedPath
 from rowferry.runtime.frames import run_concurrently
 from rowferry.runtime.joins import join_lookup
 from rowferry.runtime.scratch import Scratch
-from rowferry.sources.csv_reader import read_records
+from rowferry.sources.csv_reader import CsvFiles
 from rowferry.sources.csv_records import headers_of, under_headers
 from rowferry.sources.folder import FolderEndpoint
 from rowferry.sources.table import Table
@@ -29,7 +29,7 @@ def restore_file_stream(
     dates: DateReading = DOCUMENTED_DATES,
     every: str | None = None,
 ) -> StreamReport:
-    """Restore each CSV file that appears below a folder exactly once."""
+    """Restore each CSV file that appears below a folder exactly once, a huge one in parts."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
     files = reader.load(str(folder), maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
 
@@ -38,8 +38,9 @@ def restore_file_stream(
         if not paths:
             return 0
         with Scratch.temporary(spark) as scratch:
-            records = read_records(spark, paths, multiline=multiline, scratch=scratch)
-            return _restore_batch(records, table, rejects, dates, load)
+            arrived = CsvFiles(spark, paths, multiline=multiline, scratch=scratch)
+            commits = restore_batches(arrived, BATCH_BYTES, table, rejects, dates, load)
+            return sum(inserted for inserted, _ in commits)
 
     return drain(files.select("path"), checkpoint, write, every=every)
 
@@ -57,41 +58,37 @@ def restore_line_stream(
     """Restore a stream of ``file_id``, ``line_no`` and ``line_text``, each line as a record.
 
     Lines may come in any order. Those that come before their file's header wait in a table beside
-    the checkpoint, which also keeps the headers, and go in with the batch that brings the header.
+    the checkpoint, go in with the batch that brings the header, and then leave that table. So a
+    batch reads no more state than one header per file and the lines that are still waiting.
 
     Args:
         final: No more lines will come, so set aside those that are still waiting.
     """
     spark = lines.sparkSession
     state = FolderEndpoint(spark, SharedPath.at(spark, checkpoint) / "state")
-    held = state.table_or_create("held_lines", lines.schema)
+    seen = state.table_or_create("header_lines", lines.schema)
+    waiting = state.table_or_create("waiting_lines", lines.schema)
 
     def write(batch: DataFrame, load: str) -> int:
-        earlier = held.read_except([load])
-        headers = headers_of(batch.unionByName(earlier))
         new_headers = batch.where("line_no = 1")
+        headers = headers_of(new_headers.unionByName(seen.read_except([load])))
         early = join_lookup(batch, headers, ["file_id"], "left_anti")
-        released = join_lookup(earlier, new_headers.select("file_id"), ["file_id"], "left_semi")
+        opened = new_headers.select("file_id")
+        released = join_lookup(waiting.read_except([load]), opened, ["file_id"], "left_semi")
         records = under_headers(batch.unionByName(released), headers, "inner")
-        _, inserted = run_concurrently(
+        (inserted, _), *_ = run_concurrently(
             spark,
-            lambda: held.append(new_headers.unionByName(early), load=load),
-            lambda: _restore_batch(records, table, rejects, dates, load),
+            lambda: restore_load(records, table, rejects, dates, load),
+            lambda: seen.append(new_headers, load=load),
+            lambda: waiting.append(early, load=load),
         )
+        # Last of all: a batch that is replayed after this finds its loads stored already.
+        waiting.delete_matching(opened)
         return inserted
 
     report = drain(lines, checkpoint, write, every=every)
-    if final and (loads := held.loads()):
-        waiting = join_lookup(held.read(), headers_of(held.read()), ["file_id"], "left_anti")
+    if final and (loads := waiting.loads()):
         reason = ("'refused' AS reason", "'no_header' AS detail")
-        refused = waiting.selectExpr("file_id", "line_no", *reason, "line_text AS text")
+        refused = waiting.read().selectExpr("file_id", "line_no", *reason, "line_text AS text")
         rejects.append(refused, load=f"{loads[-1]}-headerless")
     return report
-
-
-def _restore_batch(
-    records: DataFrame, table: Table, rejects: Table, dates: DateReading, load: str
-) -> int:
-    with decoded_once(records, table, dates) as decoded:
-        rejects.append(rejected_lines(decoded), load=load)
-        return append_accepted(decoded, table, load)

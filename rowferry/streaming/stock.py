@@ -28,8 +28,8 @@ def keep_live_balance(
     """After each batch, make the table ``name`` the totals of a snapshot of all lines so far.
 
     Lines are totalled before they meet the master data. The state is then one row per article and
-    warehouse, a hot article is combined in every task, and the join has no skew. A replayed batch
-    writes the same balance again.
+    warehouse, a hot article is combined in every task, and the join has no skew. A batch upserts
+    only the totals that it changed, and a replayed batch upserts the same ones again.
     """
     balance = target.table_or_create(name, StructType.fromDDL(BALANCE_COLUMNS))
     totals = (
@@ -44,15 +44,14 @@ def keep_live_balance(
             .agg(*exprs("sum(copies) AS copies", "sum(copies * units_per_pallet) AS units"))
         )
 
-        def write(all_totals: DataFrame, load: str) -> int:
-            return balance.replace_all(
-                all_totals.join(setups, STOCK_KEY).selectExpr(
-                    *STOCK_KEY,
-                    "lines * copies AS row_count",
-                    "pallets * copies AS qty_pallet",
-                    "pallets * units AS qty_each",
-                    "last_add_time",
-                )
+        def write(changed: DataFrame, load: str) -> int:
+            rows = changed.join(setups, STOCK_KEY).selectExpr(
+                *STOCK_KEY,
+                "lines * copies AS row_count",
+                "pallets * copies AS qty_pallet",
+                "pallets * units AS qty_each",
+                "last_add_time",
             )
+            return balance.replace_matching(rows, STOCK_KEY)
 
-        return drain(totals, checkpoint, write, every=every, output_mode="complete")
+        return drain(totals, checkpoint, write, every=every, output_mode="update")
