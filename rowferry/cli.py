@@ -6,7 +6,7 @@ import re
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from functools import cached_property
 from pathlib import Path
 from typing import NoReturn
@@ -15,10 +15,19 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from rowferry.errors import ConfigurationError, ConnectionFailed, EmptyResult, RowferryError
+from rowferry.errors import (
+    BackupMismatch,
+    ConfigurationError,
+    ConnectionFailed,
+    EmptyResult,
+    RowferryError,
+)
 from rowferry.functions.coercion import DateReading
 from rowferry.functions.dates import UTC
 from rowferry.operators import copying, estimate, export, restore, snapshot, sync
+from rowferry.operators.archiving import archive_months
+from rowferry.operators.verification import verify_backup
+from rowferry.runtime.scratch import scratch_space
 from rowferry.runtime.session import session_builder
 from rowferry.sources.endpoint import Endpoint
 from rowferry.sources.settings import SOURCE, TARGET, configured_endpoint, with_env_file
@@ -54,8 +63,9 @@ def run_command(
     """Run one command. A failure is logged, leaves its table as it was and gives exit code 1."""
     try:
         args = _parser().parse_args(argv)
-        commands = _Commands(spark or session_builder().getOrCreate(), environ, args)
-        return CommandResult(0, args.run(commands))
+        spark = spark or session_builder().getOrCreate()
+        with scratch_space(spark):
+            return CommandResult(0, args.run(_Commands(spark, environ, args)))
     except _COMMAND_FAILURES as error:
         log.error("%s", error)
         return CommandResult(1)
@@ -153,6 +163,34 @@ class _Commands:
         )
         return report.rows
 
+    def restore_large(self) -> int:
+        """Append one huge CSV file in several commits, going on where the last run stopped."""
+        args = self._args
+        report = restore.restore_in_batches(
+            args.path,
+            self._target.table(args.table),
+            self._target.table_or_create(args.rejects, restore.REJECTS_SCHEMA),
+            args.checkpoint,
+            batch_bytes=args.batch_bytes,
+            multiline=not args.line_by_line,
+            dates=DateReading(args.time_zone, args.free_form_dates),
+        )
+        return report.inserted_rows
+
+    def verify(self) -> int:
+        """Check that CSV files are a faithful backup of a table."""
+        args = self._args
+        report = verify_backup(args.path, self._chosen.table(args.table), args.key)
+        if not report.is_faithful:
+            report.findings.show()
+            raise BackupMismatch(f"{args.path} is not a faithful backup of {args.table}")
+        return 0
+
+    def archive(self) -> int:
+        """Move a target table's past months to CSV, each once its files are verified."""
+        args, table = self._args, self._target.table(self._args.table)
+        return archive_months(table, args.column, args.folder, before=args.before).archived_rows
+
     def estimate(self) -> int:
         """Predict the size and duration of a backup."""
         estimate.estimate_export(self._chosen.query(self._args.query)).show(vertical=True)
@@ -229,8 +267,18 @@ def _parser() -> argparse.ArgumentParser:
     _add_split_option(add(_Commands.custom_query, "query", "table"))
     _add_sync_options(add(_Commands.sync_table, "table"))
     _add_backup_options(add(_Commands.backup, "query"))
-    _add_restore_options(add(_Commands.restore, "path", "table"), streaming=False)
-    _add_restore_options(add(_Commands.restore_stream, "path", "table"), streaming=True)
+    whole = _add_restore_options(add(_Commands.restore, "path", "table"), resumable=False)
+    whole.add_argument("--trim", action="store_true", help="ignore white space around a file")
+    stream = _add_restore_options(add(_Commands.restore_stream, "path", "table"), resumable=True)
+    stream.add_argument("--files-per-batch", type=int, default=1000)
+    large = _add_restore_options(add(_Commands.restore_large, "path", "table"), resumable=True)
+    large.add_argument("--batch-bytes", type=int, default=restore.BATCH_BYTES)
+    verify = add(_Commands.verify, "path", "table")
+    verify.add_argument("--key", nargs="*", help="columns to report by instead of the primary key")
+    _add_endpoint_option(verify)
+    add(_Commands.archive, "table", "column", "folder").add_argument(
+        "--before", required=True, type=date.fromisoformat, help="a day of the first month to keep"
+    )
     _add_endpoint_option(add(_Commands.estimate, "query"))
     _add_snapshot_options(add(_Commands.snapshot))
     add(_Commands.check)
@@ -265,16 +313,16 @@ def _add_backup_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--time-zone", default=UTC)
 
 
-def _add_restore_options(command: argparse.ArgumentParser, streaming: bool) -> None:
+def _add_restore_options(
+    command: argparse.ArgumentParser, resumable: bool
+) -> argparse.ArgumentParser:
     command.add_argument("--line-by-line", action="store_true", help="no value spans lines")
     command.add_argument("--free-form-dates", action="store_true", help="rescue unusual date text")
     command.add_argument("--time-zone", default=UTC)
-    command.add_argument("--rejects", required=streaming, help="table for what is not restored")
-    if streaming:
+    command.add_argument("--rejects", required=resumable, help="table for what is not restored")
+    if resumable:
         command.add_argument("--checkpoint", required=True, help="shared folder for the progress")
-        command.add_argument("--files-per-batch", type=int, default=1000)
-    else:
-        command.add_argument("--trim", action="store_true", help="ignore white space around a file")
+    return command
 
 
 def _add_snapshot_options(command: argparse.ArgumentParser) -> None:
