@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.operators import cleaning
 from rowferry.plans.warehouse import LINE_KEY, read_table
+from rowferry.runtime.frames import Tally
 
 log = logging.getLogger(__name__)
 
@@ -26,11 +27,15 @@ def empty_to_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_dates(spark: SparkSession, folder: str, time_zone: str = "+07:00") -> DataFrame:
-    """Each line's expiry text, cleaned for UTC and for a local time zone."""
-    dates = _expiry_dates(spark, folder)
-    log.info("%d dates not recognised", cleaning.count_unrecognised_dates(dates, "expiry_text"))
-    in_utc = cleaning.normalize_dates(dates, "expiry_text", "cleaned_utc")
-    return cleaning.normalize_dates(in_utc, "expiry_text", "cleaned_local", time_zone)
+    """Each line's expiry text, cleaned for UTC and for a local time zone.
+
+    The dates that are not recognised are counted on the way, and logged once the result is read.
+    """
+    in_utc = cleaning.normalize_dates(_expiry_dates(spark, folder), "expiry_text", "cleaned_utc")
+    cleaned = cleaning.normalize_dates(in_utc, "expiry_text", "cleaned_local", time_zone)
+    tally = Tally(cleaned, unread=cleaning.is_unrecognised_date("expiry_text", "cleaned_utc"))
+    tally.when_counted(lambda: log.info("%d dates not recognised", tally["unread"]))
+    return tally.rows
 
 
 def normalize_free_form_dates(spark: SparkSession, folder: str) -> DataFrame:

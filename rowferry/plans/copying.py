@@ -1,22 +1,30 @@
 """Copies of the warehouse's tables and of query results."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.cli import run_command
 from rowferry.errors import NotNullViolation
-from rowferry.operators import copying
+from rowferry.operators import constraints, copying
 from rowferry.plans.rehearsal import Rehearsal
-from rowferry.plans.warehouse import ACCOUNT_RULES, ACTIVE_ACCOUNTS
+from rowferry.plans.warehouse import ACCOUNT_RULES, ACTIVE_ACCOUNTS, RUN_TIME, posts_with_authors
 from rowferry.runtime.frames import exprs, local_frame, map_concurrently
-from rowferry.sources.rules import TableRules
+from rowferry.sources.folder import FolderEndpoint
+from rowferry.sources.rules import ForeignKey, TableRules
 from rowferry.sources.settings import SOURCE, TARGET
 
-RECENT_POSTS_OF_ACTIVE_ACCOUNTS = """
+POSTS_OF_ACTIVE_ACCOUNTS = """
     SELECT p.created_at, p.title, p.user_id
-    FROM posts p JOIN app_users u ON u.id = p.user_id
-    WHERE u.active = 1 AND p.created_at >= '2025-10-01 00:00:00'
+    FROM {}
+    WHERE u.active = 1
 """
+IS_RECENT_POST = "created_at >= '2025-10-01 00:00:00'"
+
+POSTS_OF_ACCOUNTS = TableRules(
+    foreign_keys=(ForeignKey(("user_id",), "app_users", ("id",)),), time_defaults=("created_at",)
+)
 
 # Every table command, in uses that work and uses that must be refused.
 COMMAND_SESSION = (
@@ -124,12 +132,11 @@ def query_to_table(spark: SparkSession, folder: str, query: str = ACTIVE_ACCOUNT
     return run.target.read(report.table) if report.copied_rows else run.source.query(query)
 
 
-def query_append_to_table(
-    spark: SparkSession, folder: str, query: str = RECENT_POSTS_OF_ACTIVE_ACCOUNTS
-) -> DataFrame:
+def query_append_to_table(spark: SparkSession, folder: str, query: str | None = None) -> DataFrame:
     """The posts replica after a query's result has been appended to it by column name."""
     run = Rehearsal(spark, folder)
     posts = run.replica_of("posts")
+    query = query or POSTS_OF_ACTIVE_ACCOUNTS.format(posts_with_authors(run.source, IS_RECENT_POST))
     copying.query_to_table(run.source, query, run.target, posts.name)
     return posts.read()
 
@@ -158,6 +165,23 @@ def copy_related_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def copy_with_constraints(
+    spark: SparkSession, folder: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Copy accounts and posts under a foreign key and a time default; each post's outcome."""
+    declared = {"app_users": ACCOUNT_RULES, "posts": POSTS_OF_ACCOUNTS}
+    source = FolderEndpoint(spark, folder, read_only=True, rules=declared)
+    target = Rehearsal(spark, folder).target
+    accounts, posts = constraints.copy_structures(source, target, ["posts", "app_users"])
+
+    target.clock = lambda: run_time
+    copying.copy_data(source.table(accounts.name), accounts)
+    offered = source.read(posts.name)
+    constraints.load_under_rules(offered, posts, "orphans", default_if_null=["created_at"])
+    orphans = target.read("orphans").selectExpr(*offered.columns, "'orphan' AS outcome")
+    return posts.read().selectExpr("*", "'stored' AS outcome").union(orphans)
+
+
 def run_commands(spark: SparkSession, folder: str) -> DataFrame:
     """Run ``COMMAND_SESSION`` through the command line; the exit code and rows of each step."""
     run = Rehearsal(spark, folder)

@@ -56,3 +56,12 @@ RUN_COMMANDS = """
                 ELSE 0 END AS written_rows
     FROM range(1, 12) steps(step)
 """
+
+COPY_WITH_CONSTRAINTS = """
+    SELECT user_id, title,
+           if(is_orphan, created_at, coalesce(created_at, TIMESTAMP '2025-11-25 02:00:00'))
+               AS created_at,
+           if(is_orphan, 'orphan', 'stored') AS outcome
+    FROM (SELECT *, user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM app_users) AS is_orphan
+          FROM posts)
+"""

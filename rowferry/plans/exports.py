@@ -1,17 +1,18 @@
 """CSV backups of the warehouse. Results are read back from the files that were written."""
 
 import math
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.operators import export
+from rowferry.operators.archiving import archive_months
 from rowferry.operators.decoding import with_fields
 from rowferry.operators.restore import restore_csv
 from rowferry.plans.extracts import NEW_ACCOUNTS_WITH_POSTS, recent_rows
 from rowferry.plans.rehearsal import Rehearsal, stopping_at
-from rowferry.plans.warehouse import ACTIVE_ACCOUNTS, RUN_TIME
+from rowferry.plans.warehouse import ACTIVE_ACCOUNTS, HISTORY_BY_DAY, RUN_TIME, posts_with_authors
 from rowferry.runtime.files import Location
 from rowferry.runtime.frames import exprs, local_frame
 from rowferry.runtime.numbering import number_rows
@@ -41,7 +42,7 @@ def csv_export(spark: SparkSession, folder: str, query: str = ACTIVE_ACCOUNTS) -
     run = Rehearsal(spark, folder)
     report = export.export_query(run.source, query, run.folder)
     records = _written_records(spark, report.output)
-    return records.selectExpr("text AS record", "header")
+    return records.selectExpr("text AS record", "header_line AS header")
 
 
 def csv_export_chunked(
@@ -55,11 +56,10 @@ def csv_export_chunked(
     return records.selectExpr("substring_index(file_id, '/', -1) AS file_name", "text AS record")
 
 
-def ordered_export(
-    spark: SparkSession, folder: str, query: str = NEWEST_ACCOUNTS_FIRST
-) -> DataFrame:
+def ordered_export(spark: SparkSession, folder: str, query: str | None = None) -> DataFrame:
     """Back up a sorted result; each record with its place when the files are read in name order."""
     run = Rehearsal(spark, folder)
+    query = query or NEWEST_ACCOUNTS_FIRST.format(posts_with_authors(run.source))
     report = export.export_query(run.source, query, run.folder, allow_empty=True)
     records = _written_records(spark, report.output).select("file_id", "line_no", "text")
     numbered = number_rows(records, "record_no", ["file_id", "line_no"])
@@ -137,12 +137,29 @@ def csv_restore_file_stream(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def stock_history_archive(
+    spark: SparkSession, folder: str, before: date = date(2025, 11, 1)
+) -> DataFrame:
+    """Move the history's past months to CSV, stopping and restarting; where each row ends up."""
+    run = Rehearsal(spark, folder)
+    history, output = run.copy_of("stock_history", rules=HISTORY_BY_DAY), run.folder / "archive"
+    with stopping_at(step=1) as stop:
+        archive_months(history, "stock_date", output, before=before, after_writing=stop)
+    archive_months(history, "stock_date", output, before=before)
+    archived = with_fields(read_records(spark, [output]), "id").selectExpr(
+        "bigint(id) AS id", f"{_FOLDER_NAME} AS stock_month", "'archive' AS place", "text AS record"
+    )
+    month = "substr(string(stock_date), 1, 7)"
+    return archived.union(history.read().selectExpr("id", month, "'table'", "string(NULL)"))
+
+
 def _backed_up_and_restored(spark: SparkSession, folder: str, name: str) -> DataFrame:
     run = Rehearsal(spark, folder)
     rows = run.source.read(name)
     table = run.target.create(name, rows.schema)
     backup = run.folder / "backup"
-    export.export_rows(rows, backup, rows_per_file=export.DEFAULT_CHUNK_ROWS, allow_empty=True)
+    rows_per_file = min(export.DEFAULT_CHUNK_ROWS, max(rows.count() // 2, 1))
+    export.export_rows(rows, backup, rows_per_file=rows_per_file, allow_empty=True)
     restore_csv(backup, run.target, name)
     return table.read()
 

@@ -62,3 +62,10 @@ CSV_RESTORE_FILE_STREAM = """
     SELECT user_id, nullif(title, '') AS title, date_trunc('second', created_at) AS created_at
     FROM (FROM posts_replica UNION ALL FROM posts)
 """
+
+STOCK_HISTORY_ARCHIVE = f"""
+    SELECT id, strftime(stock_date, '%Y-%m') AS stock_month,
+           if(stock_date < '2025-11-01', 'archive', 'table') AS place,
+           if(place = 'archive', {record(COLUMNS["stock_history"])}, NULL) AS record
+    FROM stock_history
+"""

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.operators import extract
 from rowferry.operators.paging import Pager, SortKey
-from rowferry.plans.warehouse import ACTIVE_ACCOUNTS, RUN_TIME, read_table, warehouse
+from rowferry.plans.warehouse import (
+    ACTIVE_ACCOUNTS,
+    RUN_TIME,
+    posts_with_authors,
+    read_table,
+    warehouse,
+)
 
 PALLETS_BY_CUSTOMER = """
     SELECT warehouse_id, customer_id, count(*) AS line_count, sum(qty) AS qty_pallet
@@ -16,7 +22,7 @@ PALLETS_BY_CUSTOMER = """
 
 NEW_ACCOUNTS_WITH_POSTS = """
     SELECT u.id, u.name, u.email, p.title, p.created_at
-    FROM app_users u JOIN posts p ON u.id = p.user_id
+    FROM {}
     WHERE u.created_at >= '2024-01-01'
 """
 
@@ -38,12 +44,14 @@ def filter_project(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Every post of an account created since 2024, with its author."""
-    return warehouse(spark, folder).query(NEW_ACCOUNTS_WITH_POSTS)
+    source = warehouse(spark, folder)
+    return source.query(NEW_ACCOUNTS_WITH_POSTS.format(posts_with_authors(source)))
 
 
-def row_count(spark: SparkSession, folder: str, query: str = NEW_ACCOUNTS_WITH_POSTS) -> DataFrame:
-    """How many rows a query gives."""
-    return extract.count_rows(warehouse(spark, folder).query(query))
+def row_count(spark: SparkSession, folder: str, query: str | None = None) -> DataFrame:
+    """How many rows a query gives; by default that of ``join_extract``."""
+    rows = warehouse(spark, folder).query(query) if query else join_extract(spark, folder)
+    return extract.count_rows(rows)
 
 
 def limit_rows(spark: SparkSession, folder: str, limit: int = 1000) -> DataFrame:

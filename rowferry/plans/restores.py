@@ -1,7 +1,7 @@
 """Checking and restoring the warehouse's archived CSV backups.
 
 ``backup_files`` holds small backups of the accounts, a file to a row. ``backup_lines`` holds large
-backups of the inbound lines, a line to a row.
+backups of the inbound lines, a line to a row. ``full_backup`` is one huge backup, in blocks.
 """
 
 from datetime import datetime
@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.operators import decoding, recovery, restore
 from rowferry.operators.copying import create_from_rows
-from rowferry.plans.rehearsal import Rehearsal
-from rowferry.plans.warehouse import LINE_KEY, read_table, read_tables
+from rowferry.operators.verification import verify_backup
+from rowferry.plans.rehearsal import Rehearsal, stopping_at
+from rowferry.plans.warehouse import LINE_KEY, read_table, read_tables, warehouse
 from rowferry.runtime.scratch import Scratch
-from rowferry.sources.archive import unpack_archive
+from rowferry.sources.archive import assemble_file, unpack_archive
 from rowferry.sources.csv_records import (
     records_from_archive,
     records_from_contents,
@@ -112,6 +113,30 @@ def csv_restore_stream(spark: SparkSession, folder: str) -> DataFrame:
     return replica.read()
 
 
+def csv_restore_large_file(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
+    """Restore the full backup from one file, stopping and restarting; its rows and its rejects."""
+    run = Rehearsal(spark, folder)
+    table, rejects, file = run.empty_like("inbound_lines"), run.rejects(), run.folder / "full.csv"
+    size = assemble_file(run.source.read("full_backup"), file)
+    job = (file, table, rejects, run.folder / "checkpoint")
+    batch_bytes = min(size // batches + 1, restore.BATCH_BYTES)
+    with stopping_at(step=1) as stop:
+        restore.restore_in_batches(*job, batch_bytes=batch_bytes, after_commit=stop)
+    restore.restore_in_batches(*job)
+    rejected = rejects.read().where("reason IN ('malformed', 'bad_value')")
+    return table.read().unionByName(
+        rejected.select("reason", "line_no", "found_fields"), allowMissingColumns=True
+    )
+
+
+def backup_verify(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys on which the full backup differs from the inbound lines, and its bad records."""
+    source = warehouse(spark, folder)
+    with Scratch.temporary(spark) as scratch:
+        assemble_file(source.read("full_backup"), scratch.folder / "full.csv")
+        return verify_backup(scratch.folder / "full.csv", source.table("inbound_lines")).findings
+
+
 def restore_missing_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that the backups add to the inbound replica, and where each one came from."""
     run = Rehearsal(spark, folder)

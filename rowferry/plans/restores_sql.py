@@ -1,5 +1,6 @@
 """What the plans in ``restores`` return, in DuckDB SQL."""
 
+from rowferry.plans.exports_sql import CSV_ROUND_TRIP
 from rowferry.plans.text_sql import (
     BACKUP_TIME,
     COLUMNS,
@@ -185,3 +186,37 @@ RESTORE_POINT_IN_TIME = f"""{_ACCOUNTS}
     FROM accepted JOIN headers USING (file_id) JOIN backup_files USING (file_id)
     WHERE id IS NOT NULL AND written_at <= '2025-11-01' GROUP BY id
 """
+
+_FULL_BACKUP_RECORDS = rf"""
+    WITH backup_lines AS (
+        SELECT 1 AS file_id, generate_subscripts(parts, 1) AS line_no, unnest(parts) AS line_text
+        FROM (SELECT string_split(
+                         regexp_replace(string_agg(block_text, '' ORDER BY block_no), '\n$', ''),
+                         chr(10)) AS parts
+              FROM full_backup))
+    {_MULTILINE_RECORDS}
+"""
+_FULL_BACKUP = _decoded(_FULL_BACKUP_RECORDS, "inbound_lines")
+
+CSV_RESTORE_LARGE_FILE = f"""{_FULL_BACKUP}
+    SELECT * EXCLUDE (file_id, line_no) FROM accepted
+    UNION ALL BY NAME
+    SELECT verdict AS reason, line_no, len(raw)::INT AS found_fields
+    FROM judged WHERE verdict IN ('malformed', 'bad_value')
+"""
+
+BACKUP_VERIFY = f"""{_FULL_BACKUP},
+    counted AS (
+        SELECT * EXCLUDE (is_source), count(*) FILTER (is_source) AS in_source,
+               count(*) FILTER (NOT is_source) AS in_backup
+        FROM (SELECT *, true AS is_source FROM ({CSV_ROUND_TRIP})
+              UNION ALL SELECT * EXCLUDE (file_id, line_no), false FROM accepted)
+        GROUP BY ALL)
+    SELECT sortir_id, sortir_line_id, NULL::BIGINT AS line_no,
+           CASE WHEN sum(in_backup) = 0 THEN 'missing' WHEN sum(in_source) = 0 THEN 'extra'
+                WHEN min(in_source * in_backup) = 0 THEN 'changed' ELSE 'miscounted' END AS finding,
+           sum(in_source)::BIGINT AS source_rows, sum(in_backup)::BIGINT AS backup_rows
+    FROM counted GROUP BY 1, 2 HAVING bool_or(in_source <> in_backup)
+    UNION ALL BY NAME
+    SELECT line_no, verdict AS finding FROM judged WHERE verdict IN ('malformed', 'bad_value')
+"""

@@ -51,7 +51,11 @@ def stock_scope_filter(
     spark: SparkSession, folder: str, scope: StockScope = STOCK_SCOPE
 ) -> DataFrame:
     """Those of ``stock_lines_with_packs`` that the snapshot's scope keeps."""
-    return snapshot.in_scope(stock_lines_with_packs(spark, folder), scope)
+    lines, masters = _stock(spark, folder)
+    # The inputs are narrowed first, since Spark pushes no filter below a salted join.
+    narrowed = MasterData(*(snapshot.in_scope(rows, scope) for rows in vars(masters).values()))
+    joined = snapshot.lines_with_packs(snapshot.in_scope(lines, scope), narrowed)
+    return snapshot.in_scope(joined, scope).select(*_LINE, "active_flag", *_PALLET)
 
 
 def stock_projection(

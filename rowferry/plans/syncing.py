@@ -80,6 +80,16 @@ def sync_resume(spark: SparkSession, folder: str) -> DataFrame:
     return replica.read().select("id", "warehouse_id", "sku", "qty_each", "stock_date", "note_text")
 
 
+def sync_first_load_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """The inbound lines on a server that lacked them, after a sync that stopped and was rerun."""
+    run = Rehearsal(spark, folder)
+    lines = run.source.table("inbound_lines")
+    with stopping_at(step=2) as stop:
+        sync.sync_table(lines, run.target, commits=4, after_commit=stop)
+    sync.sync_table(lines, run.target, commits=2)
+    return run.target.read(lines.name)
+
+
 def sync_report(spark: SparkSession, folder: str) -> DataFrame:
     """What a sync of each replicated table would insert."""
     tables = read_tables(spark, folder, *REPLICAS, *REPLICAS.values())

@@ -63,3 +63,5 @@ SYNC_ALL_TABLES = f"""
     UNION ALL SELECT 'sku_warehouse', 'row', true, count(*), count(*) FROM sku_warehouse
     UNION ALL SELECT 'pack_details', 'row', true, count(*), count(*) FROM pack_details
 """
+
+SYNC_FIRST_LOAD_RESUME = "SELECT * FROM inbound_lines"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.operators.snapshot import HISTORY_RULES, StockScope
 from rowferry.runtime.frames import map_concurrently
+from rowferry.runtime.joins import salted_join_clause
 from rowferry.sources.folder import FolderEndpoint
 from rowferry.sources.rules import Index, TableRules
 
@@ -49,3 +50,10 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, Data
     """Several tables by name, in the order given, their schemas fetched side by side."""
     frames = map_concurrently(spark, warehouse(spark, folder).read, names)
     return dict(zip(names, frames, strict=True))
+
+
+def posts_with_authors(source: FolderEndpoint, condition: str = "true") -> str:
+    """A FROM clause that joins some posts ``p`` to accounts ``u``, splitting prolific authors."""
+    posts = (f"(SELECT * FROM posts WHERE {condition})", "p", "user_id")
+    measured = source.read("posts").where(condition)
+    return salted_join_clause(measured, posts, ("app_users", "u", "id"))
