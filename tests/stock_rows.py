@@ -60,4 +60,5 @@ def new_history(
 ) -> Table:
     """An empty table for snapshots of the lines."""
     rows = snapshot_rows(lines, masters, StockScope(), datetime(2025, 1, 1))
-    return endpoint.create("stock_history", rows.selectExpr("0L AS id", "*").schema, rules)
+    rows = rows.selectExpr("0L AS id", "*")
+    return endpoint.create("stock_history", rows.schema, endpoint.fitted(rules, rows))

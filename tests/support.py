@@ -34,7 +34,7 @@ def stored(
 ) -> Table:
     """A new table that holds the rows."""
     content = frame(endpoint.spark, columns, rows)
-    table = endpoint.create(name, content.schema, rules)
+    table = endpoint.create(name, content.schema, endpoint.fitted(rules, content))
     if rows:
         table.append(content)
     return table

@@ -4,6 +4,7 @@ import pytest
 
 from rowferry import TableRules, errors
 from rowferry.operators import copying, extract
+from rowferry.runtime.scratch import Scratch
 from tests.support import bag, frame, stored
 
 PAIRS = "k int, v string"
@@ -47,7 +48,7 @@ def test_a_limit_takes_the_lowest_keys(pairs, target, limit, keys):
     assert sorted(k for k, _ in bag(target.read("trial"))) == keys
 
 
-def test_a_large_limit_is_not_gathered_in_one_task(spark):
+def test_a_large_limit_is_not_gathered_in_one_task(spark, as_if_huge):
     limit = extract.LARGEST_GATHERED_LIMIT + 1
     first = extract.limit_rows(spark.range(2 * limit, 0, -1), limit, ["id"])
     spread = first.selectExpr("id", "spark_partition_id() AS task")
@@ -55,6 +56,23 @@ def test_a_large_limit_is_not_gathered_in_one_task(spark):
     assert (rows, highest) == (limit, limit) and tasks > 1
 
 
+@pytest.mark.parametrize("limit", [1000, 1001, 3500])
+def test_small_and_large_limits_keep_the_same_promise(spark, monkeypatch, limit):
+    monkeypatch.setattr(extract, "LARGEST_GATHERED_LIMIT", 1000)
+    stored_rows, pin = [], Scratch.pin
+
+    def recording(scratch, rows):
+        table = pin(scratch, rows)
+        stored_rows.append(table.count() if "wide" in table.columns else 0)
+        return table
+
+    monkeypatch.setattr(Scratch, "pin", recording)
+    rows = spark.range(9000).selectExpr("nullif(id * 7 % 3 * id % 400, 5) AS k", "'x' AS wide")
+    assert extract.limit_rows(rows, limit, ["k"]).collect() == rows.orderBy("k").take(limit)
+    assert extract.limit_rows(rows, limit).count() == limit
+    assert max(stored_rows, default=0) <= limit
+
+
 def test_a_table_travels_through_a_database_with_its_key(pairs, database, target):
     copying.copy_table(pairs, database, "pairs")
     copying.copy_table(database.table("PAIRS"), target, "back")

@@ -1,15 +1,18 @@
 """Cutting backups into records and fields. All damaged CSV text here is made up for the tests."""
 
+import gzip
 import random
+import sys
 
 import pytest
 
-from rowferry.errors import BackupNotFound
+from rowferry.errors import BackupNotFound, RecordTooLarge
+from rowferry.functions.text import PADDING_CHARACTERS, trimmed
 from rowferry.operators import decoding
 from rowferry.sources import csv_records
-from rowferry.sources.archive import unpack_archive
+from rowferry.sources.archive import assemble_file, unpack_archive
 from rowferry.sources.csv_reader import read_records
-from tests.support import bag, files_below, frame, settings
+from tests.support import bag, executed_plan, files_below, frame
 
 LINES = "file_id bigint, line_no bigint, line_text string"
 
@@ -74,10 +77,10 @@ def test_multiline_records_are_joined_across_blocks_in_any_order(spark, monkeypa
     rows = [(i, number, line) for i, lines in files.items() for number, line in enumerate(lines, 1)]
     rng.shuffle(rows)
     records = csv_records.records_from_lines(frame(spark, LINES, rows), multiline=True)
-    found = bag(records.where("NOT torn").select("file_id", "line_no", "text"))
+    found = bag(records.select("file_id", "line_no", "text"))
     expected = [(i, *record) for i in files for record in expected_records(files[i], True)]
     assert any("\n" in text for *_, text in well_formed(expected))
-    assert bag(well_formed(found.elements())) == bag(well_formed(expected))
+    assert found == bag(expected)
 
 
 def test_a_runaway_quote_does_not_gather_the_rest_of_the_file(spark):
@@ -85,28 +88,62 @@ def test_a_runaway_quote_does_not_gather_the_rest_of_the_file(spark):
         "1L AS file_id", "id AS line_no", """decode(id, 1, 'a,b', 3, '"x,y', 'x,y') AS line_text"""
     )
     records = csv_records.records_from_lines(lines, multiline=True)
-    assert tuple(records.selectExpr("count_if(torn)", "max(length(text))").first()) == (49_998, 4)
+    pieces = records.where("line_no >= 3").orderBy("piece").collect()
+    assert [(row.line_no, row.piece, row.counted_fields) for row in pieces] == [
+        (3, piece, 1) for piece in range(4)
+    ]
+    assert max(row.text.count("\n") for row in pieces) < csv_records.LINES_PER_PIECE
+    assert "\n".join(row.text for row in pieces) == '"' + "\n".join(["x,y"] * 49_998)
+    decoded = decoding.decode_records(records, frame(spark, "a string, b string").schema)
+    account = decoding.file_accounts(decoded).first()
+    assert (account.data_lines, account.malformed_lines) == (2, 1)
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 400, 10**6])
-@pytest.mark.parametrize(("multiline", "trim"), [(True, False), (False, True)])
+@pytest.mark.parametrize(("multiline", "trim"), [(True, False), (False, True), (True, True)])
 def test_files_read_the_same_whole_or_split(spark, tmp_path, whole_file_bytes, multiline, trim):
     rng, expected = random.Random(3), []
-    for number in range(12):
-        lines = ["a,b", *random_lines(rng, 20 * number)]
+    files = [["a,b", *random_lines(rng, 20 * number)] for number in range(12)]
+    files += [['a,"b', "1,2", '"runaway', *["x,y"] * 300], [" \u3000" * 300]]
+    for number, lines in enumerate(files):
         content = "\ufeff \n\r\n" * trim + "\n".join(lines) + rng.choice(["", "\n", " \n\n"])
-        (tmp_path / f"file {number}.csv").write_bytes(content.encode())
-        kept = content.strip("\ufeff \r\n") if trim else content.removesuffix("\n")
+        if number % 3 == 1:
+            (tmp_path / f"file {number}.csv.gz").write_bytes(gzip.compress(content.encode()))
+        else:
+            (tmp_path / f"file {number}.csv").write_bytes(content.encode())
+        kept = content.strip("\ufeff\u3000 \r\n") if trim else content.removesuffix("\n")
         expected += [(number, *record) for record in expected_records(kept.split("\n"), multiline)]
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
-        records = read_records(
-            spark, [tmp_path], multiline=multiline, trim=trim, whole_file_bytes=whole_file_bytes
-        )
-        number = r"int(regexp_extract(file_id, r'%20(\d+)\.csv'))"
-        intact = records.where("NOT torn AND header = 'a,b'")
-        found = bag(intact.selectExpr(number, "line_no", "text"))
-    assert bag(well_formed(found.elements())) == bag(well_formed(expected))
+    records = read_records(
+        spark, [tmp_path], multiline=multiline, trim=trim, whole_file_bytes=whole_file_bytes
+    )
+    number = r"int(regexp_extract(file_id, r'%20(\d+)\.csv'))"
+    assert bag(records.selectExpr(number, "line_no", "text")) == bag(expected)
+
+
+def test_tasks_and_sql_trim_the_same_characters(spark):
+    character = "decode(unhex(lpad(hex(id), 8, '0')), 'UTF-32')"
+    codes = spark.range(sys.maxunicode).where("id NOT BETWEEN 55296 AND 57343")
+    padding = codes.where(f"{trimmed(character)} = ''").collect()
+    assert {chr(code) for (code,) in padding} == set(PADDING_CHARACTERS)
+
+
+def test_a_large_file_is_read_by_many_tasks_and_its_text_is_not_shuffled(spark, tmp_path):
+    (tmp_path / "big.csv").write_text("a,b\n" + '1,"two\nlines"\n' * 5000)
+    records = read_records(spark, [tmp_path], whole_file_bytes=4000)
+    assert len(bag(records.selectExpr("spark_partition_id()"))) >= 8
+    assert "Exchange" not in executed_plan(records).partition("MapInArrow")[0]
+
+
+def test_a_record_that_no_value_can_hold_fails_with_its_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "_LARGEST_VALUE_BYTES", 500)
+    lines = ["a,b", '1,"long', *["line"] * 200, 'end"']
+    (tmp_path / "big.csv").write_text("\n".join(lines))
+    with pytest.raises(RecordTooLarge, match="big.csv .* line 2"):
+        read_records(spark, [tmp_path], whole_file_bytes=0)
+    table = frame(spark, LINES, [(7, number, line) for number, line in enumerate(lines, 1)])
+    with pytest.raises(RecordTooLarge, match="7 .* line 2"):
+        csv_records.records_from_lines(table, multiline=True)
 
 
 def test_a_missing_path_is_an_error(spark, tmp_path):
@@ -141,3 +178,12 @@ def test_an_archive_unpacks_to_exact_bytes_inside_its_folder(spark, tmp_path):
         "the files/2-a._COPYING_.csv": b"",
         "the files/3-.._.._b.csv": "é".encode(),
     }
+
+
+@pytest.mark.parametrize("count", [0, 500])
+def test_blocks_in_any_order_become_one_file(spark, tmp_path, count):
+    blocks = [(7 * number, f"é{number}\r") for number in range(count)]
+    table = frame(spark, "block_no bigint, block_text string", blocks[::-1])
+    content = "".join(text for _, text in blocks).encode()
+    assert assemble_file(table, tmp_path / "one file.csv") == len(content)
+    assert files_below(tmp_path) == {"one file.csv": content}

@@ -1,5 +1,6 @@
 """Restoring and recovering tables. All damaged CSV text here is made up for the tests."""
 
+import gzip
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -10,6 +11,7 @@ from hypothesis import settings as examples
 from rowferry import DateReading, FolderEndpoint, TableRules, errors
 from rowferry.operators import decoding, recovery, restore
 from rowferry.operators.export import export_rows
+from rowferry.plans.rehearsal import stopping_at
 from rowferry.sources.csv_records import records_from_archive, records_from_lines
 from tests.support import bag, frame, settings, stored
 
@@ -141,7 +143,9 @@ def test_every_line_and_file_is_accounted_for(target, tmp_path):
         ("header_only", None, "no_valid_row", None, None),
     ]
     named = target.read("rejects").selectExpr("split_part(file_id, '/', -1)", "* EXCEPT (file_id)")
-    assert bag(named) == bag(entries)
+    assert bag(named.drop("found_fields", "expected_fields")) == bag(entries)
+    malformed = named.where("reason = 'malformed'").select("found_fields", "expected_fields")
+    assert bag(malformed) == bag([(1, 2)])
     assert report.rejected == {reason: n for (reason,), n in bag([e[2:3] for e in entries]).items()}
 
 
@@ -207,3 +211,47 @@ def test_only_restorable_lines_cover_a_row(spark):
     assert bag(recovery.backup_coverage(files, live, "id", "seen")) == bag(
         [(1, 2, second, "covered"), (2, 1, first, "stale"), (3, 0, None, "never")]
     )
+
+
+@pytest.mark.parametrize("batch_bytes", [150, 10**6])
+def test_one_file_is_restored_across_a_stop(spark, target, rejects, tmp_path, batch_bytes):
+    records = [f'{number},"a,\n{number},b",' for number in range(25)]
+    records[3], records[20] = '3,"three\nwhole\nlines"', "x,,"
+    file = tmp_path / "accounts.csv.gz"
+    file.write_bytes(gzip.compress("\n".join(["id,name,seen", *records]).encode()))
+    table = stored(target, "accounts", ACCOUNTS)
+    job = (file, table, rejects, tmp_path / "checkpoint")
+
+    with stopping_at(step=1) as stop:
+        restore.restore_in_batches(*job, batch_bytes=batch_bytes, after_commit=stop)
+    committed = table.count()
+    assert 0 < committed < 23 if batch_bytes == 150 else committed == 23
+    assert restore.restore_in_batches(*job, batch_bytes=99).inserted_rows == 23 - committed
+
+    assert bag(table) == bag((n, f"a,\n{n},b", None) for n in range(25) if n not in (3, 20))
+    assert bag(rejects.read().drop("file_id", "detail")) == bag(
+        [(8, "malformed", records[3], 2, 3), (43, "bad_value", "x,,", 3, 3)]
+    )
+    file.write_bytes(gzip.compress(b"id"))
+    with pytest.raises(errors.BackupMismatch):
+        restore.restore_in_batches(*job)
+
+
+@pytest.mark.parametrize("rejects_name", [None, "bad"])
+def test_a_file_with_a_hidden_name_is_reported(target, tmp_path, rejects_name):
+    (tmp_path / "in").mkdir()
+    for name in ("a.csv", "_b.csv", "_SUCCESS"):
+        (tmp_path / "in" / name).write_text("id\n1\n")
+    stored(target, "accounts", ACCOUNTS)
+    report = restore.restore_csv(tmp_path / "in", target, "accounts", rejects=rejects_name)
+    assert (report.inserted_rows, report.rejected) == (1, {"skipped_file": 1})
+
+
+def test_rerunning_a_failed_restore_doubles_no_reject(target, rejects, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("id\n1\nx\n")
+    table = stored(target, "accounts", ACCOUNTS)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(restore, "append_accepted", lambda *_: 1 / 0)
+        restore.restore_csv(tmp_path / "a.csv", target, "accounts", rejects="rejects")
+    restore.restore_csv(tmp_path / "a.csv", target, "accounts", rejects="rejects")
+    assert (table.count(), rejects.count()) == (1, 1)

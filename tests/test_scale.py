@@ -3,12 +3,13 @@
 import re
 
 import pytest
+from py4j.clientserver import JavaClient
 
-from rowferry import errors
+from rowferry import errors, export_rows, restore_csv, scratch_space
 from rowferry.operators.snapshot import MasterData, pallet_setups
 from rowferry.operators.sync import IGNORE_CASE_AND_ACCENTS, missing_rows, sync_table
 from rowferry.plans import extracts, restores, stock
-from rowferry.plans.warehouse import STOCK_SCOPE, warehouse
+from rowferry.plans.warehouse import STOCK_SCOPE, posts_with_authors, warehouse
 from rowferry.runtime import balance, joins, scratch
 from rowferry.runtime.numbering import number_rows
 from rowferry.runtime.scratch import Scratch
@@ -131,3 +132,63 @@ def test_a_cluster_gets_no_machine_local_scratch(spark, monkeypatch):
     monkeypatch.setattr(scratch, "runs_in_one_process", lambda _: False)
     with pytest.raises(errors.ConfigurationError):
         Scratch.lasting(spark)
+
+
+def test_a_scratch_space_frees_the_results_made_in_it(spark):
+    outside = number_rows(spark.range(3), "n")
+    with scratch_space(spark):
+        inside = Scratch.lasting(spark)
+        assert inside.pin(spark.range(5)).count() == 5
+    assert not inside.folder.exists() and outside.count() == 3
+
+
+def test_a_source_of_unknown_size_is_salted_too(database):
+    table = stored(database, "pairs", "k bigint", [(7 if k % 3 else k,) for k in range(300)])
+    assert balance.HotKeys.measure(table.read(), ["k"]).splits
+
+
+def test_a_prolific_author_is_shared_between_tasks(spark, as_if_huge, skewed, source, tmp_path):
+    day = "TIMESTAMP_NTZ '2025-11-01 00:00:00' AS created_at"
+    tables = {
+        "posts": skewed.selectExpr("k AS user_id", "v AS title", day),
+        "app_users": spark.range(SIZE).selectExpr("id", "'n' AS name", "'e' AS email", day),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / "source" / name))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        recent = posts_with_authors(source, "created_at > '2025-10-01'")
+        for joined in (
+            extracts.join_extract(spark, str(source)),
+            source.query(f"SELECT u.name, p.title FROM {recent}"),
+        ):
+            assert joined.count() == SIZE and largest_share(joined) < 0.3
+
+
+def test_salted_stock_joins_keep_their_filters_and_shuffle_once(spark, as_if_huge, data_root):
+    plan = executed_plan(stock.stock_scope_filter(spark, str(data_root / "sf0.01")))
+    (pushed,) = re.findall(r"inbound_lines.* PushedFilters: (.*)", plan)
+    assert "_salt" in plan and "EqualTo(organization_id,ORG1)" in pushed
+    assert "In(warehouse_id" in pushed
+    assert plan.partition("inbound_lines")[0].count("Exchange hashpartitioning") == 1
+
+
+def test_many_files_take_no_more_calls_than_few(spark, target, tmp_path, monkeypatch):
+    """An export, a restore and an upsert, measured in characters that Python sends to the JVM."""
+    sent, send = [], JavaClient.send_command
+
+    def recording(client, command, *args, **options):
+        sent[-1] += len(command) * command.startswith("c")
+        return send(client, command, *args, **options)
+
+    for files in (8, 160):
+        rows = spark.range(files, numPartitions=files).selectExpr("id AS k", "'v' AS v")
+        table = target.create(f"pairs_{files}", rows.schema)
+        table.append(rows)
+        sent.append(0)
+        with monkeypatch.context() as patch:
+            patch.setattr(JavaClient, "send_command", recording)
+            assert table.replace_matching(rows.coalesce(1), ["k"]) == files
+            report = export_rows(rows.coalesce(4), tmp_path / table.name, rows_per_file=1)
+            restored = restore_csv(report.output, target, table.name, rejects=f"bad_{files}")
+        assert report.files == restored.inserted_rows == files
+    assert sent[1] < 1.05 * sent[0]

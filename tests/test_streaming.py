@@ -10,7 +10,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rowferry import StockScope
+from rowferry import FolderEndpoint, StockScope
 from rowferry.operators.restore import REJECTS_SCHEMA
 from rowferry.sources.folder import FolderTable
 from rowferry.streaming import export
@@ -148,10 +148,28 @@ def test_the_balance_is_current_after_each_batch(spark, deliver, target, tmp_pat
     def balance():
         return bag(target.read("live").drop("organization_id", "warehouse_id", "customer_id"))
 
-    with crash_after(monkeypatch, FolderTable, "replace_all", call=1):
+    with crash_after(monkeypatch, FolderTable, "replace_matching", call=1):
         keep_live_balance(lines, masters, scope, target, "live", tmp_path / "checkpoint")
     assert balance() == bag([("A", 1, Decimal(2), Decimal(20), late)])
     keep_live_balance(lines, masters, scope, target, "live", tmp_path / "checkpoint")
     assert balance() == bag(
         [("A", 2, Decimal(3), Decimal(30), late), ("TWICE", 2, None, None, None)]
     )
+
+
+def test_a_batch_writes_only_the_totals_that_it_changes(spark, deliver, target, tmp_path):
+    lines = deliver(LINES, [line("A", 2), line("TWICE", 1)], *[[line("A", 1)]] * 3)
+    masters, scope = master_data(spark), StockScope(pack_owner="C1")
+    report = keep_live_balance(lines, masters, scope, target, "live", tmp_path / "checkpoint")
+    assert (report.batches, report.rows) == (4, 5)
+    assert bag(target.read("live").select("sku", "row_count")) == bag([("A", 4), ("TWICE", 2)])
+
+
+def test_released_lines_leave_the_waiting_table(spark, deliver, target, tmp_path):
+    """Each batch brings a line of one file and the header of the file before it."""
+    batches = [[(number + 1, 2, str(number)), (number, 1, "k")] for number in range(4)]
+    lines = deliver("file_id bigint, line_no bigint, line_text string", *batches)
+    table, rejects = stored(target, "pairs", PAIRS), target.create("rejects", REJECTS_SCHEMA)
+    assert restore_line_stream(lines, table, rejects, tmp_path / "checkpoint").rows == 3
+    state = FolderEndpoint(spark, tmp_path / "checkpoint" / "state")
+    assert bag(state.read("waiting_lines")) == bag([(4, 2, "3")])

@@ -103,7 +103,7 @@ def test_automatic_ids_are_unique_and_above_the_old_ones(spark, endpoint, id_typ
     table = stored(endpoint, "t", f"k {id_type}, v string", [(70, "old")], TableRules(auto_id="k"))
     table.append(spark.range(50, numPartitions=5).selectExpr("'new' AS v"))
     ids = [k for k, v in bag(table) if v == "new"]
-    assert len(ids) == 50 and min(ids) == 71
+    assert sorted(ids) == list(range(71, 121))
 
 
 def test_a_named_load_is_stored_once(spark, rewritable):
@@ -212,6 +212,38 @@ def test_only_a_select_is_run(target, text):
         target.query(text)
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "SELECT TRANSFORM(k) USING 'touch {mark}' AS k FROM pairs",
+        "SELECT * FROM pairs WHERE k IN (SELECT TRANSFORM(k) USING 'touch {mark}' AS k FROM pairs)",
+        "SELECT reflect('java.lang.System', 'nanoTime')",
+        "SELECT (SELECT try_reflect('java.lang.System', 'getenv', v) FROM pairs)",
+        "SELECT * FROM (WITH x AS (SELECT java_method('java.lang.Math', 'random')) TABLE x)",
+        "SELECT IDENTIFIER('ref' || 'lect')('java.lang.System', 'nanoTime') FROM pairs",
+    ],
+)
+def test_a_query_may_run_no_script_and_no_java(source, tmp_path, text):
+    stored(source, "pairs", PAIRS, [(1, "a")])
+    with pytest.raises(errors.InvalidQuery):
+        source.query(text.format(mark=tmp_path / "ran")).collect()
+    assert not (tmp_path / "ran").exists()
+
+
+def test_harmless_look_alikes_are_run(source):
+    text = """SELECT transform(array(1), x -> x)[0], '"class":"a.TryReflect"' AS reflect"""
+    assert source.query(text).count() == 1
+
+
+def test_indexed_text_is_as_wide_as_its_values_or_must_be_declared(spark, database):
+    rows, rules = [(1, "x" * 299 + "a"), (2, "📦" * 300)], TableRules(primary_key=("v",))
+    table = stored(database, "pairs", PAIRS, rows, rules)
+    table.replace_matching(frame(spark, PAIRS, [(3, "x" * 299 + "b")]), ["v"])
+    assert bag(table) == bag([*rows, (3, "x" * 299 + "b")])
+    with pytest.raises(errors.ConfigurationError):
+        database.create("other", table.schema, rules)
+
+
 def test_a_second_statement_cannot_follow_the_select(endpoint):
     stored(endpoint, "PAIRS", PAIRS, [(1, "a")])
     with pytest.raises((PySparkException, Py4JJavaError)):
@@ -298,8 +330,10 @@ def test_mysql_tables_keep_microseconds_and_long_text(spark):
         indexes=(Index("one_code", ("code",), unique=True),),
         defaults={"code": "a\\'b"},
         auto_id="id",
+        text_widths={"code": 255},
     )
     dialect = JdbcSettings("jdbc:mysql://db.example/x").dialect
+    assert dialect.with_names("SELECT t.{id} FROM {posts} t") == "SELECT t.`id` FROM `posts` t"
     assert dialect.create_statements("t", schema, rules) == [
         "CREATE TABLE `t` (`id` BIGINT NOT NULL AUTO_INCREMENT, "
         r"`code` VARCHAR(255) DEFAULT 'a\\''b', `note` LONGTEXT, `at` DATETIME(6), "
