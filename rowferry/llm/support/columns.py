@@ -40,14 +40,12 @@ class Carried:
     """
 
     def __init__(self, rows: DataFrame, **inputs: Column):
-        self._aliases = {name: f"_carried_{place}" for place, name in enumerate(rows.columns)}
-        self.rows = rows.select(
-            *(column.alias(name) for name, column in inputs.items()),
-            *(named(name).alias(alias) for name, alias in self._aliases.items()),
-        )
+        self._aliases = [(name, f"_carried_{place}") for place, name in enumerate(rows.columns)]
+        aliases = (alias for _, alias in self._aliases)
+        self.rows = rows.select(*inputs.values(), "*").toDF(*inputs, *aliases)
 
     def restored(self, rows: DataFrame, *outputs: str) -> DataFrame:
         """The caller's columns and then the outputs, which replace columns of the same name."""
         taken = {name.lower() for name in outputs}
-        kept = [(name, alias) for name, alias in self._aliases.items() if name.lower() not in taken]
+        kept = [(name, alias) for name, alias in self._aliases if name.lower() not in taken]
         return rows.select(*(F.col(alias).alias(name) for name, alias in kept), *outputs)

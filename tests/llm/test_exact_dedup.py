@@ -70,3 +70,8 @@ def test_a_sparse_join_equals_a_plain_one(spark, as_if_huge, how):
     lookup = spark.range(0, 2500, 7).selectExpr("id AS key", "-id AS value")
     joined = join_sparse(rows, lookup, "key", how, Scratch.lasting(spark))
     assert bag(joined) == bag(rows.join(lookup, "key", how))
+
+
+def test_columns_whose_names_differ_only_in_case_are_carried(spark):
+    docs = spark.range(1).selectExpr("id AS doc_id", "'a' AS text", "1 AS note", "2 AS NOTE")
+    assert tuple(mark_exact_copies(docs).first())[:4] == (0, "a", 1, 2)
