@@ -21,7 +21,7 @@ from rowferry.llm.support.arrays import binary_array, bounds_of
 # The ids of all texts end to end, and where each text's ids start and the last one's end.
 Encoded = tuple[np.ndarray, np.ndarray]
 
-_CACHED_WORDS = 2**20
+_CACHED_WORDS = 2**19
 _LONGEST_CACHED_WORD = 64
 
 # The first bytes of U+0300 to U+037F in UTF-8.
@@ -61,12 +61,15 @@ class Vocabulary:
 
     def encoder(self) -> Callable[[pa.Array], Encoded]:
         """For one task, a function that encodes whole texts and adds no special tokens."""
+        # A reused worker keeps memory that earlier tasks freed, which Python objects cannot use.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
         tokenizer = _tokenizer(self.definition)
         return _WordCache(tokenizer).encode if self.by_word else partial(_encode_each, tokenizer)
 
 
 class _WordCache(dict[str, bytes]):
-    """The ids of the words met so far, as bytes. When it is full, it starts afresh."""
+    """The ids of the words met so far, as bytes. When full, it forgets the latest, rarest ones."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer, self._model = tokenizer, tokenizer.model
@@ -87,7 +90,8 @@ class _WordCache(dict[str, bytes]):
             ids = self._tokenizer.encode(word, add_special_tokens=False).ids
         packed = array("I", ids).tobytes()
         if len(self) >= _CACHED_WORDS:
-            self.clear()
+            for _ in range(_CACHED_WORDS // 8):
+                self.popitem()
         if len(word) <= _LONGEST_CACHED_WORD:
             self[word] = packed
         return packed
