@@ -115,8 +115,7 @@ def _write(records: DataFrame, header: str, folder: str, rows_per_file: int) ->
         yield pa.record_batch({"rows": [rows], "files": [files], "bytes": [size]})
 
     by_task = records.mapInArrow(write, "rows bigint, files bigint, bytes bigint")
-    (totals,) = by_task.groupBy().sum().collect()
-    return WrittenFiles(*(total or 0 for total in totals))
+    return WrittenFiles(*map(sum, zip((0, 0, 0), *by_task.collect(), strict=True)))
 
 
 def _by_file(
