@@ -49,7 +49,7 @@ _BLOCK = pa.schema(
         "n_tokens": pa.int64(),
     }
 )
-_STORED_BYTES_PER_SHARD = 128 * 2**20
+_STORED_BYTES_PER_TASK = 128 * 2**20
 _TEXT_BYTES_PER_BATCH = 2 * 2**20
 _ID_BYTES_PER_BLOCK = 2**18
 _BLOCKS_PER_TASK = 512
@@ -123,7 +123,7 @@ def read_token_files(spark: SparkSession, location: Location) -> DataFrame:
 def _encoded_in_order(
     texts: DataFrame, vocabulary: Vocabulary, end_id: int, id_type: np.dtype
 ) -> DataFrame:
-    """``doc_id`` and ``ids``, and a ``place`` that ascends with them, by one within each shard."""
+    """``doc_id`` and ``ids``, and a ``place`` that ascends with them, by one within each range."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = vocabulary.encoder()
@@ -135,9 +135,11 @@ def _encoded_in_order(
 
     order = ["doc_id", F.xxhash64("text")]
     return (
-        texts.repartitionByRange(task_count(texts, _STORED_BYTES_PER_SHARD), *order)
+        texts.repartitionByRange(task_count(texts), *order)
         .sortWithinPartitions(*order)
         .withColumn("place", F.monotonically_increasing_id())
+        # Small ranges sort in little memory. One task takes several, to make its word cache pay.
+        .coalesce(task_count(texts, _STORED_BYTES_PER_TASK))
         .mapInArrow(encode, "doc_id bigint, place bigint, ids binary")
     )
 
