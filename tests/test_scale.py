@@ -1,14 +1,17 @@
 """Properties that matter on a cluster: even tasks, few shuffles, pruned scans and safe scratch."""
 
+import logging
 import re
+import time
 
 import pytest
 from py4j.clientserver import JavaClient
 
 from rowferry import errors, export_rows, restore_csv, scratch_space
+from rowferry.operators.cleaning import count_unrecognised_dates
 from rowferry.operators.snapshot import MasterData, pallet_setups
 from rowferry.operators.sync import IGNORE_CASE_AND_ACCENTS, missing_rows, sync_table
-from rowferry.plans import extracts, restores, stock
+from rowferry.plans import cleaning, extracts, restores, stock, syncing
 from rowferry.plans.warehouse import STOCK_SCOPE, posts_with_authors, warehouse
 from rowferry.runtime import balance, joins, scratch
 from rowferry.runtime.numbering import number_rows
@@ -192,3 +195,30 @@ def test_many_files_take_no_more_calls_than_few(spark, target, tmp_path, monkeyp
             restored = restore_csv(report.output, target, table.name, rejects=f"bad_{files}")
         assert report.files == restored.inserted_rows == files
     assert sent[1] < 1.05 * sent[0]
+
+
+def test_a_filter_passes_a_salt_that_is_spread_by_columns(spark, as_if_huge):
+    hot = spark.range(SIZE).selectExpr("IF(id % 3 = 0, 7, id) AS k", "id AS n")
+    rows, lookup = Scratch.lasting(spark).pin(hot), spark.range(SIZE).toDF("k")
+    plan = executed_plan(joins.join_lookup(rows, lookup, ["k"], spread_by=["n"]).where("n < 9"))
+    assert "_salt" in plan and "LessThan(n,9)" in plan
+
+
+def test_a_sync_report_scans_each_table_once(spark, data_root):
+    report = syncing.sync_report(spark, str(data_root / "sf0.001"))
+    assert executed_plan(report).count("FileScan") == 6
+
+
+def test_unrecognised_dates_are_counted_in_the_same_scan(spark, data_root, caplog):
+    caplog.set_level(logging.INFO, "rowferry")
+    folder = str(data_root / "sf0.001")
+    lines = warehouse(spark, folder).read("inbound_lines")
+    message = f"{count_unrecognised_dates(lines, 'expiry_text')} dates not recognised"
+    cleaned = cleaning.normalize_dates(spark, folder)
+    assert message not in caplog.messages
+
+    assert executed_plan(cleaned).count("FileScan") == 1
+    deadline = time.monotonic() + 20
+    while message not in caplog.messages and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert message in caplog.messages
