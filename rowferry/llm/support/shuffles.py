@@ -4,16 +4,31 @@ A Spark row costs far more than such a record. So a task packs the records that
 address into a single row, a *parcel*, and the receiver gets them with ``groupBy("address")``.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rowferry.llm.support.arrays import binary_array, run_starts
+from rowferry.llm.support.arrays import binary_array, in_pieces, joined_values, run_starts
+from rowferry.runtime.balance import shuffle_partitions
 from rowferry.runtime.scratch import Scratch
 
+DESTINATION = "destination"
+FAN_OUT_BITS = 13
+
+# Arrays of equal length by field name, of which ``DESTINATION`` holds the addresses.
+Records = Mapping[str, np.ndarray]
+RecordSource = Callable[[Iterator[pa.RecordBatch]], Iterator[Records]]
+FieldTypes = Mapping[str, np.typing.DTypeLike]
+
+_ADDRESS_BYTES_PER_BATCH = 2**21
+_RELAYS_PER_TASK = 4
+
 _WORKSPACE_SETTINGS = {
     # Drop a step's shuffle files when it ends, instead of at some later garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -40,6 +55,24 @@ def parcels(addresses: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"address": narrow[order[firsts]].astype(np.int64), **packed})
 
 
+def routed_parcels(
+    rows: DataFrame, records_of: RecordSource, types: FieldTypes, addresses: int
+) -> DataFrame:
+    """The records that the rows give, in parcels that stay full however many addresses there are.
+
+    A batch that was cut for millions of addresses would give a parcel per record. So beyond
+    ``2**FAN_OUT_BITS`` addresses, records first go to the relay for the leading bits of theirs,
+    which streams them into new parcels by the next bits. Several tasks may share one relay.
+    """
+    relayed = {**types, DESTINATION: np.min_scalar_type(addresses - 1)}
+    lanes = math.ceil(_RELAYS_PER_TASK * shuffle_partitions(rows) / 2**FAN_OUT_BITS)
+    for shift in range((addresses - 1).bit_length() - FAN_OUT_BITS, 0, -FAN_OUT_BITS):
+        sent = rows.mapInArrow(partial(_pack, records_of, relayed, shift), parcel_schema(*relayed))
+        by_relay = sent.repartition("address", F.spark_partition_id() % lanes)
+        rows, records_of = by_relay.sortWithinPartitions("address"), partial(_unpack, relayed)
+    return rows.mapInArrow(partial(_pack, records_of, types, 0), parcel_schema(*types))
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
     """Temporary space for a job of many steps, each of which stores its result.
@@ -55,3 +88,16 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def _pack(
+    records_of: RecordSource, types: FieldTypes, shift: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for records in records_of(batches):
+        fields = {name: records[name].astype(dtype, copy=False) for name, dtype in types.items()}
+        yield parcels(records[DESTINATION] >> shift, **fields)
+
+
+def _unpack(types: FieldTypes, batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+    for batch in in_pieces(batches, DESTINATION, _ADDRESS_BYTES_PER_BATCH):
+        yield {name: joined_values(batch[name], dtype) for name, dtype in types.items()}

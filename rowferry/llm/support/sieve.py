@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowferry.llm.support.arrays import in_pieces, joined_values
-from rowferry.llm.support.shuffles import parcel_schema, parcels
+from rowferry.llm.support.shuffles import DESTINATION, Records, routed_parcels
 
 KEYS_PER_FRAGMENT = 2**20
 
@@ -43,7 +43,7 @@ def repeated_occurrences(
     fragments = max(math.ceil(expected / KEYS_PER_FRAGMENT), 64)
     types = {field.name: field.type.to_pandas_dtype() for field in fields}
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
         for batch in in_pieces(batches, "text", _BYTES_PER_BATCH):
             keys, values = find(batch)
             addresses = ((keys >> 32) * fragments >> 32).astype(np.int64)
@@ -52,8 +52,7 @@ def repeated_occurrences(
             surplus = later[pd.Series(keys[later]).duplicated()]
             addresses[surplus] = (addresses[surplus] + np.arange(len(surplus))) % fragments
             low_halves[surplus] = _KNOWN_REPEAT
-            typed = {name: values[name].astype(dtype) for name, dtype in types.items()}
-            yield parcels(addresses, _key=low_halves, **typed)
+            yield {DESTINATION: addresses, "_key": low_halves, **values}
 
     def sift(fragment: pa.Table) -> pa.Table:
         keys = joined_values(fragment["_key"], np.uint32)
@@ -62,5 +61,5 @@ def repeated_occurrences(
             {name: joined_values(fragment[name], dtype)[repeats] for name, dtype in types.items()}
         )
 
-    sent = texts.mapInArrow(send, parcel_schema("_key", *types))
+    sent = routed_parcels(texts, send, {"_key": np.uint32, **types}, fragments)
     return sent.groupBy("address").applyInArrow(sift, from_arrow_schema(fields))
