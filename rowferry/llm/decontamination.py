@@ -49,8 +49,10 @@ class Matching:
         threshold: The share of an item's shingle weight that a stretch of its length must hold.
             A shingle weighs ``ln(1 + items / items that have it)``, so wording that many items
             share counts for little.
-        radius: The Hamming distance, of 64 bits, up to which a window is verified. An exact
+        radius: The Hamming distance, of 64 bits, up to which every window is verified. An exact
             quotation is always at 0, and one changed word in 50 moves it by about 6.
+        reach: A window beyond the radius that the index turns up anyway is verified up to this
+            distance. That finds most edited quotations, with no further look-up.
         size_slack: How much shorter than an item its windows may be. At 0 every item length has
             its own windows, which takes that many times longer.
     """
@@ -58,6 +60,7 @@ class Matching:
     shingle_words: int = 5
     threshold: float = 0.8
     radius: int = 7
+    reach: int = 14
     size_slack: float = 0.25
 
 
@@ -222,8 +225,8 @@ class _Benchmark:
     def _size_class(self, width: int, items: np.ndarray, windows: np.ndarray) -> _SizeClass:
         size = _words_per_feature(width)
         sliding = (_sliding(self._words[item], size, width) for item in items)
-        fingerprints = [each.fingerprints(width - size + 1) for each in sliding]
-        index = HammingIndex(np.concatenate(fingerprints), self._matching.radius)
+        fingerprints = np.concatenate([each.fingerprints(width - size + 1) for each in sliding])
+        index = HammingIndex(fingerprints, self._matching.radius, self._matching.reach)
         return _SizeClass(width, np.repeat(items, windows), ranges(0 * windows, windows), index)
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:

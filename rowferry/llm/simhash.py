@@ -37,11 +37,12 @@ class HammingIndex:
 
     Two fingerprints within the radius differ by at most ``radius // 4`` bits in one of their four
     blocks. Each block's table files a fingerprint under every value that near to its own, so four
-    look-ups are sure to find it.
+    look-ups are sure to find it. They also turn up most fingerprints just beyond the radius, and
+    of those the ones within ``reach`` are reported too.
     """
 
-    def __init__(self, fingerprints: np.ndarray, radius: int):
-        self._fingerprints, self._radius = fingerprints, radius
+    def __init__(self, fingerprints: np.ndarray, radius: int, reach: int = 0):
+        self._fingerprints, self._reach = fingerprints, max(radius, reach)
         flips = np.array(
             [
                 sum(1 << bit for bit in bits)
@@ -58,7 +59,7 @@ class HammingIndex:
             self._tables.append((sizes > 0, bounds_of(sizes).astype(np.int32), entries))
 
     def near(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The indexes of each query and fingerprint within the radius, some more than once."""
+        """The indexes of each query and fingerprint found near it, some more than once."""
         found = []
         for block, (occupied, bounds, entries) in zip(_blocks(queries), self._tables, strict=True):
             hits = np.flatnonzero(occupied.take(block))
@@ -67,7 +68,7 @@ class HammingIndex:
             sizes = bounds.take(values + 1) - firsts
             asked, filed = np.repeat(hits, sizes), entries.take(ranges(firsts, sizes))
             distances = np.bitwise_count(queries.take(asked) ^ self._fingerprints.take(filed))
-            close = np.flatnonzero(distances <= self._radius)
+            close = np.flatnonzero(distances <= self._reach)
             found.append((asked[close], filed[close]))
         asked, filed = zip(*found, strict=True)
         return np.concatenate(asked), np.concatenate(filed)

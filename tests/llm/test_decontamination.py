@@ -57,6 +57,16 @@ def test_near_quotations_count_and_parts_do_not(spark):
     assert len(found) > 95
 
 
+def test_the_default_matching_finds_nearly_all_edited_quotations(spark):
+    """One changed word leaves each of these items over 80% of its shingles."""
+    items = [prose(seed, 30 + seed) for seed in range(30)]
+    rows = [(n, f"{text(100 + n, 20)} {edited(items[n % 30], n, 1)} end") for n in range(600)]
+    questions = benchmark(spark, list(enumerate(map(" ".join, items))))
+    leaks = find_leaks(documents(spark, rows), questions).collect()
+    assert all(leak.item_id == leak.doc_id % 30 for leak in leaks)
+    assert len(leaks) >= 0.98 * len(rows)
+
+
 def test_wording_that_all_items_share_counts_for_little(spark):
     template = text(1, 50)
     items = benchmark(spark, [(i, f"{template} {text(10 + i, 8)}") for i in range(40)])
