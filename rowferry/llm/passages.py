@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rowferry.llm.suffix_sort import BLOCKS, PASSAGE, period_of
+from rowferry.llm.suffix_sort import BLOCKS, PASSAGE, least_block_bytes, period_of
 from rowferry.llm.support.arrays import (
     GOLDEN,
     bounds_of,
@@ -30,6 +30,7 @@ from rowferry.llm.support.arrays import (
 )
 from rowferry.llm.support.bloom import join_sparse
 from rowferry.llm.support.sieve import Occurrences, repeated_occurrences
+from rowferry.runtime.balance import estimated_bytes
 from rowferry.runtime.scratch import Scratch
 
 BYTES_PER_BLOCK = 2**19
@@ -63,7 +64,8 @@ def candidate_blocks(texts: DataFrame, length: int, text_bytes: int, scratch: Sc
     # Copies of a passage share their landmark. In one block they cost the sort only once.
     order = ["landmark", "doc_id", "start"]
     clustered = passages.repartitionByRange(*order).sortWithinPartitions(*order)
-    lay_out = partial(_lay_out, period_of(length), BYTES_PER_BLOCK, length)
+    block_bytes = max(BYTES_PER_BLOCK, least_block_bytes(estimated_bytes(passages)))
+    lay_out = partial(_lay_out, period_of(length), block_bytes, length)
     blocks = scratch.pin(clustered.mapInArrow(lay_out, BLOCKS))
     scratch.release(suspects, passages)
     return blocks
@@ -174,7 +176,7 @@ def _lay_out(
             room[at : end - length], room[end - length : end] = length, countdown
         yield pa.record_batch(
             {
-                "block": [(TaskContext.get().partitionId() << 16) + number],
+                "block": [(TaskContext.get().partitionId() << 32) + number],
                 "passages": [np.array(placed, PASSAGE).tobytes()],
                 "text": [bytes(text)],
                 "room": [room.tobytes()],

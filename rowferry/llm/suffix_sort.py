@@ -38,6 +38,8 @@ _MAX_RANGES = 2**18
 _SAMPLES_PER_RANGE = 32
 _SAMPLED_BLOCK_STEP = 5
 
+_KEYS_PER_PARCEL = 16
+
 # A rank is its range's number followed by its place there, with room for so many expected ranges.
 _RANGE_HEADROOM = 32
 
@@ -49,6 +51,11 @@ def period_of(depth: int) -> int:
     return 1 if depth <= DIRECT_DEPTH else 3 * period_of(CoverTuples.depth_below(depth))
 
 
+def least_block_bytes(text_bytes: int) -> int:
+    """The size, 4 MiB at most, from which a block has more than a few keys for each range."""
+    return _KEYS_PER_PARCEL * min(text_bytes // KEYS_PER_RANGE, _MAX_RANGES)
+
+
 def later_occurrences(blocks: DataFrame, depth: int, scratch: Scratch) -> DataFrame:
     """``SPANS`` that cover each string of ``depth`` bytes which also starts earlier in the corpus.
 
