@@ -26,7 +26,7 @@ from rowferry.llm.support.columns import Carried, named, texts_by_id
 from rowferry.llm.support.components import star_links
 from rowferry.llm.support.groups import with_group_values
 from rowferry.llm.support.shuffles import workspace
-from rowferry.llm.support.sieve import Occurrences, repeated_occurrences
+from rowferry.llm.support.sieve import Occurrences, repeated_occurrences, without_copies
 from rowferry.llm.support.words import Words
 from rowferry.runtime.frames import exprs
 from rowferry.runtime.joins import join_lookup, join_summary
@@ -93,7 +93,8 @@ def similarity_classes(
 
     Texts of any length are shingled whole. Rows that repeat an id are one document, with their
     number in ``n_rows`` and the largest of their sets. Rows without an id take no part. Other
-    columns are ignored, and no rows give no rows.
+    columns are ignored, and no rows give no rows. Pass a stored table: it is scanned three times,
+    and a retried task must meet its rows in the same order.
     """
     with workspace(docs.sparkSession) as scratch:
         join = _Join(texts_by_id(docs, id_column, text_column), similarity, scratch)
@@ -249,7 +250,7 @@ class _Join:
         representatives = self.members.where("doc_id = set_id")
         copies = self._scratch.pin(self.members.where("doc_id != set_id").select("doc_id"))
         shared = repeated_occurrences(
-            join_sparse(self._texts, copies, "doc_id", "left_anti", self._scratch),
+            without_copies(self._texts, copies, self._scratch),
             shingles,
             pa.schema({"doc_id": pa.int64()}),
             expected=representatives.agg(F.sum("n_shingles")).first()[0] or 0,

@@ -21,6 +21,7 @@ from rowferry.llm.support.bloom import join_sparse
 from rowferry.llm.support.columns import Carried, named, text_of, texts_by_id
 from rowferry.llm.support.groups import with_group_values
 from rowferry.llm.support.shuffles import workspace
+from rowferry.llm.support.sieve import without_copies
 from rowferry.runtime.scratch import Scratch
 
 _SPAN_LIST = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
@@ -37,7 +38,8 @@ def repeated_spans(
 
     Texts of any length are searched whole; null, empty and shorter ones lose nothing. Rows that
     repeat an id are one document and share their spans. Rows without an id take no part. Other
-    columns are ignored, and no rows give no rows.
+    columns are ignored, and no rows give no rows. Pass a stored table: it is scanned three times,
+    and a retried task must meet its rows in the same order.
     """
     if not 0 < min_bytes < 2**15:
         raise ValueError("A repeat is from 1 to 32,767 bytes long")
@@ -50,7 +52,7 @@ def repeated_spans(
         grouped = with_group_values(digests, "digest", spread_by="doc_id", first=(F.min, "doc_id"))
         whole_texts = grouped.where("doc_id > first").selectExpr("doc_id", "0 AS start", "stop")
         copies = scratch.pin(whole_texts)
-        originals = join_sparse(texts, copies.select("doc_id"), "doc_id", "left_anti", scratch)
+        originals = without_copies(texts, copies, scratch)
 
         text_bytes = digests.agg(F.sum("stop")).first()[0] or 0
         blocks = candidate_blocks(originals, min_bytes, text_bytes, scratch)

@@ -7,6 +7,7 @@ beyond ``max_bytes`` it only gives more false alarms, which cost a shuffle but c
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -72,17 +73,26 @@ class BloomFilter:
 
 
 def join_sparse(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, scratch: Scratch
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str,
+    scratch: Scratch,
+    *,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Join wide rows to a stored lookup that names few of them, shuffling only those few.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        order: Columns to sort the shuffled rows by, so that a retried task repeats their order.
     """
     if will_be_broadcast(lookup):
         return rows.join(lookup, key, how)
     hits, misses = BloomFilter.of_keys(lookup, key, scratch).split(rows, key)
     joined = hits.join(lookup, key, how)
+    if order:
+        joined = joined.sortWithinPartitions(*order)
     if how in ("inner", "left_semi"):
         return joined
     return joined.unionByName(misses, allowMissingColumns=True)

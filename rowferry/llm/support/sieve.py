@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowferry.llm.support.arrays import in_pieces, joined_values
+from rowferry.llm.support.bloom import join_sparse
 from rowferry.llm.support.shuffles import DESTINATION, Records, routed_parcels
+from rowferry.runtime.scratch import Scratch
 
 KEYS_PER_FRAGMENT = 2**20
 
@@ -24,6 +26,12 @@ _KNOWN_REPEAT = 0
 Occurrences = tuple[np.ndarray, dict[str, np.ndarray]]
 
 
+def without_copies(texts: DataFrame, copies: DataFrame, scratch: Scratch) -> DataFrame:
+    """The texts whose ``doc_id`` is not in a stored table, in an order that the sieve can take."""
+    ids = copies.select("doc_id")
+    return join_sparse(texts, ids, "doc_id", "left_anti", scratch, order=("doc_id", "text"))
+
+
 def repeated_occurrences(
     texts: DataFrame,
     find: Callable[[pa.RecordBatch], Occurrences],
@@ -37,6 +45,8 @@ def repeated_occurrences(
     evenly over all fragments as known repeats, so a hot key overloads none.
 
     Args:
+        texts: Stored or sorted rows. Their order decides where a known repeat goes, so a task that
+            is run again after a lost executor must meet them in the same one.
         find: For a batch of ``texts``, a uniform 64-bit key and the fields of each occurrence.
         expected: Roughly how many occurrences there are in all.
     """

@@ -8,9 +8,11 @@ import pytest
 
 from rowferry.llm.support import shuffles
 from rowferry.llm.support.arrays import mix
+from rowferry.llm.support.bloom import join_sparse
 from rowferry.llm.support.shuffles import DESTINATION, routed_parcels
 from rowferry.llm.support.sieve import repeated_occurrences
 from rowferry.llm.support.words import Words
+from rowferry.runtime.scratch import Scratch
 from tests.llm.corpus import prose
 from tests.support import bag, frame
 
@@ -52,3 +54,11 @@ def test_the_sieve_keeps_every_occurrence_of_a_repeated_word(spark, monkeypatch,
 
     uses = Counter(word for doc in docs for word in doc)
     assert bag(kept) == bag([(n,) for n, doc in enumerate(docs) for word in doc if uses[word] > 1])
+
+
+def test_a_sparse_join_can_give_its_shuffled_rows_a_fixed_order(spark, as_if_huge):
+    rows = spark.range(600, numPartitions=6).selectExpr("id % 50 AS k", "xxhash64(id) AS v")
+    lookup, scratch = spark.range(20).toDF("k"), Scratch.lasting(spark)
+    joined = join_sparse(rows, lookup, "k", "left_semi", scratch, order=("k", "v"))
+    as_met = joined.selectExpr("spark_partition_id()", "k", "v").collect()
+    assert len(as_met) == 240 and as_met == sorted(as_met)
