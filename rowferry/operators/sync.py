@@ -15,6 +15,7 @@ from rowferry.errors import ConfigurationError
 from rowferry.functions.rows import comparable, fingerprint
 from rowferry.functions.sql_text import any_null, quoted
 from rowferry.operators.copying import create_from_rows
+from rowferry.runtime.balance import ROWS_OF_KEY
 from rowferry.runtime.frames import exprs, map_concurrently
 from rowferry.runtime.joins import join_lookup, join_summary, near_ids_of, will_be_broadcast
 from rowferry.runtime.scratch import Scratch
@@ -107,11 +108,12 @@ def sync_table(
     strategy = "key" if key else "row"
     stored_name, rows = target.find(source.name), source.read()
     name, created, synced = stored_name or source.name, stored_name is None, 0
+    keyless_count = None
     with Scratch.temporary(target.spark) as scratch:
         if created:
             missing = rows
         elif key and not collation:
-            missing = _missing_keys_first(rows, target.read(name), key, scratch)
+            missing, keyless_count = _missing_keys_first(rows, target.read(name), key, scratch)
         else:
             missing = missing_rows(
                 rows, target.read(name), key, null_safe=null_safe, collation=collation
@@ -129,7 +131,10 @@ def sync_table(
     rejected = 0
     nullable_key = [column for column in key if column not in source.rules.not_null]
     if nullable_key and not created:
-        rejected = _set_aside(rows.where(any_null(nullable_key)), target, rejects)
+        keyless = rows.where(any_null(nullable_key))
+        rejected = keyless.count() if keyless_count is None else keyless_count
+        if rejects is not None:
+            _set_aside(keyless if rejected else keyless.limit(0), target, rejects)
     return _reported(SyncReport(name, strategy, created, synced, rejected))
 
 
@@ -172,19 +177,23 @@ def sync_preview(source: DataFrame, target: DataFrame, key: Sequence[str] = ())
 
 def _missing_keys_first(
     source: DataFrame, target: DataFrame, key: list[str], scratch: Scratch
-) -> DataFrame:
+) -> tuple[DataFrame, int | None]:
     """``missing_rows`` for a large target, shuffling hardly any of the rows that it has already.
 
     The keys are compared on their own, and whole rows are then fetched only near the absent ones.
+    That one pass over the keys also finds the hot ones, and counts the rows with a null in their
+    key. Their number is returned too, or None if the target is small enough to need no such pass.
     """
-    source_keys, target_keys = (
-        rows.selectExpr(*map(quoted, key)).where(f"NOT {any_null(key)}").distinct()
-        for rows in (source, target)
-    )
+    columns, complete = list(map(quoted, key)), f"NOT {any_null(key)}"
+    target_keys = target.selectExpr(*columns).where(complete).distinct()
     if will_be_broadcast(target_keys):
-        return missing_rows(source, target, key)
-    absent = scratch.pin(source_keys.join(target_keys, key, "left_anti"))
-    return join_lookup(near_ids_of(source, absent, key[0]), absent, key, "left_semi")
+        return missing_rows(source, target, key), None
+    source_keys = source.groupBy(*exprs(*columns)).agg(*exprs(f"count(*) AS {ROWS_OF_KEY}"))
+    unmatched = scratch.pin(source_keys.join(target_keys, key, "left_anti"))
+    (keyless_count,) = unmatched.where(any_null(key)).selectExpr(f"sum({ROWS_OF_KEY})").first()
+    absent = unmatched.where(complete)
+    near = near_ids_of(source, absent, key[0])
+    return join_lookup(near, absent, key, "left_semi", keyed_like=absent), keyless_count or 0
 
 
 def _in_parts(
@@ -206,15 +215,13 @@ def _in_parts(
     return [pinned.where(f"_part = {part}").drop("_part") for part in range(parts)]
 
 
-def _set_aside(keyless: DataFrame, target: Endpoint, rejects: str | None) -> int:
-    """Count rows that cannot be synced, and store those that an earlier run has not stored."""
-    if rejects is None:
-        return keyless.count()
+def _set_aside(keyless: DataFrame, target: Endpoint, rejects: str) -> None:
+    """Store the rows that cannot be synced, unless an earlier run has stored them."""
     if target.find(rejects) is None:
-        return target.create(rejects, keyless.schema).append(keyless)
-    table = target.table(rejects)
-    table.append(missing_rows(keyless, table.read()))
-    return keyless.count()
+        target.create(rejects, keyless.schema).append(keyless)
+    else:
+        table = target.table(rejects)
+        table.append(missing_rows(keyless, table.read()))
 
 
 def _reported(report: SyncReport) -> SyncReport:

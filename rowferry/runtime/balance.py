@@ -8,8 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 SALT = "_salt"
+ROWS_OF_KEY = "_rows_of_key"
 
 # Every task yields a sketch. Merging them by this group first spares one task from merging all.
 TASK_GROUP = "spark_partition_id() % 256"
@@ -19,6 +21,7 @@ SMALL_INPUT_BYTES = 2 * 2**20
 FULL_TASK_BYTES = 4 * 2**20
 
 _MOST_SHARES = 4096
+_NARROW_TYPES = (NumericType, DateType, TimestampType, TimestampNTZType)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -64,12 +67,21 @@ class HotKeys:
 
     @classmethod
     def measure(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
-        """Count the key's buckets in one narrow scan, unless the input is known to be small."""
+        """Count the key's buckets in a narrow scan, unless the input is known to be small.
+
+        A key is hot only where its numbers and times alone are, so its text is read only then.
+        Rows that are grouped by key already may give their counts in ``ROWS_OF_KEY``.
+        """
         shares = min(shuffle_partitions(rows), _MOST_SHARES)
         unsplit = cls(max(1024, 16 * shares), {})
         if not key or estimated_bytes(rows) <= SMALL_INPUT_BYTES:
             return unsplit
-        sizes = dict(rows.groupBy(F.expr(unsplit._bucket(key))).count().collect())
+        typed = zip(key, rows.selectExpr(*key).schema, strict=True)
+        narrow = [value for value, column in typed if isinstance(column.dataType, _NARROW_TYPES)]
+        if 0 < len(narrow) < len(key) and not cls.measure(rows, narrow).splits:
+            return unsplit
+        count = F.sum(ROWS_OF_KEY) if ROWS_OF_KEY in rows.columns else F.count("*")
+        sizes = dict(rows.groupBy(F.expr(unsplit._bucket(key))).agg(count).collect())
         share = sum(sizes.values()) / shares
         hot = {bucket: size for bucket, size in sizes.items() if size > share / 2}
         # Parts of a quarter share keep tasks even when a few of them hash to the same one.

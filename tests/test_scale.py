@@ -6,8 +6,9 @@ import time
 
 import pytest
 from py4j.clientserver import JavaClient
+from pyspark.sql import functions as F
 
-from rowferry import errors, export_rows, restore_csv, scratch_space
+from rowferry import TableRules, errors, export_rows, restore_csv, scratch_space
 from rowferry.operators.cleaning import count_unrecognised_dates
 from rowferry.operators.snapshot import MasterData, pallet_setups
 from rowferry.operators.sync import IGNORE_CASE_AND_ACCENTS, missing_rows, sync_table
@@ -16,6 +17,7 @@ from rowferry.plans.warehouse import STOCK_SCOPE, posts_with_authors, warehouse
 from rowferry.runtime import balance, joins, scratch
 from rowferry.runtime.numbering import number_rows
 from rowferry.runtime.scratch import Scratch
+from rowferry.sources.folder import PlainParquetTable
 from tests.support import bag, executed_plan, settings, stored
 
 SIZE = 48_000
@@ -65,6 +67,30 @@ def test_a_large_keyed_sync_inserts_the_same_rows(as_if_huge, source, target, ke
     assert bag(replica) == bag([*missing, (1, "a"), (2, None)])
 
 
+def test_a_large_keyed_sync_scans_its_source_twice(spark, as_if_huge, skewed, source, target):
+    scanned = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def note_row():
+        scanned.add(1)
+        return True
+
+    rows = skewed.selectExpr("IF(k < 3, NULL, k) AS k", "v").where(note_row.asNondeterministic()())
+    replica = stored(target, "pairs", "k bigint, v string", [(8, "old")])
+    pairs = PlainParquetTable(source, rows, "pairs", TableRules(primary_key=("k",)))
+    report = sync_table(pairs, target)
+    assert (report.synced_rows, report.rejected_rows) == (SIZE - 3, 2)
+    assert scanned.value == 2 * SIZE
+    assert largest_share(replica.read(), "input_file_name()") < 0.25
+
+
+def test_text_is_not_read_for_hot_keys_if_the_numbers_show_none(spark, as_if_huge, skewed):
+    unreadable = spark.range(SIZE).selectExpr("id AS k", "string(raise_error('read')) AS v")
+    assert not balance.HotKeys.measure(unreadable, ["k", "v"]).splits
+    assert balance.HotKeys.measure(skewed, ["k", "v"]).splits
+    assert not balance.HotKeys.measure(spark.range(SIZE), ["7", "string(id)"]).splits
+
+
 def test_salting_does_not_separate_values_that_hash_differently(as_if_huge, skewed):
     narrower_keys = skewed.selectExpr("int(k) AS k", "v")
     other_spelling = skewed.selectExpr("k", "'E' AS v")
@@ -183,10 +209,12 @@ def test_many_files_take_no_more_calls_than_few(spark, target, tmp_path, monkeyp
         sent[-1] += len(command) * command.startswith("c")
         return send(client, command, *args, **options)
 
-    for files in (8, 160):
-        rows = spark.range(files, numPartitions=files).selectExpr("id AS k", "'v' AS v")
+    for files in (20, 2000):
+        rows = spark.range(files, numPartitions=10).selectExpr("id AS k", "'v' AS v")
         table = target.create(f"pairs_{files}", rows.schema)
-        table.append(rows)
+        with settings(spark, {"spark.sql.files.maxRecordsPerFile": 1}):
+            table.append(rows)
+        assert len(table.read().inputFiles()) == files
         sent.append(0)
         with monkeypatch.context() as patch:
             patch.setattr(JavaClient, "send_command", recording)
