@@ -15,7 +15,7 @@ from rowferry.runtime.frames import exprs, run_concurrently
 from rowferry.sources.csv_reader import read_records
 from rowferry.sources.folder import FolderTable
 from rowferry.sources.rules import TableRules
-from rowferry.streaming.stock import keep_live_balance
+from rowferry.streaming.stock import current_balance, keep_live_balance
 
 _LINE = (*LINE_KEY, "organization_id", "warehouse_id", "customer_id", "sku", "qty")
 _PALLET = ("pack_id", "pack_owner", "units_per_pallet")
@@ -136,7 +136,7 @@ def stock_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
     masters, checkpoint = MasterData.read_from(run.source), run.folder / "checkpoint"
     for lines in run.arrivals("inbound_lines"):
         keep_live_balance(lines, masters, STOCK_SCOPE, run.target, "live_stock", checkpoint)
-    return run.target.read("live_stock").drop("organization_id")
+    return current_balance(run.target.table("live_stock")).drop("organization_id")
 
 
 def nightly_close(spark: SparkSession, folder: str) -> DataFrame:

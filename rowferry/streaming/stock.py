@@ -1,6 +1,7 @@
 """A stock balance that follows the inbound lines, without waiting for the nightly snapshot."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowferry.operators.snapshot import STOCK_KEY, MasterData, StockScope, in_scope, pallet_setups
@@ -8,11 +9,23 @@ from rowferry.runtime.files import Location
 from rowferry.runtime.frames import exprs
 from rowferry.runtime.scratch import Scratch
 from rowferry.sources.endpoint import Endpoint
+from rowferry.sources.table import Table
 from rowferry.streaming.runner import StreamReport, drain
 
 BALANCE_COLUMNS = """organization_id string, warehouse_id string, customer_id string, sku string,
     row_count bigint, qty_pallet decimal(28,3), qty_each decimal(38,3),
-    last_add_time timestamp_ntz"""
+    last_add_time timestamp_ntz, version bigint"""
+
+# Outdated totals are folded away once the table has grown by this factor. So a reader meets few
+# of them, and all folds together write at most one and a half rows per changed total.
+_GROWTH_BEFORE_FOLDING = 3
+
+
+def current_balance(balance: Table) -> DataFrame:
+    """The latest totals of each article and warehouse in a table of ``keep_live_balance``."""
+    latest = F.max_by(F.struct("row_count", "qty_pallet", "qty_each", "last_add_time"), "version")
+    by_stock = balance.read().groupBy(*STOCK_KEY)
+    return by_stock.agg(latest.alias("latest")).select(*STOCK_KEY, "latest.*")
 
 
 def keep_live_balance(
@@ -25,13 +38,14 @@ def keep_live_balance(
     *,
     every: str | None = None,
 ) -> StreamReport:
-    """After each batch, make the table ``name`` the totals of a snapshot of all lines so far.
+    """After each batch, make the ``current_balance`` of table ``name`` that of all lines so far.
 
     Lines are totalled before they meet the master data. The state is then one row per article and
-    warehouse, a hot article is combined in every task, and the join has no skew. A batch upserts
-    only the totals that it changed, and a replayed batch upserts the same ones again.
+    warehouse, a hot article is combined in every task, and the join has no skew. A batch appends
+    only the totals that it changed, as a new ``version``; a replayed batch appends the same again.
     """
     balance = target.table_or_create(name, StructType.fromDDL(BALANCE_COLUMNS))
+    version_sizes = dict(balance.read().groupBy("version").count().collect())
     totals = (
         in_scope(lines, scope)
         .groupBy(*STOCK_KEY)
@@ -45,13 +59,21 @@ def keep_live_balance(
         )
 
         def write(changed: DataFrame, load: str) -> int:
+            version = max(version_sizes, default=0) + 1
             rows = changed.join(setups, STOCK_KEY).selectExpr(
                 *STOCK_KEY,
                 "lines * copies AS row_count",
                 "pallets * copies AS qty_pallet",
                 "pallets * units AS qty_each",
                 "last_add_time",
+                f"{version}L AS version",
             )
-            return balance.replace_matching(rows, STOCK_KEY)
+            written = version_sizes[version] = balance.append(rows)
+            first_size = version_sizes[min(version_sizes)]
+            if sum(version_sizes.values()) > _GROWTH_BEFORE_FOLDING * first_size:
+                folded = current_balance(balance).withColumn("version", F.lit(version))
+                version_sizes.clear()
+                version_sizes[version] = balance.replace_all(folded)
+            return written
 
         return drain(totals, checkpoint, write, every=every, output_mode="update")

@@ -7,16 +7,17 @@ from datetime import datetime
 from decimal import Decimal
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rowferry import FolderEndpoint, StockScope
+from rowferry import FolderEndpoint, MasterData, StockScope
 from rowferry.operators.restore import REJECTS_SCHEMA
 from rowferry.sources.folder import FolderTable
 from rowferry.streaming import export
 from rowferry.streaming.restore import restore_file_stream, restore_line_stream
 from rowferry.streaming.runner import parquet_arrivals
-from rowferry.streaming.stock import keep_live_balance
+from rowferry.streaming.stock import current_balance, keep_live_balance
 from rowferry.streaming.sync import sync_stream
 from tests.stock_rows import LINES, line, master_data
 from tests.support import bag, files_below, frame, stored
@@ -146,9 +147,10 @@ def test_the_balance_is_current_after_each_batch(spark, deliver, target, tmp_pat
     masters, scope = master_data(spark), StockScope(pack_owner="C1")
 
     def balance():
-        return bag(target.read("live").drop("organization_id", "warehouse_id", "customer_id"))
+        totals = current_balance(target.table("live"))
+        return bag(totals.drop("organization_id", "warehouse_id", "customer_id"))
 
-    with crash_after(monkeypatch, FolderTable, "replace_matching", call=1):
+    with crash_after(monkeypatch, FolderTable, "append", call=1):
         keep_live_balance(lines, masters, scope, target, "live", tmp_path / "checkpoint")
     assert balance() == bag([("A", 1, Decimal(2), Decimal(20), late)])
     keep_live_balance(lines, masters, scope, target, "live", tmp_path / "checkpoint")
@@ -158,18 +160,37 @@ def test_the_balance_is_current_after_each_batch(spark, deliver, target, tmp_pat
 
 
 def test_a_batch_writes_only_the_totals_that_it_changes(spark, deliver, target, tmp_path):
-    lines = deliver(LINES, [line("A", 2), line("TWICE", 1)], *[[line("A", 1)]] * 3)
+    articles = [line(f"S{number}", 1) for number in range(200)]
+    lines, known = deliver(LINES, articles, *[articles[:20]] * 19), frame(spark, LINES, articles)
+    pack = ("organization_id", "customer_id", "'P' AS pack_id", "'PL' AS pack_uom", "9 AS qty")
+    masters = MasterData(
+        sku_master=known.selectExpr("*", "'Y' AS active_flag"),
+        sku_warehouse=known.selectExpr("*", "'P' AS pack_id"),
+        pack_details=known.selectExpr(*pack).distinct(),
+    )
+    report = keep_live_balance(lines, masters, StockScope(), target, "live", tmp_path / "state")
+    ever_stored = sum(pq.read_metadata(f).num_rows for f in tmp_path.glob("target/**/*.parquet"))
+    assert report.batches == 20 and report.rows == ever_stored == 200 + 19 * 20
+    totals = current_balance(target.table("live"))
+    assert bag(totals.select("row_count")) == {(20,): 20, (1,): 180}
+
+
+def test_outdated_totals_are_folded_away_across_runs(spark, deliver, target, tmp_path):
     masters, scope = master_data(spark), StockScope(pack_owner="C1")
-    report = keep_live_balance(lines, masters, scope, target, "live", tmp_path / "checkpoint")
-    assert (report.batches, report.rows) == (4, 5)
-    assert bag(target.read("live").select("sku", "row_count")) == bag([("A", 4), ("TWICE", 2)])
+    deliver(LINES, [line("A", 2), line("TWICE", 1)])
+    for _ in range(2):
+        lines = deliver(LINES, *[[line("A", 1)]] * 3)
+        keep_live_balance(lines, masters, scope, target, "live", tmp_path / "checkpoint")
+    table = target.table("live")
+    assert table.count() == 3
+    assert bag(current_balance(table).select("sku", "row_count")) == bag([("A", 7), ("TWICE", 2)])
 
 
 def test_released_lines_leave_the_waiting_table(spark, deliver, target, tmp_path):
     """Each batch brings a line of one file and the header of the file before it."""
-    batches = [[(number + 1, 2, str(number)), (number, 1, "k")] for number in range(4)]
+    batches = [[(number + 1, 2, str(number)), (number, 1, "k")] for number in range(20)]
     lines = deliver("file_id bigint, line_no bigint, line_text string", *batches)
     table, rejects = stored(target, "pairs", PAIRS), target.create("rejects", REJECTS_SCHEMA)
-    assert restore_line_stream(lines, table, rejects, tmp_path / "checkpoint").rows == 3
+    assert restore_line_stream(lines, table, rejects, tmp_path / "checkpoint").rows == 19
     state = FolderEndpoint(spark, tmp_path / "checkpoint" / "state")
-    assert bag(state.read("waiting_lines")) == bag([(4, 2, "3")])
+    assert bag(state.read("waiting_lines")) == bag([(20, 2, "19")])
