@@ -72,7 +72,7 @@ def recent_rows_export(
     """Back up the accounts that logged in during the last days; each record with its id."""
     output = Rehearsal(spark, folder).folder / "recent_logins"
     export.export_rows(recent_rows(spark, folder, run_time, days), output, allow_empty=True)
-    records = with_fields(read_records(spark, [output]), "id")
+    records = with_fields(read_records(spark, [output], plain=True), "id")
     return records.selectExpr("bigint(id) AS id", "text AS record")
 
 
@@ -146,7 +146,7 @@ def stock_history_archive(
     with stopping_at(step=1) as stop:
         archive_months(history, "stock_date", output, before=before, after_writing=stop)
     archive_months(history, "stock_date", output, before=before)
-    archived = with_fields(read_records(spark, [output]), "id").selectExpr(
+    archived = with_fields(read_records(spark, [output], plain=True), "id").selectExpr(
         "bigint(id) AS id", f"{_FOLDER_NAME} AS stock_month", "'archive' AS place", "text AS record"
     )
     month = "substr(string(stock_date), 1, 7)"
@@ -165,4 +165,4 @@ def _backed_up_and_restored(spark: SparkSession, folder: str, name: str) -> Data
 
 
 def _written_records(spark: SparkSession, output: Location) -> DataFrame:
-    return read_records(spark, [output]).where("line_no > 1")
+    return read_records(spark, [output], plain=True).where("line_no > 1")

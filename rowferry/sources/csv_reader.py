@@ -29,6 +29,7 @@ class CsvFiles:
     Args:
         multiline: Let a quoted value span lines. Otherwise every line is a record.
         trim: Ignore white space and byte order marks at both ends of a file.
+        plain: No file is compressed, as in an export. A small backup then needs no job to plan.
         with_unread_files: Also bring in what Spark's scans pass over, so that a restore can report
             it: a file of no bytes as one empty line, and a CSV file with a hidden name as skipped.
     """
@@ -40,6 +41,7 @@ class CsvFiles:
         *,
         multiline: bool = True,
         trim: bool = False,
+        plain: bool = False,
         with_unread_files: bool = False,
         scratch: Scratch | None = None,
         whole_file_bytes: int = WHOLE_FILE_BYTES,
@@ -53,8 +55,8 @@ class CsvFiles:
         is_chunked = f"(_metadata.file_size > {whole_file_bytes} OR {is_packed})"
 
         # Spark plans as if each file were at least 4 MiB, and so makes too many tasks of tiny ones.
-        cores = spark.sparkContext.defaultParallelism
-        tasks = max(cores, estimated_bytes(files) // _BYTES_PER_TASK)
+        total_bytes = estimated_bytes(files)
+        tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
         whole = files.where(f"NOT {is_chunked}").selectExpr(_FILE_ID, "string(content) AS content")
         self._whole = records_from_contents(whole.coalesce(tasks), multiline=multiline, trim=trim)
         if with_unread_files:
@@ -62,7 +64,7 @@ class CsvFiles:
 
         self._multiline, self._chunks = multiline, None
         chunked = files.where(is_chunked).selectExpr(_FILE_ID)
-        if not chunked.isEmpty():
+        if (total_bytes > whole_file_bytes or not plain) and not chunked.isEmpty():
             scratch, size = scratch or Scratch.lasting(spark), max(whole_file_bytes // 4, 64)
             self._chunks = plan_chunks(chunked, size, scratch, multiline=multiline, trim=trim)
 

@@ -23,7 +23,7 @@ from rowferry.errors import (
 )
 from rowferry.functions.sql_text import all_of, any_null, is_in, literal, quoted
 from rowferry.runtime.balance import gathered_by
-from rowferry.runtime.frames import Tally
+from rowferry.runtime.frames import Tally, run_concurrently
 from rowferry.runtime.joins import join_summary
 from rowferry.runtime.numbering import number_rows
 from rowferry.runtime.scratch import Scratch
@@ -156,10 +156,14 @@ class Table(ABC):
         if id_column is None or id_column in given:
             yield rows
             return
-        first, id_type = self.highest(id_column) + 1, self.schema[id_column].dataType
         with Scratch.temporary(rows.sparkSession) as scratch:
-            numbered = number_rows(rows, "_id", first=first, scratch=scratch)
-            yield numbered.withColumn(id_column, F.col("_id").cast(id_type)).drop("_id")
+            highest, numbered = run_concurrently(
+                rows.sparkSession,
+                lambda: self.highest(id_column),
+                lambda: number_rows(rows, "_place", scratch=scratch),
+            )
+            new_id = (F.col("_place") + highest).cast(self.schema[id_column].dataType)
+            yield numbered.withColumn(id_column, new_id).drop("_place")
 
     def _tally(self, rows: DataFrame) -> Tally:
         required = [column for column in self.rules.not_null if column in rows.columns]
