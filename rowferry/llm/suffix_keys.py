@@ -16,6 +16,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from rowferry.llm.support.byte_strings import count_below, rank_strings
+
 # The shift after which suffixes with these two remainders both stand at sampled positions.
 _SHIFT = ((1, 1, 2), (1, 0, 0), (2, 0, 0))
 
@@ -93,7 +95,11 @@ class Prefixes:
 
     def count_smaller(self, keys: np.ndarray, among: np.ndarray) -> np.ndarray:
         """For each key, how many of some keys that are ``in_order`` come before it."""
-        return np.searchsorted(among, keys)
+        return count_below(keys, among)
+
+    def ranks(self, keys: np.ndarray) -> np.ndarray:
+        """For each key, how many are smaller. So ranks are equal exactly where the prefixes are."""
+        return rank_strings(keys)
 
     def in_order(self, keys: np.ndarray) -> np.ndarray:
         """The permutation that prepares keys for ``count_smaller``."""
@@ -152,19 +158,36 @@ class CoverTuples:
     def count_smaller(self, keys: np.ndarray, among: np.ndarray) -> np.ndarray:
         """For each tuple, how many of some tuples that are ``in_order`` come before it.
 
-        This is the merge: a tuple is placed in the sorted list of each remainder in turn.
+        A tuple is placed in the sorted list of each remainder in turn.
         """
         lists = [among[rows] for rows in _by_remainder(among)]
         counts = np.zeros(len(keys), np.int64)
         for own, rows in enumerate(_by_remainder(keys)):
-            tuples = keys[rows]
+            tuples = keys.take(rows)
             shifted = {shift: self._shifted(tuples, own, shift) for shift in set(_SHIFT[own])}
             counts[rows] = sum(
-                np.searchsorted(self._shifted(lists[other], other, shift), shifted[shift])
+                count_below(shifted[shift], self._shifted(lists[other], other, shift))
                 for other, shift in enumerate(_SHIFT[own])
             )
         return counts
 
+    def ranks(self, keys: np.ndarray) -> np.ndarray:
+        """For each tuple, how many are smaller: the merge of the three remainders.
+
+        Each two remainders are ranked together. The sum of a tuple's two ranks counts the smaller
+        tuples of its own remainder twice, so those are taken off once.
+        """
+        members = _by_remainder(keys)
+        tuples, ranks = [keys.take(rows) for rows in members], np.zeros(len(keys), np.int64)
+        for own, other in ((0, 1), (1, 2), (2, 0)):
+            both = [self._shifted(tuples[each], each, _SHIFT[own][other]) for each in (own, other)]
+            together = rank_strings(np.concatenate(both))
+            of_own, of_other = np.split(together, [len(members[own])])
+            ties = np.bincount(of_own)
+            ranks[members[own]] += of_own - (np.cumsum(ties) - ties).take(of_own)
+            ranks[members[other]] += of_other
+        return ranks
+
     def in_order(self, keys: np.ndarray) -> np.ndarray:
         """The permutation that sorts the tuples of each remainder among themselves."""
         return np.concatenate(
@@ -182,22 +205,12 @@ class CoverTuples:
         spans = [(1, skipped), (rank, self.rank_bytes), (tail, tuples.itemsize - tail)]
         layout = {f"at_{offset}": (f"S{size}", offset) for offset, size in spans if size}
         fields = tuples.view(np.dtype({**layout, "whole": (tuples.dtype, 0)}))
-        keys = _side_by_side(*(fields[name] for name in layout))
-        # Numbers compare several times faster than strings.
-        return keys.astype("S8").view(">u8").astype(np.uint64) if keys.itemsize <= 8 else keys
+        return _side_by_side(*(fields[name] for name in layout))
 
 
 SortKeys = Prefixes | CoverTuples
 
 
-def ranks_of(keys: np.ndarray, kind: SortKeys) -> np.ndarray:
-    """For each key, how many are smaller. So ranks are equal exactly where the prefixes are."""
-    order = kind.in_order(keys)
-    ordered, ranks = keys[order], np.empty(len(keys), np.int64)
-    ranks[order] = kind.count_smaller(ordered, ordered)
-    return ranks
-
-
 def _sampled(size: int) -> np.ndarray:
     return np.concatenate((np.arange(1, size, 3), np.arange(2, size, 3)))
 

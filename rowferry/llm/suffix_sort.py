@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.llm.suffix_keys import Block, CoverTuples, Prefixes, SortKeys, ranks_of
+from rowferry.llm.suffix_keys import Block, CoverTuples, Prefixes, SortKeys
 from rowferry.llm.support.arrays import binary_array, bounds_of, joined_values, ranges, run_starts
 from rowferry.llm.support.shuffles import parcel_schema, parcels
 from rowferry.runtime.scratch import Scratch
@@ -110,7 +110,7 @@ class _Sorter:
                 yield _with_notes(sent, row["block"], own_runs=spans)
 
         def merge(received: pa.Table) -> pa.Table:
-            ranks = ranks_of(joined_values(received["keys"], kind.dtype), kind)
+            ranks = kind.ranks(joined_values(received["keys"], kind.dtype))
             tied = np.flatnonzero(np.bincount(ranks)[ranks] > 1)
             ranks, doc_ids = ranks[tied], joined_values(received["doc_ids"], np.int64)[tied]
             starts = joined_values(received["starts"], np.int32)[tied]
@@ -161,7 +161,7 @@ class _Sorter:
             keys = joined_values(received["keys"], kind.dtype)
             if len(keys) > 2**place_bits:
                 raise OverflowError(f"{len(keys)} keys fell between two neighbouring splitters")
-            ranks = (received["address"][0].as_py() << place_bits) + ranks_of(keys, kind)
+            ranks = (received["address"][0].as_py() << place_bits) + kind.ranks(keys)
             packed = (ranks << 64 - 8 * rank_bytes).astype(">i8").view("S8").astype(rank_type)
             sizes = pc.binary_length(received["keys"]).to_numpy() // keys.itemsize
             replies = received.drop_columns("keys")
@@ -203,7 +203,7 @@ class _Sorter:
 
         sampled = self._blocks.where(f"block % {every_block} = 0").mapInArrow(sample, "keys binary")
         keys = joined_values(sampled.toArrow()["keys"], kind.dtype)
-        picked = keys[np.argsort(ranks_of(keys, kind))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]]
+        picked = keys[np.argsort(kind.ranks(keys))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]]
         shared = sampled.sparkSession.sparkContext.broadcast(picked[kind.in_order(picked)])
         return _Splitters(shared, len(picked), keys_per_range)
 

@@ -51,7 +51,7 @@ def parcels(addresses: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(narrow, kind="stable")
     firsts = run_starts(narrow[order])
     bounds = np.append(firsts, len(order))
-    packed = {name: binary_array(values[order], bounds) for name, values in fields.items()}
+    packed = {name: binary_array(values.take(order), bounds) for name, values in fields.items()}
     return pa.record_batch({"address": narrow[order[firsts]].astype(np.int64), **packed})
 
 

@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 
 from rowferry.llm import passages, suffix_sort
 from rowferry.llm.substring_dedup import cut_spans, repeated_spans
-from rowferry.llm.suffix_keys import Block, CoverTuples, Prefixes, ranks_of
+from rowferry.llm.suffix_keys import Block, CoverTuples, Prefixes
+from rowferry.llm.support.byte_strings import count_below, rank_strings
 from tests.llm.corpus import CLASHING, documents, edited, prose, text
 from tests.support import bag
 
@@ -51,14 +52,24 @@ def test_the_merge_ranks_suffixes_as_their_prefixes_sort(letters, depth):
     below = Prefixes(1, CoverTuples.depth_below(depth), 3)
     sampled = below.of(block)
     ranks = np.zeros(sampled.count, ">u2")
-    ranks[sampled.positions] = ranks_of(sampled.keys, below)
+    ranks[sampled.positions] = below.ranks(sampled.keys)
 
     tuples = CoverTuples(0, depth, 1, 2)
-    merged = ranks_of(tuples.of(replace(block, ranks=ranks.tobytes())).keys, tuples)
+    merged = tuples.ranks(tuples.of(replace(block, ranks=ranks.tobytes())).keys)
     prefixes = [data[start : start + depth] for start in range(len(data) - depth + 1)]
     assert merged.tolist() == [sorted(prefixes).index(prefix) for prefix in prefixes]
 
 
+@pytest.mark.parametrize("width", [1, 7, 8, 9, 14, 15, 40])
+@pytest.mark.parametrize("count", [0, 1, 3000])
+def test_strings_order_as_numbers_just_as_they_do_as_bytes(width, count):
+    letters = np.random.default_rng(width).choice([0, 1, 255], count * width, p=[0.9, 0.05, 0.05])
+    strings = letters.astype(np.uint8).view(f"S{width}")
+    assert np.array_equal(rank_strings(strings), np.searchsorted(np.sort(strings), strings))
+    for among in (strings[:0], np.sort(strings[::7])):
+        assert np.array_equal(count_below(strings, among), np.searchsorted(among, strings))
+
+
 def test_odd_rows(spark):
     ascii_text, long = text(1, 80).replace("é", "e"), text(2, 25_000)
     rows = [(5, ascii_text), (6, f"#{ascii_text[7:106]}#"), (7, f"#{ascii_text[7:107]}#")]
