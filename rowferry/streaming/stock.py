@@ -24,8 +24,8 @@ _GROWTH_BEFORE_FOLDING = 3
 def current_balance(balance: Table) -> DataFrame:
     """The latest totals of each article and warehouse in a table of ``keep_live_balance``."""
     latest = F.max_by(F.struct("row_count", "qty_pallet", "qty_each", "last_add_time"), "version")
-    by_stock = balance.read().groupBy(*STOCK_KEY)
-    return by_stock.agg(latest.alias("latest")).select(*STOCK_KEY, "latest.*")
+    key = [name for name in balance.schema.names if name in STOCK_KEY]
+    return balance.read().groupBy(*key).agg(latest.alias("latest")).select(*key, "latest.*")
 
 
 def keep_live_balance(
