@@ -290,7 +290,7 @@ def _add_endpoint_option(command: argparse.ArgumentParser) -> None:
 
 
 def _add_split_option(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--split-column", help="read a database in parallel, by this integer")
+    command.add_argument("--split-column", help="a number or time to read a database in ranges")
 
 
 def _add_sync_options(command: argparse.ArgumentParser) -> None:

@@ -61,8 +61,9 @@ class Endpoint(ABC):
         So is Spark SQL that would run a script or Java code, by which it could change the source.
 
         Args:
-            split_column: An integer result column. A database sends its ranges to several tasks
-                at once, which gives up the query's order. Other endpoints are always parallel.
+            split_column: A result column of integers, decimals, dates or times. A database sends
+                its ranges to several tasks at once, which gives up the query's order. Other
+                endpoints are always parallel.
         """
         result = self._select(select_statement(text), split_column)
         if repeated := repeated_names(result.columns):

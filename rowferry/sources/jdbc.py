@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType, TimestampNTZType
 
-from rowferry.errors import RowferryError
+from rowferry.errors import ConfigurationError, RowferryError
 from rowferry.functions.dates import UTC
 from rowferry.functions.sql_text import literal, quoted
 from rowferry.sources.database import Connection, JdbcSettings, transaction
 from rowferry.sources.endpoint import Endpoint, storable
+from rowferry.sources.read_ranges import SPLITTABLE_TYPES, even_cuts, range_conditions
 from rowferry.sources.rules import NO_RULES, TableRules
 from rowferry.sources.table import Table
 
@@ -62,28 +63,27 @@ class JdbcEndpoint(Endpoint):
 
     def read_relation(self, relation: str, split_column: str | None = None) -> DataFrame:
         """The rows of anything that may follow FROM, in one task for each range of a column."""
-        rows = self.spark.read.format("jdbc").load(
+        reader = self.spark.read.options(
             **self.settings.options,
             **self.settings.dialect.read_options,
-            **(self._ranges(relation, split_column) if split_column else {}),
-            dbtable=relation,
             fetchsize=ROWS_PER_FETCH,
             preferTimestampNTZ=True,
         )
+        rows = reader.jdbc(self.settings.url, relation)
+        if split_column:
+            ranges = self._ranges(relation, rows.select(quoted(split_column)).schema[0])
+            rows = reader.jdbc(self.settings.url, relation, predicates=ranges)
         return _with_times_moved(rows, UTC, _jvm_time_zone(self.spark))
 
-    def _ranges(self, relation: str, split_column: str) -> dict[str, object]:
-        column = self.settings.dialect.name(split_column)
+    def _ranges(self, relation: str, column: StructField) -> list[str]:
+        """Spark's own ranges cannot be used, since they refuse a time that has no zone."""
+        if not isinstance(column.dataType, SPLITTABLE_TYPES):
+            raise ConfigurationError(f"{column.name} is no integer, decimal, date or time")
+        name = self.settings.dialect.name(column.name)
         with transaction(self.spark, self.settings) as database:
-            low, high = database.first_row(f"SELECT MIN({column}), MAX({column}) FROM {relation}")
-        if low == high:
-            return {}
-        return {
-            "partitionColumn": column,
-            "lowerBound": low,
-            "upperBound": high,
-            "numPartitions": min(self.settings.connections, int(high) - int(low)),
-        }
+            least, most = database.first_row(f"SELECT MIN({name}), MAX({name}) FROM {relation}")
+        cuts = even_cuts(column.dataType, least, most, self.settings.connections)
+        return range_conditions(self.settings.dialect, column.name, cuts)
 
     def _select(self, statement: str, split_column: str | None) -> DataFrame:
         return self.read_relation(f"({statement}\n) query_result", split_column)
@@ -115,10 +115,12 @@ class JdbcTable(Table):
         self._sql_name = self._dialect.name(name)
 
     def read(self) -> DataFrame:
+        """The rows, in ranges of a number or time: an indexed one if possible, else an integer."""
         indexed = [*self.rules.primary_key[:1], *(index.columns[0] for index in self.rules.indexes)]
-        candidates = (self.schema[name] for name in [*indexed, *self.schema.names])
-        integers = (each.name for each in candidates if isinstance(each.dataType, IntegralType))
-        return self.endpoint.read_relation(self._sql_name, next(integers, None))
+        integers = (each.name for each in self.schema if isinstance(each.dataType, IntegralType))
+        candidates = (self.schema[name] for name in [*indexed, *integers, *self.schema.names])
+        usable = (each.name for each in candidates if isinstance(each.dataType, SPLITTABLE_TYPES))
+        return self.endpoint.read_relation(self._sql_name, next(usable, None))
 
     def count(self) -> int:
         return self._ask_server("COUNT(*)", self._sql_name)
