@@ -1,54 +1,9 @@
 """The operators that sort, number or write files give the same rows when shuffle data is lost."""
 
-import threading
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-
 import pytest
-from pyspark import StatusTracker
-from pyspark.sql import SparkSession
 
 from rowferry.llm import queries
-from tests.support import bag, settings
-
-# More tasks than cores, so that some read a shuffle before it is lost and others after.
-IN_WAVES = {
-    "spark.sql.shuffle.partitions": 19,
-    "spark.sql.adaptive.coalescePartitions.enabled": False,
-}
-SECONDS_BETWEEN_LOSSES = 1
-
-
-@contextmanager
-def losing_workers(spark: SparkSession) -> Iterator[set[int]]:
-    """Keep telling Spark that the worker with all shuffle files is gone, at most once in a job.
-
-    Yields the ids of the jobs that were hit.
-    """
-    context, status = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    host = context.env().blockManager().blockManagerId().host()
-    hit, over = set(), threading.Event()
-
-    def lose() -> None:
-        while not over.wait(0.01):
-            jobs = set(status.getActiveJobsIds())
-            if jobs and jobs.isdisjoint(hit) and is_reading_a_shuffle(status, jobs):
-                context.dagScheduler().workerRemoved("worker", host, "lost on purpose")
-                hit.update(jobs)
-                over.wait(SECONDS_BETWEEN_LOSSES)
-
-    with ThreadPoolExecutor(1) as pool:
-        losing = pool.submit(lose)
-        try:
-            yield hit
-        finally:
-            over.set()
-        losing.result()
-
-
-def is_reading_a_shuffle(status: StatusTracker, jobs: set[int]) -> bool:
-    return any(job and len(job.stageIds) > 1 for job in map(status.getJobInfo, jobs))
+from tests.lost_workers import assert_survives_losses
 
 
 @pytest.mark.parametrize(
@@ -63,10 +18,5 @@ def is_reading_a_shuffle(status: StatusTracker, jobs: set[int]) -> bool:
     ],
     ids=lambda query: query.__name__,
 )
-def test_lost_shuffle_files_change_no_row(spark, data_root, query):
-    folder = str(data_root / "sf0.01")
-    undisturbed = bag(query(spark, folder))
-    with settings(spark, IN_WAVES), losing_workers(spark) as hit:
-        disturbed = bag(query(spark, folder))
-    assert hit
-    assert disturbed == undisturbed
+def test_lost_shuffle_files_change_no_row(spark, as_if_huge, data_root, query):
+    assert_survives_losses(spark, query, str(data_root / "sf0.01"))
