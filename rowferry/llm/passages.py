@@ -20,16 +20,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rowferry.llm.suffix_sort import BLOCKS, PASSAGE, least_block_bytes, period_of
 from rowferry.llm.support.arrays import (
     GOLDEN,
+    SPAN_LISTS,
     bounds_of,
     eight_bytes_at,
     in_pieces,
-    merged_spans,
+    joined_values,
     mix,
     run_starts,
     slices_by_size,
+    spans_by_document,
 )
 from rowferry.llm.support.bloom import join_sparse
-from rowferry.llm.support.sieve import Occurrences, repeated_occurrences
+from rowferry.llm.support.sieve import Occurrences, repeats_by_document
 from rowferry.runtime.balance import estimated_bytes
 from rowferry.runtime.scratch import Scratch
 
@@ -47,16 +49,22 @@ _CUT_PASSAGE = pa.schema(
     }
 )
 _WINDOWS_PER_PIECE = 2**16
+# Enough for a piece's worth of the shortest passages, each with its padding.
+_PLACE_BITS = 20
 
 
-def candidate_blocks(texts: DataFrame, length: int, text_bytes: int, scratch: Scratch) -> DataFrame:
-    """Pinned ``suffix_sort.BLOCKS`` that hold every occurrence of every repeated window."""
+def suspect_windows(texts: DataFrame, length: int, text_bytes: int) -> DataFrame:
+    """``SPAN_LISTS`` of the starts of the windows that may occur again."""
     anchors_expected = 2 * text_bytes // (length - _anchor_bytes(length) + 2)
-    runs = repeated_occurrences(texts, partial(_anchored_runs, length), _RUN, anchors_expected)
-    by_document = runs.repartition("doc_id").groupBy("doc_id")
-    suspects = scratch.pin(
-        by_document.agg(*(F.collect_list(name).alias(name) for name in ("start", "windows")))
-    )
+    runs = repeats_by_document(texts, partial(_anchored_runs, length), _RUN, anchors_expected)
+    return runs.applyInArrow(_merged_runs, SPAN_LISTS)
+
+
+def candidate_blocks(
+    texts: DataFrame, windows: DataFrame, length: int, scratch: Scratch
+) -> DataFrame:
+    """Pinned ``suffix_sort.BLOCKS`` that hold the texts' ``suspect_windows``."""
+    suspects = scratch.pin(windows)
     with_texts = join_sparse(texts, suspects, "doc_id", "inner", scratch)
     cut = with_texts.mapInArrow(partial(_cut, length), from_arrow_schema(_CUT_PASSAGE))
     passages = scratch.pin(cut)
@@ -65,7 +73,7 @@ def candidate_blocks(texts: DataFrame, length: int, text_bytes: int, scratch: Sc
     order = ["landmark", "doc_id", "start"]
     clustered = passages.repartitionByRange(*order).sortWithinPartitions(*order)
     block_bytes = max(BYTES_PER_BLOCK, least_block_bytes(estimated_bytes(passages)))
-    lay_out = partial(_lay_out, period_of(length), block_bytes, length)
+    lay_out = partial(_lay_out, period_of(length), block_bytes)
     blocks = scratch.pin(clustered.mapInArrow(lay_out, BLOCKS))
     scratch.release(suspects, passages)
     return blocks
@@ -110,11 +118,14 @@ def _winnow(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     heads = chunks << 8 * max(8 - size, 0)
 
     # With its position in the low half, the least value of a stretch tells where it is.
-    least = (heads * GOLDEN & np.uint64(2**64 - 2**32)) | np.arange(len(heads), dtype=np.uint64)
+    least, spare = heads * GOLDEN, np.arange(len(heads), dtype=np.uint64)
+    least &= np.uint64(2**64 - 2**32)
+    least |= spare
     reach, choices = 1, length - size + 1
     while reach < choices:
         step = min(reach, choices - reach)
-        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+        least, spare = np.minimum(least[:-step], least[step:], out=spare[:-step]), least[:-step]
+        reach += step
 
     is_first = np.zeros(bounds[-1] + 1, bool)
     is_first[run_starts(least)] = is_first[bounds] = is_first[bounds[1:] - length + 1] = True
@@ -130,57 +141,68 @@ def _winnow(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return mix(hashes), owners, firsts - bounds[owners], edges[inside + 1] - firsts
 
 
+def _merged_runs(runs: pa.Table) -> pa.Table:
+    fields = (joined_values(runs[field.name], field.type.to_pandas_dtype()) for field in _RUN)
+    return spans_by_document(*fields)
+
+
 def _cut(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge each document's suspect runs into passages, and give each its least 8-byte hash."""
+    """Cut each document's suspect windows out as passages, and give each its landmark."""
     for batch in in_pieces(batches, "text", 2**20):
+        documents = list(zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True))
+        spans = (batch["spans"].value_parent_indices(), *batch["spans"].flatten().flatten())
         passages = []
-        for row in batch.to_struct_array():
-            text, starts = row["text"].as_py(), row["start"].values.to_numpy()
-            firsts, ends = merged_spans(starts, starts + row["windows"].values.to_numpy())
-            for first, end in zip(firsts.tolist(), ends.tolist(), strict=True):
-                for piece in _pieces(first, min(end, len(text) - length + 1), length):
-                    place, landmark = _landmark(text[piece], length)
-                    passage = (row["doc_id"].as_py(), piece.start, text[piece], landmark, place)
-                    passages.append(dict(zip(_CUT_PASSAGE.names, passage, strict=True)))
-        yield pa.RecordBatch.from_pylist(passages, _CUT_PASSAGE)
-
-
-def _landmark(text: bytes, length: int) -> tuple[int, int]:
-    """The place and hash of a spot that copies of the passage are likely to choose as well."""
+        for owner, first, end in zip(*(each.to_numpy().tolist() for each in spans), strict=True):
+            doc_id, text = documents[owner]
+            for piece in _pieces(first, min(end, len(text) - length + 1), length):
+                passages.append((doc_id, piece.start, text[piece]))
+        if passages:
+            doc_ids, starts, contents = map(list, zip(*passages, strict=True))
+            texts = pa.array(contents, pa.binary())
+            groups = slices_by_size(texts, _WINDOWS_PER_PIECE)
+            places, landmarks = np.hstack([_landmarks(contents[each], length) for each in groups])
+            columns = [doc_ids, starts, texts, landmarks, places.astype(np.int32)]
+            yield pa.record_batch(columns, schema=_CUT_PASSAGE)
+
+
+def _landmarks(texts: list[bytes], length: int) -> np.ndarray:
+    """The places and hashes of spots that copies of the passages are likely to choose as well."""
     # Copies differ at their ends, by up to the reach of an anchor.
     margin = length // 4
-    chunks = eight_bytes_at(text)[margin : len(text) - margin]
-    gap = min(16, len(chunks) - 1)
+    gap = min(16, length - 2 * margin - 1)
+    # The padding keeps a passage's hashes clear of its neighbour.
+    bounds = bounds_of([len(text) + 8 for text in texts])
+    chunks = eight_bytes_at(bytes(8).join(texts))
     hashes = (chunks[: len(chunks) - gap] * GOLDEN + chunks[gap:]) * GOLDEN
-    place = int(hashes.argmin())
-    return margin + place, int(hashes[place] >> 1)
+
+    # With its position in the low bits, the least value of a stretch tells where it is.
+    hashes = hashes >> _PLACE_BITS << _PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
+    stretches = np.column_stack((bounds[:-1] + margin, bounds[1:] - 8 - margin - gap))
+    least = np.minimum.reduceat(hashes, stretches.ravel())[::2]
+    places = (least % 2**_PLACE_BITS).astype(np.int64) - bounds[:-1]
+    return np.stack((places, (least >> _PLACE_BITS).astype(np.int64)))
 
 
 def _lay_out(
-    period: int, block_bytes: int, length: int, batches: Iterator[pa.RecordBatch]
+    period: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Join passages to blocks, with every landmark at a multiple of the period."""
     for number, batch in enumerate(in_pieces(batches, "text", block_bytes)):
-        text, placed, ends = bytearray(), [], []
+        text, placed = bytearray(), []
         for passage in batch.to_pylist():
             origin = (passage["doc_id"], passage["start"])
-            if not placed or placed[-1][1:] != origin:
+            if not placed or placed[-1][2:] != origin:
                 text += bytes(period - (len(text) + passage["landmark_at"]) % period)
-                placed.append((len(text), *origin))
+                placed.append((len(text), len(text) + len(passage["text"]), *origin))
                 text += passage["text"]
-                ends.append(len(text))
 
-        room = np.zeros(len(text), np.uint16)
-        countdown = np.arange(length, 0, -1)
-        for (at, *_), end in zip(placed, ends, strict=True):
-            room[at : end - length], room[end - length : end] = length, countdown
         yield pa.record_batch(
             {
                 "block": [(TaskContext.get().partitionId() << 32) + number],
                 "passages": [np.array(placed, PASSAGE).tobytes()],
                 "text": [bytes(text)],
-                "room": [room.tobytes()],
                 "names": pa.array([[]], pa.list_(pa.binary())),
                 "ranks": [b""],
+                "contested": [b""],
             }
         )

@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.llm.passages import candidate_blocks
+from rowferry.llm.passages import candidate_blocks, suspect_windows
 from rowferry.llm.suffix_sort import later_occurrences
-from rowferry.llm.support.arrays import merged_spans
 from rowferry.llm.support.bloom import join_sparse
 from rowferry.llm.support.columns import Carried, named, text_of, texts_by_id
 from rowferry.llm.support.groups import with_group_values
@@ -24,8 +23,6 @@ from rowferry.llm.support.shuffles import workspace
 from rowferry.llm.support.sieve import without_copies
 from rowferry.runtime.scratch import Scratch
 
-_SPAN_LIST = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
-
 
 def repeated_spans(
     docs: DataFrame, *, min_bytes: int = 100, id_column: str = "doc_id", text_column: str = "text"
@@ -50,14 +47,15 @@ def repeated_spans(
             texts.selectExpr("doc_id", "length(text) AS stop", "unhex(sha2(text, 256)) AS digest")
         )
         grouped = with_group_values(digests, "digest", spread_by="doc_id", first=(F.min, "doc_id"))
-        whole_texts = grouped.where("doc_id > first").selectExpr("doc_id", "0 AS start", "stop")
-        copies = scratch.pin(whole_texts)
+        whole_text = F.expr("array(named_struct('start', 0, 'stop', max(stop))) AS spans")
+        copies = scratch.pin(grouped.where("doc_id > first").groupBy("doc_id").agg(whole_text))
         originals = without_copies(texts, copies, scratch)
 
         text_bytes = digests.agg(F.sum("stop")).first()[0] or 0
-        blocks = candidate_blocks(originals, min_bytes, text_bytes, scratch)
+        suspects = suspect_windows(originals, min_bytes, text_bytes)
+        blocks = candidate_blocks(texts, suspects, min_bytes, scratch)
         spans = later_occurrences(blocks, min_bytes, scratch).unionByName(copies)
-        return Scratch.lasting(docs.sparkSession).pin(_merged_by_document(spans))
+        return Scratch.lasting(docs.sparkSession).pin(spans)
 
 
 def cut_spans(
@@ -92,19 +90,3 @@ def _gaps(text: bytes, spans: list[dict]) -> Iterator[bytes]:
         yield text[position : span["start"]]
         position = span["stop"]
     yield text[position:]
-
-
-def _merged_by_document(spans: DataFrame) -> DataFrame:
-    """A document has at most one span per byte, so its own length bounds what is gathered."""
-
-    @F.arrow_udf("array<struct<start: int, stop: int>>")
-    def merged(start_lists: pa.Array, stop_lists: pa.Array) -> pa.Array:
-        runs = (
-            merged_spans(starts.values.to_numpy(), stops.values.to_numpy())
-            for starts, stops in zip(start_lists, stop_lists, strict=True)
-        )
-        return pa.array([list(zip(*each, strict=True)) for each in runs], _SPAN_LIST)
-
-    gathered = spans.repartition("doc_id").groupBy("doc_id")
-    lists = gathered.agg(*(F.collect_list(name).alias(name) for name in ("start", "stop")))
-    return lists.select("doc_id", merged("start", "stop").alias("spans"))

@@ -40,9 +40,9 @@ class Block:
     def string(self, level: int) -> _String:
         string = _String(self.text, 1, np.frombuffer(self.room, np.uint16))
         for above in range(level):
-            sample = _sampled(len(string.room))
-            symbols = self.names[above - 1] if above else string.runs(3)[sample].tobytes()
-            string = _String(symbols, len(symbols) // len(sample), string.room[sample] // 3)
+            room = sampled(string.room) // 3
+            symbols = self.names[above - 1] if above else string.sampled_triples()
+            string = _String(symbols, len(symbols) // len(room), room)
         return string
 
 
@@ -58,6 +58,12 @@ class _String:
         padded = self.symbols + bytes(size)
         return np.ndarray(len(self.room), f"S{size}", padded, strides=self.width)
 
+    def sampled_triples(self) -> bytes:
+        """The three symbols from each sampled position on. Those of one remainder adjoin."""
+        padded, size = self.symbols + bytes(3 * self.width), len(self.room)
+        stretches = ((first, first + 3 * len(range(first, size, 3))) for first in (1, 2))
+        return b"".join(padded[first * self.width : end * self.width] for first, end in stretches)
+
 
 @dataclass(frozen=True)
 class Keyed:
@@ -88,10 +94,11 @@ class Prefixes:
 
     def of(self, block: Block, step: int = 1) -> Keyed:
         string = block.string(self.level)
-        size = len(string.room)
-        places = _sampled(size) if self.sampled_only else np.arange(size)
-        positions = np.flatnonzero(string.room[places] >= self.depth)[::step]
-        return Keyed(string.runs(self.depth)[places[positions]], positions, len(places))
+        room, keys = string.room, string.runs(self.depth)
+        if self.sampled_only:
+            room, keys = sampled(room), sampled(keys)
+        positions = np.flatnonzero(room >= self.depth)[::step]
+        return Keyed(keys[positions], positions, len(room))
 
     def count_smaller(self, keys: np.ndarray, among: np.ndarray) -> np.ndarray:
         """For each key, how many of some keys that are ``in_order`` come before it."""
@@ -138,7 +145,8 @@ class CoverTuples:
         string = block.string(self.level)
         size, ranked = len(string.room), 3 * self.depth_below(self.depth)
         positions = np.flatnonzero(string.room >= self.depth)[::step]
-        triples, remainders = np.divmod(positions, 3)
+        triples = positions // 3
+        remainders = (positions - 3 * triples).astype(np.uint8)
 
         # In the order of the text, the two ranks that a position needs stand side by side.
         ranks = np.frombuffer(block.ranks, f"S{self.rank_bytes}")
@@ -148,10 +156,10 @@ class CoverTuples:
         rank_pairs = _String(in_text_order.tobytes(), self.rank_bytes, ranks).runs(2)
 
         keys = _side_by_side(
-            remainders.astype(np.uint8),
+            remainders,
             string.runs(2)[positions],
             rank_pairs[2 * triples + (remainders >> 1)],
-            string.runs(self.depth - ranked)[positions + ranked],
+            string.runs(self.depth - ranked)[ranked:][positions],
         )
         return Keyed(keys, positions, size)
 
@@ -211,8 +219,11 @@ class CoverTuples:
 SortKeys = Prefixes | CoverTuples
 
 
-def _sampled(size: int) -> np.ndarray:
-    return np.concatenate((np.arange(1, size, 3), np.arange(2, size, 3)))
+def sampled(values: np.ndarray, levels: int = 1) -> np.ndarray:
+    """Of a value per position, those that belong to the positions so many levels deeper."""
+    for _ in range(levels):
+        values = np.concatenate((values[1::3], values[2::3]))
+    return values
 
 
 def _by_remainder(tuples: np.ndarray) -> list[np.ndarray]:

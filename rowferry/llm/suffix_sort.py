@@ -4,6 +4,11 @@ Every step of the algorithm (see ``suffix_keys``) is one distributed sample sort
 their distinct keys to the ranges between sampled splitters, each range is sorted by one task, and
 the ranks return to the blocks. A block sends a key once however often it has it, so a string that
 fills a third of the corpus weighs no more than one key per block.
+
+The deepest sort also shows which keys are *contested*: held by several blocks, or by positions of
+one block that are not a whole number of periods apart. A suffix that leads to no such key can only
+tie with suffixes of its own block that have the very same tuple. So the merges on the way back up
+discard it from their shuffles, and its block numbers those tuples itself.
 """
 
 import math
@@ -17,15 +22,26 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.llm.suffix_keys import Block, CoverTuples, Prefixes, SortKeys
-from rowferry.llm.support.arrays import binary_array, bounds_of, joined_values, ranges, run_starts
-from rowferry.llm.support.shuffles import parcel_schema, parcels
+from rowferry.llm.suffix_keys import Block, CoverTuples, Keyed, Prefixes, SortKeys, sampled
+from rowferry.llm.support.arrays import (
+    SPAN_LISTS,
+    binary_array,
+    bounds_of,
+    joined_values,
+    ranges,
+    run_starts,
+    spans_by_document,
+)
+from rowferry.llm.support.shuffles import parcel_schema, parcels, parcels_by_document
+from rowferry.runtime.balance import shuffle_partitions
 from rowferry.runtime.scratch import Scratch
 
-# ``passages`` says where each passage lies in the block and in its document.
-BLOCKS = "block long, passages binary, text binary, room binary, names array<binary>, ranks binary"
-PASSAGE = np.dtype([("at", np.int32), ("doc_id", np.int64), ("start", np.int32)])
-SPANS = "doc_id bigint, start int, stop int"
+# ``passages`` says where each passage lies in the block and in its document. ``contested`` is
+# empty until the deepest sort, and then has a bit for each byte of the text.
+BLOCKS = (
+    "block long, passages binary, text binary, names array<binary>, ranks binary, contested binary"
+)
+PASSAGE = np.dtype([("at", np.int32), ("end", np.int32), ("doc_id", np.int64), ("start", np.int32)])
 
 KEYS_PER_RANGE = 2**19
 
@@ -40,6 +56,9 @@ _SAMPLED_BLOCK_STEP = 5
 
 _KEYS_PER_PARCEL = 16
 
+# Spans are merged for about so much text at a time, which has at most one of them per byte.
+_BYTES_PER_SPAN_GROUP = 2**21
+
 # A rank is its range's number followed by its place there, with room for so many expected ranges.
 _RANGE_HEADROOM = 32
 
@@ -57,21 +76,22 @@ def least_block_bytes(text_bytes: int) -> int:
 
 
 def later_occurrences(blocks: DataFrame, depth: int, scratch: Scratch) -> DataFrame:
-    """``SPANS`` that cover each string of ``depth`` bytes which also starts earlier in the corpus.
+    """``SPAN_LISTS`` that cover each string of ``depth`` bytes which also starts earlier.
 
     Args:
         blocks: ``BLOCKS``, pinned in the scratch space, from which the sort releases them.
     """
-    sorter = _Sorter(blocks, scratch)
+    sorter = _Sorter(blocks, period_of(depth), scratch)
     return sorter.compare_neighbours(sorter.suffix_keys(0, depth, symbol_bytes=1))
 
 
 class _Sorter:
     """The recursion, which replaces the stored blocks after each sort."""
 
-    def __init__(self, blocks: DataFrame, scratch: Scratch):
-        self._blocks, self._scratch = blocks, scratch
-        self._text_bytes = blocks.agg(F.sum(F.length("text"))).first()[0] or 0
+    def __init__(self, blocks: DataFrame, period: int, scratch: Scratch):
+        self._blocks, self._period, self._scratch = blocks, period, scratch
+        sizes = blocks.agg(F.sum(F.length("text")), F.max(F.length("text"))).first()
+        self._text_bytes, self._longest_block = (size or 0 for size in sizes)
 
     def suffix_keys(self, level: int, depth: int, symbol_bytes: int) -> SortKeys:
         """Keys that order a level's suffixes by ``depth`` symbols, after the sorts they need."""
@@ -91,20 +111,23 @@ class _Sorter:
         Only a block's earliest suffix with each key goes to the merge. Its others would follow
         that one in the suffix array, so their spans are known at once and just ride along.
         """
-        splitters = self._splitters(kind).keys
+        splitters, period = self._splitters(kind).keys, self._period
+        tasks = shuffle_partitions(self._blocks)
+        span_groups = max(self._text_bytes // _BYTES_PER_SPAN_GROUP, tasks)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _rows(batches):
                 keyed, corpus = kind.of(_block(row)), _CorpusOrder(row)
                 keys, numbers = _distinct(keyed.keys)
                 places = corpus.places[keyed.positions]
-                earliest = np.full(len(keys), len(corpus.places))
+                earliest = np.full(len(keys), len(corpus.places), places.dtype)
                 np.minimum.at(earliest, numbers, places)
 
                 later = places[places != earliest[numbers]]
                 firsts, counts = _consecutive_runs(later)
                 spans = np.rec.fromarrays([*corpus.origins(firsts), counts], _RUN)
-                doc_ids, starts = corpus.origins(earliest)
+                leaving = _marked(numbers[_must_travel(row, keyed, kind.level, period)], len(keys))
+                keys, (doc_ids, starts) = keys[leaving], corpus.origins(earliest[leaving])
                 addresses = kind.count_smaller(keys, splitters.value)
                 sent = parcels(addresses, keys=keys, doc_ids=doc_ids, starts=starts)
                 yield _with_notes(sent, row["block"], own_runs=spans)
@@ -122,13 +145,20 @@ class _Sorter:
             later = suffix_array[1:][prefixes[1:] == prefixes[:-1]]
 
             own = joined_values(received["own_runs"], _RUN)
-            firsts = np.append(starts[later], own["start"])
-            lasts = np.append(starts[later], own["start"] + own["count"] - 1)
-            doc_ids = np.append(doc_ids[later], own["doc_id"])
-            return pa.table({"doc_id": doc_ids, "start": firsts, "stop": lasts + kind.depth})
+            return parcels_by_document(
+                span_groups,
+                doc_id=np.append(doc_ids[later], own["doc_id"]),
+                start=np.append(starts[later], own["start"]),
+                count=np.append(np.ones(len(later), np.int32), own["count"]),
+            )
+
+        def cover(runs: pa.Table) -> pa.Table:
+            doc_ids, starts, counts = (joined_values(runs[name], _RUN[name]) for name in _RUN.names)
+            return spans_by_document(doc_ids, starts, counts + kind.depth - 1)
 
         sent = self._blocks.mapInArrow(send, parcel_schema("keys", "doc_ids", "starts", "own_runs"))
-        return sent.groupBy("address").applyInArrow(merge, SPANS)
+        found = sent.groupBy("address").applyInArrow(merge, parcel_schema(*_RUN.names))
+        return found.groupBy("address").applyInArrow(cover, SPAN_LISTS)
 
     def _rank(self, kind: SortKeys, level: int, as_names: bool = False) -> int:
         """Sort by the keys, put each position's rank in its block, and return the ranks' width.
@@ -140,40 +170,65 @@ class _Sorter:
             level: The level that asks. The strings of deeper ones have served their purpose.
             as_names: Keep the ranks as the next level's string.
         """
-        splitters = self._splitters(kind)
-        place_bits = (_RANGE_HEADROOM * splitters.keys_per_range - 1).bit_length()
-        rank_bytes = math.ceil((splitters.count.bit_length() + place_bits) / 8)
-        rank_type, address_type = np.dtype(f"S{rank_bytes}"), np.min_scalar_type(splitters.count)
+        splitters, period = self._splitters(kind), self._period
+        # The last bit of the deepest sort's ranks says whether the key is contested.
+        is_deepest = isinstance(kind, Prefixes) and not as_names
+        most_keys = 2 ** (_RANGE_HEADROOM * splitters.keys_per_range - 1).bit_length()
+        ranks_per_range = most_keys << is_deepest
+        # Keys that stay in their block are numbered as if in a range after the last one.
+        home = splitters.count + 1
+        rank_bytes = math.ceil((home * ranks_per_range + self._longest_block).bit_length() / 8)
+        rank_type, address_type = np.dtype(f"S{rank_bytes}"), np.min_scalar_type(home)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _rows(batches):
                 keyed = kind.of(_block(row))
+                keys, of_keyed = _distinct(keyed.keys)
+                leaving = _marked(of_keyed[_must_travel(row, keyed, kind.level, period)], len(keys))
+                if is_deepest:
+                    # Sent twice, these tie in their range just as the keys of two blocks do.
+                    phases = sampled(np.arange(len(row["text"]), dtype=np.int32), kind.level)
+                    twice = _out_of_step(of_keyed, phases[keyed.positions] % period, len(keys))
+                    keys, leaving = np.append(keys, keys[twice]), np.append(leaving, leaving[twice])
+                keys, addresses = keys[leaving], np.full(len(keys), home, address_type)
+                addresses[leaving] = kind.count_smaller(keys, splitters.keys.value)
+
                 # Positions without a key get numbers that keep the runs few; nothing reads them.
-                numbers = np.arange(keyed.count)
-                keys, numbers[keyed.positions] = _distinct(keyed.keys)
-                addresses = kind.count_smaller(keys, splitters.keys.value).astype(address_type)
+                numbers = np.arange(keyed.count, dtype=np.int32)
+                numbers[keyed.positions] = of_keyed
                 runs = np.column_stack(_consecutive_runs(numbers)).astype(np.int32)
-                sent = parcels(addresses, keys=keys)
+                sent = parcels(addresses[leaving], keys=keys)
                 sent = _with_notes(sent, row["block"], addresses=addresses, runs=runs)
                 yield sent.append_column("sender", pa.repeat(row["block"], sent.num_rows))
 
+        def packed(ranks: np.ndarray) -> np.ndarray:
+            return (ranks << 64 - 8 * rank_bytes).astype(">i8").view("S8").astype(rank_type)
+
         def sort_range(received: pa.Table) -> pa.Table:
+            address, replies = received["address"][0].as_py(), received.drop_columns("keys")
+            if address < 0:
+                return replies.append_column("ranks", [[b""]])
             keys = joined_values(received["keys"], kind.dtype)
-            if len(keys) > 2**place_bits:
+            if len(keys) > most_keys:
                 raise OverflowError(f"{len(keys)} keys fell between two neighbouring splitters")
-            ranks = (received["address"][0].as_py() << place_bits) + kind.ranks(keys)
-            packed = (ranks << 64 - 8 * rank_bytes).astype(">i8").view("S8").astype(rank_type)
+            ranks = kind.ranks(keys)
+            if is_deepest:
+                ranks = 2 * ranks + (np.bincount(ranks) > 1)[ranks]
+            ranks += address * ranks_per_range
             sizes = pc.binary_length(received["keys"]).to_numpy() // keys.itemsize
-            replies = received.drop_columns("keys")
-            return replies.append_column("ranks", binary_array(packed, bounds_of(sizes)))
+            return replies.append_column("ranks", binary_array(packed(ranks), bounds_of(sizes)))
 
         def receive(block: pa.Table, replies: pa.Table) -> pa.Table:
             as_sent = joined_values(replies.sort_by("address")["ranks"], rank_type)
             addresses = joined_values(replies["addresses"], address_type)
-            by_key = np.empty_like(as_sent)
-            by_key[np.argsort(addresses, kind="stable")] = as_sent
+            stayed = packed(home * ranks_per_range + np.arange(len(addresses) - len(as_sent)))
+            by_key = np.empty(len(addresses), rank_type)
+            by_key[np.argsort(addresses, kind="stable")] = np.append(as_sent, stayed)
             numbers = ranges(*joined_values(replies["runs"], np.int32).reshape(-1, 2).T)
             by_position = by_key.take(numbers, mode="clip")
+            if is_deepest:
+                bits = _contested_bits(block["passages"][0].as_py(), by_position, kind)
+                block = block.drop_columns("contested").append_column("contested", [[bits]])
             return block.append_column("ranks", [[by_position.tobytes()]])
 
         envelope = "addresses binary, runs binary, sender bigint"
@@ -196,15 +251,18 @@ class _Sorter:
         every_block = _SAMPLED_BLOCK_STEP * (keys_per_range // KEYS_PER_RANGE) | 1
         # The step shares no factor with 3, so that the sample sees every remainder.
         step = 3 * (keys_per_range // _SAMPLES_PER_RANGE // every_block // 3) + 1
+        period = self._period
 
         def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _rows(batches):
-                yield pa.record_batch({"keys": [kind.of(_block(row), step).keys.tobytes()]})
+                keyed = kind.of(_block(row), step)
+                leaving = keyed.keys[_must_travel(row, keyed, kind.level, period)]
+                yield pa.record_batch({"keys": [leaving.tobytes()]})
 
-        sampled = self._blocks.where(f"block % {every_block} = 0").mapInArrow(sample, "keys binary")
-        keys = joined_values(sampled.toArrow()["keys"], kind.dtype)
+        samples = self._blocks.where(f"block % {every_block} = 0").mapInArrow(sample, "keys binary")
+        keys = joined_values(samples.toArrow()["keys"], kind.dtype)
         picked = keys[np.argsort(kind.ranks(keys))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]]
-        shared = sampled.sparkSession.sparkContext.broadcast(picked[kind.in_order(picked)])
+        shared = samples.sparkSession.sparkContext.broadcast(picked[kind.in_order(picked)])
         return _Splitters(shared, len(picked), keys_per_range)
 
 
@@ -220,7 +278,55 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _block(row: dict) -> Block:
-    return Block(row["text"], row["room"], row["names"], row["ranks"])
+    return Block(row["text"], _room(row["passages"]).tobytes(), row["names"], row["ranks"])
+
+
+def _room(placed: bytes) -> np.ndarray:
+    """For each byte of a block, how many its passage has from there on, as far as 16 bits count."""
+    passages = np.frombuffer(placed, PASSAGE)
+    sizes = np.diff(passages["at"], prepend=0, append=passages["end"][-1])
+    room = np.repeat(np.insert(passages["end"], 0, 0), sizes)
+    room -= np.arange(len(room), dtype=np.int32)
+    return room.clip(0, 2**16 - 1, out=room).astype(np.uint16)
+
+
+def _marked(indexes: np.ndarray, count: int) -> np.ndarray:
+    marks = np.zeros(count, bool)
+    marks[indexes] = True
+    return marks
+
+
+def _out_of_step(numbers: np.ndarray, phases: np.ndarray, count: int) -> np.ndarray:
+    """Which of so many keys occur at more than one place of the period."""
+    some_phase = np.empty(count, phases.dtype)
+    some_phase[numbers] = phases
+    return _marked(numbers[some_phase[numbers] != phases], count)
+
+
+def _contested_bits(placed: bytes, ranks: np.ndarray, kind: Prefixes) -> bytes:
+    """For each byte of a block, whether a contested key of the deepest sort starts there."""
+    room = _room(placed)
+    last_bytes = ranks.view(np.uint8)[ranks.itemsize - 1 :: ranks.itemsize]
+    starts = sampled(np.arange(len(room), dtype=np.int32), kind.level)[last_bytes & 1 == 1]
+    has_key = room >= kind.depth * 3**kind.level
+    return np.packbits(_marked(starts, len(room)) & has_key).tobytes()
+
+
+def _must_travel(row: dict, keyed: Keyed, level: int, period: int) -> np.ndarray:
+    """Which of a block's keyed positions have to be ranked against the other blocks.
+
+    Two equal suffixes of the text reach equal keys of the deepest level within one period. Those
+    that reach a contested key travel, and so do the deeper positions whose ranks they will carry.
+    """
+    if not row["contested"]:
+        return np.ones(len(keyed.positions), bool)
+    contested = np.unpackbits(np.frombuffer(row["contested"], np.uint8), count=len(row["text"]))
+    behind = 3**level - 1
+    near, reach = np.pad(contested.view(bool), (behind, period - 1)), 1
+    while reach < behind + period:
+        step = min(reach, behind + period - reach)
+        near, reach = near[:-step] | near[step:], reach + step
+    return sampled(near, level)[keyed.positions]
 
 
 class _CorpusOrder:
@@ -231,29 +337,32 @@ class _CorpusOrder:
         order = np.lexsort((passages["start"], passages["doc_id"]))
         sizes = np.diff(passages["at"], append=len(row["text"]))[order]
         self._passages, self._firsts = passages[order], bounds_of(sizes)[:-1]
-        self._owners = np.repeat(np.arange(len(order)), sizes)
-        self.places = np.zeros(len(row["text"]), np.int64)
-        self.places[ranges(self._passages["at"], sizes)] = np.arange(len(self._owners))
+        shifts = np.empty(len(order), np.int32)
+        shifts[order] = self._firsts - self._passages["at"]
+        self.places = np.arange(len(row["text"]), dtype=np.int32)
+        self.places += np.repeat(shifts, np.diff(passages["end"], prepend=0))
 
     def origins(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The document of each place, and the offset there."""
-        owners, shifts = self._owners[places], self._passages["start"] - self._firsts
+        owners = np.searchsorted(self._firsts, places, side="right") - 1
+        shifts = self._passages["start"] - self._firsts
         return self._passages["doc_id"][owners], (places + shifts[owners]).astype(np.int32)
 
 
 def _consecutive_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first value and the length of each stretch that counts up by one."""
-    firsts = run_starts(values - np.arange(len(values)))
+    firsts = run_starts(values - np.arange(len(values), dtype=values.dtype))
     return values[firsts], np.diff(firsts, append=len(values))
 
 
 def _with_notes(sent: pa.RecordBatch, block: int, **notes: np.ndarray) -> pa.RecordBatch:
-    """Add columns that are empty but in one parcel, a different one from block to block."""
+    """Add a parcel that has notes instead of keys, at a negative address of the block's own."""
+    columns = {"address": np.append(sent["address"].to_numpy(), -1 - block)}
+    for name in sent.schema.names[1:]:
+        columns[name] = pa.concat_arrays([sent[name], pa.array([b""])])
     for name, note in notes.items():
-        values = [b""] * sent.num_rows
-        values[block % sent.num_rows] = note.tobytes()
-        sent = sent.append_column(name, pa.array(values))
-    return sent
+        columns[name] = pa.array([b""] * sent.num_rows + [note.tobytes()])
+    return pa.record_batch(columns)
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+SPAN_LISTS = "doc_id bigint, spans array<struct<start: int, stop: int>>"
+
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -71,6 +73,17 @@ def merged_spans(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.
     return np.append(starts[:1], starts[gaps + 1]), np.append(stops[gaps], stops[-1:])
 
 
+def spans_by_document(doc_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Table:
+    """``SPAN_LISTS``: the ``merged_spans`` of many documents at once."""
+    coded = pa.array(doc_ids).dictionary_encode()
+    starts = (coded.indices.to_numpy().astype(np.int64) << 32) + starts
+    starts, stops = merged_spans(starts, starts + lengths)
+    bounds = pa.array(np.append(run_starts(starts >> 32), len(starts)), pa.int32())
+    spans = pa.record_batch({"start": starts.astype(np.int32), "stop": stops.astype(np.int32)})
+    lists = pa.ListArray.from_arrays(bounds, spans.to_struct_array())
+    return pa.table({"doc_id": coded.dictionary, "spans": lists})
+
+
 def slices_by_size(values: pa.Array, limit: int) -> Iterator[slice]:
     """Cut texts or binary values into runs of about ``limit`` bytes. No value is split."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy()
@@ -96,4 +109,10 @@ def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def joined_values(column: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike) -> np.ndarray:
     """The reverse of ``binary_array``: the values of all rows as one array."""
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+    pieces = []
+    for chunk in filter(len, column.chunks if isinstance(column, pa.ChunkedArray) else [column]):
+        _, offsets, data = chunk.buffers()
+        width = np.int64 if pa.types.is_large_binary(chunk.type) else np.int32
+        bounds = np.frombuffer(offsets, width, chunk.offset + len(chunk) + 1)
+        pieces.append(memoryview(data or b"")[bounds[chunk.offset] : bounds[-1]])
+    return np.frombuffer(b"".join(pieces), dtype)

@@ -10,12 +10,18 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowferry.llm.support.arrays import in_pieces, joined_values
 from rowferry.llm.support.bloom import join_sparse
-from rowferry.llm.support.shuffles import DESTINATION, Records, routed_parcels
+from rowferry.llm.support.shuffles import (
+    DESTINATION,
+    Records,
+    parcel_schema,
+    parcels_by_document,
+    routed_parcels,
+)
 from rowferry.runtime.scratch import Scratch
 
 KEYS_PER_FRAGMENT = 2**20
@@ -50,7 +56,40 @@ def repeated_occurrences(
         find: For a batch of ``texts``, a uniform 64-bit key and the fields of each occurrence.
         expected: Roughly how many occurrences there are in all.
     """
-    fragments = max(math.ceil(expected / KEYS_PER_FRAGMENT), 64)
+
+    def sift(fragment: pa.Table) -> pa.Table:
+        return pa.table(_repeats(fragment, fields))
+
+    by_fragment = _by_fragment(texts, find, fields, _fragment_count(expected))
+    return by_fragment.applyInArrow(sift, from_arrow_schema(fields))
+
+
+def repeats_by_document(
+    texts: DataFrame,
+    find: Callable[[pa.RecordBatch], Occurrences],
+    fields: pa.Schema,
+    expected: int,
+) -> GroupedData:
+    """``repeated_occurrences`` in parcels, with all those of one ``doc_id`` in the same group."""
+    fragments = _fragment_count(expected)
+
+    def sift(fragment: pa.Table) -> pa.Table:
+        return parcels_by_document(fragments, **_repeats(fragment, fields))
+
+    by_fragment = _by_fragment(texts, find, fields, fragments)
+    return by_fragment.applyInArrow(sift, parcel_schema(*fields.names)).groupBy("address")
+
+
+def _fragment_count(expected: int) -> int:
+    return max(math.ceil(expected / KEYS_PER_FRAGMENT), 64)
+
+
+def _by_fragment(
+    texts: DataFrame,
+    find: Callable[[pa.RecordBatch], Occurrences],
+    fields: pa.Schema,
+    fragments: int,
+) -> GroupedData:
     types = {field.name: field.type.to_pandas_dtype() for field in fields}
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
@@ -64,12 +103,14 @@ def repeated_occurrences(
             low_halves[surplus] = _KNOWN_REPEAT
             yield {DESTINATION: addresses, "_key": low_halves, **values}
 
-    def sift(fragment: pa.Table) -> pa.Table:
-        keys = joined_values(fragment["_key"], np.uint32)
-        repeats = pd.Series(keys).duplicated(keep=False).to_numpy() | (keys == _KNOWN_REPEAT)
-        return pa.table(
-            {name: joined_values(fragment[name], dtype)[repeats] for name, dtype in types.items()}
-        )
-
-    sent = routed_parcels(texts, send, {"_key": np.uint32, **types}, fragments)
-    return sent.groupBy("address").applyInArrow(sift, from_arrow_schema(fields))
+    return routed_parcels(texts, send, {"_key": np.uint32, **types}, fragments).groupBy("address")
+
+
+def _repeats(fragment: pa.Table, fields: pa.Schema) -> dict[str, np.ndarray]:
+    keys = joined_values(fragment["_key"], np.uint32)
+    is_repeat = pd.Series(keys).duplicated(keep=False).to_numpy() | (keys == _KNOWN_REPEAT)
+    repeats = np.flatnonzero(is_repeat)
+    return {
+        field.name: joined_values(fragment[field.name], field.type.to_pandas_dtype()).take(repeats)
+        for field in fields
+    }

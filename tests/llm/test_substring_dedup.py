@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from rowferry.llm import passages, suffix_sort
+from rowferry.llm import passages, substring_dedup, suffix_sort
 from rowferry.llm.substring_dedup import cut_spans, repeated_spans
 from rowferry.llm.suffix_keys import Block, CoverTuples, Prefixes
 from rowferry.llm.support.byte_strings import count_below, rank_strings
@@ -91,6 +92,43 @@ def test_near_copies_and_a_hot_passage(spark, as_if_huge, many_small_ranges):
     check(spark, rows)
 
 
+def test_suffixes_that_only_their_own_block_repeats_stay_out_of_the_last_shuffle(
+    spark, monkeypatch
+):
+    frame_type, shuffled = type(spark.range(0)), []
+    group_by = frame_type.groupBy
+
+    def counting_suffixes(rows, *keys):
+        if "doc_ids" in rows.columns:
+            shuffled.append(rows.select(F.sum(F.length("doc_ids"))).first()[0] // 8)
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(frame_type, "groupBy", counting_suffixes)
+    rows = [(i, f"{i} {text(i // 2, 400)} {i}") for i in range(20)]
+    check(spark, [*rows, (20, text(0, 20))])
+    (suffixes,) = shuffled
+    assert suffixes < 200
+
+
+def test_blocks_from_a_very_late_partition(spark, monkeypatch):
+    def renumbered(blocks, depth, scratch):
+        late = blocks.withColumn("block", F.col("block") + (10**6 << 32))
+        return suffix_sort.later_occurrences(scratch.pin(late), depth, scratch)
+
+    monkeypatch.setattr(substring_dedup, "later_occurrences", renumbered)
+    check(spark, [(i, f"{i} {text(1, 30)}") for i in range(3)], 14)
+
+
+@pytest.mark.parametrize("length", [11, 100, 330])
+def test_repeats_at_every_distance_within_a_passage(spark, length):
+    rows = []
+    for gap in range(27):
+        once = text(gap, length).replace("é", "e")[: length + gap % 3]
+        passage = f"{once}{'-' * (gap - gap % 3)}{once}"
+        rows += [(gap, f"<{passage}>"), (100 + gap, f"[{passage}]")]
+    check(spark, rows, length)
+
+
 @pytest.mark.parametrize("length", [3, 14, 330])
 def test_other_depths_of_recursion(spark, many_small_ranges, length):
     draw = random.Random(length)
