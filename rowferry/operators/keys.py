Shuffle only suspect rows in unique_key_check

Symptom: unique_key_check shuffled 102 MB to check a 31 MB table.
Evidence: Grouping by all 13 columns wrote 90 MB of that, 1,303,051 whole rows, to report 18,730 keys.
Fix: Count the keys alone first, then compare whole rows, as exactly as before, only where Spark's Bloom filter (at most 8 MiB) says the key may be repeated or null. The filter is skipped if most keys are broken or it cannot hold them; the key count is then an extra cost. On a cluster the query now needs spark.checkpoint.dir.
Effect: at 1 GB of input CPU 279 -> 272 s, shuffle 1.08 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.35 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 336 -> 134 MB; at 6 GB of input CPU 990 -> 634 s, shuffle 6.48 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 2.10 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 381 -> 313 s, shuffle 1.05 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.35 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 336 -> 153 MB.

@@ -13,7 +13,8 @@ from rowferry.functions.rows import comparable
 from rowferry.functions.sql_text import any_null, literal, quoted
 from rowferry.functions.text import ascii_lower
 from rowferry.operators.sync import missing_rows
-from rowferry.runtime.frames import exprs
+from rowferry.runtime.frames import Tally, exprs
+from rowferry.runtime.key_filter import possibly_among
 from rowferry.runtime.numbering import number_rows
 from rowferry.sources.table import Table
 
@@ -30,6 +31,9 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     ``problem`` is ``null_key``, ``repeated_row`` for harmless exact copies, or ``conflict`` where
     different rows share the key.
+
+    The keys are counted on their own first, so that whole rows are shuffled and compared for little
+    more than the broken ones. That reads ``rows`` twice, and they must be the same both times.
     """
     others = (
         f"{comparable(quoted(column.name), column.dataType)} AS _value_{place}"
@@ -37,11 +41,12 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         if column.name not in key
     )
     return (
-        rows.groupBy(*exprs(*map(quoted, key), *others))
+        _suspect_rows(rows, key)
+        .groupBy(*exprs(*map(quoted, key), *others))
         .agg(F.expr("count(*) AS _copies"))
         .groupBy(*map(quoted, key))
         .agg(*exprs("sum(_copies) AS row_count", "count(*) AS distinct_rows"))
-        .where(f"row_count > 1 OR {any_null(key)}")
+        .where(_is_broken(key))
         .selectExpr(
             "*",
             f"""CASE WHEN {any_null(key)} THEN 'null_key'
@@ -96,6 +101,19 @@ def sync_conflicts(
     )
 
 
+def _suspect_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every row whose key is repeated or has a null, and some others."""
+    counts = rows.groupBy(*map(quoted, key)).agg(F.expr("count(*) AS row_count"))
+    tally = Tally(counts, keys="true", broken=_is_broken(key))
+    suspects = possibly_among(rows, tally.rows.where(_is_broken(key)), key)
+    # Where most keys are broken, as in a table loaded twice, filtering drops too little to pay.
+    return rows if tally["broken"] > tally["keys"] / 2 else suspects
+
+
+def _is_broken(key: Sequence[str]) -> str:
+    return f"row_count > 1 OR {any_null(key)}"
+
+
 def _index_value(column: StructField) -> str:
     """A value as a case-insensitive index sees it."""
     value = quoted(column.name)
